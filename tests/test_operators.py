@@ -55,9 +55,12 @@ def test_ties_share_a_place_and_null_comes_last(spark):
 
 def test_blocks_cut_only_the_large_groups(spark):
     rows = [("hot", i) for i in range(1000)] + [("cold", i) for i in range(50)]
-    blocked = salting.with_block(local_table(spark, rows, "g string, i int"), ["g"], 100).collect()
-    assert {(r.g, r.group_size, r.blocks) for r in blocked} == {("hot", 1000, 10), ("cold", 50, 1)}
+    table = local_table(spark, rows, "g string, i int")
+    blocked = salting.with_block(table, ["g"], ["i"], 100).collect()
+    assert {(row.g, row.blocks) for row in blocked} == {("hot", 10), ("cold", 1)}
     assert max(Counter((row.g, row.block) for row in blocked).values()) < 150
+    with_mean = salting.with_group_aggregates(table, ["g"], {"mean": F.avg("i")}, ["i"], 100)
+    assert_same_rows(with_mean, [(g, i, {"hot": 499.5, "cold": 24.5}[g]) for g, i in rows])
 
 
 def test_pairs_are_complete_and_unique_when_groups_are_cut_into_blocks(spark):
@@ -77,7 +80,8 @@ def test_a_member_is_not_its_own_partner(spark):
     assert sorted(row.member for row in found.collect()) == ["b", "c", "d"]
 
 
-def test_components_follow_long_chains_rings_and_hubs(spark):
+@pytest.mark.parametrize("edges_at_once", [5, 1000])
+def test_components_follow_long_chains_rings_and_hubs(spark, edges_at_once):
     chain = [(f"c{i:03}", f"c{i + 1:03}") for i in range(150)]
     ring = [(f"r{i}", f"r{(i + 1) % 9}") for i in range(9)]
     hub = [("hub", f"h{i:03}") for i in range(120)]
@@ -87,7 +91,8 @@ def test_components_follow_long_chains_rings_and_hubs(spark):
     for part in (chain, ring, hub, [("é", "é")], [("", "豆")]):
         nodes = {node for edge in part for node in edge}
         expected += [(node, min(nodes), len(nodes)) for node in nodes]
-    assert_same_rows(connected_components(local_table(spark, edges, "a string, b string")), expected)
+    table = local_table(spark, edges, "a string, b string")
+    assert_same_rows(connected_components(table, edges_at_once), expected)
 
 
 def test_histograms_agree_with_numpy_and_give_equal_values_one_bin(spark):

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -214,3 +215,20 @@ def test_route_tests_agree_with_sql_and_quadrature(spark, data_dir):
         p_values = [two_sided_t(t, n - 2) for t in (slope_t, intercept_t)]
         assert verdicts[:2] == pytest.approx(p_values, abs=1e-9)
         assert verdicts[2:] == [p < 0.005 for p in p_values]
+
+
+def test_null_densities_of_a_single_route_are_its_own(spark, odd_dir):
+    """Only one route can be tested here. Its four trips leave two degrees of freedom."""
+    lengths = np.array([1, 1, 9, 4])
+    error = math.sqrt(0.2 / (4 * lengths.var()))
+    normals = {
+        "slope": NormalDist(0.5, error),
+        "intercept": NormalDist(2, error * math.sqrt((lengths**2).mean())),
+    }
+    expected = []
+    for name, normal in normals.items():
+        grid = np.linspace(normal.inv_cdf(0.0001), normal.inv_cdf(0.9999), 101)
+        expected += [(name, i, x, normal.pdf(x)) for i, x in enumerate(grid)]
+        grid = np.linspace(-1, 1, 101) * 0.9998 / math.sqrt(2 * 0.9999 * 0.0001)
+        expected += [(f"{name}_t", i, t, (2 + t * t) ** -1.5) for i, t in enumerate(grid)]
+    assert_same_rows(routes.null_densities(spark, odd_dir), expected)

@@ -16,13 +16,14 @@ from varietal.plans.dishes import dataset, features, models
 from varietal.plans.economies.growth import DEFAULT_YEARS, Years
 from varietal.plans.emissions import records
 from varietal.plans.emissions.catalog import load_catalog
+from varietal.plans.images.network_training import FULL_NETWORK, NetworkTraining, Recipe
 from varietal.plans.markets.prices import DEFAULT_PERIOD, Period, PriceTable
 from varietal.plans.ontology.populate import populate
 from varietal.plans.trips import jobs
 from varietal.plans.trips.enrichment import read_trip_csv, read_zone_csv
 from varietal.session import build_session
 from varietal.sources.photo_files import decode_pam, decode_with_pillow
-from varietal.sources.tables import read_table
+from varietal.sources.tables import read_table, spread
 from varietal.streaming.emissions import CarbonTotalStream, RecordStream
 from varietal.streaming.ontology import MappedGraphStream
 from varietal.streaming.predictions import LearningCurveStream
@@ -121,6 +122,15 @@ def _allergens(spark: SparkSession, options: argparse.Namespace) -> None:
     models.compare_models(table).write.parquet(options.output)
 
 
+def _train_network(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train the gated convolutional network on the input's images; a rerun resumes."""
+    recipe = Recipe(tuple(options.channels), options.epochs)
+    training = NetworkTraining(spark, options.output, recipe)
+    training.run(spread(read_table(spark, options.input, "labelled_images")))
+    training.weights().write.parquet(f"{options.output}/network_weights.parquet", mode="overwrite")
+    training.learning_curve().orderBy("epoch_no").show(options.epochs)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a result in the output current from the files that arrive in the input."""
     stream = STREAMS[options.name]
@@ -174,6 +184,10 @@ def _parser() -> argparse.ArgumentParser:
     events.add_argument("--form-report", help="also store the forms, and report their fate here")
     add("allergens", _allergens).add_argument("--decoder", choices=DECODERS, default="pillow")
 
+    network = add("train-network", _train_network)
+    network.add_argument("--channels", type=int, nargs=3, default=FULL_NETWORK.channels)
+    network.add_argument("--epochs", type=int, default=FULL_NETWORK.epochs)
+
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--zones", help="the zone CSV, for the trip streams")

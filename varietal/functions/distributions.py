@@ -49,6 +49,16 @@ def t_two_sided_p(t: Column, dof: Column) -> Column:
     return F.when(square < 1, near_zero).otherwise(in_tail)
 
 
+def t_critical_value(two_sided_p: float, dof: Column) -> Column:
+    """The t above 0 that has the given ``t_two_sided_p``, by bisection of its arc tangent."""
+
+    def narrow(angle: Column, step: Column) -> Column:
+        wider = angle + math.pi / F.pow(2, step)
+        return F.when(t_two_sided_p(F.tan(wider), dof) > two_sided_p, wider).otherwise(angle)
+
+    return F.tan(F.aggregate(F.sequence(F.lit(2), F.lit(52)), F.lit(0.0), narrow))
+
+
 def _special(java_class: str, method: str, *arguments: Column) -> Column:
     doubles = [argument.cast("double") for argument in arguments]
     result = F.java_method(F.lit(f"{_SPECIAL_FUNCTIONS}.{java_class}"), F.lit(method), *doubles)

@@ -35,6 +35,19 @@ def map_chunks(
     return rows.mapInArrow(run, StructType([*(rows.schema[name] for name in keep), *added]))
 
 
+def in_batches_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches of exactly ``size``, except for the last."""
+    waiting = []
+    for batch in batches:
+        while len(batch) >= (missing := size - sum(map(len, waiting))):
+            yield pa.concat_batches([*waiting, batch.slice(0, missing)])
+            waiting, batch = [], batch.slice(missing)
+        if len(batch):
+            waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def byte_matrix(column: pa.Array, shape: Sequence[int]) -> np.ndarray:
     """A binary column whose values all have the given shape, as one array of unsigned bytes."""
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), *shape)

@@ -14,34 +14,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varietal.operators.batches import in_batches_of
 from varietal.operators.salting import with_group_aggregates
 from varietal.sources.folders import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = 500_000) -> DataFrame:
     """``(node, component, size)`` for every end of the undirected edges, two text columns.
 
-    A component is named after its smallest node.
+    A component is named after its smallest node. A task holds at most ``edges_at_once`` in memory.
     """
     remaining = edges.toDF("a", "b")
     moves: list[DataFrame] = []
     while not moves or not remaining.isEmpty():
-        moved, remaining = _contract(remaining, seed=len(moves))
+        moved, remaining = _contract(remaining, len(moves), edges_at_once)
         moves.append(moved)
     named = with_group_aggregates(
         reduce(_followed_by, reversed(moves)),
         ["root"],
-        {"component": (F.min, F.col("node")), "size": (F.sum, F.lit(1))},
+        {"component": F.min("node"), "size": F.count("*")},
         salt=["node"],
     )
     return named.drop("root")
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _contract(edges: DataFrame, seed: int, edges_at_once: int) -> tuple[DataFrame, DataFrame]:
     """One step: the ``root`` that each ``node`` moves to, and the edges left between roots."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+
+    def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_local_stars, in_batches_of(batches, edges_at_once))
+
     stars = materialize(
-        ranked.mapInArrow(_local_stars, "node string, root string, rank bigint"), "component-stars"
+        ranked.mapInArrow(merge_locally, "node string, root string, rank bigint"), "component-stars"
     )
     moved = materialize(
         stars.groupBy("node").agg(F.min_by("root", "rank").alias("root")), "component-moves"
@@ -60,19 +65,18 @@ def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return onward.select("node", F.coalesce("final", "root").alias("root"))
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Point each node of a batch at the best-ranked node that the batch connects it to."""
-    for batch in batches:
-        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-        ranks = np.empty(len(ends.dictionary), np.int64)
-        ranks[ends.indices] = np.concatenate([batch["a_rank"], batch["b_rank"]])
-        by_rank = np.argsort(ranks)
-        a, b = np.argsort(by_rank)[ends.indices].reshape(2, -1)
-        root = np.arange(len(ranks))
-        while (a != b).any():
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root != root[root]).any():
-                root = root[root]
-            a, b = root[a], root[b]
-        nodes = ends.dictionary.take(by_rank)
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})
+    ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[ends.indices] = np.concatenate([batch["a_rank"], batch["b_rank"]])
+    by_rank = np.argsort(ranks)
+    a, b = np.argsort(by_rank)[ends.indices].reshape(2, -1)
+    root = np.arange(len(ranks))
+    while (a != b).any():
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})

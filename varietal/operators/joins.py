@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from varietal.sources.folders import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -17,6 +19,17 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
+def computed_lookup(lookup: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Compute a costly lookup table that is expected to be tiny, and broadcast it if it is.
+
+    Otherwise it is stored, and then meets the other side in a shuffle that Spark can split.
+    """
+    fetched = lookup.limit(max_rows + 1).toArrow()
+    if fetched.num_rows > max_rows:
+        return materialize(lookup, "lookup")
+    return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table that configures a job; one that is too large is an error, never cut short."""
     fetched = rows.limit(max_rows + 1).collect()

@@ -1,4 +1,7 @@
-"""Members that share a group: as a list of pairs, or just as the fact that a partner exists."""
+"""Members that share a group: as a list of pairs, or just as the fact that a partner exists.
+
+Both operators read the members more than once; materialize them if they are costly.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varietal.operators.salting import with_block, with_group_aggregates
-from varietal.sources.folders import materialize
 
 
 def having_partner(
@@ -17,7 +19,7 @@ def having_partner(
     This is linear in the rows. Prefer it to ``partner_pairs`` wherever the pairs aren't the result.
     """
     flagged = members.withColumn("_eligible", F.when(eligible, 1).otherwise(0))
-    counted = with_group_aggregates(flagged, group, {"_all": (F.sum, F.col("_eligible"))}, [member])
+    counted = with_group_aggregates(flagged, group, {"_all": F.sum("_eligible")}, [member])
     return counted.where(F.col("_all") > F.col("_eligible")).select(*members.columns)
 
 
@@ -30,8 +32,7 @@ def partner_pairs(
     in the size of a group, so a large group is cut into blocks and each pair of blocks is joined
     on a key of its own, which spreads the work evenly.
     """
-    blocked = with_block(members, [kind, *group], block_size).where(F.col("group_size") > 1)
-    meetings = materialize(blocked, "partners").withColumn(
+    meetings = with_block(members, [kind, *group], [member], block_size).withColumn(
         "other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
     key = [kind, *group, "block", "other_block"]

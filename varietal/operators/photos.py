@@ -22,7 +22,7 @@ def resize_to_square(photos: DataFrame, keep: Sequence[str], size: int) -> DataF
     """Pad each photo with black on the right or at the bottom, and resize it bilinearly."""
 
     def compute(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        return [np.array([_resized(photo, size) for photo in _photos(chunk)], np.uint8)]
+        return [np.array([np.dstack(_resized(photo, size)) for photo in _photos(chunk)])]
 
     return map_chunks(photos.select(*keep, *_PHOTO), compute, keep, "pixels binary", 32)
 
@@ -45,7 +45,7 @@ def texture_features(
     names = [*(f"gabor_{angle}" for angle in angles), "dissimilarity", "correlation"]
 
     def describe(photo: np.ndarray) -> list[float]:
-        grey = _resized(photo, size).reshape(-1, 3) @ np.array(GREY_WEIGHTS, float)
+        grey = np.array(GREY_WEIGHTS, float) @ _resized(photo, size).reshape(3, -1).astype(float)
         levels = np.floor(grey / 10_000).reshape(size, size)
         return [*(masks @ grey / (10_000 * 255)), *_co_occurrence(levels, distance)]
 
@@ -62,20 +62,25 @@ def _photos(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _resized(photo: np.ndarray, size: int) -> np.ndarray:
-    """Weights are whole multiples of 1 / (2 · size), so the result is exact, rounded halves up."""
-    side, unit = max(photo.shape[:2]), 2 * size
+    """The three colour planes. Weights are whole numbers, so the rounding, halves up, is exact."""
+    side, whole = max(photo.shape[:2]), (2 * size) ** 2
+    (rows, down), (columns, across) = (_interpolation(n, side, size) for n in photo.shape[:2])
+    planes = down @ (photo[rows][:, columns].transpose(2, 0, 1).astype(float, order="C") @ across.T)
+    planes += (whole + 1) / 2
+    planes *= 1 / whole
+    return planes.astype(np.uint8)
+
+
+def _interpolation(length: int, side: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pixels that are read along one axis, and their weights in units of 1 / (2 · size).
+
+    The padding is never built: a pixel beyond the photo simply isn't among them.
+    """
+    unit = 2 * size
     positions = np.clip((2 * np.arange(size) + 1) * side - size, 0, (side - 1) * unit)
-    before, fraction = np.divmod(positions, unit)
-    integers = np.int32 if 256 * unit * unit < 2**31 else np.int64
-    for axis, shape in ((1, (size, 1)), (0, (size, 1, 1))):
-        length = photo.shape[axis]
-        # The padding is never built: a pixel beyond the photo simply has no weight.
-        near, far = (
-            photo.take(index, axis, mode="clip") * (weight * (index < length)).astype(integers).reshape(shape)
-            for index, weight in ((before, unit - fraction), (before + 1, fraction))
-        )
-        photo = near + far
-    return (photo + unit * unit // 2) // (unit * unit)
+    read = np.union1d(positions // unit, positions // unit + 1)
+    read = read[read < length]
+    return read, np.maximum(unit - np.abs(positions[:, None] - float(unit) * read), 0)
 
 
 def _gabor_mask(size: int, angle: int, frequency: float, sigma: float) -> np.ndarray:

@@ -22,8 +22,7 @@ def fit_lines(points: DataFrame, x: str, y: str, by: Sequence[str], *extras: Col
     constant. Where only y is, the slope is 0 and ``r_squared`` is null.
     """
     moments = [moment.alias(name) for name, moment in _moments(x, y).items()]
-    complete = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    return _with_line(complete.groupBy(*by).agg(*moments, *extras))
+    return _with_line(points.groupBy(*by).agg(*moments, *extras).where(F.col("n") > 0))
 
 
 def with_residuals(points: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
@@ -90,11 +89,12 @@ def _fitted(x: str) -> Column:
 
 def _moments(x: str, y: str) -> dict[str, Column]:
     # Merged moments of constant values can be a rounding error above 0; the extremes are exact.
-    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
+    paired = [F.when(F.col(other).isNotNull(), F.col(own)) for own, other in ((x, y), (y, x))]
+    x_varies, y_varies = (F.min(value) < F.max(value) for value in paired)
     return {
-        "n": F.count("*"),
-        "mean_x": F.avg(x),
-        "mean_y": F.avg(y),
+        "n": F.regr_count(y, x),
+        "mean_x": F.regr_avgx(y, x),
+        "mean_y": F.regr_avgy(y, x),
         "sxx": F.when(x_varies, F.regr_sxx(y, x)).otherwise(0.0),
         "syy": F.when(y_varies, F.regr_syy(y, x)).otherwise(0.0),
         "sxy": F.when(x_varies & y_varies, F.regr_sxy(y, x)).otherwise(0.0),

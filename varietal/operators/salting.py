@@ -1,38 +1,44 @@
-"""Attach group aggregates to rows without ever putting a whole group into one task."""
+"""Work on groups without ever putting a large one into a single task.
 
-from collections.abc import Callable, Mapping, Sequence
+A first pass, which combines within the tasks, finds the groups above a size. Only those are cut
+into blocks by a hash, so ordinary groups pay nothing for the hot ones. The rows are read twice,
+and group values must not be null.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES = 1024
-
-Aggregate = tuple[Callable[[Column], Column], Column]
+from varietal.operators.joins import computed_lookup
 
 
-def with_group_aggregates(
-    rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Aggregate], salt: Sequence[str]
+def with_block(
+    rows: DataFrame, by: Sequence[str], salt: Sequence[str], size: int, *of_large_groups: Column
 ) -> DataFrame:
-    """The effect of an aggregate over a window on ``by``, for groups of any size.
+    """Deal each group into ``blocks`` of about ``size`` rows at most, and add each row's ``block``.
 
-    Each aggregate is a function that can combine its own results, such as ``F.sum`` or ``F.min``,
-    and its input. Groups are cut into slices by a hash of the ``salt`` columns. The slices'
-    results are combined, and joined back slice by slice. Group values must not be null.
+    Within a group the rows must differ in the ``salt`` columns. Further aggregates are attached to
+    the rows of the groups that were cut, and are null elsewhere.
     """
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*salt), F.lit(SLICES)))
-    partial = [combine(value).alias(name) for name, (combine, value) in aggregates.items()]
-    group = Window.partitionBy(*by)
-    whole = {name: combine(F.col(name)).over(group) for name, (combine, _) in aggregates.items()}
-    totals = sliced.groupBy(*by, "_slice").agg(*partial).withColumns(whole)
-    return sliced.join(totals, [*by, "_slice"]).select(*rows.columns, *aggregates)
-
+    needed = F.ceil(F.count("*") / size).alias("blocks")
+    large = rows.groupBy(*by).agg(needed, *of_large_groups).where(F.col("blocks") > 1)
+    marked = rows.join(computed_lookup(large), list(by), "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    return marked.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64(*salt), blocks)})
 
-def with_block(rows: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """Deal each group's distinct rows into ``blocks`` blocks of about ``size`` rows at most.
 
-    Adds ``group_size``, ``blocks`` and the row's own ``block``, from 0.
-    """
-    others = [name for name in rows.columns if name not in by]
-    sized = with_group_aggregates(rows, by, {"group_size": (F.sum, F.lit(1))}, others)
-    blocks = F.ceil(F.col("group_size") / size)
-    return sized.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64(*others), blocks)})
+def with_group_aggregates(
+    rows: DataFrame,
+    by: Sequence[str],
+    aggregates: Mapping[str, Column],
+    salt: Sequence[str],
+    block_size: int = 20_000,
+) -> DataFrame:
+    """The effect of the aggregates over a window on ``by``, for groups of any size."""
+    precomputed = [column.alias(f"_{name}") for name, column in aggregates.items()]
+    block = Window.partitionBy(*by, "block")
+    return with_block(rows, by, salt, block_size, *precomputed).select(
+        *rows.columns,
+        *[F.coalesce(f"_{n}", column.over(block)).alias(n) for n, column in aggregates.items()],
+    )

@@ -1,0 +1,89 @@
+"""The loss of the gated network on one batch, and its gradient: what a training task computes.
+
+Tensors are named as in ``scoring``, except that a block's three convolutions are the rows of one
+matrix ``kernels``. In training each branch is normalised by its own figures over the batch.
+"""
+
+from collections.abc import Callable, Mapping
+
+import numpy as np
+
+from varietal.plans.images.scoring import BLOCKS, BRANCHES, NORM_EPSILON, patches, sigmoid
+
+Tensors = dict[str, np.ndarray]
+# Takes the gradient of a layer's output and returns that of its input.
+Backward = Callable[[np.ndarray], np.ndarray]
+
+
+def batch_gradient(
+    weights: Mapping[str, np.ndarray], x: np.ndarray, labels: np.ndarray
+) -> tuple[float, Tensors, Tensors]:
+    """The mean cross-entropy, its gradient, and the batch's ``figures`` in each block's norm."""
+    gradient, figures, layers = {}, {}, []
+    for number in BLOCKS:
+        x, backward = _block(x, f"block{number}", weights, gradient, figures)
+        layers.append(backward)
+    means = x.mean(axis=(2, 3))
+    logits = means @ weights["head.weight"].T + weights["head.bias"]
+    log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+    truth = np.arange(logits.shape[1]) == labels[:, None]
+    error = (np.exp(log_probabilities) - truth) / len(labels)
+    gradient |= {"head.weight": error.T @ means, "head.bias": error.sum(axis=0)}
+    flow = np.broadcast_to((error @ weights["head.weight"])[..., None, None] / x[0, 0].size, x.shape)
+    for backward in reversed(layers):
+        flow = backward(flow)
+    return float(-log_probabilities[truth].mean()), gradient, figures
+
+
+def _block(
+    x: np.ndarray, block: str, weights: Mapping[str, np.ndarray], gradient: Tensors, figures: Tensors
+) -> tuple[np.ndarray, Backward]:
+    count, channels, height, width = x.shape
+    names = [f"{block}.{n}" for n in ("kernels", "norm.weight", "norm.bias", "gate.weight", "gate.bias")]
+    kernels, gain, shift, gate_weight, gate_bias = (weights[name] for name in names)
+    columns, means = patches(x), x.mean(axis=(2, 3))
+    gates = sigmoid(means @ gate_weight.T + gate_bias)
+    z = (kernels @ columns).reshape(count, len(BRANCHES), len(gain), -1)
+    centre, variance = z.mean(axis=(0, 3)), z.var(axis=(0, 3))
+    figures[f"{block}.figures"] = np.array([centre, variance])
+    deviation = np.sqrt(variance + NORM_EPSILON)[..., None]
+    z = (z - centre[..., None]) / deviation
+    y = (z * gain[:, None] + shift[:, None]).reshape(*z.shape[:3], height, width)
+    y, back_down = _max_of_three(y, axis=3)
+    y, back_across = _max_of_three(y, axis=4)
+    branches = y.clip(0, np.inf)
+
+    def backward(flow: np.ndarray) -> np.ndarray:
+        to_gates = np.einsum("nkchw,nchw->nk", branches, flow) * gates * (1 - gates)
+        to_branches = gates[..., None, None, None] * flow[:, None] * (branches > 0)
+        to_y = back_down(back_across(to_branches)).reshape(z.shape)
+        to_gain, to_shift = np.einsum("nkcp,nkcp->kc", to_y, z), to_y.sum(axis=(0, 3))
+        common = (to_shift[..., None] + z * to_gain[..., None]) / (count * height * width)
+        to_z = ((to_y - common) * (gain[:, None] / deviation)).reshape(count, len(kernels), -1)
+        to_kernels = (to_z @ columns.transpose(0, 2, 1)).sum(axis=0)
+        parts = to_kernels, sum(to_gain), sum(to_shift), to_gates.T @ means, sum(to_gates)
+        gradient.update(zip(names, parts, strict=True))
+        to_shifts = (kernels.T @ to_z).reshape(count, channels, 3, 3, height, width)
+        padded = np.zeros((count, channels, height + 2, width + 2), x.dtype)
+        for down, across in np.ndindex(3, 3):
+            padded[..., down : down + height, across : across + width] += to_shifts[:, :, down, across]
+        return padded[..., 1:-1, 1:-1] + (to_gates @ gate_weight)[..., None, None] / (height * width)
+
+    return np.einsum("nk,nkchw->nchw", gates, branches), backward
+
+
+def _max_of_three(y: np.ndarray, axis: int) -> tuple[np.ndarray, Backward]:
+    windows = [(slice(None),) * axis + (slice(i, y.shape[axis] - 2 + i),) for i in range(3)]
+    first, second, third = (y[window] for window in windows)
+    largest = np.maximum(np.maximum(first, second), third)
+
+    def backward(flow: np.ndarray) -> np.ndarray:
+        to_y = np.zeros_like(y)
+        for window in windows:
+            # Of equal values only the first gets the gradient.
+            taken = flow * (y[window] == largest)
+            to_y[window] += taken
+            flow = flow - taken
+        return to_y
+
+    return largest, backward

@@ -1,0 +1,183 @@
+"""Train the gated convolutional network across a cluster, by model averaging.
+
+In every epoch Spark shuffles the augmented training images into shards. Each task starts from the
+same state and runs AdamW through its shard in batches. Spark then averages the tasks' states,
+weighted by their images (Zinkevich et al., 2010), and measures the accuracy of the result. Only
+the model, whose size doesn't depend on the data, passes through the application.
+"""
+
+import math
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from varietal.operators.batches import in_batches_of
+from varietal.plans.images import preparation
+from varietal.plans.images.gradients import Tensors, batch_gradient
+from varietal.plans.images.scoring import BLOCKS, BRANCHES, NORM_EPSILON, score_images
+from varietal.sources.folders import finished_children, save_table
+from varietal.sources.tables import SCHEMAS, local_table
+
+# AdamW's decay rates for its two moments, and the rate at which the norms' figures follow a batch.
+_MOMENT_DECAYS = (0.9, 0.999)
+_FIGURE_RATE = 0.1
+_LOSSES = "losses"
+
+
+class Recipe(NamedTuple):
+    """The channels of the three blocks and how they are trained."""
+
+    channels: tuple[int, int, int] = (96, 256, 384)
+    epochs: int = 45
+    batch_size: int = preparation.BATCH_SIZE
+    learning_rate: float = 2e-3
+    weight_decay: float = 1e-3
+    tenth_rate_every: int = 20
+    seed: int = 0
+
+
+FULL_NETWORK = Recipe()
+# Small and short enough for a few processor cores.
+NARROW_NETWORK = Recipe((8, 12, 16), epochs=4, batch_size=16, learning_rate=0.02, tenth_rate_every=3)
+
+
+class NetworkTraining:
+    """One training run, which stores every epoch below its folder and resumes from the last."""
+
+    def __init__(self, spark: SparkSession, folder: str, recipe: Recipe = FULL_NETWORK) -> None:
+        self.spark, self.folder, self.recipe = spark, folder, recipe
+
+    def run(self, images: DataFrame, min_batches_per_shard: int = 8) -> None:
+        """Run the epochs that aren't finished yet."""
+        training = preparation.training_images(images)
+        batches = math.ceil(training.count() / self.recipe.batch_size)
+        if not batches:
+            raise ValueError("There is no usable training image to learn from.")
+        cores = self.spark.sparkContext.defaultParallelism
+        shards = min(cores, math.ceil(batches / min_batches_per_shard))
+        for epoch in range(self._finished_epochs() + 1, self.recipe.epochs + 1):
+            self._train(training, epoch, shards)
+            scored = score_images(preparation.usable_images(images), self.weights(epoch))
+            right = (F.col("predicted_label") == F.col("label")).cast("double")
+            accuracy = scored.groupBy("split_name").agg(F.avg(right).alias("accuracy"))
+            save_table(accuracy, self._path("accuracy", epoch), mode="overwrite")
+
+    def weights(self, epoch: int | None = None) -> DataFrame:
+        """The network after an epoch, by default the last, as the table that ``scoring`` takes."""
+        tensors = _for_scoring(self._state(epoch or self._finished_epochs()))
+        rows = [(name, tensor.shape, tensor.ravel()) for name, tensor in tensors.items()]
+        return local_table(self.spark, rows, SCHEMAS["network_weights"])
+
+    def batch_losses(self) -> DataFrame:
+        """The loss of every batch, by epoch and shard."""
+        recorded = self.spark.read.parquet(f"{self.folder}/shards").where(F.col("name") == _LOSSES)
+        return recorded.select("epoch_no", "shard", F.posexplode("values").alias("batch_no", "loss"))
+
+    def learning_curve(self) -> DataFrame:
+        """Each epoch's mean batch loss, and the accuracy on both splits after it."""
+        losses = self.batch_losses().groupBy("epoch_no").agg(F.avg("loss").alias("mean_loss"))
+        by_epoch = self.spark.read.parquet(f"{self.folder}/accuracy").groupBy("epoch_no")
+        accuracy = by_epoch.pivot("split_name", ["train", "test"]).max("accuracy")
+        return losses.join(accuracy.toDF("epoch_no", "train_accuracy", "test_accuracy"), "epoch_no")
+
+    def _train(self, training: DataFrame, epoch: int, shards: int) -> None:
+        recipe, start = self.recipe, self._state(epoch - 1)
+        trained = (
+            preparation.with_draws(training, recipe.seed, epoch)
+            .repartition(shards, preparation.draw("shard", recipe.seed, epoch))
+            .sortWithinPartitions(preparation.draw("order", recipe.seed, epoch))
+            .mapInArrow(
+                lambda rows: _train_shard(rows, start, recipe, epoch),
+                "name string, values array<float>, images bigint",
+            )
+            .withColumn("shard", F.spark_partition_id())
+        )
+        states = save_table(trained, self._path("shards", epoch), mode="overwrite")
+        mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("values")), F.col("images")))
+        averaged = states.where(F.col("name") != _LOSSES).groupBy("name").agg(mean.alias("values"))
+        save_table(averaged, self._path("state", epoch), mode="overwrite")
+
+    def _state(self, epoch: int) -> Tensors:
+        initial = initial_state(self.recipe)
+        if not epoch:
+            return initial
+        stored = dict(self.spark.read.parquet(self._path("state", epoch)).collect())
+        return {name: np.float32(stored[name]).reshape(like.shape) for name, like in initial.items()}
+
+    def _finished_epochs(self) -> int:
+        return len(finished_children(self.spark, f"{self.folder}/accuracy"))
+
+    def _path(self, table: str, epoch: int) -> str:
+        return f"{self.folder}/{table}/epoch_no={epoch}"
+
+
+def initial_state(recipe: Recipe) -> Tensors:
+    """He-uniform weights with zero AdamW ``moments``, and norm ``figures`` of weight zero."""
+    random = np.random.default_rng(recipe.seed)
+
+    def uniform(outputs: int, inputs: int) -> np.ndarray:
+        return random.uniform(-1, 1, (outputs, inputs)) * math.sqrt(6 / inputs)
+
+    classes, branches = len(preparation.CLASS_NAMES), len(BRANCHES)
+    weights = {"head.weight": uniform(classes, recipe.channels[-1]), "head.bias": np.zeros(classes)}
+    tallies = {"steps": np.zeros(1), "figure_weight": np.zeros(1)}
+    for number, inputs, outputs in zip(BLOCKS, (3, *recipe.channels), recipe.channels, strict=False):
+        weights |= {
+            f"block{number}.kernels": uniform(branches * outputs, 9 * inputs),
+            f"block{number}.norm.weight": np.ones(outputs),
+            f"block{number}.norm.bias": np.zeros(outputs),
+            f"block{number}.gate.weight": uniform(branches, inputs),
+            f"block{number}.gate.bias": np.zeros(branches),
+        }
+        tallies[f"block{number}.figures"] = np.zeros((2, branches, outputs))
+    moments = {f"{name}.moments": np.zeros((2, *tensor.shape)) for name, tensor in weights.items()}
+    return {name: np.float32(tensor) for name, tensor in (weights | moments | tallies).items()}
+
+
+def _train_shard(
+    rows: Iterator[pa.RecordBatch], start: Tensors, recipe: Recipe, epoch: int
+) -> Iterator[pa.RecordBatch]:
+    state = {name: tensor.copy() for name, tensor in start.items()}
+    rate = recipe.learning_rate * 0.1 ** ((epoch - 1) // recipe.tenth_rate_every)
+    losses, images = [], 0
+    for batch in in_batches_of(rows, recipe.batch_size):
+        x = preparation.pictures(batch).transpose(0, 3, 1, 2) / np.float32(255)
+        loss, gradient, figures = batch_gradient(state, x, batch["label"].to_numpy())
+        _adamw_step(state, gradient, rate, recipe.weight_decay)
+        for name, latest in (figures | {"figure_weight": 1}).items():
+            state[name] += _FIGURE_RATE * (latest - state[name])
+        losses.append(loss)
+        images += len(batch)
+    for name, tensor in (state | {_LOSSES: np.array(losses, np.float32)}).items():
+        yield pa.record_batch({"name": [name], "values": [tensor.ravel()], "images": [images]})
+
+
+def _adamw_step(state: Tensors, gradient: Tensors, rate: float, weight_decay: float) -> None:
+    state["steps"] += 1
+    corrections = [1 - decay ** state["steps"] for decay in _MOMENT_DECAYS]
+    for name, slope in gradient.items():
+        first, second = state[f"{name}.moments"]
+        first += (1 - _MOMENT_DECAYS[0]) * (slope - first)
+        second += (1 - _MOMENT_DECAYS[1]) * (slope**2 - second)
+        step = first / corrections[0] / (np.sqrt(second / corrections[1]) + 1e-8)
+        state[name] -= rate * (step + weight_decay * state[name])
+
+
+def _for_scoring(state: Tensors) -> Tensors:
+    """Fold each branch's own figures into its convolution, which leaves the shared norm neutral."""
+    tensors = {name: tensor for name, tensor in state.items() if name.endswith((".weight", ".bias"))}
+    for block in (f"block{number}" for number in BLOCKS):
+        centres, variances = state[f"{block}.figures"] / state["figure_weight"]
+        deviations = np.sqrt(variances + NORM_EPSILON)
+        kernels = (state[f"{block}.kernels"] / deviations.reshape(-1, 1)).reshape(*centres.shape, -1, 3, 3)
+        for k, kernel, bias in zip(BRANCHES, kernels, -centres / deviations, strict=True):
+            tensors |= {f"{block}.conv{k}.weight": kernel, f"{block}.conv{k}.bias": bias}
+        tensors[f"{block}.norm.mean"] = np.zeros_like(centres[0])
+        tensors[f"{block}.norm.var"] = np.full_like(centres[0], 1 - NORM_EPSILON)
+    return tensors

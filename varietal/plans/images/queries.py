@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varietal.operators.confusion import confusion_matrix
 from varietal.plans.images import classifier, preparation, scoring
+from varietal.plans.images.network_training import NARROW_NETWORK, NetworkTraining
 from varietal.sources.folders import work_folder
 from varietal.sources.tables import read_table, spread
 
@@ -28,7 +30,26 @@ def network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_images(images, read_table(spark, data_dir, "network_weights"))
 
 
-def trained_predictions(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
+def network_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion matrix and accuracy of the supplied gated network on each split."""
+    weights = read_table(spark, data_dir, "network_weights")
+    scored = scoring.score_images(preparation.usable_images(_images(spark, data_dir)), weights)
+    classes = len(preparation.CLASS_NAMES)
+    return confusion_matrix(scored, ["split_name"], "label", "predicted_label", classes)
+
+
+def narrow_network_curve(
+    spark: SparkSession, data_dir: str, progress: str | None = None
+) -> DataFrame:
+    """The learning curve of a gated network of 8, 12 and 16 channels, trained from scratch."""
+    training = NetworkTraining(spark, progress or work_folder(spark, "network"), NARROW_NETWORK)
+    training.run(_images(spark, data_dir))
+    return training.learning_curve()
+
+
+def trained_predictions(
+    spark: SparkSession, data_dir: str, progress: str | None = None
+) -> DataFrame:
     """The predictions for both splits of a classifier trained on the augmented training images."""
     folder = progress or work_folder(spark, "training-progress")
     return classifier.train_and_predict(_images(spark, data_dir), folder)

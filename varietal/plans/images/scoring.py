@@ -25,7 +25,7 @@ NORM_EPSILON = 1e-5
 
 
 class _Block(NamedTuple):
-    """The three convolutions as matrices with the norm folded in, and the gate."""
+    """The three convolutions as one matrix with the norm folded in, and the gate."""
 
     kernels: np.ndarray
     biases: np.ndarray
@@ -40,16 +40,30 @@ def score_images(images: DataFrame, weights: DataFrame) -> DataFrame:
     head_weight, head_bias = tensors["head.weight"], tensors["head.bias"]
 
     def compute(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        x = pictures(chunk) / np.float32(255)
+        x = pictures(chunk).transpose(0, 3, 1, 2) / np.float32(255)
         for block in blocks:
             x = _apply_block(x, block)
-        return [x.mean(axis=(1, 2), dtype=float) @ head_weight.T + head_bias]
+        return [x.mean(axis=(2, 3), dtype=float) @ head_weight.T + head_bias]
 
     keep = [name for name in images.columns if name != "pixels"]
-    scored = map_chunks(complete_images(images), compute, keep, "logits array<double>", 8)
+    scored = map_chunks(complete_images(images), compute, keep, "logits array<double>", 4)
     return scored.withColumn("predicted_label", argmax(F.col("logits")))
 
 
+def patches(x: np.ndarray) -> np.ndarray:
+    """Each pixel's zero-padded 3 by 3 surroundings as a column: a convolution is then a product."""
+    count, channels, height, width = x.shape
+    padded = np.zeros((count, channels, height + 2, width + 2), x.dtype)
+    padded[:, :, 1:-1, 1:-1] = x
+    shifts = sliding_window_view(padded, (height, width), axis=(2, 3))
+    return shifts.reshape(count, -1, height * width)
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that can't overflow."""
+    return 0.5 + 0.5 * np.tanh(x / 2)
+
+
 def _load(weights: DataFrame) -> dict[str, np.ndarray]:
     total = weights.agg(F.sum(F.size("weights") + 1)).first()[0] or 0
     if total > MAX_WEIGHTS:
@@ -65,26 +79,26 @@ def _fold_block(tensors: Mapping[str, np.ndarray], block: str) -> _Block:
         return tensors[f"{block}.{name}"]
 
     gain = tensor("norm.weight") / np.sqrt(tensor("norm.var") + NORM_EPSILON)
-    kernels = np.array([tensor(f"conv{k}.weight").transpose(2, 3, 1, 0) for k in BRANCHES])
+    kernels = np.array([tensor(f"conv{k}.weight").reshape(len(gain), -1) for k in BRANCHES])
     biases = np.array([tensor(f"conv{k}.bias") for k in BRANCHES])
     return _Block(
-        kernels.reshape(len(BRANCHES), -1, len(gain)) * gain,
-        (biases - tensor("norm.mean")) * gain + tensor("norm.bias"),
+        np.concatenate(kernels * gain[:, None]),
+        ((biases - tensor("norm.mean")) * gain + tensor("norm.bias")).reshape(-1, 1),
         tensor("gate.weight"),
         tensor("gate.bias"),
     )
 
 
 def _apply_block(x: np.ndarray, block: _Block) -> np.ndarray:
-    """Images are by row, column and channel; the block takes two off their height and width."""
-    gates = 0.5 + 0.5 * np.tanh((x.mean(axis=(1, 2)) @ block.gate_weight.T + block.gate_bias) / 2)
-    padded = np.pad(x, [(0, 0), (1, 1), (1, 1), (0, 0)])
-    windows = sliding_window_view(padded, (3, 3, x.shape[-1]), axis=(1, 2, 3))
-    patches = windows.reshape(-1, block.kernels.shape[1])
-    total = 0
-    for kernel, bias, gate in zip(block.kernels, block.biases, gates.T, strict=True):
-        y = (patches @ kernel).reshape(*x.shape[:3], -1)
-        y = np.maximum(np.maximum(y[:, :-2], y[:, 1:-1]), y[:, 2:])
-        y = np.maximum(np.maximum(y[:, :, :-2], y[:, :, 1:-1]), y[:, :, 2:])
-        total = total + np.maximum(y + bias, 0) * gate[:, None, None, None]
-    return total
+    """Images are by channel, row and column; the block takes two off their height and width."""
+    count, _, height, width = x.shape
+    gates = sigmoid(x.mean(axis=(2, 3)) @ block.gate_weight.T + block.gate_bias)
+    y = block.kernels @ patches(x)
+    # The maximum runs over the flat buffer. What it takes from beyond an edge is cut off below.
+    flat = y.reshape(-1)
+    for step in (1, width):
+        pairs = np.maximum(flat[:-step], flat[step:])
+        np.maximum(pairs[:-step], pairs[step:], out=flat[: -2 * step])
+    y += block.biases
+    branches = y.clip(0, np.inf, out=y).reshape(count, len(BRANCHES), -1)
+    return (gates[:, None] @ branches).reshape(count, -1, height, width)[:, :, :-2, :-2]

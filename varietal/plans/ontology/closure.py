@@ -27,9 +27,9 @@ _RULE_LINKS = sorted({rule.link for rule in PAIR_RULES})
 
 
 class _Closure(NamedTuple):
-    """Statements with their mirrors, all types short of superclasses, and the rules' members."""
+    """The mirrored statements, all types short of superclasses, and the rules' members."""
 
-    statements: DataFrame
+    added: DataFrame
     types: DataFrame
     members: DataFrame
 
@@ -45,30 +45,27 @@ def defined_classes(graph: DataFrame, axioms: Axioms) -> DataFrame:
 
 def all_classes(graph: DataFrame, axioms: Axioms) -> DataFrame:
     """Every type, stated or implied, once derived statements have fed all further rules."""
-    return inference.with_supertypes(_close(graph, axioms).types, axioms).select(*TYPED)
+    closure = _close(materialize(graph, "stated"), axioms)
+    return inference.with_supertypes(closure.types, axioms).select(*TYPED)
 
 
 def materialized_graph(graph: DataFrame, axioms: Axioms) -> DataFrame:
     """The statements and all that they imply; ``derived`` marks the additions."""
     stated = materialize(graph, "stated")
-    everything = _spelled_out(_close(stated, axioms), axioms)
-    return (
-        stated.withColumn("derived", F.lit(False))
-        .unionByName(everything.withColumn("derived", F.lit(True)))
-        .groupBy(*STATEMENT)
-        .agg(F.bool_and("derived").alias("derived"))
-    )
+    return _spelled_out(stated, _close(stated, axioms), axioms)
 
 
-def _close(graph: DataFrame, axioms: Axioms) -> _Closure:
-    size = None
+def _close(stated: DataFrame, axioms: Axioms) -> _Closure:
+    added, size = stated.limit(0), None
     while True:
-        mirrored = _as_statements(inference.mirrored_links(graph, axioms.repeated_mirrors()))
-        closure = _classify(materialize(graph.unionByName(mirrored), "mirrored"), axioms)
+        mirrored = inference.mirrored_links(stated.unionByName(added), axioms.repeated_mirrors())
+        added = materialize(added.unionByName(_as_statements(mirrored)), "mirrored")
+        closure = _Closure(added, *_classify(stated.unionByName(added), axioms))
         if not _conclusions_are_inputs(axioms):
             return closure
-        graph = materialize(_spelled_out(closure, axioms).distinct(), "closure")
-        previous, size = size, graph.count()
+        derived = _spelled_out(stated, closure, axioms).where("derived").select(*STATEMENT)
+        added = materialize(derived, "derived")
+        previous, size = size, added.count()
         if size == previous:
             return closure
 
@@ -83,8 +80,8 @@ def _conclusions_are_inputs(axioms: Axioms) -> bool:
     )
 
 
-def _classify(graph: DataFrame, axioms: Axioms) -> _Closure:
-    """Derive types to a fixed point, each time rerunning only rules whose classes have grown."""
+def _classify(graph: DataFrame, axioms: Axioms) -> tuple[DataFrame, DataFrame]:
+    """Types and members at the fixed point; only rules whose classes have grown are run again."""
     # Rule-given links run both ways, so either end gets their domain and their range.
     from_use = [
         Definition(name, None, link, None)
@@ -103,7 +100,7 @@ def _classify(graph: DataFrame, axioms: Axioms) -> _Closure:
         news = F.explode(F.array_except(implied, F.coalesce("classes", F.array()))).alias("grown")
         grown = set(gains.select(news).agg(F.collect_set("grown")).first()[0])
         pending = [rule for rule in all_rules if _premises([rule]) & grown]
-    return _Closure(graph, types, members)
+    return types, members
 
 
 def _premises(some_rules: Sequence[ClassRule | Definition]) -> set[str]:
@@ -154,14 +151,24 @@ def _defined_by(link: Column, definitions: Sequence[Definition]) -> Column:
     return F.inline(values_for(link, uses, use))
 
 
-def _spelled_out(closure: _Closure, axioms: Axioms) -> DataFrame:
-    """Everything that holds, as statements; repeats stay."""
+def _spelled_out(stated: DataFrame, closure: _Closure, axioms: Axioms) -> DataFrame:
+    """Everything that holds, each statement once, and whether it is ``derived``."""
     types = construct(
         inference.with_supertypes(closure.types, axioms),
         statement(F.col("entity"), TYPE, iri(F.col("class_name"))),
     )
-    rule_given = rules.rule_links(closure.statements, closure.members, PAIR_RULES)
-    return closure.statements.unionByName(types).unionByName(_as_statements(rule_given))
+    # The rule-given links are by far the most and already distinct, so they skip the last shuffle.
+    graph = stated.unionByName(closure.added)
+    rule_given = _as_statements(rules.rule_links(graph, closure.members, PAIR_RULES)).join(
+        graph.where(F.col("p").isin(*_RULE_LINKS)), list(STATEMENT), "left_anti"
+    )
+    return (
+        stated.withColumn("derived", F.lit(False))
+        .unionByName(closure.added.unionByName(types).withColumn("derived", F.lit(True)))
+        .groupBy(*STATEMENT)
+        .agg(F.bool_and("derived").alias("derived"))
+        .unionByName(rule_given.withColumn("derived", F.lit(True)))
+    )
 
 
 def _as_statements(found_links: DataFrame) -> DataFrame:

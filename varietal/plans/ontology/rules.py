@@ -11,6 +11,7 @@ from varietal.functions.terms import TERM, iri, is_iri, numeric_value, object_te
 from varietal.operators.pairs import partner_pairs
 from varietal.plans.ontology.axioms import Axioms
 from varietal.plans.ontology.inference import TYPED, memberships, stated_types
+from varietal.sources.folders import materialize
 
 COFFEEHOUSE = "di:Coffeehouse"
 BREWERY = "di:brewery"
@@ -130,7 +131,7 @@ def shared_values(graph: DataFrame, members: DataFrame, rules: Sequence[PairRule
         ways.append((rule, rule.shared, subject, iri(target) if rule.inverse else object_term()))
         if rule.inverse:
             ways.append((rule, rule.inverse, target, iri(subject)))
-    return (
+    holders = (
         graph.where(F.col("p").isin(*[predicate for _, predicate, _, _ in ways]))
         .select(F.inline(F.array(*[holding(*way) for way in ways])))
         .where(F.col("entity").isNotNull())
@@ -138,6 +139,7 @@ def shared_values(graph: DataFrame, members: DataFrame, rules: Sequence[PairRule
         .join(members, "entity", "left")
         .where((F.col("among") == "") | F.array_contains("classes", F.col("among")))
     )
+    return materialize(holders, "shared-values")
 
 
 def rule_links(graph: DataFrame, members: DataFrame, rules: Sequence[PairRule]) -> DataFrame:

@@ -1,14 +1,16 @@
 """Fit, test and summarize the profit line of every route."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varietal.functions import distributions
 from varietal.operators import regression
-from varietal.operators.histogram import histogram, with_extent
+from varietal.operators.histogram import histogram, with_extent, with_grid
 from varietal.sources.folders import materialize
 
 ROUTE = ("pickup_location", "dropoff_location")
 MEASURES = ("slope", "intercept", "slope_t", "intercept_t")
+_ERRORS = ("slope_error", "intercept_error")
 
 # The hypothesis under test: profit is 0.5 per mile plus 2 per trip, with noise of variance 0.2.
 # It is rejected at half of one percent.
@@ -49,6 +51,49 @@ def coefficient_histograms(
     return histogram(values, "x", ["measure"], F.floor(F.sqrt("total")))
 
 
+def null_densities(
+    trips: DataFrame,
+    null_slope: float = NULL_SLOPE,
+    null_intercept: float = NULL_INTERCEPT,
+    noise_variance: float = NOISE_VARIANCE,
+    points: int = 101,
+    tail: float = 0.0001,
+) -> DataFrame:
+    """What ``coefficient_histograms`` would look like if the hypothesis held on every route.
+
+    A route's coefficients are then normal around their null values, and its t statistics follow
+    Student's t. The ``density`` is the mean over the routes. The grid spans the quantiles ``tail``
+    and ``1 - tail`` of the median route.
+    """
+    lines = regression.noisy_lines(_points(trips), "trip_length", "profit", ROUTE)
+    with_errors = regression.with_standard_errors(lines, F.lit(noise_variance))
+    routes = materialize(with_errors.selectExpr("n - 2 AS dof", *_ERRORS), "route-errors")
+    slope_error, intercept_error, dof = (F.col(name) for name in (*_ERRORS, "dof"))
+    median = routes.agg(*[F.percentile_approx(name, 0.5).alias(name) for name in routes.columns])
+    z = distributions.normal_quantile(F.lit(1 - tail))
+    slope_reach, intercept_reach, t_reach = median.select(
+        z * slope_error, z * intercept_error, distributions.t_critical_value(2 * tail, dof)
+    ).first()
+
+    def curve(measure: str, x: Column, density: Column) -> Column:
+        return F.struct(F.lit(measure).alias("measure"), x.alias("x"), F.avg(density).alias("density"))
+
+    def normal_curve(measure: str, mean: float, sd: Column, reach: float) -> Column:
+        x = mean + F.col("x") * reach
+        return curve(measure, x, distributions.normal_density(x, F.lit(mean), sd))
+
+    t, zero, one = F.col("x") * t_reach, F.lit(0.0), F.lit(1.0)
+    t_density = F.exp(F.col("log_peak") - distributions.t_log_falloff(t, dof, zero, one))
+    curves = F.array(
+        normal_curve("slope", null_slope, slope_error, slope_reach),
+        normal_curve("intercept", null_intercept, intercept_error, intercept_reach),
+        *[curve(measure, t, t_density) for measure in ("slope_t", "intercept_t")],
+    )
+    peaks = routes.withColumn("log_peak", distributions.t_log_peak(dof, one))
+    means = with_grid(peaks, -one, one, points).groupBy("point_no", "x").agg(curves.alias("curves"))
+    return means.select("point_no", F.inline("curves")).select("measure", "point_no", "x", "density")
+
+
 def _points(trips: DataFrame) -> DataFrame:
     profit = F.col("rideshare_profit").cast("double").alias("profit")
     return trips.select(*ROUTE, "trip_length", profit)

@@ -19,3 +19,8 @@ def coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def coefficient_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How slopes, intercepts and their t statistics are distributed over the routes."""
     return coefficients.coefficient_histograms(enriched_trips(spark, data_dir))
+
+
+def null_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The densities that those histograms would follow if the hypothesis held on every route."""
+    return coefficients.null_densities(enriched_trips(spark, data_dir))

@@ -2,12 +2,13 @@
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varietal.operators.concurrency import run_concurrently
 from varietal.plans.trips import reports
@@ -39,36 +40,48 @@ class Export:
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is computed from the enriched trips, and the files made from it."""
+    """How a report is computed, from which columns of the trips, and the files made from it."""
 
     build: Callable[[DataFrame], DataFrame]
+    reads: tuple[str, ...]
     exports: tuple[Export, ...] = ()
 
 
+_BOROUGHS = ("pickup_borough", "dropoff_borough")
+_SLOT = ("pickup_borough", "time_of_day")
+
 REPORTS = {
     "trips_business_month_report": Report(
         reports.business_month_totals,
-        tuple(
+        reads=("business", "trip_date", "rideshare_profit", "driver_total_pay"),
+        exports=tuple(
             Export(f"monthly_{measure}", ("business_month", "month_no", measure), "month_no")
             for measure in ("trip_count", "platform_profit", "driver_earnings")
         ),
     ),
-    "trips_top_boroughs_by_month": Report(reports.top_boroughs_by_month),
-    "trips_top_earning_routes": Report(reports.top_earning_routes),
+    "trips_top_boroughs_by_month": Report(reports.top_boroughs_by_month, (*_BOROUGHS, "trip_date")),
+    "trips_top_earning_routes": Report(
+        reports.top_earning_routes, reads=(*_BOROUGHS, "driver_total_pay")
+    ),
     "trips_time_of_day_earnings": Report(
         reports.time_of_day_earnings,
-        tuple(
+        reads=("time_of_day", "driver_total_pay", "trip_length"),
+        exports=tuple(
             Export(f"ranked_{measure}", ("time_of_day", measure), measure, descending=True)
             for measure in ("avg_driver_pay", "avg_trip_length", "earning_per_mile")
         ),
     ),
     "trips_january_wait": Report(
-        reports.daily_wait, (Export("january_wait", ("day_no", "avg_wait"), "day_no"),)
+        reports.daily_wait,
+        reads=("trip_date", "request_to_pickup"),
+        exports=(Export("january_wait", ("day_no", "avg_wait"), "day_no"),),
+    ),
+    "trips_low_volume_slots": Report(reports.low_volume_slots, _SLOT),
+    "trips_evening_by_borough": Report(reports.slot_by_borough, _SLOT),
+    "trips_corridor_zones": Report(reports.corridor_zones, (*_BOROUGHS, "pickup_zone")),
+    "trips_top_shared_routes": Report(
+        reports.top_shared_routes, reads=("business", "pickup_zone", "dropoff_zone")
     ),
-    "trips_low_volume_slots": Report(reports.low_volume_slots),
-    "trips_evening_by_borough": Report(reports.slot_by_borough),
-    "trips_corridor_zones": Report(reports.corridor_zones),
-    "trips_top_shared_routes": Report(reports.top_shared_routes),
 }
 
 
@@ -83,12 +96,14 @@ class TripRun:
 
     A job that is run again under the same stamp replaces its own result. The enriched trips are
     header CSV, which any tool can read; as 'parquet' the reports read only the columns they use.
+    A run that serves only some reports can limit what it stores to their ``enriched_columns``.
     """
 
     spark: SparkSession
     output: str
     stamp: str = field(default_factory=new_stamp)
     enriched_format: str = "csv"
+    enriched_columns: Collection[str] | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.stamp):
@@ -102,7 +117,7 @@ class TripRun:
 
     def write_enriched(self, trips: DataFrame, zones: DataFrame) -> None:
         """Enrich raw trips and store them for the reports."""
-        enriched = enrich_trips(trips, zones)
+        enriched = enrich_trips(trips, zones).select(*self._schema().names)
         if self.enriched_format == "csv":
             write_csv(enriched, self.folder(ENRICHED), mode="overwrite")
         else:
@@ -114,14 +129,17 @@ class TripRun:
         if not is_finished(self.spark, folder):
             raise FileNotFoundError(f"No finished enrichment at {folder}.")
         if self.enriched_format == "csv":
-            return read_csv(self.spark, folder, ENRICHED_SCHEMA, columnPruning=True)
-        return self.spark.read.schema(ENRICHED_SCHEMA).parquet(folder)
+            return read_csv(self.spark, folder, self._schema(), columnPruning=True)
+        return self.spark.read.schema(self._schema()).parquet(folder)
+
+    def report(self, name: str) -> DataFrame:
+        """One of ``REPORTS`` over the stored enriched trips."""
+        return REPORTS[name].build(self.read_enriched())
 
     def write_report(self, name: str) -> DataFrame:
-        """Store one of ``REPORTS`` and its exports, and return the stored rows."""
-        report = REPORTS[name]
-        stored = save_table(report.build(self.read_enriched()), self.folder(name), "overwrite")
-        for export in report.exports:
+        """Store a report and its exports, and return the stored rows."""
+        stored = save_table(self.report(name), self.folder(name), mode="overwrite")
+        for export in REPORTS[name].exports:
             export.write(stored, self.folder(export.name))
         return stored
 
@@ -144,7 +162,12 @@ class TripRun:
             return name, self.count_rows(name), self.folder(name)
 
         summary = run_concurrently(self.spark, finish, [ENRICHED, *REPORTS])
-        return local_table(self.spark, summary, "job_name string, row_count bigint, output_path string")
+        schema = "job_name string, row_count bigint, output_path string"
+        return local_table(self.spark, summary, schema)
+
+    def _schema(self) -> StructType:
+        whole = StructType.fromDDL(ENRICHED_SCHEMA)
+        return StructType([whole[name] for name in self.enriched_columns or whole.names])
 
     def _finished(self, name: str) -> bool:
         exports = REPORTS[name].exports if name in REPORTS else ()

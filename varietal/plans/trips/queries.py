@@ -1,7 +1,7 @@
 """Trip reports straight from a folder of Parquet tables.
 
-Each report here is a run of its own: it stores the enriched trips in the shared folder and reads
-them from there. To enrich once for many reports, use ``jobs.TripRun``.
+Each report here is a run of its own: it stores the columns that it needs of the enriched trips
+in the shared folder and reads them from there. To enrich once for many reports, use ``TripRun``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varietal.plans.trips import reports
 from varietal.plans.trips.audit import audit_trips
 from varietal.plans.trips.enrichment import enrich_trips
-from varietal.plans.trips.jobs import TripRun
+from varietal.plans.trips.jobs import REPORTS, TripRun
 from varietal.sources.folders import work_folder
 from varietal.sources.tables import read_table, spread
 
@@ -21,47 +21,47 @@ def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, platform profit and driver earnings per business and month, each as a CSV file."""
-    return _enriched_run(spark, data_dir).write_report("trips_business_month_report")
+    return _report(spark, data_dir, "trips_business_month_report")
 
 
 def top_boroughs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest pickup boroughs and dropoff boroughs of each month."""
-    return reports.top_boroughs_by_month(_enriched_run(spark, data_dir).read_enriched())
+    return _report(spark, data_dir, "trips_top_boroughs_by_month")
 
 
 def top_earning_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty borough-to-borough routes on which drivers earn most."""
-    return reports.top_earning_routes(_enriched_run(spark, data_dir).read_enriched())
+    return _report(spark, data_dir, "trips_top_earning_routes")
 
 
 def time_of_day_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pay, mean length and earnings per mile by time of day, each as a ranked CSV file."""
-    return _enriched_run(spark, data_dir).write_report("trips_time_of_day_earnings")
+    return _report(spark, data_dir, "trips_time_of_day_earnings")
 
 
 def january_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean wait for a pickup on each day of January, also as a CSV file."""
-    return _enriched_run(spark, data_dir).write_report("trips_january_wait")
+    return _report(spark, data_dir, "trips_january_wait")
 
 
 def low_volume_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup boroughs and times of day with fewer than a thousand trips."""
-    return reports.low_volume_slots(_enriched_run(spark, data_dir).read_enriched())
+    return _report(spark, data_dir, "trips_low_volume_slots")
 
 
 def evening_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evening trips per pickup borough."""
-    return reports.slot_by_borough(_enriched_run(spark, data_dir).read_enriched())
+    return _report(spark, data_dir, "trips_evening_by_borough")
 
 
 def corridor_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pickup zones from Brooklyn to Staten Island."""
-    return reports.corridor_zones(_enriched_run(spark, data_dir).read_enriched())
+    return _report(spark, data_dir, "trips_corridor_zones")
 
 
 def top_shared_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest zone-to-zone routes that both businesses serve."""
-    return reports.top_shared_routes(_enriched_run(spark, data_dir).read_enriched())
+    return _report(spark, data_dir, "trips_top_shared_routes")
 
 
 def wait_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,8 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return trips, read_table(spark, data_dir, "taxi_zones")
 
 
-def _enriched_run(spark: SparkSession, data_dir: str) -> TripRun:
-    run = TripRun(spark, work_folder(spark, "trips"), enriched_format="parquet")
+def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    report, output = REPORTS[name], work_folder(spark, "trips")
+    run = TripRun(spark, output, enriched_format="parquet", enriched_columns=report.reads)
     run.write_enriched(*_raw_tables(spark, data_dir))
-    return run
+    return run.write_report(name) if report.exports else run.report(name)

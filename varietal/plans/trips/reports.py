@@ -126,14 +126,14 @@ def wait_quartiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """
     quartiles = F.percentile_approx("request_to_pickup", [0.25, 0.5, 0.75], round(1 / rank_error))
     return (
-        trips.where(F.col("request_to_pickup").isNotNull())
-        .groupBy("pickup_location", "time_of_day")
+        trips.groupBy("pickup_location", "time_of_day")
         .agg(
-            F.count("*").alias("wait_count"),
+            F.count("request_to_pickup").alias("wait_count"),
             quartiles[0].alias("wait_q25"),
             quartiles[1].alias("wait_median"),
             quartiles[2].alias("wait_q75"),
         )
+        .where(F.col("wait_count") > 0)
     )
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 WRITE_OPTIONS = {
@@ -13,7 +14,9 @@ WRITE_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, **options
+) -> DataFrame:
     """Read a CSV file or a folder of them; empty fields are null.
 
     A schema is applied by position. Without one the header names the columns and all are text.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varietal.functions.parsing import empty_as_null
-from varietal.functions.terms import is_iri
+from varietal.functions.terms import STATEMENT, is_iri
 from varietal.operators.joins import collect_bounded
 from varietal.operators.salting import with_block
 from varietal.sources.folders import materialize
@@ -69,7 +69,7 @@ def write_rdf_xml(
     elements = _element_names(row.p for row in found)
     subject = _writable(F.col("s"))
     individuals = (
-        with_block(statements, ["s"], max_children)
+        with_block(statements, ["s"], STATEMENT, max_children)
         .groupBy("s", "block")
         .agg(F.collect_list(F.struct("p", _child(namespaces).alias("child"))).alias("children"))
         .select(
@@ -192,10 +192,15 @@ def _if_in_namespace(name: Column, namespaces: Mapping[str, str]) -> Column:
 
 
 def _writable(text: Column) -> Column:
-    return F.translate(text, _FORBIDDEN, _STAND_INS)
+    return _if_holds_any(text, _FORBIDDEN, F.translate(text, _FORBIDDEN, _STAND_INS))
 
 
 def _readable(text: Column) -> Column:
     # To translate() a NUL replacement means deletion, so that one character is put back apart.
     restored = F.translate(text, _STAND_INS[1:], _FORBIDDEN[1:])
-    return F.replace(restored, F.lit(_STAND_INS[0]), F.lit(_FORBIDDEN[0]))
+    return _if_holds_any(text, _STAND_INS, F.replace(restored, F.lit(_STAND_INS[0]), F.lit("\0")))
+
+
+def _if_holds_any(text: Column, characters: str, changed: Column) -> Column:
+    """A search is far cheaper than a translation, and hardly any text needs one."""
+    return F.when(text.rlike(f"[{characters}]"), changed).otherwise(text)
