@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_tables
+from varietal.operators.linear_svm import fit_linear_svm
 from varietal.plans.dishes import models, queries, sql
 from varietal.sources.folders import materialize
 
@@ -136,26 +137,34 @@ def test_features_are_paired_by_name_and_scaled_by_the_training_dishes(spark, sa
 
 
 def test_logistic_regression_reaches_the_exact_minimum(features):
-    table = models.predict(features, models.LogisticRegression()).join(
-        features.select("filename", "features"), "filename"
-    ).toPandas()
+    predictions = models.LogisticRegression().predict(features)
+    table = predictions.join(features.select("filename", "features"), "filename").toPandas()
     x = np.c_[np.stack(table.features), np.ones(len(table))]
     training, allergen = (table.split_name == "Train").to_numpy(), 1 - table.label_code.to_numpy()
     weights, penalty = np.zeros(22), np.diag([1.0] * 21 + [0.0])
     for _ in range(20):
         p = 1 / (1 + np.exp(-x @ weights))
         curvature = penalty + 0.1 * (x.T * (training * p * (1 - p))) @ x
-        weights -= np.linalg.solve(curvature, penalty @ weights + 0.1 * x.T @ (training * (p - allergen)))
+        gradient = penalty @ weights + 0.1 * x.T @ (training * (p - allergen))
+        weights -= np.linalg.solve(curvature, gradient)
     np.testing.assert_allclose(table.allergen_probability, p, atol=0.005)
     assert (table.predicted_code == (table.allergen_probability < 0.5)).all()
 
 
+@pytest.mark.parametrize(("c", "dishes"), [(0.1, 1000), (20, 25)])
+def test_the_support_vector_machine_ends_where_its_gradient_vanishes(features, c, dishes):
+    rows = materialize(features.orderBy("filename").limit(dishes), "test-rows")
+    weights, intercept = fit_linear_svm(rows, "features", "label_code", c)
+    table = rows.toPandas()
+    x, target = np.stack(table.features), 2 * table.label_code.to_numpy() - 1
+    pull = 2 * c * target * np.maximum(1 - target * (x @ weights + intercept), 0)
+    np.testing.assert_allclose([*weights, 0], [*(pull @ x), pull.sum()], atol=1e-6)
+
+
 def test_test_dishes_never_influence_a_model(features):
     flipped = F.when(F.col("split_name") == "Test", 1 - F.col("label_code"))
     altered = features.withColumn("label_code", F.coalesce(flipped, "label_code"))
-    first, second = (
-        models.predict(table, models.LinearSvm()).drop("label_code") for table in (features, altered)
-    )
+    first, second = (models.LinearSvm().predict(t).drop("label_code") for t in (features, altered))
     assert_same_rows(first, second, tolerance=1e-6)
     assert first.where("(score > 0) <> (predicted_code = 1)").isEmpty()
 

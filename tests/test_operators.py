@@ -10,10 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of
+from varietal.functions.terms import STATEMENT_SCHEMA, has_property
 from varietal.operators import histogram, joins, ordering, pairs, pca, regression, salting, series
 from varietal.operators.components import connected_components
 from varietal.operators.confusion import confusion_matrix
 from varietal.operators.scaling import standardized
+from varietal.operators.triples import match_subjects
 from varietal.sources.tables import local_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -95,6 +97,27 @@ def test_components_follow_long_chains_rings_and_hubs(spark, edges_at_once):
     assert_same_rows(connected_components(table, edges_at_once), expected)
 
 
+@pytest.mark.parametrize("block_size", [1, 1000])
+def test_subject_patterns_give_every_combination_however_they_are_dealt(spark, block_size):
+    counts = {"hot": (1, 2, 30), "wide": (2, 25, 0), "untyped": (0, 1, 1), "unnamed": (1, 0, 3)}
+    rows = [
+        (subject, predicate, "literal", str(i), "", "")
+        for subject, sizes in counts.items()
+        for predicate, size in zip(("type", "name", "city"), sizes, strict=True)
+        for i in range(size)
+    ]
+    solutions = match_subjects(
+        local_table(spark, rows + rows, STATEMENT_SCHEMA),
+        having=[has_property("type")],
+        required={"name": has_property("name")},
+        optional={"city": has_property("city")},
+        block_size=block_size,
+    )
+    expected = [("hot", str(name), str(city)) for name in range(2) for city in range(30)]
+    expected += [("wide", str(name), None) for name in range(25)]
+    assert_same_rows(solutions.selectExpr("s", "name.o_lex AS a", "city.o_lex AS b"), expected)
+
+
 def test_histograms_agree_with_numpy_and_give_equal_values_one_bin(spark):
     values = np.random.default_rng(3).standard_t(2, 300)
     rows = [("wide", value) for value in values] + [("flat", 4.0)] * 3

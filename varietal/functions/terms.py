@@ -28,9 +28,14 @@ def is_literal() -> Column:
     return F.col("o_kind") == "literal"
 
 
+def has_property(*predicates: str) -> Column:
+    """Whether the statement has one of those properties."""
+    return F.col("p").isin(*predicates)
+
+
 def links_to(predicate: str, *iris: str) -> Column:
     """Whether the statement has that property and one of the IRIs as its object."""
-    return (F.col("p") == predicate) & is_iri() & F.col("o_lex").isin(*iris)
+    return has_property(predicate) & is_iri() & F.col("o_lex").isin(*iris)
 
 
 def numeric_value() -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,28 @@ def map_chunks(
     return rows.mapInArrow(run, StructType([*(rows.schema[name] for name in keep), *added]))
 
 
+def sum_over_rows(
+    rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: Sequence[int]
+) -> np.ndarray:
+    """An array of fixed shape to which ``add`` has added every batch's share.
+
+    Each task sends only its non-zero sums, and Spark adds those up cell by cell.
+    """
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            add(batch, sums)
+        filled = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": filled, "total": sums.flat[filled]})
+
+    partial = rows.mapInArrow(partial_sums, "cell bigint, total double")
+    totals = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    result = np.zeros(shape)
+    result.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
+    return result
+
+
 def in_batches_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """A task's rows in batches of exactly ``size``, except for the last."""
     waiting = []
@@ -53,6 +76,11 @@ def byte_matrix(column: pa.Array, shape: Sequence[int]) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), *shape)
 
 
+def float_matrix(column: pa.Array) -> np.ndarray:
+    """A column of equally long arrays as a matrix."""
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
 def _to_arrow(values: np.ndarray, data_type: pa.DataType) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values, data_type)

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varietal.operators.joins import as_lookup
+
 BIN_COLUMNS = ("bin_no", "bin_low", "bin_high", "value_count", "density")
 
 
 def with_extent(values: DataFrame, x: str, by: Sequence[str]) -> DataFrame:
     """Add each group's ``low``, ``high`` and ``total`` count, for groups of any size."""
     extent = [column.alias(name) for name, column in _extent(x).items()]
-    return values.join(values.groupBy(*by).agg(*extent), list(by))
+    return values.join(as_lookup(values.groupBy(*by).agg(*extent)), list(by))
 
 
 def with_series_extent(values: DataFrame, x: str, by: Sequence[str]) -> DataFrame:

@@ -30,6 +30,15 @@ def computed_lookup(lookup: DataFrame, max_rows: int = 10_000) -> DataFrame:
     return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
 
 
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """Prepare a table with few rows per key for a join to rows among which a key may be hot.
+
+    Spark splits a hot partition only where both sides of a join come straight from a shuffle, which
+    a table just grouped by the join key doesn't. Rebalancing it also reveals its true size.
+    """
+    return aggregate.hint("rebalance")
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table that configures a job; one that is too large is an error, never cut short."""
     fetched = rows.limit(max_rows + 1).collect()

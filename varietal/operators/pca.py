@@ -5,7 +5,6 @@ A vector is a row's ``entries``: an array of ``(index, value)`` with distinct in
 number of rows. Beyond that, subspace iteration keeps everything of the dimension's size in tables.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varietal.operators.batches import map_chunks
+from varietal.operators.batches import float_matrix, map_chunks, sum_over_rows
 from varietal.sources.folders import materialize
 from varietal.sources.tables import local_table
 
@@ -22,6 +21,7 @@ MAX_DENSE_DIMENSIONS = 5000
 _PRODUCTS_AT_ONCE = 2_000_000
 # A variance below this share of the largest second moment is a rounding error.
 _NO_VARIANCE = 1e-11
+# Directions iterated beyond those asked for; the more there are, the fewer passes it takes.
 _SPARE_DIRECTIONS = 48
 _RESIDUAL = 1e-6
 _MAX_PASSES = 300
@@ -36,7 +36,7 @@ class Components(NamedTuple):
 
     def project(self, vectors: DataFrame, key: str) -> DataFrame:
         """Replace ``entries`` by ``scores``, the centred vector's coordinate on each component."""
-        others = [F.first(name).alias(name) for name in vectors.columns if name not in (key, "entries")]
+        others = [F.first(name).alias(name) for name in vectors.drop(key, "entries").columns]
         return _scores(vectors, key, self.loadings, self.centre, *others)
 
 
@@ -46,25 +46,44 @@ def fit_components(
     """The k directions of greatest variance; those beyond the vectors' rank are all zero."""
     if dimensions > max_dense:
         return _fit_by_iteration(vectors, key, k)
-    # With a constant extra entry, the products also hold the row count and the column sums.
-    constant = F.struct(F.lit(dimensions).alias("index"), F.lit(1.0).alias("value"))
-    products = _sum_of_products(vectors, F.array_append("entries", constant), dimensions + 1)
-    count, sums = products[-1, -1], products[-1, :-1]
-    mean = sums / max(count, 1)
-    covariance = (products[:-1, :-1] - np.outer(sums, mean)) / max(count - 1, 1)
-    variances, directions = _leading(covariance, k, products.max() / max(count, 1))
+    products = _sum_of_products(vectors, dimensions)
+    count, sums = max(products[-1, -1], 1), products[-1, :-1]
+    covariance = (products[:-1, :-1] - np.outer(sums, sums / count)) / max(count - 1, 1)
+    variances, directions = _leading(covariance, k, products.max() / count)
     loadings = local_table(
         vectors.sparkSession, enumerate(directions.tolist()), "index int, loading array<double>"
     )
-    return Components(F.broadcast(loadings), (mean @ directions).tolist(), variances.tolist())
+    centre = sums / count @ directions
+    return Components(F.broadcast(loadings), centre.tolist(), variances.tolist())
+
+
+def _sum_of_products(vectors: DataFrame, dimensions: int) -> np.ndarray:
+    """Σ x xᵀ with a last entry of 1 in each x, which adds the column sums and the row count."""
+
+    def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
+        lengths = batch["entries"].value_lengths().to_numpy()
+        indices, values = (part.to_numpy() for part in batch["entries"].flatten().flatten())
+        starts = np.cumsum(lengths) - lengths
+        for length in np.unique(lengths).tolist():
+            alike = starts[lengths == length, None] + np.arange(length)
+            for some in np.array_split(alike, 1 + alike.size * length // _PRODUCTS_AT_ONCE):
+                index, value = indices[some], values[some]
+                cells = index[:, :, None] * (dimensions + 1) + index[:, None, :]
+                products = value[:, :, None] * value[:, None, :]
+                np.add.at(sums.reshape(-1), cells.ravel(), products.ravel())
+
+    constant = F.struct(F.lit(dimensions).alias("index"), F.lit(1.0).alias("value"))
+    extended = vectors.select(F.array_append("entries", constant).alias("entries"))
+    return sum_over_rows(extended, add, (dimensions + 1, dimensions + 1))
 
 
 def _fit_by_iteration(vectors: DataFrame, key: str, k: int) -> Components:
     """Multiply a basis by the covariance until its leading Rayleigh-Ritz vectors stand still."""
     count, width = vectors.count(), k + _SPARE_DIRECTIONS
-    start = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda j: F.xxhash64("index", j) / 2.0**63)
-    means = vectors.select(F.inline("entries")).groupBy("index").agg((F.sum("value") / count).alias("mean"))
-    basis = materialize(means.withColumn("loading", start), "pca-basis")
+    mean = (F.sum("value") / count).alias("mean")
+    means = vectors.select(F.inline("entries")).groupBy("index").agg(mean)
+    random_start = F.expr(f"transform(sequence(1, {width}), j -> xxhash64(index, j) / pow(2, 63))")
+    basis = materialize(means.withColumn("loading", random_start), "pca-basis")
     for _ in range(_MAX_PASSES):
         entries = F.collect_list(F.struct("index", "value")).alias("entries")
         image = (
@@ -74,21 +93,31 @@ def _fit_by_iteration(vectors: DataFrame, key: str, k: int) -> Components:
             .agg(_weighted_sum(f"value / {max(count - 1, 1)}", "scores", width).alias("image"))
         )
         both = materialize(basis.join(image, "index"), "pca-image")
-        dense = F.expr("transform(concat(loading, image), (x, i) -> named_struct('index', i, 'value', x))")
-        products = _sum_of_products(both, dense, 2 * width)
-        lengths, axes = _leading(products[:width, :width], width, products[:width, :width].max())
-        unit = axes * _inverse(np.sqrt(lengths))
-        projected = unit.T @ products[:width, width:] @ unit
-        variances, turn = _leading(projected, width, max(projected.max(), 1.0))
-        rotation = unit @ turn
-        residuals = np.diag(rotation.T @ products[width:, width:] @ rotation) - variances**2
-        if not variances.any() or residuals[:k].max() <= (_RESIDUAL * variances[0]) ** 2:
+        variances, rotation, residuals = _rayleigh_ritz(both, width)
+        if not variances.any() or residuals[:k].max() <= _RESIDUAL * variances[0]:
             loadings = _rotated(both, "loading", rotation[:, :k])
             return Components(loadings.drop("mean"), _centre(loadings, k), variances[:k].tolist())
         basis = _rotated(both, "image", rotation * _inverse(variances))
     raise RuntimeError(f"The principal components did not settle in {_MAX_PASSES} passes.")
 
 
+def _rayleigh_ritz(both: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best variances within a basis, the rotation to their directions, and what they miss."""
+
+    def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
+        basis, image = float_matrix(batch["loading"]), float_matrix(batch["image"])
+        sums += [basis.T @ basis, basis.T @ image, image.T @ image]
+
+    overlap, covariance, energy = sum_over_rows(both, add, (3, width, width))
+    lengths, axes = _leading(overlap, width, overlap.max())
+    orthonormal = axes * _inverse(np.sqrt(lengths))
+    projected = orthonormal.T @ covariance @ orthonormal
+    variances, turn = _leading(projected, width, max(projected.max(), 1.0))
+    rotation = orthonormal @ turn
+    missed = np.diag(rotation.T @ energy @ rotation) - variances**2
+    return variances, rotation, np.sqrt(missed.clip(0))
+
+
 def _scores(
     vectors: DataFrame, key: str, loadings: DataFrame, centre: list[float], *others: Column
 ) -> DataFrame:
@@ -113,7 +142,7 @@ def _weighted_sum(weight: str, vector: str, width: int) -> Column:
 
 def _rotated(table: DataFrame, column: str, rotation: np.ndarray) -> DataFrame:
     def compute(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        return [chunk[column].flatten().to_numpy().reshape(len(chunk), -1) @ rotation]
+        return [float_matrix(chunk[column]) @ rotation]
 
     turned = map_chunks(table, compute, ["index", "mean"], "loading array<double>", 10_000)
     return materialize(turned, "pca-basis")
@@ -130,29 +159,3 @@ def _leading(symmetric: np.ndarray, k: int, magnitude: float) -> tuple[np.ndarra
 
 def _inverse(values: np.ndarray) -> np.ndarray:
     return np.divide(1.0, values, out=np.zeros_like(values), where=values > 0)
-
-
-def _sum_of_products(rows: DataFrame, entries: Column, size: int) -> np.ndarray:
-    """The matrix Σ x xᵀ of the rows' vectors; each task sends only its own non-zero sums."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size * size)
-        for batch in batches:
-            lengths = batch[0].value_lengths().to_numpy()
-            indices, values = (part.to_numpy() for part in batch[0].flatten().flatten())
-            starts = np.cumsum(lengths) - lengths
-            for length in np.unique(lengths[lengths > 0]).tolist():
-                alike = starts[lengths == length]
-                for some in np.array_split(alike, 1 + len(alike) * length**2 // _PRODUCTS_AT_ONCE):
-                    at = some[:, None] + np.arange(length)
-                    cells = indices[at][:, :, None] * size + indices[at][:, None, :]
-                    np.add.at(sums, cells.ravel(), (values[at][:, :, None] * values[at][:, None, :]).ravel())
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": filled, "total": sums[filled]})
-
-    vectors = rows.select(entries.alias("entries"))
-    partial = vectors.mapInArrow(partial_sums, "cell bigint, total double")
-    totals = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    matrix = np.zeros(size * size)
-    matrix[totals["cell"].to_numpy()] = totals["total"].to_numpy()
-    return matrix.reshape(size, size)

@@ -1,11 +1,15 @@
-"""Select from, and construct, tables of RDF statements. Patterns combine by ordinary joins."""
+"""Select from, match patterns in, and construct tables of RDF statements."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varietal.functions.terms import STATEMENT, is_iri, numeric_value, object_term
+from varietal.functions.terms import STATEMENT, TERM, has_property, is_iri, numeric_value
+from varietal.operators.joins import computed_lookup
+from varietal.sources.folders import materialize
 
 
 def named_graphs(quads: DataFrame, *names: str) -> DataFrame:
@@ -13,23 +17,70 @@ def named_graphs(quads: DataFrame, *names: str) -> DataFrame:
     return quads.where(F.col("graph_name").isin(*names)).select(*STATEMENT)
 
 
-def subjects(graph: DataFrame, condition: Column) -> DataFrame:
-    """The distinct subjects ``s`` of the statements that meet a condition."""
-    return graph.where(condition).select("s").distinct()
+def links(graph: DataFrame, predicates: Collection[str]) -> DataFrame:
+    """``(s, p, o)`` for the statements of those properties whose object is an IRI."""
+    linking = graph.where(has_property(*predicates) & is_iri())
+    return linking.select("s", "p", F.col("o_lex").alias("o"))
 
 
-def objects(graph: DataFrame, predicate: str, name: str) -> DataFrame:
-    """Each subject's distinct objects of one property: the term, and ``<name>_value`` as a number."""
-    values = graph.where(F.col("p") == predicate).distinct()
-    return values.select("s", object_term().alias(name), numeric_value().alias(f"{name}_value"))
+def match_subjects(
+    graph: DataFrame,
+    having: Sequence[Column],
+    required: Mapping[str, Column],
+    optional: Mapping[str, Column] | None = None,
+    block_size: int = 20_000,
+) -> DataFrame:
+    """All combinations of a subject's distinct statements, one for each named condition.
 
+    The subject ``s`` must also have some statement for each condition in ``having``. A named
+    column is a struct of the statement's property, its object and that object's ``number``; it is
+    null for an optional condition that nothing meets. Alternatives are conditions joined by ``|``.
 
-def links(graph: DataFrame, predicates: Collection[str]) -> DataFrame:
-    """``(s, p, o)`` for the statements of those properties whose object is an IRI."""
-    linking = graph.where(F.col("p").isin(*predicates) & is_iri())
-    return linking.select("s", "p", F.col("o_lex").alias("o"))
+    The graph is scanned once. A subject with very many statements under one condition has those
+    dealt into blocks and its others repeated in each block, so that its combinations spread out.
+    """
+    optional = optional or {}
+    named = {**required, **optional}
+    conditions = {f"_having{i}": condition for i, condition in enumerate(having)} | named
+    met = F.array_compact(F.array(*[F.when(test, name) for name, test in conditions.items()]))
+    part, found = F.col("part"), F.struct("p", *TERM, numeric_value().alias("number"))
+    matches = materialize(
+        graph.where(reduce(or_, conditions.values()))
+        .withColumn("part", F.explode(met))
+        .select("s", part, F.when(part.isin(*named), found).alias("found"))
+        .distinct(),
+        "matches",
+    )
+    blocked, key = _in_blocks(matches, block_size), ["s", "block"]
+    first, *others = conditions
+
+    def column(name: str) -> DataFrame:
+        return blocked.where(part == name).select(*key, F.col("found").alias(name))
+
+    solutions = blocked.where(part == first).select(*key, "dealt", F.col("found").alias(first))
+    for name in others:
+        solutions = solutions.join(column(name), key, "left" if name in optional else "inner")
+    for name in optional:
+        # A block that was dealt nothing doesn't mean that the subject has nothing.
+        solutions = solutions.where(F.col(name).isNotNull() | ~F.col("dealt").eqNullSafe(name))
+    return solutions.select("s", *named)
 
 
 def construct(solutions: DataFrame, *templates: Column) -> DataFrame:
     """One statement per row and template, except where a part of it is null; repeats stay."""
     return solutions.select(F.inline(F.array(*templates))).dropna(subset=["s", "p", "o_lex"])
+
+
+def _in_blocks(matches: DataFrame, block_size: int) -> DataFrame:
+    """Add ``block``, and as ``dealt`` the largest part of a subject that needs several blocks."""
+    large = computed_lookup(
+        matches.groupBy("s", "part")
+        .agg(F.ceil(F.count("*") / block_size).alias("needed"))
+        .where(F.col("needed") > 1)
+        .groupBy("s")
+        .agg(F.max("needed").alias("blocks"), F.max_by("part", "needed").alias("dealt"))
+    )
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.when(F.col("part") == F.col("dealt"), F.array(F.pmod(F.xxhash64("found"), blocks)))
+    block = F.explode(own.otherwise(F.sequence(F.lit(0), blocks - 1)))
+    return matches.join(large, "s", "left").withColumn("block", block)

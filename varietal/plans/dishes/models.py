@@ -1,93 +1,111 @@
-"""Three MLlib classifiers on the feature table, and their comparison."""
+"""Three classifiers on the feature table, and their comparison."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar
 
-from pyspark.ml import Estimator, classification
+from pyspark.ml import Predictor, classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varietal.operators.concurrency import run_concurrently
 from varietal.operators.confusion import confusion_matrix
+from varietal.operators.linear_svm import fit_linear_svm
 from varietal.plans.dishes.dataset import LABELS, SPLITS, is_training
 from varietal.plans.dishes.features import DISH
-from varietal.sources.folders import materialize
 from varietal.sources.tables import local_table
 
-_COLUMNS = {"featuresCol": "vector", "labelCol": "label_code"}
 # Tells MLlib that there are two classes even if the training dishes show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
 
 
+class Classifier(ABC):
+    """A kind of model with its settings."""
+
+    name: ClassVar[str]
+
+    @abstractmethod
+    def setting(self) -> str:
+        """What tells this model from others of its kind, such as 'C=0.1'."""
+
+    @abstractmethod
+    def predict(self, features: DataFrame) -> DataFrame:
+        """Fit on the training dishes of the feature table, and give all a ``predicted_code``."""
+
+
+class ProbabilityClassifier(Classifier):
+    """An MLlib model that estimates the probability of an allergen; 0.5 with nothing to learn."""
+
+    @abstractmethod
+    def estimator(self, training_rows: int) -> Predictor:
+        """The estimator for a training set of that size."""
+
+    def predict(self, features: DataFrame) -> DataFrame:
+        dishes = features.select(
+            *DISH,
+            array_to_vector(F.col("features")).alias("features"),
+            F.col("label_code").alias("label", metadata=_TWO_CLASSES),
+        )
+        training, probability = dishes.where(is_training()), F.lit(0.5)
+        if training_rows := training.count():
+            dishes = self.estimator(training_rows).fit(training).transform(dishes)
+            probability = vector_to_array(F.col("probability"))[0]
+        code = (F.col("allergen_probability") < 0.5).cast("int")
+        estimated = dishes.select(*DISH, probability.alias("allergen_probability"))
+        return estimated.withColumn("predicted_code", code)
+
+
 @dataclass(frozen=True)
-class LinearSvm:
-    """Minimises half the squared weights plus ``c`` times the summed hinge loss."""
+class LinearSvm(Classifier):
+    """Minimises half the squared weights plus ``c`` times the summed squared hinge loss."""
 
-    name: ClassVar[str] = "linear_svm"
+    name = "linear_svm"
     c: float = 0.1
 
-    @property
     def setting(self) -> str:
         return f"C={self.c:g}"
 
-    def estimator(self, training_rows: int) -> Estimator:
-        penalty = 1 / (self.c * training_rows)
-        return classification.LinearSVC(regParam=penalty, standardization=False, **_COLUMNS)
-
-    def outputs(self) -> list[Column]:
-        score = vector_to_array(F.col("rawPrediction"))[1]
-        return [score.alias("score"), (score > 0).cast("int").alias("predicted_code")]
+    def predict(self, features: DataFrame) -> DataFrame:
+        model = fit_linear_svm(features.where(is_training()), "features", "label_code", self.c)
+        scored = features.select(*DISH, model.score(F.col("features")).alias("score"))
+        return scored.withColumn("predicted_code", (F.col("score") > 0).cast("int"))
 
 
 @dataclass(frozen=True)
-class LogisticRegression:
+class LogisticRegression(ProbabilityClassifier):
     """Minimises half the squared weights plus ``c`` times the summed logistic loss."""
 
-    name: ClassVar[str] = "logistic_regression"
+    name = "logistic_regression"
     c: float = 0.1
 
-    @property
     def setting(self) -> str:
         return f"C={self.c:g}"
 
-    def estimator(self, training_rows: int) -> Estimator:
+    def estimator(self, training_rows: int) -> Predictor:
         penalty = 1 / (self.c * training_rows)
-        return classification.LogisticRegression(regParam=penalty, standardization=False, **_COLUMNS)
-
-    def outputs(self) -> list[Column]:
-        return _by_probability()
+        return classification.LogisticRegression(regParam=penalty, standardization=False)
 
 
 @dataclass(frozen=True)
-class RandomForest:
+class RandomForest(ProbabilityClassifier):
     """Averages shallow trees, each split choosing among the square root of the features."""
 
-    name: ClassVar[str] = "random_forest"
+    name = "random_forest"
     trees: int = 25
     depth: int = 3
     seed: int = 42
 
-    @property
     def setting(self) -> str:
         return f"trees={self.trees}"
 
-    def estimator(self, training_rows: int) -> Estimator:
+    def estimator(self, training_rows: int) -> Predictor:
         return classification.RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            seed=self.seed,
-            featureSubsetStrategy="sqrt",
-            **_COLUMNS,
+            numTrees=self.trees, maxDepth=self.depth, seed=self.seed, featureSubsetStrategy="sqrt"
         )
 
-    def outputs(self) -> list[Column]:
-        return _by_probability()
-
-
-Classifier = LinearSvm | LogisticRegression | RandomForest
 
 STANDARD_MODELS = (LinearSvm(), RandomForest(), LogisticRegression())
 SEARCHED_MODELS = (
@@ -97,27 +115,24 @@ SEARCHED_MODELS = (
 )
 
 
-def predict(features: DataFrame, model: Classifier) -> DataFrame:
-    """Fit the model on the training dishes and apply it to all."""
-    return _fit_and_apply(_as_vectors(features), model)
-
-
-def compare_models(features: DataFrame, models: Sequence[Classifier] = STANDARD_MODELS) -> DataFrame:
+def compare_models(
+    features: DataFrame, models: Sequence[Classifier] = STANDARD_MODELS
+) -> DataFrame:
     """The confusion matrix and accuracy on both splits of models of different kinds."""
-    by = ["model_name", "split_name"]
-    predictions = _predict_all(features, models).selectExpr(
-        *by, "label_code", "predicted_code", "1 AS weight"
-    )
+    by, cell = ["model_name", "split_name"], ["label_code", "predicted_code"]
+    predictions = _predict_all(features, models).selectExpr(*by, *cell, "1 AS weight")
     placeholders = local_table(
         features.sparkSession,
         [(model.name, split, 0, 0, 0) for model in models for split in SPLITS],
         "model_name string, split_name string, label_code int, predicted_code int, weight int",
     )
     every_split = predictions.unionByName(placeholders)
-    return confusion_matrix(every_split, by, "label_code", "predicted_code", len(LABELS), F.col("weight"))
+    return confusion_matrix(every_split, by, *cell, len(LABELS), F.col("weight"))
 
 
-def search_settings(features: DataFrame, models: Sequence[Classifier] = SEARCHED_MODELS) -> DataFrame:
+def search_settings(
+    features: DataFrame, models: Sequence[Classifier] = SEARCHED_MODELS
+) -> DataFrame:
     """The size of both splits and the accuracy on each, for every model and setting."""
     by = ["model_name", "setting"]
     right = (F.col("predicted_code") == F.col("label_code")).cast("double")
@@ -130,39 +145,17 @@ def search_settings(features: DataFrame, models: Sequence[Classifier] = SEARCHED
             *[F.avg(hits).alias(f"{split}_accuracy") for split, hits in in_split.items()],
         )
     )
-    tried = [(model.name, model.setting) for model in models]
+    tried = [(model.name, model.setting()) for model in models]
     every_model = local_table(features.sparkSession, tried, "model_name string, setting string")
     return every_model.join(scores, by, "left").fillna({f"{split}_count": 0 for split in in_split})
 
 
-def _by_probability() -> list[Column]:
-    allergen = vector_to_array(F.col("probability"))[0]
-    code = (allergen < 0.5).cast("int")
-    return [allergen.alias("allergen_probability"), code.alias("predicted_code")]
-
-
-def _as_vectors(features: DataFrame) -> DataFrame:
-    vectors = features.select(*DISH, array_to_vector(F.col("features")).alias("vector"))
-    return materialize(vectors, "feature-vectors")
-
-
-def _fit_and_apply(vectors: DataFrame, model: Classifier) -> DataFrame:
-    training = vectors.where(is_training()).withMetadata("label_code", _TWO_CLASSES)
-    if training_rows := training.count():
-        scored = model.estimator(training_rows).fit(training).transform(vectors)
-    else:
-        undecided = {"rawPrediction": [0.0, 0.0], "probability": [0.5, 0.5]}
-        scored = vectors.withColumns({n: array_to_vector(F.lit(v)) for n, v in undecided.items()})
-    return scored.select(*DISH, *model.outputs())
-
-
 def _predict_all(features: DataFrame, models: Sequence[Classifier]) -> DataFrame:
-    """Fit the models side by side on the same stored features."""
-    vectors = _as_vectors(features)
+    """Fit the models side by side on the same features."""
 
     def named_predictions(model: Classifier) -> DataFrame:
-        names = {"model_name": F.lit(model.name), "setting": F.lit(model.setting)}
-        return _fit_and_apply(vectors, model).withColumns(names)
+        names = {"model_name": F.lit(model.name), "setting": F.lit(model.setting())}
+        return model.predict(features).select(*DISH, "predicted_code").withColumns(names)
 
     predictions = run_concurrently(features.sparkSession, named_predictions, models)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), predictions)
+    return reduce(DataFrame.unionByName, predictions)

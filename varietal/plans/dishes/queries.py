@@ -43,17 +43,17 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allergen predictions of a linear support vector machine."""
-    return models.predict(feature_table(spark, data_dir), models.LinearSvm())
+    return models.LinearSvm().predict(feature_table(spark, data_dir))
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allergen predictions of a random forest."""
-    return models.predict(feature_table(spark, data_dir), models.RandomForest())
+    return models.RandomForest().predict(feature_table(spark, data_dir))
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allergen predictions of a logistic regression."""
-    return models.predict(feature_table(spark, data_dir), models.LogisticRegression())
+    return models.LogisticRegression().predict(feature_table(spark, data_dir))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

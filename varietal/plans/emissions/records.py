@@ -7,6 +7,7 @@ delete. Of a customer's changes the one with the highest ``event_id`` decides.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varietal.operators.joins import as_lookup
 from varietal.operators.ordering import with_latest_value
 from varietal.operators.ranking import latest_per_key
 from varietal.plans.emissions import estimates
@@ -58,9 +59,10 @@ class RecordTable:
 
     def fetch(self, names: DataFrame) -> DataFrame:
         """Answer each row's ``customer_name`` with the current record, or as not found."""
-        current = self.decided.read(matching=names.select(*CUSTOMER))
+        current = self.decided.read(matching=names.select(*CUSTOMER).distinct())
         known = current.select(*CUSTOMER, F.struct(*ORDER, "record").alias("last_change"))
-        return names.join(known, list(CUSTOMER), "left").select(*names.columns, *_answer())
+        answered = names.join(as_lookup(known), list(CUSTOMER), "left")
+        return answered.select(*names.columns, *_answer())
 
 
 def answer_fetches(events: DataFrame) -> DataFrame:
@@ -95,7 +97,8 @@ def _with_last_change(events: DataFrame, op: str) -> DataFrame:
     questions = _calls(events, op).select(*CUSTOMER, moment(False))
     timeline = history.unionByName(questions, allowMissingColumns=True)
     filled = with_latest_value(timeline, F.col("change"), CUSTOMER, "moment", "last_change")
-    return filled.where(~F.col("moment.is_change")).select("moment.event_id", *CUSTOMER, "last_change")
+    answered = filled.where(~F.col("moment.is_change"))
+    return answered.select("moment.event_id", *CUSTOMER, "last_change")
 
 
 def _answer() -> list[Column]:

@@ -10,10 +10,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varietal.functions import terms
 from varietal.functions.lookups import values_for
-from varietal.functions.terms import SAME_AS, TYPE, iri, is_iri, is_literal, object_term, statement
-from varietal.operators.triples import construct, subjects
+from varietal.functions.terms import (
+    SAME_AS,
+    TYPE,
+    has_property,
+    iri,
+    is_iri,
+    is_literal,
+    links_to,
+    mint_iri,
+    numeric_value,
+    object_term,
+    statement,
+    typed_literal,
+)
+from varietal.operators.joins import as_lookup
+from varietal.operators.triples import construct
 from varietal.plans.ontology.rules import BREWERY, COFFEEHOUSE
 
 
@@ -65,35 +78,33 @@ BREWERY_INDUSTRY = ("wdt:P452", "wd:Q131734")
 
 def is_coffeehouse_input() -> Column:
     """Whether an encyclopedia statement can matter to ``map_coffeehouses``."""
-    return F.col("p").isin(*COFFEEHOUSE_PROPERTIES) | terms.links_to(*COFFEEHOUSE_INDUSTRY)
+    return has_property(*COFFEEHOUSE_PROPERTIES) | links_to(*COFFEEHOUSE_INDUSTRY)
 
 
 def is_brewery_input() -> Column:
     """Whether a fact base statement can matter to ``map_breweries``."""
-    return F.col("p").isin(*BREWERY_PROPERTIES) | terms.links_to(*BREWERY_INDUSTRY) | is_name()
+    return has_property(*BREWERY_PROPERTIES) | links_to(*BREWERY_INDUSTRY) | is_name()
 
 
 def is_name() -> Column:
     """Whether a fact base statement gives an item an English name."""
-    return (F.col("p") == "rdfs:label") & is_literal() & (F.col("o_lang") == "en")
+    return has_property("rdfs:label") & is_literal() & (F.col("o_lang") == "en")
 
 
 def map_coffeehouses(articles: DataFrame) -> DataFrame:
     """The ontology's statements about the named coffeehouses of the encyclopedia, each once."""
-    in_industry = terms.links_to(*COFFEEHOUSE_INDUSTRY)
-    named = (F.col("p") == "foaf:name") & (F.col("o_lex") != "")
-    coffeehouses = (
+    how, subject, text = F.col("how"), F.col("s"), F.col("o_lex")
+    in_industry, named = links_to(*COFFEEHOUSE_INDUSTRY), has_property("foaf:name") & (text != "")
+    coffeehouses = as_lookup(
         articles.where(in_industry | named)
         .groupBy("s")
         .agg((F.bool_or(in_industry) & F.bool_or(named)).alias("qualifies"))
         .where("qualifies")
     )
-    how, subject, text = F.col("how"), F.col("s"), F.col("o_lex")
     unchanged = (how == "copy") | (how == F.col("o_kind")) | ((how == "text") & (text != ""))
-    value = F.when(unchanged, object_term()).when(
-        (how == "number") & terms.numeric_value().isNotNull(), terms.typed_literal(text, "xsd:double")
-    )
-    facts = _with_targets(articles, COFFEEHOUSE_PROPERTIES).join(coffeehouses, "s", "left_semi")
+    retyped = (how == "number") & numeric_value().isNotNull()
+    value = F.when(unchanged, object_term()).when(retyped, typed_literal(text, "xsd:double"))
+    facts = _with_targets(articles.join(coffeehouses, "s", "left_semi"), COFFEEHOUSE_PROPERTIES)
     return construct(
         facts.withColumn("value", value),
         statement(F.when(named, subject), TYPE, iri(COFFEEHOUSE)),
@@ -109,10 +120,9 @@ def map_breweries(items: DataFrame, labels: DataFrame | None = None) -> DataFram
     are looked up in ``labels``, which by default are the items themselves.
     """
     names = (items if labels is None else labels).where(is_name()).distinct()
-    minted = names.select("s", terms.mint_iri("di:", F.col("o_lex")), object_term())
-    breweries = minted.toDF("s", "company", "name").join(
-        subjects(items, terms.links_to(*BREWERY_INDUSTRY)), "s", "left_semi"
-    )
+    minted = names.select("s", mint_iri("di:", F.col("o_lex")), object_term())
+    in_industry = as_lookup(items.where(links_to(*BREWERY_INDUSTRY)).select("s").distinct())
+    breweries = as_lookup(minted.toDF("s", "company", "name").join(in_industry, "s"))
     company, how = F.col("company"), F.col("how")
     identities = construct(
         breweries,
@@ -123,7 +133,7 @@ def map_breweries(items: DataFrame, labels: DataFrame | None = None) -> DataFram
     year = F.regexp_extract("o_lex", r"\A([0-9]{4})-[0-9]{2}-[0-9]{2}", 1).try_cast("int")
     value = (
         F.when(how == "copy", object_term())
-        .when((how == "year") & is_literal(), terms.typed_literal(year.cast("string"), "xsd:gYear"))
+        .when((how == "year") & is_literal(), typed_literal(year.cast("string"), "xsd:gYear"))
         .when(how == "name", F.col("item_name"))
         .when(how == "item", iri(F.col("item_iri")))
     )
@@ -146,5 +156,5 @@ def map_breweries(items: DataFrame, labels: DataFrame | None = None) -> DataFram
 def _with_targets(source: DataFrame, properties: Mapping[str, Target]) -> DataFrame:
     targets = {name: [target] for name, target in properties.items()}
     fields = "struct<target: string, how: string, object_class: string>"
-    mapped = source.where(F.col("p").isin(*properties))
+    mapped = source.where(has_property(*properties))
     return mapped.select("*", F.inline(values_for(F.col("p"), targets, fields)))

@@ -1,48 +1,61 @@
 """Questions about companies. Only stated types count here, not their subclasses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varietal.functions.terms import TYPE, is_iri, is_literal, links_to
+from varietal.functions.terms import (
+    TERM,
+    TYPE,
+    has_property,
+    is_iri,
+    is_literal,
+    links_to,
+    numeric_value,
+)
+from varietal.operators.joins import as_lookup
 from varietal.operators.ordering import with_place
-from varietal.operators.triples import objects, subjects
+from varietal.operators.triples import match_subjects
 from varietal.plans.ontology.mapping import COFFEEHOUSE_INDUSTRY
 from varietal.plans.ontology.rules import BREWERY, COFFEEHOUSE
 from varietal.sources.folders import materialize
 
 
 def coffeehouses_by_revenue(graph: DataFrame) -> DataFrame:
-    """The distinct pairs of a coffeehouse's name and revenue, placed by numeric revenue."""
-    pairs = (
-        subjects(graph, links_to(TYPE, COFFEEHOUSE))
-        .join(objects(graph, "di:companyName", "name"), "s")
-        .join(objects(graph, "di:revenue", "revenue"), "s")
-        .select("name", "revenue", "revenue_value")
-        .distinct()
-        .select("name.o_lex", "revenue.o_lex", "revenue_value")
-        .toDF("company_name", "revenue_text", "revenue")
+    """The distinct pairs of a coffeehouse's name and revenue, highest numeric revenue first."""
+    solutions = match_subjects(
+        graph,
+        having=[links_to(TYPE, COFFEEHOUSE)],
+        required={"name": has_property("di:companyName"), "income": has_property("di:revenue")},
     )
-    return with_place(materialize(pairs, "revenues"), "revenue")
+    columns = {
+        "company_name": "name.o_lex",
+        "revenue_text": "income.o_lex",
+        "revenue": "income.number",
+    }
+    return _ranked(solutions, columns, "revenue")
 
 
 def established_employers(
     graph: DataFrame, founded_before: int = 2003, min_employees: int = 100
 ) -> DataFrame:
-    """Older, larger companies of either trade that have a home page, placed by employees."""
-    years = objects(graph, "di:foundingYear", "year")
-    staff = objects(graph, "di:numberOfEmployees", "staff")
-    employers = (
-        subjects(graph, links_to(TYPE, COFFEEHOUSE, BREWERY))
-        .join(years.where(F.col("year_value") < founded_before), "s")
-        .join(staff.where(F.col("staff_value") >= min_employees), "s")
-        .join(objects(graph, "di:companyName", "name"), "s")
-        .join(objects(graph, "di:homePageURL", "page"), "s")
-        .select("name", "year", "staff", "staff_value", "page")
-        .distinct()
-        .select("name.o_lex", "year.o_lex", "staff_value", "page.o_lex")
-        .toDF("company_name", "founding_year", "employees", "home_page")
+    """Older, larger companies of either trade that have a home page, most employees first."""
+    solutions = match_subjects(
+        graph,
+        having=[links_to(TYPE, COFFEEHOUSE, BREWERY)],
+        required={
+            "year": has_property("di:foundingYear") & (numeric_value() < founded_before),
+            "staff": has_property("di:numberOfEmployees") & (numeric_value() >= min_employees),
+            "name": has_property("di:companyName"),
+            "page": has_property("di:homePageURL"),
+        },
     )
-    return with_place(materialize(employers, "employers"), "employees")
+    columns = {
+        "company_name": "name.o_lex",
+        "founding_year": "year.o_lex",
+        "employees": "staff.number",
+        "home_page": "page.o_lex",
+    }
+    return _ranked(solutions, columns, "employees")
 
 
 def multi_listed_breweries(graph: DataFrame, more_than: int = 1) -> DataFrame:
@@ -51,7 +64,8 @@ def multi_listed_breweries(graph: DataFrame, more_than: int = 1) -> DataFrame:
     The combinations are counted by multiplying, not by listing them.
     """
     is_brewery = links_to(TYPE, BREWERY)
-    exchange, country = F.col("p") == "di:stockExchange", F.col("p") == "di:hasHeadquartersInCountry"
+    exchange = has_property("di:stockExchange")
+    country = has_property("di:hasHeadquartersInCountry")
     listed = (
         graph.where(is_brewery | exchange | country)
         .distinct()
@@ -64,12 +78,13 @@ def multi_listed_breweries(graph: DataFrame, more_than: int = 1) -> DataFrame:
         .where("is_brewery AND listings > 0")
     )
     return (
-        listed.join(objects(graph, "di:companyName", "name"), "s")
-        .groupBy("name")
+        graph.where(has_property("di:companyName"))
+        .distinct()
+        .join(as_lookup(listed), "s")
+        .groupBy(*TERM)
         .agg(F.sum("listings").alias("listing_count"), F.min("country").alias("country"))
         .where(F.col("listing_count") > more_than)
-        .select("name.o_lex", "name.o_lang", "listing_count", "country")
-        .toDF("company_name", "name_lang", "listing_count", "country")
+        .selectExpr("o_lex AS company_name", "o_lang AS name_lang", "listing_count", "country")
     )
 
 
@@ -78,17 +93,19 @@ def coffeehouse_matches(articles: DataFrame) -> DataFrame:
 
     Founders and cities each come from two properties, and a value under both counts twice.
     """
+    founder = (has_property("dbpp:founder") & is_literal()) | has_property("dbpp:founders")
+    city = has_property("dbpp:hqLocationCity", "dbpo:location") & is_iri()
+    solutions = match_subjects(
+        articles,
+        having=[links_to(*COFFEEHOUSE_INDUSTRY)],
+        required={"name": has_property("foaf:name") & (F.col("o_lex") != "")},
+        optional={"founder": founder, "city": city},
+    )
+    texts = solutions.select("s", "name.o_lex", "founder.o_lex", "city.o_lex")
+    return texts.toDF("company", "company_name", "founder", "city")
 
-    def texts(condition: Column, name: str) -> DataFrame:
-        return articles.where(condition).distinct().select("s", F.col("o_lex").alias(name))
 
-    p = F.col("p")
-    founders = ((p == "dbpp:founder") & is_literal()) | (p == "dbpp:founders")
-    cities = p.isin("dbpp:hqLocationCity", "dbpo:location") & is_iri()
-    return (
-        subjects(articles, links_to(*COFFEEHOUSE_INDUSTRY))
-        .join(texts((p == "foaf:name") & (F.col("o_lex") != ""), "company_name"), "s")
-        .join(texts(founders, "founder"), "s", "left")
-        .join(texts(cities, "city"), "s", "left")
-        .withColumnRenamed("s", "company")
-    )
+def _ranked(solutions: DataFrame, columns: dict[str, str], measure: str) -> DataFrame:
+    """The distinct combinations of terms, even where they then look alike, by descending measure."""
+    rows = solutions.drop("s").distinct().select(*columns.values()).toDF(*columns)
+    return with_place(materialize(rows, "solutions"), measure).orderBy("place")

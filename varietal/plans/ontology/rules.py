@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varietal.functions.terms import TERM, iri, is_iri, numeric_value, object_term
+from varietal.operators.joins import as_lookup
 from varietal.operators.pairs import partner_pairs
 from varietal.plans.ontology.axioms import Axioms
 from varietal.plans.ontology.inference import TYPED, memberships, stated_types
@@ -158,4 +159,5 @@ def classes_by_rule(graph: DataFrame, axioms: Axioms, rules: Sequence[ClassRule]
 def pairs_by_rule(graph: DataFrame, axioms: Axioms, rules: Sequence[PairRule]) -> DataFrame:
     """``(company, other_company)``: what one application of rules for the same link gives."""
     members = memberships(stated_types(graph), axioms, {rule.among for rule in rules} - {None})
-    return rule_links(graph, members, rules).selectExpr("s AS company", "o AS other_company")
+    pairs = rule_links(graph, as_lookup(members), rules)
+    return pairs.selectExpr("s AS company", "o AS other_company")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from varietal.functions.lookups import values_for
 from varietal.functions.terms import is_iri, is_literal
+from varietal.operators.joins import as_lookup
 from varietal.plans.ontology.axioms import Axioms
 from varietal.plans.ontology.inference import memberships, stated_types
 
@@ -33,11 +34,11 @@ def domain_range_violations(graph: DataFrame, axioms: Axioms) -> DataFrame:
         predicate.isin(*axioms.said("rdfs:range")) & is_literal()
     )
     wrong_datatype = F.exists(values_for(predicate, axioms.said("ax:datatype")), _lacks_datatype)
-    evident = F.array_compact(F.array(F.when(wrong_kind, "range"), F.when(wrong_datatype, "datatype")))
+    evident = F.array(F.when(wrong_kind, "range"), F.when(wrong_datatype, "datatype"))
     outside_domain = _outside(graph, "s", domains, axioms)
     outside_range = _outside(graph, "o_lex", ranges, axioms).where(is_iri())
     return (
-        graph.withColumn("problem", F.explode(evident))
+        graph.withColumn("problem", F.explode(F.array_compact(evident)))
         .unionByName(outside_domain.withColumn("problem", F.lit("domain")))
         .unionByName(outside_range.withColumn("problem", F.lit("range")))
         .distinct()
@@ -53,7 +54,7 @@ def _outside(
 ) -> DataFrame:
     """The statements whose ``end`` is in none of the classes that their property allows there."""
     classes = {name for names in allowed.values() for name in names}
-    members = memberships(stated_types(graph), axioms, classes)
+    members = as_lookup(memberships(stated_types(graph), axioms, classes))
     admitted = F.arrays_overlap("classes", values_for(F.col("p"), allowed))
     constrained = graph.where(F.col("p").isin(*allowed))
     return constrained.join(members, (F.col(end) == F.col("entity")) & admitted, "left_anti")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from varietal.functions.terms import STATEMENT, STATEMENT_SCHEMA
+from varietal.operators.joins import as_lookup
 from varietal.operators.triples import links, named_graphs
 from varietal.plans.ontology import mapping
 from varietal.plans.ontology.populate import ENCYCLOPEDIA, FACT_BASE
@@ -45,7 +46,7 @@ class MappedGraphStream(StreamJob):
         named = named_graphs(arrived, FACT_BASE).where(mapping.is_name()).selectExpr("s AS o")
         linking = links(items, mapping.BREWERY_PROPERTIES).join(named, "o", "left_semi")
         subjects = arrived.select("s").unionByName(linking.select("s")).distinct()
-        affected = known.join(subjects, "s", "left_semi").persist()
+        affected = known.join(as_lookup(subjects), "s", "left_semi").persist()
         try:
             mapped = mapping.map_coffeehouses(named_graphs(affected, ENCYCLOPEDIA)).unionByName(
                 mapping.map_breweries(named_graphs(affected, FACT_BASE), labels=items)
