@@ -47,7 +47,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Treat small tables like large ones: many tasks, short Arrow batches, no automatic broadcast."""
+    """Treat small tables like large ones: many tasks, short Arrow batches, shuffle joins."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

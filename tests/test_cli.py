@@ -38,8 +38,9 @@ def test_trips_take_their_locations_from_the_environment(spark, run, monkeypatch
 
 def test_a_query_takes_its_date_range(spark, run, sample_dir, tmp_path):
     days = ["--first-day", "2010-01-01", "--last-day", "2010-12-31"]
-    run("query", "markets.returns_report", "--input", sample_dir, "--output", tmp_path / "out", *days)
-    years = spark.read.parquet(str(tmp_path / "out")).selectExpr("year(first_date)", "year(last_date)")
+    output = str(tmp_path / "out")
+    run("query", "markets.returns_report", "--input", sample_dir, "--output", output, *days)
+    years = spark.read.parquet(output).selectExpr("year(first_date)", "year(last_date)")
     assert_same_rows(years.distinct(), [(2010, 2010)])
 
 
@@ -47,7 +48,8 @@ def test_merges_fill_their_tables(spark, run, sample_dir, tmp_path):
     prices, records = str(tmp_path / "prices"), str(tmp_path / "records")
     run("merge-prices", "--input", sample_dir, "--output", prices)
     assert_matches_sql(PriceTable(spark, prices).series(), markets_sql.SERIES, sample_dir)
-    run("merge-events", "--input", sample_dir, "--output", records, "--form-report", tmp_path / "forms")
+    report = tmp_path / "forms"
+    run("merge-events", "--input", sample_dir, "--output", records, "--form-report", report)
     stored = RecordTable(spark, records).records()
     assert_matches_sql(stored, emissions_sql.RECORDS_AFTER_FORMS, sample_dir)
 

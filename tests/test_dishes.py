@@ -72,7 +72,8 @@ def plain_resize(picture):
     weights = np.zeros((200, side + 1))
     for i in range(200):
         position = min(max(Fraction(2 * i + 1, 2) * side / 200 - Fraction(1, 2), 0), side - 1)
-        weights[i, int(position) : int(position) + 2] = 400 * (1 - position % 1), 400 * (position % 1)
+        before, fraction = divmod(position, 1)
+        weights[i, before : before + 2] = 400 * (1 - fraction), 400 * fraction
     planes = weights[:, :side] @ square.transpose(2, 0, 1) @ weights[:, :side].T
     return (planes.transpose(1, 2, 0).astype(int) + 80_000) // 160_000
 
@@ -86,7 +87,8 @@ def plain_texture(resized):
         phase = 2 * np.pi * (x * np.cos(np.radians(degrees)) + y * np.sin(np.radians(degrees)))
         kernel = np.exp(-(x**2 + y**2) / 200) * np.cos(phase) / (200 * np.pi)
         padded = np.pad(weighted / 2_550_000, reach, mode="symmetric")
-        gabor.append(sum(k * padded[i : i + 200, j : j + 200].mean() for (i, j), k in np.ndenumerate(kernel)))
+        responses = [k * padded[i:, j:][:200, :200].mean() for (i, j), k in np.ndenumerate(kernel)]
+        gabor.append(sum(responses))
     left, right = (weighted // 10_000)[:, :-5].ravel(), (weighted // 10_000)[:, 5:].ravel()
     a, b = np.r_[left, right], np.r_[right, left]
     return *gabor, np.abs(a - b).mean(), np.corrcoef(a, b)[0, 1] if a.std() else 1.0
@@ -116,12 +118,14 @@ def test_text_components_agree_with_a_singular_value_decomposition(spark, data_d
     expected = np.pad(centred.to_numpy() @ directions[:rank].T, [(0, 0), (0, 15 - rank)])
 
     result = queries.text_components(spark, data_dir).toPandas()
-    scores = result.pivot(index="filename", columns="component_no", values="score").loc[splits.index]
+    by_dish = result.pivot(index="filename", columns="component_no", values="score")
+    scores = by_dish.loc[splits.index]
     assert list(scores.columns) == list(range(1, 16))
     signs = np.sign((scores.to_numpy() * expected).sum(axis=0))
     np.testing.assert_allclose(scores, expected * signs, atol=1e-8)
     variances = result.groupby("component_no").component_variance.first()
-    np.testing.assert_allclose(variances, expected[splits == "Train"].var(axis=0, ddof=1), atol=1e-8)
+    in_training = expected[splits == "Train"]
+    np.testing.assert_allclose(variances, in_training.var(axis=0, ddof=1), atol=1e-8)
 
 
 def test_features_are_paired_by_name_and_scaled_by_the_training_dishes(spark, sample_dir, features):

@@ -54,7 +54,7 @@ def call(event_id, op, name):
 EVENTS = [
     call(1, "fetch", "ann"),
     store(2, "ann", carbon_g=5, carbon_kg=0.01, vehicle_make="A", vehicle_model="One"),
-    *[store(3, "ann", carbon_g=7, vehicle_year="old", estimated_at="2024-01-01T02:00:00+02:00")] * 2,
+    *[store(3, "ann", vehicle_year="old", estimated_at="2024-01-01T02:00:00+02:00")] * 2,
     call(4, "fetch", "ann"),
     *[call(5, "delete", "ann")] * 2,
     call(6, "delete", "ann"),
@@ -112,7 +112,8 @@ def test_results_match_their_sql(spark, data_dir, query):
 def test_resolved_forms_carry_a_request_for_the_estimator(spark, data_dir):
     resolved = queries.resolved_requests(spark, data_dir)
     assert_matches_sql(resolved.drop("payload"), sql.RESOLVED_VEHICLES, data_dir)
-    forms = {row.event_id: row.form for row in read_table(spark, data_dir, "emission_events").collect()}
+    events = read_table(spark, data_dir, "emission_events")
+    forms = dict(events.select("event_id", "form").collect())
     for row in resolved.collect():
         assert (row.payload is not None) == (row.status == "ok")
         if row.payload:
@@ -135,7 +136,8 @@ def test_each_unit_is_rounded_from_the_one_before(spark, odd_dir):
 def test_accepted_and_rejected_rows_are_separate_outputs(spark, odd_dir, tmp_path):
     outcomes = estimates.ingest_responses(read_table(spark, odd_dir, "emission_events"))
     estimates.deliver(outcomes, str(tmp_path / "out"))
-    rejected = spark.read.parquet(str(tmp_path / "out/outcome=rejected")).select("event_id", "status")
+    rejects = spark.read.parquet(str(tmp_path / "out/outcome=rejected"))
+    rejected = rejects.select("event_id", "status")
     reasons = ["failed", "failed", "malformed", "malformed", "no_name"]
     assert_same_rows(rejected, enumerate(reasons, 10))
     assert spark.read.parquet(str(tmp_path / "out/outcome=accepted")).count() == 4

@@ -17,8 +17,9 @@ from varietal.plans.predictions import sql as predictions_sql
 from varietal.sources.tables import read_table
 
 PICTURES = np.random.default_rng(8).integers(0, 256, (200, 32, 32, 3), np.uint8)
-IMAGES = [(i, "test" if i % 3 == 0 else "train", i % 10, p.tobytes()) for i, p in enumerate(PICTURES)]
-IMAGES[:3] = [(0, "test", None, IMAGES[0][3]), (1, "train", -1, IMAGES[1][3]), (2, "Train", 2, IMAGES[2][3])]
+SPLITS = ["test", "train", "Train", *("train" if i % 3 else "test" for i in range(3, 200))]
+LABELS = [None, -1, *(i % 10 for i in range(2, 200))]
+IMAGES = [(i, SPLITS[i], LABELS[i], picture.tobytes()) for i, picture in enumerate(PICTURES)]
 BROKEN = [(900, "train", 1, None), (901, "train", 1, bytes(3071))]
 
 LEVEL, PEAKED = [0.0] * 10, [0.0] * 9 + [3e38]
@@ -162,13 +163,14 @@ def test_the_gradient_agrees_with_finite_differences():
     assert len(gradient) == 3 * 5 + 2
     for name, slope in gradient.items():
         nudge = 1e-7 * random.normal(size=slope.shape)
-        up, down = (batch_gradient(state | {name: state[name] + n}, x, labels)[0] for n in (nudge, -nudge))
+        up, _, _ = batch_gradient(state | {name: state[name] + nudge}, x, labels)
+        down, _, _ = batch_gradient(state | {name: state[name] - nudge}, x, labels)
         assert (up - down) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4, abs=1e-14), name
 
 
 def test_exported_weights_score_as_the_network_did_in_training(spark, tmp_path):
     """Flat pictures look the same however they are augmented, and at rate 0 nothing is learned."""
-    flat = [(i, "train", i, bytes([20 * i, 255 - 9 * i, 7 * i * i % 256]) * 1024) for i in range(10)]
+    flat = [(i, "train", i, bytes([20 * i, 255 - 9 * i, 3 * i * i]) * 1024) for i in range(10)]
     images = read_table(spark, write_tables(tmp_path, labelled_images=flat), "labelled_images")
     training = NetworkTraining(spark, str(tmp_path / "run"), Recipe((3, 4, 5), 1, learning_rate=0))
     training.run(images)

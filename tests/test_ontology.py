@@ -218,7 +218,8 @@ def test_populated_classes_are_the_types_of_the_naive_closure(spark, data_dir):
 def test_classes_of_a_huge_country_need_no_pairs(spark, tmp_path, axioms):
     """Sixty thousand breweries in one country would make 3.6 billion pairs."""
     text = "\n".join(
-        f"di:b{i} rdf:type di:brewery\ndi:b{i} di:hasHeadquartersInCountry di:big" for i in range(60_000)
+        f"di:b{i} rdf:type di:brewery\ndi:b{i} di:hasHeadquartersInCountry di:big"
+        for i in range(60_000)
     )
     folder = write_tables(tmp_path, kg_triples=axioms + quads("company", text))
     classes = queries.populated_classes(spark, folder)

@@ -70,7 +70,9 @@ def test_pairs_are_complete_and_unique_when_groups_are_cut_into_blocks(spark):
     rows = [(*key, f"m{i}") for key, members in groups.items() for i in members]
     table = local_table(spark, rows, "kind string, g int, member string")
     expected = {
-        (kind, f"m{a}", f"m{b}") for (kind, _), ids in groups.items() for a, b in permutations(ids, 2)
+        (kind, f"m{a}", f"m{b}")
+        for (kind, _), members in groups.items()
+        for a, b in permutations(members, 2)
     }
     assert_same_rows(pairs.partner_pairs(table, "kind", ["g"], "member", block_size=6), expected)
 
@@ -132,7 +134,8 @@ def test_histograms_agree_with_numpy_and_give_equal_values_one_bin(spark):
 def test_lines_handle_constant_and_missing_values(spark):
     rows = [("line", float(x), float(y)) for x, y in enumerate([1, 2, 2, 3, 10], 1)]
     rows += [("line", 9.0, None), ("single", 1.0, 1.0)]
-    rows += [("same x", 0.1, i / 7) for i in range(50)] + [("same y", i / 7, 0.1) for i in range(50)]
+    rows += [("same x", 0.1, i / 7) for i in range(50)]
+    rows += [("same y", i / 7, 0.1) for i in range(50)]
     table = local_table(spark, rows, "g string, x double, y double").repartition(7)
     lines = regression.fit_lines(table, "x", "y", ["g"])
     assert_same_rows(
@@ -158,7 +161,8 @@ def test_noise_around_a_very_close_fit_keeps_its_digits(spark):
 @pytest.mark.parametrize("size", [1, 7, 16])
 def test_rolling_means_forget_an_outlier(spark, size):
     values = [0.1, 1e18, *np.random.default_rng(4).normal(size=40)]
-    table = local_table(spark, [("s", *row) for row in enumerate(values)], "g string, t int, x double")
+    rows = [("s", t, value) for t, value in enumerate(values)]
+    table = local_table(spark, rows, "g string, t int, x double")
     means = series.with_rolling_mean(table, "x", Window.partitionBy("g").orderBy("t"), size, "mean")
     expected = [
         (t, np.mean(values[t + 1 - size : t + 1]) if t + 1 >= size else None)
@@ -170,7 +174,8 @@ def test_rolling_means_forget_an_outlier(spark, size):
 def test_confusion_matrix_keeps_classes_that_never_occur(spark):
     rows = [("m", 0, 0), ("m", 0, 0), ("m", 0, 1), ("m", 1, 1)]
     table = local_table(spark, rows, "g string, label int, guess int")
-    cells = {row[1:3]: row[3:] for row in rows_of(confusion_matrix(table, ["g"], "label", "guess", 3))}
+    matrix = confusion_matrix(table, ["g"], "label", "guess", 3)
+    cells = {row[1:3]: row[3:] for row in rows_of(matrix)}
     assert len(cells) == 9
     assert cells[0, 0] == (3, 2, pytest.approx(2 / 3), 0.75)
     assert cells[1, 0] == (1, 0, 0.0, 0.75)
@@ -197,7 +202,8 @@ def test_principal_components_agree_with_a_singular_value_decomposition(
     matrix[1:2] = 0
     vectors = sparse_vectors(spark, matrix)
     components = pca.fit_components(vectors, "id", 80, 4, max_dense)
-    scores = np.array([row.scores for row in components.project(vectors, "id").sort("id").collect()])
+    projected = components.project(vectors, "id").sort("id").collect()
+    scores = np.array([row.scores for row in projected])
     left, singular, _ = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
     expected = left[:, :rank] * singular[:rank]
     signs = np.sign((expected * scores[:, :rank]).sum(axis=0))

@@ -17,7 +17,8 @@ from varietal.sources.photo_files import read_photos
 from varietal.sources.tables import local_table
 
 # Text made up for the tests to be as awkward as possible.
-AWKWARD = [" a ", " ", "\t\n", "a\nb", "a\r\nb", "x\r", 'q"x', '\\"', "a,b", "<&>]]>", "珈琲😀", "null"]
+AWKWARD = [" a ", " ", "\t\n", "a\nb", "a\r\nb", "x\r"]
+AWKWARD += ['q"x', '\\"', "a,b", "<&>]]>", "珈琲😀", "null"]
 
 
 def test_csv_round_trip_keeps_every_character(spark, tmp_path):
@@ -62,7 +63,8 @@ def test_keyed_table_ignores_a_failed_upsert_and_skips_a_repeated_one(spark, tmp
     table = KeyedTable(spark, str(tmp_path), "id bigint, v int", ["id"])
     table.upsert(spark.range(2).withColumn("v", F.lit(0)), 0)
     with pytest.raises(Exception, match="stopped midway"):
-        table.upsert(spark.range(9).selectExpr("id", "if(id < 8, 1, raise_error('stopped midway')) v"), 1)
+        failing = F.expr("if(id < 8, 1, raise_error('stopped midway'))")
+        table.upsert(spark.range(9).withColumn("v", failing), 1)
     assert_same_rows(table.read(), [(0, 0), (1, 0)])
     for value in (2, 3):
         table.upsert(spark.range(1).withColumn("v", F.lit(value)), 1)
@@ -70,8 +72,9 @@ def test_keyed_table_ignores_a_failed_upsert_and_skips_a_repeated_one(spark, tmp
 
 
 def awkward_statements():
-    texts = [*AWKWARD, "", "+120", "di:a", "\x00\x01\x0b", " ", "　", "\x85"]
-    rows = [("di:a", "di:name", kind, text, "", "") for text in texts for kind in ("literal", "iri")]
+    texts = [*AWKWARD, "", "+120", "di:a", "\x00\x01\x0b", "\u2028", "\u3000", "\x85"]
+    kinds = ("literal", "iri")
+    rows = [("di:a", "di:name", kind, text, "", "") for text in texts for kind in kinds]
     rows += [(text, "rdf:type", "iri", "owl:Thing", "", "") for text in texts]
     full = "http://dbpedia.org/resource/Full"
     return rows + [

@@ -94,8 +94,10 @@ def test_downloads_merge_in_any_order(spark, odd_dir, tmp_path):
 
 
 def returns_by_symbol(data_dir):
-    ordered = f"SELECT symbol, list(daily_return ORDER BY trade_date) FROM ({markets_sql.DAILY_RETURNS})"
-    return {symbol: np.array(r) for symbol, r in rows_of(run_sql(data_dir, f"{ordered} GROUP BY ALL"))}
+    series = f"""
+        SELECT symbol, list(daily_return ORDER BY trade_date)
+        FROM ({markets_sql.DAILY_RETURNS}) GROUP BY symbol"""
+    return {symbol: np.array(returns) for symbol, returns in rows_of(run_sql(data_dir, series))}
 
 
 def t_log_density(x, dof, location, scale):
@@ -152,7 +154,8 @@ def test_fitted_density_spans_the_returns(spark, odd_dir):
     curve = markets.fitted_density(spark, odd_dir).toPandas()
     assert set(curve.symbol) == {"A", "wave"}
     wave, returns = curve[curve.symbol == "wave"], returns_by_symbol(odd_dir)["wave"]
-    np.testing.assert_allclose(wave.x, np.linspace(returns.min(), returns.max(), 1000)[wave.point_no])
+    grid = np.linspace(returns.min(), returns.max(), 1000)
+    np.testing.assert_allclose(wave.x, grid[wave.point_no])
     (fit,) = set(zip(wave.t_dof, wave.t_location, wave.t_scale, strict=True))
     np.testing.assert_allclose(wave.density, np.exp(t_log_density(wave.x, *fit)))
 
@@ -162,7 +165,8 @@ def test_sample_means_stand_against_normal_quantiles(spark, data_dir):
     for symbol, returns in returns_by_symbol(data_dir).items():
         for size in (5, 10, 30):
             m = len(returns) // size
-            for place, mean in enumerate(sorted(returns[: m * size].reshape(m, size).mean(axis=1)), 1):
+            means = returns[: m * size].reshape(m, size).mean(axis=1)
+            for place, mean in enumerate(sorted(means), 1):
                 ends = {1: 1 - 0.5 ** (1 / m), m: 0.5 ** (1 / m)}
                 quantile = NormalDist().inv_cdf(ends.get(place, (place - 0.3175) / (m + 0.365)))
                 expected.append((symbol, size, place, mean, quantile))

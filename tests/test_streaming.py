@@ -51,8 +51,9 @@ def forget_last_commit(folder: Path) -> None:
 @pytest.mark.parametrize("stream", EXPECTED)
 def test_streams_end_with_the_batch_result(spark, sample_dir, tmp_path, stream):
     def job():
-        zones = [read_table(spark, sample_dir, "taxi_zones")] if issubclass(stream, TripStream) else []
-        return stream(spark, str(tmp_path / "job"), *zones)
+        if not issubclass(stream, TripStream):
+            return stream(spark, str(tmp_path / "job"))
+        return stream(spark, str(tmp_path / "job"), read_table(spark, sample_dir, "taxi_zones"))
 
     table, inbox = pq.read_table(f"{sample_dir}/{stream.table}.parquet"), tmp_path / "inbox"
     shuffled = np.random.default_rng(9).permutation(len(table))

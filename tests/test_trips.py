@@ -184,7 +184,8 @@ def test_route_estimates_of_large_counts_ignore_repeats_and_order(spark):
 def test_pagerank_agrees_with_a_step_by_step_loop(spark, data_dir):
     edges = rows_of(run_sql(data_dir, f"SELECT src_id, dst_id FROM ({zones_sql.TRIPLETS})"))
     degree = Counter(source for source, _ in edges)
-    rank = Counter({zone or None: 0.17 for zone, *_ in rows_of(run_sql(data_dir, "FROM taxi_zones"))})
+    vertices = rows_of(run_sql(data_dir, "SELECT nullif(location_id, '') FROM taxi_zones"))
+    rank = Counter({zone: 0.17 for (zone,) in vertices})
     change = rank.copy()
     while any(amount > 0.01 for amount in change.values()):
         sent, change = change, Counter()
@@ -193,7 +194,8 @@ def test_pagerank_agrees_with_a_step_by_step_loop(spark, data_dir):
                 change[target] += 0.83 * sent[source] / degree[source]
         rank.update(change)
     top = sorted(rank, key=lambda zone: (-rank[zone], zone is None, zone))[:5]
-    expected = [(zone, value * len(rank) / rank.total(), zone in top) for zone, value in rank.items()]
+    scale = len(rank) / rank.total()
+    expected = [(zone, value * scale, zone in top) for zone, value in rank.items()]
     assert_same_rows(zones.zone_pagerank(spark, data_dir), expected)
 
 

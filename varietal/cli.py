@@ -82,7 +82,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _trips(spark: SparkSession, options: argparse.Namespace) -> None:
     """Enrich ride_trips.csv with taxi_zones.csv and run the reports; a stamp resumes its run."""
     run = jobs.TripRun(spark, options.output, options.stamp, options.enriched_format)
-    trips = read_trip_csv(spark, f"{options.input}/ride_trips.csv", multiLine=not options.split_files)
+    whole_files = not options.split_files
+    trips = read_trip_csv(spark, f"{options.input}/ride_trips.csv", multiLine=whole_files)
     zones = read_zone_csv(spark, f"{options.input}/taxi_zones.csv")
     if options.redo is None:
         run.run_all(trips, zones).show(truncate=False)

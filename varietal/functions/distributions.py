@@ -43,9 +43,9 @@ def t_log_falloff(x: Column, dof: Column, location: Column, scale: Column) -> Co
 def t_two_sided_p(t: Column, dof: Column) -> Column:
     """The probability that a Student-t value is at least as far from 0 as t."""
     # Near t = 0 the usual argument dof / (dof + t²) rounds to 1, so its complement is used there.
-    square = t * t
-    near_zero = 1 - _special("Beta", "regularizedBeta", square / (dof + square), F.lit(0.5), dof / 2)
-    in_tail = _special("Beta", "regularizedBeta", dof / (dof + square), dof / 2, F.lit(0.5))
+    square, half = t * t, F.lit(0.5)
+    near_zero = 1 - _special("Beta", "regularizedBeta", square / (dof + square), half, dof / 2)
+    in_tail = _special("Beta", "regularizedBeta", dof / (dof + square), dof / 2, half)
     return F.when(square < 1, near_zero).otherwise(in_tail)
 
 

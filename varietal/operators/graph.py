@@ -26,7 +26,7 @@ class Graph:
     edges: DataFrame
 
     def triplets(self, how: str = "inner") -> DataFrame:
-        """Edges with the ``src_`` and ``dst_`` columns of their ends; 'left' keeps dangling ones."""
+        """Edges with their ends' ``src_`` and ``dst_`` columns; 'left' keeps dangling ones."""
         vertices = broadcast_if_small(self.vertices)
         with_source = join_in_role(self.edges, vertices, "src", "id", "src", how)
         return join_in_role(with_source, vertices, "dst", "id", "dst", how)
@@ -79,5 +79,7 @@ def _links(graph: Graph) -> DataFrame:
     outgoing = edges.join(degrees, "src").selectExpr(
         "src", "dst", "weight / degree AS share", "false AS keeps_rank"
     )
-    staying = graph.vertices.selectExpr("id AS src", "id AS dst", "0D AS share", "true AS keeps_rank")
+    staying = graph.vertices.selectExpr(
+        "id AS src", "id AS dst", "0D AS share", "true AS keeps_rank"
+    )
     return outgoing.unionByName(staying)

@@ -48,7 +48,7 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
 
 
 def join_in_role(
-    facts: DataFrame, dimension: DataFrame, foreign_key: str, key: str, role: str, how: str = "inner"
+    facts: DataFrame, dimension: DataFrame, foreign_key: str, key: str, role: str, how: str
 ) -> DataFrame:
     """Attach a dimension's columns as ``<role>_<column>``, so that it can serve several roles."""
     renamed = dimension.toDF(*[f"{role}_{name}" for name in dimension.columns])

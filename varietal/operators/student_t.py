@@ -18,7 +18,7 @@ MIN_DOF, MAX_DOF = 1.0, 1000.0
 _DOF_GRID_POINTS = 13
 _DOF_HALVINGS = 14
 _MAX_STEPS = 500
-_SETTLED = 1e-10
+_SETTLED = 1e-8
 
 
 class _Fit(NamedTuple):
@@ -94,33 +94,36 @@ def _narrow_dof(x: np.ndarray, best: _Fit, ratio: float) -> _Fit:
 
 
 def _best_for_dof(x: np.ndarray, dof: float, start: _Fit) -> _Fit:
-    """Newton steps in location and log scale; where one fails, an EM step, which never does."""
+    """Take Newton steps, and where one fails an EM step, which is slower but never does."""
     fit = _scored(x, dof, start.t_location, start.t_scale)
     for _ in range(_MAX_STEPS):
-        _, _, location, scale = fit
-        z = (x - location) / scale
-        weight = (dof + 1) / (dof + z * z)
-        pull = weight * z
-        bend = 2 * dof / (dof + 1)
-        shift, stretch = pull.sum(), pull @ z - len(x)
-        a, b, c = bend * (weight @ weight) - weight.sum(), bend * (weight @ pull), bend * (pull @ pull)
-        trial = fit
-        if a > 0 and (determinant := a * c - b * b) > 0:
-            move, grow = (c * shift - b * stretch) / determinant, (a * stretch - b * shift) / determinant
-            if move * shift + grow * stretch < _SETTLED:
-                break
-            damping = max(abs(grow), 1.0)
-            trial = _scored(x, dof, location + scale * move / damping, scale * math.exp(grow / damping))
-        if not trial < fit:
-            move = shift / weight.sum()
-            spread = math.sqrt(weight @ (z - move) ** 2 / weight.sum())
-            trial = _scored(x, dof, location + scale * move, scale * spread)
-        if not trial < fit:
+        z = (x - fit.t_location) / fit.t_scale
+        weights = (dof + 1) / (dof + z * z)
+        trials = (
+            _scored(x, dof, fit.t_location + shift * fit.t_scale, stretch * fit.t_scale)
+            for shift, stretch in _steps(z, weights, dof)
+        )
+        previous, fit = fit, next((trial for trial in trials if trial < fit), fit)
+        if previous.neg_log_likelihood - fit.neg_log_likelihood < _SETTLED:
             break
-        fit = trial
     return fit
 
 
+def _steps(z: np.ndarray, weights: np.ndarray, dof: float) -> Iterator[tuple[float, float]]:
+    """A shift and a stretch for standardized values: Newton's, in the log scale, and then EM's."""
+    pulls, bend = weights * z, 2 * dof / (dof + 1)
+    to_shift, to_stretch = pulls.sum(), pulls @ z - len(z)
+    a, b, c = bend * np.array([weights @ weights, weights @ pulls, pulls @ pulls])
+    a -= weights.sum()
+    if a > 0 and (determinant := a * c - b * b) > 0:
+        shift = (c * to_shift - b * to_stretch) / determinant
+        log_stretch = (a * to_stretch - b * to_shift) / determinant
+        damping = max(abs(log_stretch), 1.0)
+        yield shift / damping, math.exp(log_stretch / damping)
+    shift = to_shift / weights.sum()
+    yield shift, math.sqrt(weights @ (z - shift) ** 2 / weights.sum())
+
+
 def _scored(x: np.ndarray, dof: float, location: float, scale: float) -> _Fit:
     log_peak = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - math.log(dof * math.pi) / 2
     falloff = (dof + 1) / 2 * np.log1p(((x - location) / scale) ** 2 / dof).sum()

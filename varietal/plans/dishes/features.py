@@ -50,7 +50,8 @@ def learn_vocabulary(labelled: DataFrame) -> DataFrame:
     """Every ``token`` of a training dish, however rare, with its alphabetical ``token_index``."""
     words = _words(labelled.where(is_training())).select("token").dropna().distinct()
     numbered = with_row_number(words, [], ["token"], "position")
-    return materialize(numbered.selectExpr("token", "int(position - 1) AS token_index"), "vocabulary")
+    indexed = numbered.selectExpr("token", "int(position - 1) AS token_index")
+    return materialize(indexed, "vocabulary")
 
 
 def token_counts(labelled: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def text_scores(labelled: DataFrame, k: int = TEXT_COMPONENTS) -> tuple[DataFram
     vocabulary = learn_vocabulary(labelled)
     entry = F.expr("named_struct('index', token_index, 'value', double(token_count))")
     known = F.collect_list(F.when(F.col("token_index").isNotNull(), entry)).alias("entries")
-    vectors = materialize(_counts(labelled, vocabulary, "left").groupBy(*DISH).agg(known), "vectors")
+    by_dish = _counts(labelled, vocabulary, "left").groupBy(*DISH)
+    vectors = materialize(by_dish.agg(known), "word-vectors")
     components = fit_components(vectors.where(is_training()), "filename", vocabulary.count(), k)
     return components.project(vectors, "filename"), components.variances
 
@@ -89,7 +91,8 @@ def feature_table(labelled: DataFrame, photos: DataFrame) -> DataFrame:
     features = F.concat(F.array(*measures), "scores").alias("features")
     combined = materialize(scored.join(texture, "filename").select(*DISH, features), "features")
     width = len(measures) + len(variances)
-    return combined.withColumn("features", standardized(combined.where(is_training()), "features", width))
+    scaled = standardized(combined.where(is_training()), "features", width)
+    return combined.withColumn("features", scaled)
 
 
 def _words(labelled: DataFrame) -> DataFrame:

@@ -18,11 +18,11 @@ def load_catalog(answers: DataFrame) -> DataFrame:
     ``answers`` has an ``endpoint`` and its ``body``. A body that isn't a complete JSON array lists
     nothing.
     """
-    make, model = F.col("make.data"), F.col("model.data")
+    model = F.col("model.data")
     makes = (
         answers.where(F.col("endpoint") == MAKES_ENDPOINT)
         .select(_entries("make"))
-        .select("make_pos", make["id"].alias("make_id"), make["attributes"]["name"].alias("make_name"))
+        .selectExpr("make_pos", "make.data.id AS make_id", "make.data.attributes.name AS make_name")
         .withColumn(
             "endpoint", F.concat(F.lit(f"{MAKES_ENDPOINT}/"), "make_id", F.lit("/vehicle_models"))
         )

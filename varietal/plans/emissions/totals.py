@@ -47,7 +47,7 @@ def with_shares(totals: DataFrame) -> DataFrame:
     whole = groups.groupBy("dimension").agg(*[F.sum(n).alias(f"all_{n}") for n in _CARBON])
     amounts = [F.col(f"carbon_{unit}").cast(data_type) for unit, data_type in _UNITS.items()]
     shares = [
-        F.try_divide(F.col(f"carbon_{unit}").cast("double"), f"all_carbon_{unit}").alias(f"share_{unit}")
+        F.expr(f"try_divide(double(carbon_{unit}), all_carbon_{unit}) AS share_{unit}")
         for unit in _UNITS
     ]
     return groups.join(F.broadcast(whole), "dimension").select(*GROUP, *amounts, *shares)

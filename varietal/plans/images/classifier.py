@@ -96,6 +96,6 @@ def _record_progress(predictions: DataFrame, epoch: int, losses: list[float], fo
     right = (F.col("predicted_label") == F.col("label")).cast("double")
     by_split = [F.avg(F.when(F.col("split_name") == split, right)) for split in ("train", "test")]
     accuracies = predictions.agg(*by_split).first()
-    log.info("epoch %d: loss %.4f, train accuracy %s, test accuracy %s", epoch, losses[-1], *accuracies)
+    log.info("epoch %d: loss %.4f, train and test accuracy %s", epoch, losses[-1], [*accuracies])
     row = local_table(predictions.sparkSession, [(epoch, losses, *accuracies)], PROGRESS_SCHEMA)
     row.write.parquet(folder, mode="append")

@@ -4,7 +4,7 @@ Tensors are named as in ``scoring``, except that a block's three convolutions ar
 matrix ``kernels``. In training each branch is normalised by its own figures over the batch.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 import numpy as np
 
@@ -14,9 +14,11 @@ Tensors = dict[str, np.ndarray]
 # Takes the gradient of a layer's output and returns that of its input.
 Backward = Callable[[np.ndarray], np.ndarray]
 
+_BLOCK_WEIGHTS = ("kernels", "norm.weight", "norm.bias", "gate.weight", "gate.bias")
+
 
 def batch_gradient(
-    weights: Mapping[str, np.ndarray], x: np.ndarray, labels: np.ndarray
+    weights: Tensors, x: np.ndarray, labels: np.ndarray
 ) -> tuple[float, Tensors, Tensors]:
     """The mean cross-entropy, its gradient, and the batch's ``figures`` in each block's norm."""
     gradient, figures, layers = {}, {}, []
@@ -29,17 +31,19 @@ def batch_gradient(
     truth = np.arange(logits.shape[1]) == labels[:, None]
     error = (np.exp(log_probabilities) - truth) / len(labels)
     gradient |= {"head.weight": error.T @ means, "head.bias": error.sum(axis=0)}
-    flow = np.broadcast_to((error @ weights["head.weight"])[..., None, None] / x[0, 0].size, x.shape)
+    to_each_pixel = error @ weights["head.weight"] / x[0, 0].size
+    flow = np.broadcast_to(to_each_pixel[..., None, None], x.shape)
     for backward in reversed(layers):
         flow = backward(flow)
     return float(-log_probabilities[truth].mean()), gradient, figures
 
 
 def _block(
-    x: np.ndarray, block: str, weights: Mapping[str, np.ndarray], gradient: Tensors, figures: Tensors
+    x: np.ndarray, block: str, weights: Tensors, gradient: Tensors, figures: Tensors
 ) -> tuple[np.ndarray, Backward]:
+    """Run one block, noting its ``figures``; going backward fills in its part of ``gradient``."""
     count, channels, height, width = x.shape
-    names = [f"{block}.{n}" for n in ("kernels", "norm.weight", "norm.bias", "gate.weight", "gate.bias")]
+    names = [f"{block}.{name}" for name in _BLOCK_WEIGHTS]
     kernels, gain, shift, gate_weight, gate_bias = (weights[name] for name in names)
     columns, means = patches(x), x.mean(axis=(2, 3))
     gates = sigmoid(means @ gate_weight.T + gate_bias)
@@ -66,8 +70,9 @@ def _block(
         to_shifts = (kernels.T @ to_z).reshape(count, channels, 3, 3, height, width)
         padded = np.zeros((count, channels, height + 2, width + 2), x.dtype)
         for down, across in np.ndindex(3, 3):
-            padded[..., down : down + height, across : across + width] += to_shifts[:, :, down, across]
-        return padded[..., 1:-1, 1:-1] + (to_gates @ gate_weight)[..., None, None] / (height * width)
+            padded[..., down:, across:][..., :height, :width] += to_shifts[:, :, down, across]
+        through_gates = to_gates @ gate_weight / (height * width)
+        return padded[..., 1:-1, 1:-1] + through_gates[..., None, None]
 
     return np.einsum("nk,nkchw->nchw", gates, branches), backward
 

@@ -8,6 +8,7 @@ the model, whose size doesn't depend on the data, passes through the application
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +45,9 @@ class Recipe(NamedTuple):
 
 FULL_NETWORK = Recipe()
 # Small and short enough for a few processor cores.
-NARROW_NETWORK = Recipe((8, 12, 16), epochs=4, batch_size=16, learning_rate=0.02, tenth_rate_every=3)
+NARROW_NETWORK = Recipe(
+    channels=(8, 12, 16), epochs=4, batch_size=16, learning_rate=0.02, tenth_rate_every=3
+)
 
 
 class NetworkTraining:
@@ -77,7 +80,8 @@ class NetworkTraining:
     def batch_losses(self) -> DataFrame:
         """The loss of every batch, by epoch and shard."""
         recorded = self.spark.read.parquet(f"{self.folder}/shards").where(F.col("name") == _LOSSES)
-        return recorded.select("epoch_no", "shard", F.posexplode("values").alias("batch_no", "loss"))
+        batches = F.posexplode("values").alias("batch_no", "loss")
+        return recorded.select("epoch_no", "shard", batches)
 
     def learning_curve(self) -> DataFrame:
         """Each epoch's mean batch loss, and the accuracy on both splits after it."""
@@ -108,7 +112,7 @@ class NetworkTraining:
         if not epoch:
             return initial
         stored = dict(self.spark.read.parquet(self._path("state", epoch)).collect())
-        return {name: np.float32(stored[name]).reshape(like.shape) for name, like in initial.items()}
+        return {name: np.float32(stored[name]).reshape(initial[name].shape) for name in initial}
 
     def _finished_epochs(self) -> int:
         return len(finished_children(self.spark, f"{self.folder}/accuracy"))
@@ -127,7 +131,7 @@ def initial_state(recipe: Recipe) -> Tensors:
     classes, branches = len(preparation.CLASS_NAMES), len(BRANCHES)
     weights = {"head.weight": uniform(classes, recipe.channels[-1]), "head.bias": np.zeros(classes)}
     tallies = {"steps": np.zeros(1), "figure_weight": np.zeros(1)}
-    for number, inputs, outputs in zip(BLOCKS, (3, *recipe.channels), recipe.channels, strict=False):
+    for number, (inputs, outputs) in zip(BLOCKS, pairwise((3, *recipe.channels)), strict=True):
         weights |= {
             f"block{number}.kernels": uniform(branches * outputs, 9 * inputs),
             f"block{number}.norm.weight": np.ones(outputs),
@@ -171,11 +175,12 @@ def _adamw_step(state: Tensors, gradient: Tensors, rate: float, weight_decay: fl
 
 def _for_scoring(state: Tensors) -> Tensors:
     """Fold each branch's own figures into its convolution, which leaves the shared norm neutral."""
-    tensors = {name: tensor for name, tensor in state.items() if name.endswith((".weight", ".bias"))}
+    tensors = {name: state[name] for name in state if name.endswith((".weight", ".bias"))}
     for block in (f"block{number}" for number in BLOCKS):
         centres, variances = state[f"{block}.figures"] / state["figure_weight"]
         deviations = np.sqrt(variances + NORM_EPSILON)
-        kernels = (state[f"{block}.kernels"] / deviations.reshape(-1, 1)).reshape(*centres.shape, -1, 3, 3)
+        rescaled = state[f"{block}.kernels"] / deviations.reshape(-1, 1)
+        kernels = rescaled.reshape(*centres.shape, -1, 3, 3)
         for k, kernel, bias in zip(BRANCHES, kernels, -centres / deviations, strict=True):
             tensors |= {f"{block}.conv{k}.weight": kernel, f"{block}.conv{k}.bias": bias}
         tensors[f"{block}.norm.mean"] = np.zeros_like(centres[0])

@@ -43,7 +43,7 @@ def training_images(images: DataFrame) -> DataFrame:
 
 
 def to_tensors(images: DataFrame) -> DataFrame:
-    """Each complete image by channel, row and column in the range 0 to 1, with its channel means."""
+    """Each complete image by channel, row and column in the range 0 to 1, and its channel means."""
 
     def compute(chunk: pa.RecordBatch) -> list[np.ndarray]:
         planes = np.ascontiguousarray(pictures(chunk).transpose(0, 3, 1, 2))

@@ -38,14 +38,15 @@ def by_date() -> WindowSpec:
 def daily_closes(downloads: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The close that counts for each day. An unusable restatement displaces nothing."""
     close = F.col("close_price")
+    in_period = downloads.where(F.col("trade_date").between(*period))
     # Spark orders NaN above infinity, so the upper bound excludes both.
-    usable = downloads.where(F.col("trade_date").between(*period) & (close > 0) & (close < math.inf))
+    usable = in_period.where((close > 0) & (close < math.inf))
     latest = usable.groupBy(*DAY).agg(F.max(F.struct(*PRECEDENCE)).alias("latest"))
     return latest.select(*DAY, "latest.close_price", "latest.fetched_at")
 
 
 def daily_returns(closes: DataFrame) -> DataFrame:
-    """The percent change from each symbol's previous close, however long ago; 0 on its first day."""
+    """The percent change from a symbol's previous close, however long ago; 0 on its first day."""
     change = percent_return("close_price", by_date())
     return closes.select(*DAY, "close_price", change.alias("daily_return"))
 

@@ -13,7 +13,9 @@ def daily_returns(spark: SparkSession, data_dir: str, period: Period = DEFAULT_P
     return prices.daily_returns(prices.daily_closes(downloads, period))
 
 
-def returns_report(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def returns_report(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """The mean, variance, skewness and kurtosis of every index's returns."""
     return returns.summary(daily_returns(spark, data_dir, period))
 

@@ -43,7 +43,12 @@ def mean_convergence(returns: DataFrame, min_days: int = 100) -> DataFrame:
     ).where(F.col("n").between(min_days, F.col("days") - 1))
     banded = means.withColumn("band", F.percentile("expanding_mean", [0.25, 0.75]).over(symbol))
     return banded.selectExpr(
-        "symbol", "n", "expanding_mean", "band[0] AS band_low", "band[1] AS band_high", "overall_mean"
+        "symbol",
+        "n",
+        "expanding_mean",
+        "band[0] AS band_low",
+        "band[1] AS band_high",
+        "overall_mean",
     )
 
 
@@ -55,7 +60,10 @@ def with_rolling_means(returns: DataFrame, sizes: Sequence[int] = ROLLING_DAYS)
 
 
 def histograms(
-    returns: DataFrame, sizes: Sequence[int] = ROLLING_DAYS, return_bins: int = 50, mean_bins: int = 30
+    returns: DataFrame,
+    sizes: Sequence[int] = ROLLING_DAYS,
+    return_bins: int = 50,
+    mean_bins: int = 30,
 ) -> DataFrame:
     """Density histograms of each symbol's returns and of their trailing means."""
     by = ["symbol", "measure"]

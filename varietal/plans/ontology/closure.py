@@ -129,7 +129,8 @@ def _claims(
         holders = rules.shared_values(graph, members, pair_rules)
         seekers = holders.select("*", _defined_by(F.col("link"), definitions))
         group = ["link", *SHARED_VALUE, "definition_no"]
-        claims.append(having_partner(seekers, group, "entity", in_target | F.col("target").isNull()))
+        eligible = in_target | F.col("target").isNull()
+        claims.append(having_partner(seekers, group, "entity", eligible))
     if class_rules := [rule for rule in some_rules if isinstance(rule, ClassRule)]:
         claims.append(rules.rule_claims(graph, class_rules))
     return reduce(DataFrame.unionByName, [found.select(*_CLAIM) for found in claims])

@@ -106,6 +106,6 @@ def coffeehouse_matches(articles: DataFrame) -> DataFrame:
 
 
 def _ranked(solutions: DataFrame, columns: dict[str, str], measure: str) -> DataFrame:
-    """The distinct combinations of terms, even where they then look alike, by descending measure."""
+    """The distinct combinations of terms, even if they then look alike, by descending measure."""
     rows = solutions.drop("s").distinct().select(*columns.values()).toDF(*columns)
-    return with_place(materialize(rows, "solutions"), measure).orderBy("place")
+    return with_place(materialize(rows, "solutions"), measure).orderBy("place", *columns)

@@ -59,8 +59,12 @@ class PairRule(NamedTuple):
 
 # The rules' classes, properties and thresholds, as the ontology names them.
 COFFEEHOUSE_RULES = (
-    ClassRule("di:mostProfitableCaffeeHouse", COFFEEHOUSE, "di:revenue", Interval(1e7, closed=True)),
-    ClassRule("di:largeCoffeeEnterprise", COFFEEHOUSE, "di:numberOfEmployees", Interval(1500, 7000)),
+    ClassRule(
+        "di:mostProfitableCaffeeHouse", COFFEEHOUSE, "di:revenue", Interval(10_000_000, closed=True)
+    ),
+    ClassRule(
+        "di:largeCoffeeEnterprise", COFFEEHOUSE, "di:numberOfEmployees", Interval(1500, 7000)
+    ),
     ClassRule("di:coffeeHouseChains", COFFEEHOUSE, "di:numberOfLocations", Interval(100)),
 )
 BREWERY_RULES = (
@@ -115,7 +119,7 @@ def granted(claims: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def shared_values(graph: DataFrame, members: DataFrame, rules: Sequence[PairRule]) -> DataFrame:
-    """Who holds which value under each pair rule: ``link``, ``SHARED_VALUE``, ``entity``, ``classes``."""
+    """Which ``entity``, with its ``classes``, holds which value under each rule's ``link``."""
 
     def holding(rule: PairRule, predicate: str, entity: Column, value: Column) -> Column:
         applies = (F.col("p") == predicate) & (is_iri() if rule.inverse else F.lit(True))

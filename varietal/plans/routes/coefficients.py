@@ -76,7 +76,8 @@ def null_densities(
     ).first()
 
     def curve(measure: str, x: Column, density: Column) -> Column:
-        return F.struct(F.lit(measure).alias("measure"), x.alias("x"), F.avg(density).alias("density"))
+        mean = F.avg(density).alias("density")
+        return F.struct(F.lit(measure).alias("measure"), "point_no", x.alias("x"), mean)
 
     def normal_curve(measure: str, mean: float, sd: Column, reach: float) -> Column:
         x = mean + F.col("x") * reach
@@ -91,7 +92,7 @@ def null_densities(
     )
     peaks = routes.withColumn("log_peak", distributions.t_log_peak(dof, one))
     means = with_grid(peaks, -one, one, points).groupBy("point_no", "x").agg(curves.alias("curves"))
-    return means.select("point_no", F.inline("curves")).select("measure", "point_no", "x", "density")
+    return means.select(F.inline("curves"))
 
 
 def _points(trips: DataFrame) -> DataFrame:

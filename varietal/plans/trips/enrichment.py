@@ -27,7 +27,7 @@ _MEASURE = r"-?[0-9]{1,9}(?:\.[0-9]+)?"
 
 
 def read_trip_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Raw trips by header name, all text. Further columns are ignored, and the date may be 'date'."""
+    """Raw trips by header name, all text. Other columns are ignored; the date may be 'date'."""
     trips = read_csv(spark, path, **options).withColumnRenamed("date", "trip_date")
     return trips.select(*StructType.fromDDL(SCHEMAS["ride_trips"]).names)
 

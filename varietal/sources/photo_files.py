@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PAM_HEADER = (
-    r"\AP7\nWIDTH ([0-9]+)\nHEIGHT ([0-9]+)\nDEPTH ([0-9]+)\nMAXVAL 255\n(?:TUPLTYPE \w+\n)?ENDHDR\n"
+    r"\AP7\nWIDTH ([0-9]+)\nHEIGHT ([0-9]+)\nDEPTH ([0-9]+)\n"
+    r"MAXVAL 255\n(?:TUPLTYPE \w+\n)?ENDHDR\n"
 )
 _MAX_HEADER_BYTES = 128
 

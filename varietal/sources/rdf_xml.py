@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varietal.functions.parsing import empty_as_null
+from varietal.functions.parsing import empty_as_null, if_matches
 from varietal.functions.terms import STATEMENT, is_iri
 from varietal.operators.joins import collect_bounded
 from varietal.operators.salting import with_block
@@ -48,7 +48,7 @@ _CHILD = ", ".join(f"`{part}`: string" for part in (_RESOURCE, _DATATYPE, _LANG,
 _QUALIFIED_NAME = r"(?![Xx][Mm][Ll])[A-Za-z][A-Za-z0-9_-]*:[A-Za-z_][A-Za-z0-9_-]*"
 _ESCAPED_NAME = "hex:_"
 # XML 1.0 can't hold these characters at all; Unicode noncharacters stand in for them.
-_FORBIDDEN = "".join(chr(code) for code in (*range(32), 0xFFFE, 0xFFFF) if chr(code) not in "\t\n\r")
+_FORBIDDEN = "".join(c for c in map(chr, (*range(32), 0xFFFE, 0xFFFF)) if c not in "\t\n\r")
 _STAND_INS = "".join(chr(0xFDD0 + offset) for offset in range(len(_FORBIDDEN)))
 
 
@@ -130,7 +130,8 @@ def load_rdf_xml(
 
 def _child(namespaces: Mapping[str, str]) -> Column:
     text = _writable(F.col("o_lex"))
-    verbatim = F.when(is_iri(), _if_in_namespace(text, namespaces)).when(text.rlike(r"\A\s+\z"), text)
+    blank = if_matches(text, r"\s+")
+    verbatim = F.when(is_iri(), _if_in_namespace(text, namespaces)).otherwise(blank)
     return F.struct(
         F.when(is_iri(), _expanded(text, namespaces)).alias(_RESOURCE),
         _expanded(empty_as_null(F.col("o_datatype")), namespaces).alias(_DATATYPE),

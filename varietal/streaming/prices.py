@@ -35,9 +35,10 @@ class DailyReturnStream(StreamJob):
 
     def _apply(self, downloads: DataFrame, batch_id: int) -> None:
         stored = self._returns.read(batch_id - 1, matching=downloads.select("symbol").distinct())
+        arrived = prices.daily_closes(downloads, self._period)
         outcome = F.struct(*PRECEDENCE, "daily_return")
         changed = (
-            stored.unionByName(prices.daily_closes(downloads, self._period), allowMissingColumns=True)
+            stored.unionByName(arrived, allowMissingColumns=True)
             .repartition("symbol")
             .groupBy(*DAY)
             .agg(
