@@ -35,6 +35,7 @@ CATALOG = [
     ("vehicle_makes/b/vehicle_models", listing(("hidden", model("Three", 1993, 2.0)))),
     ("vehicle_makes/c/vehicle_models", listing(("cut", model("One", 1993, 2.0)))[:-1]),
     ("vehicle_makes/d/vehicle_models", '{"data": {"id": "no array"}}'),
+    ("vehicle_makes/e/vehicle_models", '[null, 1, "x", [], {"data": 5}, {"data": {"id": 7}}]'),
 ]
 
 

@@ -47,9 +47,9 @@ def test_iso_instants_honour_their_offset_and_default_to_utc(apply):
 def test_strict_json_takes_exactly_one_complete_value(apply):
     # Apart from the first, these texts are broken on purpose for the test.
     texts = [' {"a": 1}\n', '{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', "{'a': 1}", "", None]
-    texts += ['{"a": 1}]}', '{"a": 1}}']
-    parsed = apply(lambda x: parsing.strict_json(x, "struct<a: int>")["a"], texts)
-    assert parsed == [1] + [None] * 8
+    texts += ['{"a": 1}]}', '{"a": 1}}', '{"b": "unclosed\t, "a": 1}']
+    parsed = apply(lambda x: parsing.strict_json(x, "struct<a: int, b: string>")["a"], texts)
+    assert parsed == [1] + [None] * 9
 
 
 def test_normal_cdf_and_quantile_agree_with_the_standard_library(apply):

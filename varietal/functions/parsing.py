@@ -7,7 +7,11 @@ _SECONDS_PER_DAY = 86_400
 _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _LOCAL_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
 _ZONE_OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -57,16 +61,17 @@ def iso_instant(text: Column) -> Column:
 
 
 def strict_json(text: Column, data_type: str) -> Column:
-    """Exactly one complete JSON value, read as the given type.
+    """Exactly one complete JSON value that has the shape of the given type.
 
     ``from_json`` alone ignores whatever follows the first value. Inside an envelope such trailing
     text shows: as broken syntax, as a second value, or as an envelope that ends too early.
     """
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
-    envelope = F.from_json(wrapped, f"values array<{data_type}>, ended boolean", _STRICT_JSON)
+    schema = f"values array<{data_type}>, ended boolean, damage string"
 
     def only_value(parsed: Column) -> Column:
-        return F.when(parsed["ended"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+        intact = parsed["damage"].isNull() & parsed["ended"] & (F.size(parsed["values"]) == 1)
+        return F.when(intact, parsed["values"][0])
 
     # Handing the envelope to a lambda parses it once, however often the lambda looks at it.
-    return F.transform(F.array(envelope), only_value)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), only_value)[0]

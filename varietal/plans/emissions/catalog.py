@@ -1,6 +1,6 @@
 """Flatten the saved answers of a vehicle service into one table of makes and models."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varietal.functions.parsing import number, strict_json, whole_number
@@ -8,8 +8,8 @@ from varietal.functions.parsing import number, strict_json, whole_number
 MAKES_ENDPOINT = "vehicle_makes"
 
 # Leaves are read as text and typed afterwards, so one odd value spoils nothing around it.
-_LISTING = """array<struct<data: struct<
-    id: string, attributes: struct<name: string, year: string, grams_per_mile: string>>>>"""
+_ENTRY = """data struct<
+    id: string, attributes: struct<name: string, year: string, grams_per_mile: string>>"""
 
 
 def load_catalog(answers: DataFrame) -> DataFrame:
@@ -18,25 +18,27 @@ def load_catalog(answers: DataFrame) -> DataFrame:
     ``answers`` has an ``endpoint`` and its ``body``. A body that isn't a complete JSON array lists
     nothing.
     """
-    model = F.col("model.data")
-    makes = (
-        answers.where(F.col("endpoint") == MAKES_ENDPOINT)
-        .select(_entries("make"))
-        .selectExpr("make_pos", "make.data.id AS make_id", "make.data.attributes.name AS make_name")
-        .withColumn(
-            "endpoint", F.concat(F.lit(f"{MAKES_ENDPOINT}/"), "make_id", F.lit("/vehicle_models"))
-        )
+    makes = _entries(answers.where(F.col("endpoint") == MAKES_ENDPOINT)).select(
+        F.concat(F.lit(f"{MAKES_ENDPOINT}/"), "id", F.lit("/vehicle_models")).alias("endpoint"),
+        F.col("position").alias("make_pos"),
+        F.col("id").alias("make_id"),
+        F.col("name").alias("make_name"),
     )
-    models = answers.select("endpoint", _entries("model")).select(
+    models = _entries(answers).select(
         "endpoint",
-        "model_pos",
-        model["id"].alias("model_id"),
-        model["attributes"]["name"].alias("model_name"),
-        whole_number(model["attributes"]["year"], "int").alias("model_year"),
-        number(model["attributes"]["grams_per_mile"]).alias("grams_per_mile"),
+        F.col("position").alias("model_pos"),
+        F.col("id").alias("model_id"),
+        F.col("name").alias("model_name"),
+        whole_number(F.col("year"), "int").alias("model_year"),
+        number(F.col("grams_per_mile")).alias("grams_per_mile"),
     )
     return makes.join(models, "endpoint", "left").drop("endpoint")
 
 
-def _entries(kind: str) -> Column:
-    return F.posexplode(strict_json(F.col("body"), _LISTING)).alias(f"{kind}_pos", kind)
+def _entries(answers: DataFrame) -> DataFrame:
+    listed = F.posexplode(strict_json(F.col("body"), "array<string>")).alias("position", "text")
+    return (
+        answers.select("endpoint", listed)
+        .withColumn("entry", F.from_json("text", _ENTRY))
+        .select("endpoint", "position", "entry.data.id", "entry.data.attributes.*")
+    )

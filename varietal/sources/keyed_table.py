@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from varietal.operators.ranking import latest_per_key
 from varietal.sources.folders import finished_children, is_finished
 
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
 _VERSION = "table_version"
 
 
@@ -20,7 +21,7 @@ class KeyedTable:
     committed. So a writer that stops midway leaves the table as it was, and a version that is
     written again is skipped. Every ``snapshot_every`` upserts the current rows are saved to
     ``snapshots/<version>``, which keeps reads short. Nothing committed is ever rewritten. The
-    table expects one writer, whose versions ascend.
+    table expects one writer, whose versions count up from 0.
 
     Of a key's rows the one highest in the ``newest_by`` columns is current, and among equals the
     one written last. With such columns, rows may arrive in any order and any number of times.
@@ -36,24 +37,24 @@ class KeyedTable:
 
     def has(self, version: int) -> bool:
         """Whether the upsert of that version is committed."""
-        return is_finished(self.spark, f"{self.folder}/changes/{version}")
+        return is_finished(self.spark, self._path(_CHANGES, version))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Store rows that are unique by key, as the given version or else as the next one."""
         if version is None:
-            version = max(self._versions("changes"), default=-1) + 1
+            version = self._last_version() + 1
         elif self.has(version):
             return
-        self._write(rows, "changes", version)
+        self._write(rows, _CHANGES, version)
         if (version + 1) % self.snapshot_every == 0:
-            self._write(self.read(as_of=version), "snapshots", version)
+            self._write(self.read(as_of=version), _SNAPSHOTS, version)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current after version ``as_of``.
 
         ``matching`` holds values of some or all key columns; only their rows are then resolved.
         """
-        folders = self._folders(as_of)
+        folders = self._folders(self._last_version() if as_of is None else as_of)
         rows = self._scan(folders)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
@@ -63,21 +64,27 @@ class KeyedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self._scan([f"{self.folder}/changes/{version}"]).drop(_VERSION)
+        return self._scan([self._path(_CHANGES, version)]).drop(_VERSION)
 
-    def _folders(self, as_of: int | None) -> list[str]:
-        snapshot = max(self._versions("snapshots", as_of), default=-1)
-        later = [v for v in self._versions("changes", as_of) if v > snapshot]
-        base = [f"{self.folder}/snapshots/{snapshot}"] if snapshot >= 0 else []
-        return base + [f"{self.folder}/changes/{version}" for version in later]
+    def _folders(self, as_of: int) -> list[str]:
+        """The changes back to the nearest snapshot, and that snapshot."""
+        folders = []
+        for version in range(as_of, -1, -1):
+            if is_finished(self.spark, snapshot := self._path(_SNAPSHOTS, version)):
+                return [*folders, snapshot]
+            if self.has(version):
+                folders.append(self._path(_CHANGES, version))
+        return folders
 
-    def _versions(self, kind: str, as_of: int | None = None) -> list[int]:
-        versions = map(int, finished_children(self.spark, f"{self.folder}/{kind}"))
-        return [version for version in versions if as_of is None or version <= as_of]
+    def _last_version(self) -> int:
+        return max(map(int, finished_children(self.spark, f"{self.folder}/{_CHANGES}")), default=-1)
+
+    def _path(self, kind: str, version: int) -> str:
+        return f"{self.folder}/{kind}/{version}"
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, {_VERSION} bigint").parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        stamped.write.parquet(f"{self.folder}/{kind}/{version}", mode="overwrite")
+        stamped.write.parquet(self._path(kind, version), mode="overwrite")
