@@ -25,9 +25,34 @@ def run(spark, monkeypatch):
     return lambda *arguments: cli.main(list(map(str, arguments)))
 
 
-def test_trips_take_their_locations_from_the_environment(spark, run, monkeypatch, tmp_path):
+@pytest.fixture
+def csv_files(tmp_path):
     (tmp_path / "taxi_zones.csv").write_text(ZONES)
     (tmp_path / "ride_trips.csv").write_text(TRIPS)
+
+
+@pytest.mark.usefixtures("csv_files")
+def test_the_zone_graph_is_stored_with_its_results(spark, run, tmp_path):
+    run("zones", "--input", tmp_path, "--output", tmp_path / "out")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/summary")), [(1, 1, 0, 1, 1)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/pagerank")), [("1", 1.0, True)])
+
+
+def test_allergen_models_are_compared_from_files(spark, run, tmp_path):
+    (tmp_path / "photos").mkdir()
+    lines = ["filename,dish_name,ingredients,benchmark_a"]
+    for i in range(24):
+        ingredient, split = "rice" if i % 2 else "egg", "Train" if i < 20 else "Test"
+        lines.append(f'{i}.jpg,dish,"{ingredient}, oil",{split}')
+        header = b"P7\nWIDTH 1\nHEIGHT 1\nDEPTH 3\nMAXVAL 255\nENDHDR\n"
+        (tmp_path / f"photos/{i}.jpg").write_bytes(header + bytes([i % 2 * 200] * 3))
+    (tmp_path / "dishes.csv").write_text("\n".join(lines))
+    run("allergens", "--input", tmp_path, "--output", tmp_path / "out", "--decoder", "pam")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("accuracy"), [(1.0,)] * 24)
+
+
+@pytest.mark.usefixtures("csv_files")
+def test_trips_take_their_locations_from_the_environment(spark, run, monkeypatch, tmp_path):
     monkeypatch.setenv("VARIETAL_INPUT", str(tmp_path))
     monkeypatch.setenv("VARIETAL_OUTPUT", str(tmp_path / "out"))
     run("trips", "--stamp", "monday", "--split-files")

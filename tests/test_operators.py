@@ -214,8 +214,8 @@ def test_principal_components_agree_with_a_singular_value_decomposition(
 
 def test_only_small_tables_are_broadcast_or_collected(spark):
     facts, lookup = spark.range(100), spark.range(10)
-    assert "Broadcast" in physical_plan(facts.join(joins.broadcast_if_small(lookup, 10), "id"))
-    assert "Broadcast" not in physical_plan(facts.join(joins.broadcast_if_small(lookup, 9), "id"))
+    assert "Broadcast" in physical_plan(facts.join(joins.broadcast_if_small(lookup, 80), "id"))
+    assert "Broadcast" not in physical_plan(facts.join(joins.broadcast_if_small(lookup, 79), "id"))
     assert len(joins.collect_bounded(lookup, 10, "rows")) == 10
     with pytest.raises(ValueError, match="at most 9 rows"):
         joins.collect_bounded(lookup, 9, "rows")

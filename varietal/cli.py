@@ -21,6 +21,7 @@ from varietal.plans.markets.prices import DEFAULT_PERIOD, Period, PriceTable
 from varietal.plans.ontology.populate import populate
 from varietal.plans.trips import jobs
 from varietal.plans.trips.enrichment import read_trip_csv, read_zone_csv
+from varietal.plans.zones import zone_graph
 from varietal.session import build_session
 from varietal.sources.photo_files import decode_pam, decode_with_pillow
 from varietal.sources.tables import read_table, spread
@@ -95,6 +96,17 @@ def _trips(spark: SparkSession, options: argparse.Namespace) -> None:
     run.count_rows(options.redo)
 
 
+def _zones(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the graph of ride_trips.csv and taxi_zones.csv, describe it and rank its zones."""
+    raw = zone_graph.read_graph(
+        spark, f"{options.input}/ride_trips.csv", f"{options.input}/taxi_zones.csv"
+    )
+    graph = raw.saved(options.output)
+    zone_graph.summarize(graph).write.parquet(f"{options.output}/summary")
+    zone_graph.same_area_edges(graph).write.parquet(f"{options.output}/same_area_edges")
+    zone_graph.rank_zones(graph).write.parquet(f"{options.output}/pagerank")
+
+
 def _populate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Map both sources into the stored graph and save it as RDF/XML; a rerun resumes."""
     populate(read_table(spark, options.input, "kg_triples"), options.output)
@@ -128,7 +140,6 @@ def _train_network(spark: SparkSession, options: argparse.Namespace) -> None:
     recipe = Recipe(tuple(options.channels), options.epochs)
     training = NetworkTraining(spark, options.output, recipe)
     training.run(spread(read_table(spark, options.input, "labelled_images")))
-    training.weights().write.parquet(f"{options.output}/network_weights.parquet", mode="overwrite")
     training.learning_curve().orderBy("epoch_no").show(options.epochs)
 
 
@@ -180,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     trips.add_argument("--enriched-format", choices=["csv", "parquet"], default="csv")
     trips.add_argument("--split-files", action="store_true", help="no trip field has a line break")
 
+    add("zones", _zones)
     add("populate", _populate)
     events = add("merge-events", _merge_events)
     events.add_argument("--form-report", help="also store the forms, and report their fate here")

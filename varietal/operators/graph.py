@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varietal.operators.joins import broadcast_if_small, join_in_role
-from varietal.sources.folders import materialize
+from varietal.sources.folders import materialize, save_table
 
 # A step after the last one changes nothing, so several are planned between two written tables.
 _STEPS_PER_TABLE = 6
@@ -31,6 +31,11 @@ class Graph:
         with_source = join_in_role(self.edges, vertices, "src", "id", "src", how)
         return join_in_role(with_source, vertices, "dst", "id", "dst", how)
 
+    def saved(self, folder: str) -> "Graph":
+        """The same graph, written below a folder and read from there."""
+        vertices = save_table(self.vertices, f"{folder}/vertices")
+        return Graph(vertices, save_table(self.edges, f"{folder}/edges"))
+
     def collapsed(self) -> "Graph":
         """The same graph with parallel edges merged and counted in ``weight``."""
         weighted = self.edges.groupBy("src", "dst").agg(F.count("*").alias("weight"))

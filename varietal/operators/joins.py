@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from varietal.sources.folders import materialize
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of short rows for broadcast if a count shows it to be small.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a table for broadcast if its rows, measured as JSON, are small enough together.
 
     A broadcast join doesn't move the large side, so its hot keys do no harm. A larger table is
     left to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
 
 
 def computed_lookup(lookup: DataFrame, max_rows: int = 10_000) -> DataFrame:

@@ -45,9 +45,9 @@ def texture_features(
     names = [*(f"gabor_{angle}" for angle in angles), "dissimilarity", "correlation"]
 
     def describe(photo: np.ndarray) -> list[float]:
-        grey = np.array(GREY_WEIGHTS, float) @ _resized(photo, size).reshape(3, -1).astype(float)
-        levels = np.floor(grey / 10_000).reshape(size, size)
-        return [*(masks @ grey / (10_000 * 255)), *_co_occurrence(levels, distance)]
+        grey = sum(map(np.multiply, np.int32(GREY_WEIGHTS), _resized(photo, size)))
+        responses = masks @ grey.ravel().astype(float) / (10_000 * 255)
+        return [*responses, *_co_occurrence(grey // 10_000, distance)]
 
     def compute(chunk: pa.RecordBatch) -> np.ndarray:
         return np.array([describe(photo) for photo in _photos(chunk)]).T
@@ -61,14 +61,15 @@ def _photos(chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.frombuffer(pixels.as_buffer(), np.uint8).reshape(height.as_py(), width.as_py(), 3)
 
 
-def _resized(photo: np.ndarray, size: int) -> np.ndarray:
-    """The three colour planes. Weights are whole numbers, so the rounding, halves up, is exact."""
+def _resized(photo: np.ndarray, size: int) -> list[np.ndarray]:
+    """The three colour planes, rounded exactly as if with fractions, halves up."""
     side, whole = max(photo.shape[:2]), (2 * size) ** 2
     (rows, down), (columns, across) = (_interpolation(n, side, size) for n in photo.shape[:2])
-    planes = down @ (photo[rows][:, columns].transpose(2, 0, 1).astype(float, order="C") @ across.T)
-    planes += (whole + 1) / 2
-    planes *= 1 / whole
-    return planes.astype(np.uint8)
+    read = photo.take(rows, axis=0).take(columns, axis=1)
+    widened = read.transpose(2, 0, 1).astype(float, order="C") @ across.T / whole
+    # True values are multiples of 1 / whole, so half of that absorbs any floating-point error.
+    half = 0.5 + 0.5 / whole
+    return [(down @ plane + half).astype(np.uint8) for plane in widened]
 
 
 def _interpolation(length: int, side: int, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +101,9 @@ def _gabor_mask(size: int, angle: int, frequency: float, sigma: float) -> np.nda
 
 
 def _co_occurrence(levels: np.ndarray, distance: int) -> tuple[float, float]:
-    left, right = levels[:, :-distance].ravel(), levels[:, distance:].ravel()
+    by_column = levels.T.astype(float, order="C")
+    left, right = by_column[:-distance].ravel(), by_column[distance:].ravel()
     count, total = 2 * len(left), int(left.sum() + right.sum())
     variation = count * int(left @ left + right @ right) - total * total
     covariation = count * 2 * int(left @ right) - total * total
-    return np.abs(left - right).mean(), covariation / variation if variation else 1.0
+    return abs(left - right).mean(), covariation / variation if variation else 1.0

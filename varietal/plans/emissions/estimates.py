@@ -128,11 +128,11 @@ def ingest_responses(events: DataFrame) -> DataFrame:
     return _outcomes(answers, status, fields)
 
 
-def deliver(outcomes: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+def deliver(outcomes: DataFrame, folder: str) -> DataFrame:
     """Write ``outcome=accepted`` and ``outcome=rejected`` in one pass, and read both back."""
     outcome = F.when(F.col("status") == ACCEPTED, "accepted").otherwise("rejected")
     sorted_out = outcomes.withColumn("outcome", outcome)
-    sorted_out.write.parquet(folder, mode=mode, partitionBy="outcome")
+    sorted_out.write.parquet(folder, partitionBy="outcome")
     return outcomes.sparkSession.read.schema(sorted_out.schema).parquet(folder).drop("outcome")
 
 

@@ -66,16 +66,11 @@ class NetworkTraining:
         shards = min(cores, math.ceil(batches / min_batches_per_shard))
         for epoch in range(self._finished_epochs() + 1, self.recipe.epochs + 1):
             self._train(training, epoch, shards)
-            scored = score_images(preparation.usable_images(images), self.weights(epoch))
-            right = (F.col("predicted_label") == F.col("label")).cast("double")
-            accuracy = scored.groupBy("split_name").agg(F.avg(right).alias("accuracy"))
-            save_table(accuracy, self._path("accuracy", epoch), mode="overwrite")
+            self._evaluate(preparation.usable_images(images), epoch)
 
     def weights(self, epoch: int | None = None) -> DataFrame:
         """The network after an epoch, by default the last, as the table that ``scoring`` takes."""
-        tensors = _for_scoring(self._state(epoch or self._finished_epochs()))
-        rows = [(name, tensor.shape, tensor.ravel()) for name, tensor in tensors.items()]
-        return local_table(self.spark, rows, SCHEMAS["network_weights"])
+        return self.spark.read.parquet(self._path("weights", epoch or self._finished_epochs()))
 
     def batch_losses(self) -> DataFrame:
         """The loss of every batch, by epoch and shard."""
@@ -107,6 +102,17 @@ class NetworkTraining:
         averaged = states.where(F.col("name") != _LOSSES).groupBy("name").agg(mean.alias("values"))
         save_table(averaged, self._path("state", epoch), mode="overwrite")
 
+    def _evaluate(self, images: DataFrame, epoch: int) -> None:
+        """Export the epoch's weights and store their accuracy, which marks it as finished."""
+        tensors = _for_scoring(self._state(epoch))
+        rows = [(name, tensor.shape, tensor.ravel()) for name, tensor in tensors.items()]
+        weights = local_table(self.spark, rows, SCHEMAS["network_weights"])
+        save_table(weights.coalesce(1), self._path("weights", epoch), mode="overwrite")
+        right = (F.col("predicted_label") == F.col("label")).cast("double")
+        by_split = score_images(images, weights).groupBy("split_name")
+        accuracy = by_split.agg(F.avg(right).alias("accuracy"))
+        save_table(accuracy, self._path("accuracy", epoch), mode="overwrite")
+
     def _state(self, epoch: int) -> Tensors:
         initial = initial_state(self.recipe)
         if not epoch:
@@ -151,7 +157,7 @@ def _train_shard(
     rate = recipe.learning_rate * 0.1 ** ((epoch - 1) // recipe.tenth_rate_every)
     losses, images = [], 0
     for batch in in_batches_of(rows, recipe.batch_size):
-        x = preparation.pictures(batch).transpose(0, 3, 1, 2) / np.float32(255)
+        x = preparation.tensors_of(batch)
         loss, gradient, figures = batch_gradient(state, x, batch["label"].to_numpy())
         _adamw_step(state, gradient, rate, recipe.weight_decay)
         for name, latest in (figures | {"figure_weight": 1}).items():

@@ -101,3 +101,8 @@ def pictures(chunk: pa.RecordBatch) -> np.ndarray:
     rows, columns = source[down + np.arange(SIDE)], source[across + np.arange(SIDE)]
     columns = np.where(flipped, SIDE - 1 - columns, columns)
     return stored[np.arange(len(stored))[:, None, None], rows[:, :, None], columns[:, None, :]]
+
+
+def tensors_of(chunk: pa.RecordBatch) -> np.ndarray:
+    """A chunk's ``pictures`` as a network takes them: channels first, in the range 0 to 1."""
+    return pictures(chunk).transpose(0, 3, 1, 2) / np.float32(255)

@@ -5,18 +5,17 @@ a rectifier) and adds them up, each weighted by a gate that looks at the input's
 The weights have one row per ``tensor_name``, with its ``shape`` and its ``weights`` in row order.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varietal.functions.scores import argmax
 from varietal.operators.batches import map_chunks
-from varietal.plans.images.preparation import complete_images, pictures
+from varietal.plans.images.preparation import BATCH_SIZE, complete_images, tensors_of
 
 # Every task holds the whole network; at four bytes each this is 200 MB.
 MAX_WEIGHTS = 50_000_000
@@ -33,21 +32,35 @@ class _Block(NamedTuple):
     gate_bias: np.ndarray
 
 
+def score_with(
+    images: DataFrame, model: Callable[[np.ndarray], np.ndarray], batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """The ``logits`` and ``predicted_label`` of every complete image, beside its other columns.
+
+    The model is any function from a batch of channel-first tensors to their logits.
+    """
+    scored = map_chunks(
+        complete_images(images),
+        lambda chunk: [model(tensors_of(chunk))],
+        keep=images.drop("pixels").columns,
+        adds="logits array<double>",
+        chunk_rows=batch_size,
+    )
+    return scored.withColumn("predicted_label", argmax(F.col("logits")))
+
+
 def score_images(images: DataFrame, weights: DataFrame) -> DataFrame:
-    """The ``logits`` and ``predicted_label`` of every complete image, beside its other columns."""
+    """``score_with`` the gated network of those weights, in batches that fit the cache."""
     tensors = _load(weights)
     blocks = [_fold_block(tensors, f"block{number}") for number in BLOCKS]
     head_weight, head_bias = tensors["head.weight"], tensors["head.bias"]
 
-    def compute(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        x = pictures(chunk).transpose(0, 3, 1, 2) / np.float32(255)
+    def network(x: np.ndarray) -> np.ndarray:
         for block in blocks:
             x = _apply_block(x, block)
-        return [x.mean(axis=(2, 3), dtype=float) @ head_weight.T + head_bias]
+        return x.mean(axis=(2, 3), dtype=float) @ head_weight.T + head_bias
 
-    keep = [name for name in images.columns if name != "pixels"]
-    scored = map_chunks(complete_images(images), compute, keep, "logits array<double>", 4)
-    return scored.withColumn("predicted_label", argmax(F.col("logits")))
+    return score_with(images, network, batch_size=4)
 
 
 def patches(x: np.ndarray) -> np.ndarray:

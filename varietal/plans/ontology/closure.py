@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varietal.functions.lookups import values_for
-from varietal.functions.terms import STATEMENT, TYPE, iri, statement
+from varietal.functions.terms import STATEMENT, TYPE, iri
 from varietal.operators.pairs import having_partner
-from varietal.operators.triples import construct, links
+from varietal.operators.triples import links
 from varietal.plans.ontology import inference, rules
 from varietal.plans.ontology.axioms import Axioms, Definition
 from varietal.plans.ontology.inference import TYPED
@@ -56,6 +56,7 @@ def materialized_graph(graph: DataFrame, axioms: Axioms) -> DataFrame:
 
 
 def _close(stated: DataFrame, axioms: Axioms) -> _Closure:
+    """Mirror the links and derive the types; once is enough unless conclusions are inputs."""
     added, size = stated.limit(0), None
     while True:
         mirrored = inference.mirrored_links(stated.unionByName(added), axioms.repeated_mirrors())
@@ -137,6 +138,8 @@ def _claims(
 
 
 class _Use(NamedTuple):
+    """A definition as seen from its link."""
+
     definition_no: int
     class_name: str
     base: str | None
@@ -154,10 +157,8 @@ def _defined_by(link: Column, definitions: Sequence[Definition]) -> Column:
 
 def _spelled_out(stated: DataFrame, closure: _Closure, axioms: Axioms) -> DataFrame:
     """Everything that holds, each statement once, and whether it is ``derived``."""
-    types = construct(
-        inference.with_supertypes(closure.types, axioms),
-        statement(F.col("entity"), TYPE, iri(F.col("class_name"))),
-    )
+    typed = inference.with_supertypes(closure.types, axioms).select(*TYPED).toDF("s", "o")
+    types = _as_statements(typed.withColumn("p", F.lit(TYPE)))
     # The rule-given links are by far the most and already distinct, so they skip the last shuffle.
     graph = stated.unionByName(closure.added)
     rule_given = _as_statements(rules.rule_links(graph, closure.members, PAIR_RULES)).join(
@@ -173,4 +174,4 @@ def _spelled_out(stated: DataFrame, closure: _Closure, axioms: Axioms) -> DataFr
 
 
 def _as_statements(found_links: DataFrame) -> DataFrame:
-    return construct(found_links, statement(F.col("s"), F.col("p"), iri(F.col("o"))))
+    return found_links.withColumn("term", iri(F.col("o"))).select("s", "p", "term.*")
