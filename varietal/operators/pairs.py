@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varietal.operators.joins import as_lookup
 from varietal.operators.salting import with_block, with_group_aggregates
+from varietal.sources.folders import materialize
 
 
 def having_partner(
@@ -24,7 +26,7 @@ def having_partner(
 
 
 def partner_pairs(
-    members: DataFrame, kind: str, group: Sequence[str], member: str, block_size: int = 1000
+    members: DataFrame, kind: str, group: Sequence[str], member: str, block_size: int = 500
 ) -> DataFrame:
     """``(kind, member, partner)`` for different members with a group of that kind in common.
 
@@ -32,21 +34,31 @@ def partner_pairs(
     in the size of a group, so a large group is cut into blocks and each pair of blocks is joined
     on a key of its own, which spreads the work evenly.
     """
-    meetings = with_block(members, [kind, *group], [member], block_size).withColumn(
-        "other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    key = [kind, *group, "block", "other_block"]
-    partners = meetings.selectExpr(
-        kind, *group, "other_block AS block", "block AS other_block", f"{member} AS partner"
+    owner, key = [kind, member], [kind, *group]
+    counted = members.groupBy(*owner).agg((F.count("*") > 1).alias("in_several"))
+    blocked = with_block(members, key, [member], block_size).join(as_lookup(counted), owner)
+    stored = materialize(blocked.withColumnRenamed(member, "member"), "partners")
+    # Only two members that are both in several groups can meet twice. No other pair is shuffled.
+    once = _meetings(stored, key).where(~F.col("may_repeat"))
+    repeated = _meetings(stored.where("in_several"), key)
+    pair = [kind, "member", "partner"]
+    unordered = once.select(*pair).union(repeated.select(*pair).distinct())
+    both_orders = F.stack(F.lit(2), "member", "partner", "partner", "member")
+    return unordered.select(kind, both_orders.alias(member, "partner"))
+
+
+def _meetings(blocked: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every ``member`` of a group with each larger ``partner``, one pair of blocks at a time."""
+    members = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    partners = members.selectExpr(
+        *key, "other AS block", "block AS other", "member AS partner", "in_several AS also_several"
     )
     # Spark would size this join by its small input; its output is what needs the tasks.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    unordered = (
-        meetings.repartition(tasks, *key)
-        .join(partners.repartition(tasks, *key).hint("merge"), key)
-        .where(F.col(member) < F.col("partner"))
-        .select(kind, member, "partner")
-        .distinct()
+    tasks = int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = [*key, "block", "other"]
+    return (
+        members.repartition(tasks, *tile)
+        .join(partners.repartition(tasks, *tile).hint("merge"), tile)
+        .where(F.col("member") < F.col("partner"))
+        .withColumn("may_repeat", F.col("in_several") & F.col("also_several"))
     )
-    both_orders = F.stack(F.lit(2), member, "partner", "partner", member).alias(member, "partner")
-    return unordered.select(kind, both_orders)

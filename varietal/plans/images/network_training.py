@@ -29,6 +29,8 @@ from varietal.sources.tables import SCHEMAS, local_table
 _MOMENT_DECAYS = (0.9, 0.999)
 _FIGURE_RATE = 0.1
 _LOSSES = "losses"
+# Tensors are stored and averaged in pieces of this many values, so that no row is large.
+_PIECE = 8192
 
 
 class Recipe(NamedTuple):
@@ -75,8 +77,8 @@ class NetworkTraining:
     def batch_losses(self) -> DataFrame:
         """The loss of every batch, by epoch and shard."""
         recorded = self.spark.read.parquet(f"{self.folder}/shards").where(F.col("name") == _LOSSES)
-        batches = F.posexplode("values").alias("batch_no", "loss")
-        return recorded.select("epoch_no", "shard", batches)
+        batches = recorded.select("*", F.posexplode("values"))
+        return batches.selectExpr("epoch_no", "shard", "start + pos AS batch_no", "col AS loss")
 
     def learning_curve(self) -> DataFrame:
         """Each epoch's mean batch loss, and the accuracy on both splits after it."""
@@ -93,14 +95,15 @@ class NetworkTraining:
             .sortWithinPartitions(preparation.draw("order", recipe.seed, epoch))
             .mapInArrow(
                 lambda rows: _train_shard(rows, start, recipe, epoch),
-                "name string, values array<float>, images bigint",
+                "name string, start bigint, values array<float>, images bigint",
             )
             .withColumn("shard", F.spark_partition_id())
         )
         states = save_table(trained, self._path("shards", epoch), mode="overwrite")
-        mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("values")), F.col("images")))
-        averaged = states.where(F.col("name") != _LOSSES).groupBy("name").agg(mean.alias("values"))
-        save_table(averaged, self._path("state", epoch), mode="overwrite")
+        weighted = Summarizer.mean(array_to_vector(F.col("values")), F.col("images"))
+        mean = vector_to_array(weighted, "float32")
+        pieces = states.where(F.col("name") != _LOSSES).groupBy("name", "start")
+        save_table(pieces.agg(mean.alias("values")), self._path("state", epoch), mode="overwrite")
 
     def _evaluate(self, images: DataFrame, epoch: int) -> None:
         """Export the epoch's weights and store their accuracy, which marks it as finished."""
@@ -114,11 +117,13 @@ class NetworkTraining:
         save_table(accuracy, self._path("accuracy", epoch), mode="overwrite")
 
     def _state(self, epoch: int) -> Tensors:
-        initial = initial_state(self.recipe)
+        state = initial_state(self.recipe)
         if not epoch:
-            return initial
-        stored = dict(self.spark.read.parquet(self._path("state", epoch)).collect())
-        return {name: np.float32(stored[name]).reshape(initial[name].shape) for name in initial}
+            return state
+        pieces = self.spark.read.parquet(self._path("state", epoch)).toArrow().to_pandas()
+        for name, start, values in pieces.itertuples(index=False):
+            state[name].flat[start : start + len(values)] = values
+        return state
 
     def _finished_epochs(self) -> int:
         return len(finished_children(self.spark, f"{self.folder}/accuracy"))
@@ -165,7 +170,9 @@ def _train_shard(
         losses.append(loss)
         images += len(batch)
     for name, tensor in (state | {_LOSSES: np.array(losses, np.float32)}).items():
-        yield pa.record_batch({"name": [name], "values": [tensor.ravel()], "images": [images]})
+        for first in range(0, tensor.size, _PIECE):
+            row = {"name": name, "start": first, "values": tensor.flat[first : first + _PIECE]}
+            yield pa.RecordBatch.from_pylist([row | {"images": images}])
 
 
 def _adamw_step(state: Tensors, gradient: Tensors, rate: float, weight_decay: float) -> None:

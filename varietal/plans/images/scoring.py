@@ -81,10 +81,8 @@ def _load(weights: DataFrame) -> dict[str, np.ndarray]:
     total = weights.agg(F.sum(F.size("weights") + 1)).first()[0] or 0
     if total > MAX_WEIGHTS:
         raise ValueError(f"A network of {total} weights is too large to send to every task.")
-    return {
-        row.tensor_name: np.array(row.weights, np.float32).reshape(row.shape)
-        for row in weights.collect()
-    }
+    rows = weights.toArrow().to_pandas().itertuples()
+    return {row.tensor_name: row.weights.reshape(row.shape) for row in rows}
 
 
 def _fold_block(tensors: Mapping[str, np.ndarray], block: str) -> _Block:

@@ -12,21 +12,21 @@ def audit_trips(trips: DataFrame, zones: DataFrame, quarantine_folder: str) -> D
 
     The quarantine is Parquet, so the rows keep even the difference between null and empty text.
     """
-    located = attach_zones(trips, zones, "left").withColumn("reason", _drop_reason())
-    located.where(F.col("reason") != "").select(*trips.columns, "reason").write.parquet(
-        quarantine_folder
-    )
+    located = attach_zones(trips, zones, "left")
+    dropped = F.col("pickup_id").isNull() | F.col("dropoff_id").isNull()
+    quarantined = located.where(dropped).select(*trips.columns, _drop_reason().alias("reason"))
+    quarantined.write.parquet(quarantine_folder)
     usable = {f"{side}_location": F.col(f"{side}_id") for side in SIDES} | typed_columns()
     totals = located.agg(
         F.array(*[_column_counts(name, value) for name, value in usable.items()]).alias("columns"),
         F.count("*").alias("input_trips"),
-        F.count_if(F.col("reason") != "").alias("dropped_trips"),
+        F.count_if(dropped).alias("dropped_trips"),
     )
     return totals.select(F.inline("columns"), "input_trips", "dropped_trips")
 
 
 def _drop_reason() -> Column:
-    """What is wrong with a trip's locations, such as 'missing pickup_location'; '' if nothing."""
+    """What is wrong with a trip's locations, such as 'missing pickup_location'."""
     faults = [
         F.when(~has_text(F.col(f"{side}_location")), f"missing {side}_location").when(
             F.col(f"{side}_id").isNull(), f"invalid {side}_location"
