@@ -81,6 +81,8 @@ def awkward_statements():
         ("di:a", "di:name", "literal", " ", "", "en"),
         ("di:a", "di:revenue", "literal", "9.1E8", "xsd:double", ""),
         ("di:a", "di:revenue", "literal", "", "unit:crown", ""),
+        ("di:a", "di:revenue", "literal", "\ufdd0", full, "\x01"),
+        ("di:a", "di:near", "blank node", "b0", "", ""),
         (full, "new:link", "iri", full, "", ""),
         ("di:b", "https://vocabulary.example/no name", "literal", "x", "", ""),
         ("di:b", "di:Name", "literal", "differs from di:name only in case", "", ""),

@@ -109,15 +109,15 @@ def estimate_emissions(resolved: DataFrame) -> DataFrame:
 
 def ingest_responses(events: DataFrame) -> DataFrame:
     """Flatten the remote answers. The status is 'failed', 'malformed', 'no_name' or 'ok'."""
+    return parse_responses(events).distinct()
+
+
+def parse_responses(events: DataFrame) -> DataFrame:
+    """``ingest_responses`` without its shuffle, for steps that repeated rows do no harm to."""
     attributes = F.col("attributes")
-    answers = (
-        events.where(F.col("op") == "store")
-        .select("event_id", "customer_name", "http_status", "response")
-        .distinct()
-        .withColumn(
-            "attributes", parsing.strict_json(F.col("response"), _RESPONSE)["data"]["attributes"]
-        )
-    )
+    parsed = parsing.strict_json(F.col("response"), _RESPONSE)["data"]["attributes"]
+    # A filter can't pass a generator, so one on the status doesn't parse the text a second time.
+    answers = events.where("op = 'store'").withColumn("attributes", F.explode(F.array(parsed)))
     status = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") >= 400), "failed")
         .when(attributes.isNull(), "malformed")

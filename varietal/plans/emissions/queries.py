@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varietal.plans.emissions import estimates, records, totals
 from varietal.plans.emissions.catalog import load_catalog
 from varietal.sources.folders import work_folder
-from varietal.sources.tables import read_table
+from varietal.sources.tables import read_table, spread
 
 
 def vehicle_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +54,12 @@ def totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "emission_events")
+    return spread(read_table(spark, data_dir, "emission_events"))
 
 
 def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.resolve_requests(_events(spark, data_dir), vehicle_catalog(spark, data_dir))
+    events = read_table(spark, data_dir, "emission_events")
+    return estimates.resolve_requests(events, vehicle_catalog(spark, data_dir))
 
 
 def _stored_records(spark: SparkSession, data_dir: str) -> records.RecordTable:

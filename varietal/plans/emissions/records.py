@@ -28,8 +28,8 @@ def writes(outcomes: DataFrame) -> DataFrame:
 
 
 def changes(events: DataFrame, responses: DataFrame | None = None) -> DataFrame:
-    """The accepted stores and the deletes; pass ``responses`` if they are ingested already."""
-    stores = writes(estimates.ingest_responses(events) if responses is None else responses)
+    """The accepted stores and the deletes, repeats included; ``responses`` may be at hand."""
+    stores = writes(estimates.parse_responses(events) if responses is None else responses)
     return stores.unionByName(_calls(events, "delete"), allowMissingColumns=True)
 
 
@@ -78,7 +78,7 @@ def answer_deletes(events: DataFrame) -> DataFrame:
 
 
 def _calls(events: DataFrame, op: str) -> DataFrame:
-    return events.where(F.col("op") == op).select(*CUSTOMER, *ORDER).distinct()
+    return events.where(F.col("op") == op).select(*CUSTOMER, *ORDER)
 
 
 def _with_last_change(events: DataFrame, op: str) -> DataFrame:
@@ -95,7 +95,7 @@ def _with_last_change(events: DataFrame, op: str) -> DataFrame:
         *CUSTOMER, moment(True), F.struct(*ORDER, "record").alias("change")
     )
     questions = _calls(events, op).select(*CUSTOMER, moment(False))
-    timeline = history.unionByName(questions, allowMissingColumns=True)
+    timeline = history.unionByName(questions, allowMissingColumns=True).distinct()
     filled = with_latest_value(timeline, F.col("change"), CUSTOMER, "moment", "last_change")
     answered = filled.where(~F.col("moment.is_change"))
     return answered.select("moment.event_id", *CUSTOMER, "last_change")

@@ -1,18 +1,20 @@
 """Flat RDF/XML: one individual per subject, with one child element per statement.
 
 Statements use prefixed names; the files hold full IRIs. A round trip gives back every character.
+A few values wouldn't survive it by themselves: blank text, control characters that XML can't hold,
+and full IRIs within a known namespace. Their elements repeat the exact value, in hexadecimal, in an
+attribute that other RDF parsers skip because its name starts with 'xml'.
 """
 
 import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varietal.functions.parsing import empty_as_null, if_matches
-from varietal.functions.terms import STATEMENT, is_iri
+from varietal.functions.parsing import empty_as_null, matches
+from varietal.functions.terms import STATEMENT, TERM, is_iri, is_literal, object_term
 from varietal.operators.joins import collect_bounded
 from varietal.operators.salting import with_block
 from varietal.sources.folders import materialize
@@ -37,19 +39,14 @@ NAMESPACES = {
 # Each property is a column of the files' schema.
 MAX_PROPERTIES = 2000
 
-_INDIVIDUAL = "owl:NamedIndividual"
+_ROOT, _INDIVIDUAL = "rdf:RDF", "owl:NamedIndividual"
 _ABOUT, _RESOURCE, _DATATYPE, _LANG = "_rdf:about", "_rdf:resource", "_rdf:datatype", "_xml:lang"
-_TEXT = "_VALUE"
-# RDF parsers skip attributes whose names start with 'xml'. This one repeats a value that reading
-# would otherwise change: blank text, or a full IRI that lies within a known namespace.
-_VERBATIM = "_xmlVerbatim"
+_VERBATIM, _TEXT = "_xmlVerbatim", "_VALUE"
 _CHILD = ", ".join(f"`{part}`: string" for part in (_RESOURCE, _DATATYPE, _LANG, _VERBATIM, _TEXT))
 
 _QUALIFIED_NAME = r"(?![Xx][Mm][Ll])[A-Za-z][A-Za-z0-9_-]*:[A-Za-z_][A-Za-z0-9_-]*"
 _ESCAPED_NAME = "hex:_"
-# XML 1.0 can't hold these characters at all; Unicode noncharacters stand in for them.
-_FORBIDDEN = "".join(c for c in map(chr, (*range(32), 0xFFFE, 0xFFFF)) if c not in "\t\n\r")
-_STAND_INS = "".join(chr(0xFDD0 + offset) for offset in range(len(_FORBIDDEN)))
+_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
 
 
 def write_rdf_xml(
@@ -67,21 +64,26 @@ def write_rdf_xml(
     statements = materialize(graph.distinct(), "rdf-statements")
     found = collect_bounded(statements.select("p").distinct(), MAX_PROPERTIES, "properties")
     elements = _element_names(row.p for row in found)
-    subject = _writable(F.col("s"))
+    subject = F.col("s")
+    irregular = subject.rlike(_FORBIDDEN) | _in_namespace(subject, namespaces)
     individuals = (
         with_block(statements, ["s"], STATEMENT, max_children)
+        .withColumns(_shown("o_lex", "o_datatype", "o_lang"))
+        .withColumn("child", _child(namespaces))
+        .repartition("s", "block")
         .groupBy("s", "block")
-        .agg(F.collect_list(F.struct("p", _child(namespaces).alias("child"))).alias("children"))
+        .agg(F.collect_list(F.struct("p", "child")).alias("children"))
+        .withColumns(_shown("s"))
         .select(
-            _expanded(subject, namespaces).alias(_ABOUT),
-            _if_in_namespace(subject, namespaces).alias(_VERBATIM),
+            _expanded(F.col("shown_s"), namespaces).alias(_ABOUT),
+            F.when(irregular, F.hex(subject)).alias(_VERBATIM),
             *[_children_under(name).alias(element) for name, element in elements.items()],
         )
     )
-    prefixes = sorted({"rdf", "owl", *(element.split(":")[0] for element in elements.values())})
+    prefixes = sorted({name.split(":")[0] for name in (_ROOT, _INDIVIDUAL, *elements.values())})
     declared = " ".join(f'xmlns:{name}="{namespaces.get(name, name + ":")}"' for name in prefixes)
     individuals.write.mode(mode).options(
-        rootTag=f"rdf:RDF {declared}", rowTag=_INDIVIDUAL, validateName=False
+        rootTag=f"{_ROOT} {declared}", rowTag=_INDIVIDUAL, validateName=False
     ).xml(folder)
     return list(elements)
 
@@ -100,22 +102,15 @@ def read_rdf_xml(
         .options(rowTag=_INDIVIDUAL, ignoreSurroundingSpaces=False, mode="FAILFAST")
         .xml(path)
     )
-    by_property = F.map_from_arrays(
-        F.lit(list(elements)), F.array(*elements.values())
-    ).cast(f"map<string, array<struct<{_CHILD}>>>")
-    subject = F.coalesce(_VERBATIM, _prefixed(F.col(_ABOUT), namespaces))
-    children = individuals.select(
-        _readable(subject).alias("s"), F.explode(by_property).alias("p", "children")
-    ).select("s", "p", F.inline("children"))
-    absent = F.lit("")
-    text = F.coalesce(_VERBATIM, _prefixed(F.col(_RESOURCE), namespaces), _TEXT, absent)
-    return children.select(
-        "s",
-        "p",
-        F.when(F.col(_RESOURCE).isNull(), "literal").otherwise("iri").alias("o_kind"),
-        _readable(text).alias("o_lex"),
-        F.coalesce(_prefixed(F.col(_DATATYPE), namespaces), absent).alias("o_datatype"),
-        F.coalesce(_LANG, absent).alias("o_lang"),
+    by_property = F.map_from_arrays(F.lit(list(elements)), F.array(*elements.values()))
+    subject = F.coalesce(F.unhex(_VERBATIM).cast("string"), _prefixed(F.col(_ABOUT), namespaces))
+    listed = F.explode(by_property.cast(f"map<string, array<struct<{_CHILD}>>>"))
+    return (
+        individuals.select(subject.alias("s"), *elements.values())
+        .select("s", listed.alias("p", "children"))
+        .select("s", "p", F.inline("children"))
+        .select("s", "p", _term(namespaces).alias("term"))
+        .select("s", "p", "term.*")
     )
 
 
@@ -128,19 +123,44 @@ def load_rdf_xml(
     return statements
 
 
+def _shown(*columns: str) -> dict[str, Column]:
+    """Each column as ``shown_<column>``, without the characters that XML can't hold."""
+    stand_in = "\N{REPLACEMENT CHARACTER}"
+    return {f"shown_{name}": F.regexp_replace(name, _FORBIDDEN, stand_in) for name in columns}
+
+
 def _child(namespaces: Mapping[str, str]) -> Column:
-    text = _writable(F.col("o_lex"))
-    blank = if_matches(text, r"\s+")
-    verbatim = F.when(is_iri(), _if_in_namespace(text, namespaces)).otherwise(blank)
+    """The attributes and the text of a statement's element."""
+    text = F.col("o_lex")
+    irregular = (
+        F.concat(*TERM).rlike(_FORBIDDEN)
+        | _in_namespace(F.col("o_datatype"), namespaces)
+        | (is_iri() & _in_namespace(text, namespaces))
+        | (is_literal() & matches(text, r"\s+"))
+        | ~(is_iri() | is_literal())
+    )
     return F.struct(
-        F.when(is_iri(), _expanded(text, namespaces)).alias(_RESOURCE),
-        _expanded(empty_as_null(F.col("o_datatype")), namespaces).alias(_DATATYPE),
-        empty_as_null(F.col("o_lang")).alias(_LANG),
-        verbatim.alias(_VERBATIM),
-        F.when(~is_iri(), text).alias(_TEXT),
+        F.when(is_iri(), _expanded(F.col("shown_o_lex"), namespaces)).alias(_RESOURCE),
+        _expanded(empty_as_null(F.col("shown_o_datatype")), namespaces).alias(_DATATYPE),
+        empty_as_null(F.col("shown_o_lang")).alias(_LANG),
+        F.when(irregular, F.hex(F.to_json(object_term()))).alias(_VERBATIM),
+        F.when(~is_iri(), F.col("shown_o_lex")).alias(_TEXT),
     )
 
 
+def _term(namespaces: Mapping[str, str]) -> Column:
+    """The object term of an element: the inverse of ``_child``."""
+    parts = (
+        F.when(F.col(_RESOURCE).isNull(), "literal").otherwise("iri"),
+        F.coalesce(_prefixed(F.col(_RESOURCE), namespaces), _TEXT),
+        _prefixed(F.col(_DATATYPE), namespaces),
+        F.col(_LANG),
+    )
+    regular = [F.coalesce(p, F.lit("")).alias(name) for p, name in zip(parts, TERM, strict=True)]
+    schema = ", ".join(f"{name} string" for name in TERM)
+    return F.coalesce(F.from_json(F.unhex(_VERBATIM).cast("string"), schema), F.struct(*regular))
+
+
 def _children_under(predicate: str) -> Column:
     return F.filter("children", lambda entry: entry["p"] == predicate)["child"]
 
@@ -151,7 +171,7 @@ def _element_names(properties: Iterable[str]) -> dict[str, str]:
     The latter is for a name that XML doesn't allow, or that Spark, which ignores case, would take
     for that of another property.
     """
-    elements, taken = {}, {_INDIVIDUAL.lower(), "rdf:rdf"}
+    elements, taken = {}, {_ROOT.lower(), _INDIVIDUAL.lower()}
     for name in sorted(properties):
         allowed = re.fullmatch(_QUALIFIED_NAME, name) and not name.startswith(_ESCAPED_NAME)
         plain = allowed and name.lower() not in taken
@@ -163,12 +183,11 @@ def _element_names(properties: Iterable[str]) -> dict[str, str]:
 def _properties_in(spark: SparkSession, path: str) -> list[str]:
     tags = F.explode(F.regexp_extract_all("value", F.lit(f"<({_QUALIFIED_NAME})"))).alias("name")
     found = collect_bounded(spark.read.text(path).select(tags).distinct(), MAX_PROPERTIES, "tags")
-    names = sorted({row.name for row in found} - {"rdf:RDF", _INDIVIDUAL})
     return [
         bytes.fromhex(name.removeprefix(_ESCAPED_NAME)).decode()
         if name.startswith(_ESCAPED_NAME)
         else name
-        for name in names
+        for name in {row.name for row in found} - {_ROOT, _INDIVIDUAL}
     ]
 
 
@@ -181,27 +200,11 @@ def _prefixed(name: Column, namespaces: Mapping[str, str]) -> Column:
 
 
 def _swap_start(name: Column, swaps: Mapping[str, str]) -> Column:
-    def add_case(cases, swap):
-        old, new = swap
-        return cases.when(name.startswith(old), F.overlay(name, F.lit(new), 1, len(old)))
-
-    return reduce(add_case, swaps.items(), F.when(name.isNull(), name)).otherwise(name)
-
-
-def _if_in_namespace(name: Column, namespaces: Mapping[str, str]) -> Column:
-    return F.when(name.rlike(rf"\A(?:{'|'.join(map(re.escape, namespaces.values()))})"), name)
-
-
-def _writable(text: Column) -> Column:
-    return _if_holds_any(text, _FORBIDDEN, F.translate(text, _FORBIDDEN, _STAND_INS))
-
-
-def _readable(text: Column) -> Column:
-    # To translate() a NUL replacement means deletion, so that one character is put back apart.
-    restored = F.translate(text, _STAND_INS[1:], _FORBIDDEN[1:])
-    return _if_holds_any(text, _STAND_INS, F.replace(restored, F.lit(_STAND_INS[0]), F.lit("\0")))
+    cases = F.when(name.isNull(), name)
+    for old, new in swaps.items():
+        cases = cases.when(name.startswith(old), F.overlay(name, F.lit(new), 1, len(old)))
+    return cases.otherwise(name)
 
 
-def _if_holds_any(text: Column, characters: str, changed: Column) -> Column:
-    """A search is far cheaper than a translation, and hardly any text needs one."""
-    return F.when(text.rlike(f"[{characters}]"), changed).otherwise(text)
+def _in_namespace(name: Column, namespaces: Mapping[str, str]) -> Column:
+    return name.rlike(rf"\A(?:{'|'.join(map(re.escape, namespaces.values()))})")
