@@ -4,12 +4,13 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows
 from varietal import cli
+from varietal.operators.triples import named_graphs
 from varietal.plans.emissions import sql as emissions_sql
 from varietal.plans.emissions.records import RecordTable
 from varietal.plans.markets import sql as markets_sql
 from varietal.plans.markets.prices import PriceTable
 from varietal.plans.ontology import sql as ontology_sql
-from varietal.sources.rdf_xml import read_rdf_xml
+from varietal.sources.tables import read_table
 
 # Made up for the test. The trips have an extra column, and both files their own header names.
 ZONES = "LocationID,Borough,Zone,service_zone\r\n1,Brooklyn,Dock,Core\r\n"
@@ -86,7 +87,8 @@ def test_populating_carries_on_from_the_saved_stage(spark, run, sample_dir, tmp_
     next(tmp_path.glob("populated/part-*")).write_text("<cut off for the test")
     run("populate", "--input", sample_dir, "--output", tmp_path)
     assert set(tmp_path.glob("with_coffeehouses/*")) == stage
-    saved = read_rdf_xml(spark, str(tmp_path / "populated"))
+    run("import-rdf", "--input", tmp_path / "populated", "--output", tmp_path)
+    saved = named_graphs(read_table(spark, str(tmp_path), "kg_triples"), "company")
     assert_matches_sql(saved, ontology_sql.POPULATED_GRAPH, sample_dir)
 
 

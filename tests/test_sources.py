@@ -114,11 +114,12 @@ def test_rdf_xml_reads_the_individuals_of_a_hand_written_file(spark, tmp_path):
         """<?xml version="1.0"?>
         <rdf:RDF xmlns:rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#" xmlns="urn:shop#"
                  xmlns:owl="http://www.w3.org/2002/07/owl#" xmlns:di="urn:shop#">
-            <owl:Class rdf:about="urn:shop#brewery"/>
+            <owl:Class rdf:about="urn:shop#brewery"><CompanyName>Not asked</CompanyName></owl:Class>
             <!-- a comment -->
             <owl:NamedIndividual rdf:about="urn:shop#A&amp;B">
                 <rdf:type rdf:resource="urn:shop#brewery"/>
                 <di:companyName xml:lang="en">A &amp; B</di:companyName>
+                <companyName>Without a prefix</companyName>
             </owl:NamedIndividual>
             <owl:NamedIndividual rdf:about="urn:shop#silent"/>
         </rdf:RDF>"""
@@ -127,6 +128,7 @@ def test_rdf_xml_reads_the_individuals_of_a_hand_written_file(spark, tmp_path):
     expected = [
         ("di:A&B", "rdf:type", "iri", "di:brewery", "", ""),
         ("di:A&B", "di:companyName", "literal", "A & B", "", "en"),
+        ("di:A&B", "di:companyName", "literal", "Without a prefix", "", ""),
     ]
     assert_same_rows(graph, expected)
 

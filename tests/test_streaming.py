@@ -1,6 +1,8 @@
 """Every stream ends with the batch result, despite late and repeated rows and a crash."""
 
+import json
 import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +16,7 @@ from varietal.plans.markets import sql as markets_sql
 from varietal.plans.ontology import sql as ontology_sql
 from varietal.plans.predictions import sql as predictions_sql
 from varietal.plans.trips import sql as trips_sql
-from varietal.sources.tables import read_table
+from varietal.sources.tables import SCHEMAS, local_table, read_table
 from varietal.streaming.emissions import CarbonTotalStream, RecordStream
 from varietal.streaming.ontology import MappedGraphStream
 from varietal.streaming.predictions import LearningCurveStream
@@ -35,10 +37,11 @@ EXPECTED = {
 def deliver(job, rows, inbox: Path) -> None:
     inbox.mkdir(exist_ok=True)
     number = len(list(inbox.iterdir()))
-    path = inbox / f"{number}.{job.file_format}"
+    path = inbox / "_arriving"
     (pyarrow.csv.write_csv if job.file_format == "csv" else pq.write_table)(rows, path)
     # Each file looks a year older than the one before, as a copy that keeps its date may.
     os.utime(path, (0, 1_700_000_000 - number * 365 * 86_400))
+    path.rename(inbox / f"{number}.{job.file_format}")
 
 
 def forget_last_commit(folder: Path) -> None:
@@ -92,3 +95,33 @@ def test_a_late_close_rewrites_only_its_own_day_and_the_next(spark, tmp_path):
         job.catch_up(str(tmp_path / "inbox"))
     written = spark.read.parquet(str(tmp_path / "job/returns/changes/1")).sort("trade_date")
     assert rows_of(written.select("close_price")) == [(5.0,), (6.0,)]
+
+
+def test_a_running_stream_follows_a_record_until_it_is_deleted(spark, tmp_path):
+    """The customer and the answers are made up for the test."""
+
+    def event(event_id, op, make=None):
+        answer = json.dumps({"data": {"attributes": {"vehicle_make": make, "carbon_kg": 0.1}}})
+        row = event_id, datetime(2024, 1, 1, tzinfo=UTC), op, "ann", None, 200, answer
+        return local_table(spark, [row], SCHEMAS["emission_events"]).toArrow()
+
+    steps = [
+        (event(1, "store", "A"), [("A", 0.1)]),
+        (event(2, "store", "B"), [("B", 0.1)]),
+        (event(4, "delete"), []),
+        (event(3, "store", "C"), []),
+        (event(5, "store", "A"), [("A", 0.1)]),
+    ]
+    job, inbox = CarbonTotalStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    running = job.start(str(inbox), interval="200 milliseconds")
+    try:
+        for rows, expected in steps:
+            deliver(job, rows, inbox)
+            # The first wait may end with a look at the folder that began before the delivery.
+            for _ in range(2):
+                running.processAllAvailable()
+            makes = job.result().where("dimension = 'make'").select("group_name", "carbon_kg")
+            assert rows_of(makes) == expected
+    finally:
+        running.stop()

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varietal import plans
 from varietal.plans.dishes import dataset, features, models
@@ -18,11 +19,12 @@ from varietal.plans.emissions import records
 from varietal.plans.emissions.catalog import load_catalog
 from varietal.plans.images.network_training import FULL_NETWORK, NetworkTraining, Recipe
 from varietal.plans.markets.prices import DEFAULT_PERIOD, Period, PriceTable
-from varietal.plans.ontology.populate import populate
+from varietal.plans.ontology.populate import COMPANIES, populate
 from varietal.plans.trips import jobs
 from varietal.plans.trips.enrichment import read_trip_csv, read_zone_csv
 from varietal.plans.zones import zone_graph
 from varietal.session import build_session
+from varietal.sources import rdf_xml
 from varietal.sources.photo_files import decode_pam, decode_with_pillow
 from varietal.sources.tables import read_table, spread
 from varietal.streaming.emissions import CarbonTotalStream, RecordStream
@@ -112,6 +114,14 @@ def _populate(spark: SparkSession, options: argparse.Namespace) -> None:
     populate(read_table(spark, options.input, "kg_triples"), options.output)
 
 
+def _import_rdf(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the individuals of RDF/XML files to the output's kg_triples, as one named graph."""
+    namespaces = rdf_xml.NAMESPACES | {rdf_xml.OWN_PREFIX: options.namespace}
+    statements = rdf_xml.read_rdf_xml(spark, options.input, namespaces=namespaces)
+    quads = statements.select(F.lit(options.graph).alias("graph_name"), "*")
+    quads.write.parquet(f"{options.output}/kg_triples.parquet", mode="append")
+
+
 def _merge_prices(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the input's price download into the stored series in the output."""
     table = PriceTable(spark, options.output, Period(options.first_day, options.last_day))
@@ -193,6 +203,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("zones", _zones)
     add("populate", _populate)
+    imports = add("import-rdf", _import_rdf)
+    imports.add_argument("--graph", default=COMPANIES)
+    imports.add_argument(
+        "--namespace", default=rdf_xml.NAMESPACES[rdf_xml.OWN_PREFIX], help="the ontology's own"
+    )
     events = add("merge-events", _merge_events)
     events.add_argument("--form-report", help="also store the forms, and report their fate here")
     add("allergens", _allergens).add_argument("--decoder", choices=DECODERS, default="pillow")

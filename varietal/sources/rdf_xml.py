@@ -36,6 +36,7 @@ NAMESPACES = {
     "di": "https://example.org/companies#",
     "ax": "https://example.org/axioms#",
 }
+OWN_PREFIX = "di"
 # Each property is a column of the files' schema.
 MAX_PROPERTIES = 2000
 
@@ -94,20 +95,24 @@ def read_rdf_xml(
     properties: Sequence[str] | None = None,
     namespaces: Mapping[str, str] = NAMESPACES,
 ) -> DataFrame:
-    """The individuals' statements. Unless their properties are given, a first scan finds them."""
-    elements = _element_names(_properties_in(spark, path) if properties is None else properties)
-    fields = [f"`{element}` array<struct<{_CHILD}>>" for element in elements.values()]
+    """The individuals' statements. Unless their properties are given, a first scan finds them.
+
+    Ontology editors write the ontology's own properties without a prefix; they get ``OWN_PREFIX``.
+    """
+    elements = _element_names(properties).values() if properties else _elements_in(spark, path)
+    columns = [f"`{element}`" for element in elements]
+    fields = [f"{column} array<struct<{_CHILD}>>" for column in columns]
     individuals = (
         spark.read.schema(", ".join([f"`{_ABOUT}` string", f"{_VERBATIM} string", *fields]))
         .options(rowTag=_INDIVIDUAL, ignoreSurroundingSpaces=False, mode="FAILFAST")
         .xml(path)
     )
-    by_property = F.map_from_arrays(F.lit(list(elements)), F.array(*elements.values()))
+    by_property = F.arrays_zip(F.lit([*map(_property_of, elements)]), F.array(*columns))
     subject = F.coalesce(F.unhex(_VERBATIM).cast("string"), _prefixed(F.col(_ABOUT), namespaces))
-    listed = F.explode(by_property.cast(f"map<string, array<struct<{_CHILD}>>>"))
+    listed = by_property.cast(f"array<struct<p: string, children: array<struct<{_CHILD}>>>>")
     return (
-        individuals.select(subject.alias("s"), *elements.values())
-        .select("s", listed.alias("p", "children"))
+        individuals.select(subject.alias("s"), *columns)
+        .select("s", F.inline(listed))
         .select("s", "p", F.inline("children"))
         .select("s", "p", _term(namespaces).alias("term"))
         .select("s", "p", "term.*")
@@ -180,15 +185,19 @@ def _element_names(properties: Iterable[str]) -> dict[str, str]:
     return elements
 
 
-def _properties_in(spark: SparkSession, path: str) -> list[str]:
-    tags = F.explode(F.regexp_extract_all("value", F.lit(f"<({_QUALIFIED_NAME})"))).alias("name")
-    found = collect_bounded(spark.read.text(path).select(tags).distinct(), MAX_PROPERTIES, "tags")
-    return [
-        bytes.fromhex(name.removeprefix(_ESCAPED_NAME)).decode()
-        if name.startswith(_ESCAPED_NAME)
-        else name
-        for name in {row.name for row in found} - {_ROOT, _INDIVIDUAL}
-    ]
+def _elements_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the elements that stand within an individual."""
+    pieces = spark.read.text(path, lineSep=f"<{_INDIVIDUAL}")
+    inside = F.regexp_extract("value", rf"(?s)\A(.*)</{_INDIVIDUAL}>", 1)
+    tags = F.explode(F.regexp_extract_all(inside, F.lit(r"<([^\s<>/!?]+)"))).alias("name")
+    found = collect_bounded(pieces.select(tags).distinct(), MAX_PROPERTIES, "properties")
+    return sorted(row.name for row in found)
+
+
+def _property_of(element: str) -> str:
+    if element.startswith(_ESCAPED_NAME):
+        return bytes.fromhex(element.removeprefix(_ESCAPED_NAME)).decode()
+    return element if ":" in element else f"{OWN_PREFIX}:{element}"
 
 
 def _expanded(name: Column, namespaces: Mapping[str, str]) -> Column:
