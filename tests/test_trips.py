@@ -126,6 +126,23 @@ def test_a_restarted_run_keeps_finished_outputs_and_redoes_the_rest(spark, odd_d
     assert redone == {"trips_corridor_zones", "trips_january_wait", "january_wait"}
 
 
+def test_reports_are_redone_after_the_trips_were_enriched_anew(spark, odd_dir, tmp_path):
+    trips, zone_table = raw_tables(spark, odd_dir)
+    run = jobs.TripRun(spark, str(tmp_path), "stamp", "parquet")
+    run.write_enriched(trips.limit(0), zone_table)
+    assert run.write_report("trips_evening_by_borough").isEmpty()
+    run.write_enriched(trips, zone_table)
+    counts = dict(run.run_all(trips, zone_table).select("job_name", "row_count").collect())
+    assert counts["trips_evening_by_borough"] == 1
+
+
+@pytest.mark.parametrize(("written", "read"), [("csv", "parquet"), ("parquet", "csv")])
+def test_a_run_cannot_be_resumed_in_another_format(spark, odd_dir, tmp_path, written, read):
+    jobs.TripRun(spark, str(tmp_path), "stamp", written).write_enriched(*raw_tables(spark, odd_dir))
+    with pytest.raises(ValueError, match="holds no"):
+        jobs.TripRun(spark, str(tmp_path), "stamp", read).read_enriched()
+
+
 def test_exports_are_single_sorted_files(spark, sample_dir, tmp_path):
     run = jobs.TripRun(spark, str(tmp_path), "stamp", "parquet")
     run.write_enriched(*raw_tables(spark, sample_dir))

@@ -11,6 +11,7 @@ from varietal.sources.folders import materialize
 
 # A line that leaves less than this share of the variation unexplained fits exactly.
 _EXACT_FIT = 1e-9
+# Above this squared correlation, three or more digits of the unexplained part cancel out.
 _CLOSE_FIT = 0.999
 
 

@@ -14,7 +14,7 @@ from varietal.operators.concurrency import run_concurrently
 from varietal.plans.trips import reports
 from varietal.plans.trips.enrichment import ENRICHED_SCHEMA, enrich_trips
 from varietal.sources.csv_files import read_csv, write_csv, write_single_csv
-from varietal.sources.folders import is_finished, save_table
+from varietal.sources.folders import finished_since, has_files, is_finished, save_table
 from varietal.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -128,9 +128,11 @@ class TripRun:
         folder = self.folder(ENRICHED)
         if not is_finished(self.spark, folder):
             raise FileNotFoundError(f"No finished enrichment at {folder}.")
+        if not has_files(self.spark, f"{folder}/*.{self.enriched_format}"):
+            raise ValueError(f"{folder} holds no {self.enriched_format} files.")
         if self.enriched_format == "csv":
-            return read_csv(self.spark, folder, self._schema(), columnPruning=True)
-        return self.spark.read.schema(self._schema()).parquet(folder)
+            return read_csv(self.spark, folder, self._schema(), columnPruning=True, mode="FAILFAST")
+        return self.spark.read.parquet(folder)
 
     def report(self, name: str) -> DataFrame:
         """One of ``REPORTS`` over the stored enriched trips."""
@@ -152,12 +154,15 @@ class TripRun:
         return count
 
     def run_all(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
-        """Run enrichment and every report, keeping whatever this stamp has already finished."""
-        if not self._finished(ENRICHED):
+        """Run enrichment and every report, keeping whatever this stamp has already finished.
+
+        A report that is older than the enriched trips doesn't count as finished.
+        """
+        if not is_finished(self.spark, self.folder(ENRICHED)):
             self.write_enriched(trips, zones)
 
         def finish(name: str) -> tuple[str, int, str]:
-            if not self._finished(name):
+            if name in REPORTS and not self._is_current(name):
                 self.write_report(name)
             return name, self.count_rows(name), self.folder(name)
 
@@ -169,7 +174,6 @@ class TripRun:
         whole = StructType.fromDDL(ENRICHED_SCHEMA)
         return StructType([whole[name] for name in self.enriched_columns or whole.names])
 
-    def _finished(self, name: str) -> bool:
-        exports = REPORTS[name].exports if name in REPORTS else ()
-        outputs = [name, *(export.name for export in exports)]
-        return all(is_finished(self.spark, self.folder(output)) for output in outputs)
+    def _is_current(self, name: str) -> bool:
+        folders = map(self.folder, [name, *(export.name for export in REPORTS[name].exports)])
+        return all(finished_since(self.spark, folder, self.folder(ENRICHED)) for folder in folders)

@@ -35,12 +35,28 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return files.exists(marker)
 
 
+def finished_since(spark: SparkSession, folder: str, source: str) -> bool:
+    """Whether the folder is committed, and not earlier than the committed one it is made from."""
+
+    def commit_time(path: str) -> int:
+        files, marker = _locate(spark, f"{path}/{_COMMIT_MARKER}")
+        return files.getFileStatus(marker).getModificationTime()
+
+    return is_finished(spark, folder) and commit_time(folder) >= commit_time(source)
+
+
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the committed folders directly below ``folder``."""
     files, pattern = _locate(spark, f"{folder}/*/{_COMMIT_MARKER}")
     return [status.getPath().getParent().getName() for status in files.globStatus(pattern) or []]
 
 
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file matches a pattern such as 'folder/*.csv'."""
+    files, located = _locate(spark, pattern)
+    return bool(files.globStatus(located))
+
+
 def save_table(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
     """Write the rows as Parquet and return them as read from that folder."""
     rows.write.parquet(folder, mode=mode)
