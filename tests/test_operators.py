@@ -16,6 +16,7 @@ from varietal.operators.components import connected_components
 from varietal.operators.confusion import confusion_matrix
 from varietal.operators.scaling import standardized
 from varietal.operators.triples import match_subjects
+from varietal.sources.folders import materialize
 from varietal.sources.tables import local_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -219,3 +220,19 @@ def test_only_small_tables_are_broadcast_or_collected(spark):
     assert len(joins.collect_bounded(lookup, 10, "rows")) == 10
     with pytest.raises(ValueError, match="at most 9 rows"):
         joins.collect_bounded(lookup, 9, "rows")
+
+
+def test_few_keys_filter_the_scan_and_many_are_joined(spark):
+    rows = materialize(spark.range(100).selectExpr("string(id) AS k"), "test-rows")
+    keys = local_table(spark, [("3",), ("7",), ("absent",), (None,)], "k string")
+    filtered, joined = (joins.with_key_among(rows, keys, limit) for limit in (4, 3))
+    assert "PushedFilters: [In(k" in physical_plan(filtered) and "Join" in physical_plan(joined)
+    for found in (filtered, joined):
+        assert_same_rows(found, [("3",), ("7",)])
+
+
+@pytest.mark.parametrize("max_rows", [9, 10])
+def test_a_computed_lookup_is_whole_on_both_sides_of_its_limit(spark, max_rows):
+    joined = spark.range(100).join(joins.computed_lookup(spark.range(10), max_rows), "id")
+    assert joined.count() == 10
+    assert ("Broadcast" in physical_plan(joined)) == (max_rows == 10)

@@ -40,6 +40,18 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def with_key_among(rows: DataFrame, keys: DataFrame, max_listed: int = 500) -> DataFrame:
+    """The rows whose key is in a table of one column with distinct values.
+
+    A few keys become a filter, by which a scan skips most of a sorted table; more are joined.
+    """
+    (name,) = keys.columns
+    listed = [key for (key,) in keys.limit(max_listed + 1).collect()]
+    if len(listed) <= max_listed:
+        return rows.where(F.col(name).isin(listed))
+    return rows.join(keys, name, "left_semi")
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table that configures a job; one that is too large is an error, never cut short."""
     fetched = rows.limit(max_rows + 1).collect()

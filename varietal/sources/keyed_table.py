@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varietal.operators.joins import with_key_among
 from varietal.operators.ranking import latest_per_key
 from varietal.sources.folders import finished_children, is_finished
 
@@ -20,8 +21,8 @@ class KeyedTable:
     An upsert writes only its own rows, to ``changes/<version>``, and counts once that folder is
     committed. So a writer that stops midway leaves the table as it was, and a version that is
     written again is skipped. Every ``snapshot_every`` upserts the current rows are saved to
-    ``snapshots/<version>``, which keeps reads short. Nothing committed is ever rewritten. The
-    table expects one writer, whose versions count up from 0.
+    ``snapshots/<version>`` in key order, which keeps reads short. Nothing committed is ever
+    rewritten. The table expects one writer, whose versions count up from 0.
 
     Of a key's rows the one highest in the ``newest_by`` columns is current, and among equals the
     one written last. With such columns, rows may arrive in any order and any number of times.
@@ -47,17 +48,20 @@ class KeyedTable:
             return
         self._write(rows, _CHANGES, version)
         if (version + 1) % self.snapshot_every == 0:
-            self._write(self.read(as_of=version), _SNAPSHOTS, version)
+            current = self.read(as_of=version)
+            if self.key:
+                current = current.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+            self._write(current, _SNAPSHOTS, version)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current after version ``as_of``.
 
-        ``matching`` holds values of some or all key columns; only their rows are then resolved.
+        ``matching`` holds distinct values of the first key column; only their rows are read.
         """
         folders = self._folders(self._last_version() if as_of is None else as_of)
         rows = self._scan(folders)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = with_key_among(rows, matching)
         if self.key and len(folders) > 1:
             rows = latest_per_key(rows, self.key, [*self.newest_by, _VERSION])
         return rows.drop(_VERSION)
