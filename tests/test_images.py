@@ -193,3 +193,17 @@ def test_the_narrow_network_is_accurate_on_held_out_images(spark, sample_dir):
     first, *_, last = queries.narrow_network_curve(spark, sample_dir).sort("epoch_no").collect()
     assert last.mean_loss < first.mean_loss
     assert last.test_accuracy >= 0.35
+
+
+def test_nothing_is_learned_without_training_images(spark, tmp_path):
+    folder = write_tables(tmp_path, labelled_images=[IMAGES[3], *BROKEN])
+    assert_same_rows(queries.trained_predictions(spark, folder), [(3, "test", 3, [0.1] * 10, 0)])
+    assert queries.narrow_network_curve(spark, folder).isEmpty()
+
+
+def test_network_confusion_counts_the_usable_images_of_each_split(spark, odd_dir):
+    scores = rows_of(queries.network_scores(spark, odd_dir))
+    expected = Counter((SPLITS[i], LABELS[i], guess) for i, _, guess in scores if i >= 3)
+    cells = queries.network_confusion(spark, odd_dir).collect()
+    assert len(cells) == 200
+    assert all(cell.cell_count == expected[cell[:3]] for cell in cells)

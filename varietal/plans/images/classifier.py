@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varietal.functions.scores import argmax
@@ -27,6 +27,7 @@ PROGRESS_SCHEMA = """
     epoch_no int, step_losses array<double>, train_accuracy double, test_accuracy double"""
 
 _IMAGE = ("image_id", "split_name", "label")
+_CLASSES = len(preparation.CLASS_NAMES)
 _GRID = 2
 # Right, down and the two diagonals.
 _EDGE_DIRECTIONS = ((0, 1), (1, 0), (1, 1), (1, -1))
@@ -55,13 +56,15 @@ def train_and_predict(
     """
     training = preparation.training_images(images)
     if training.isEmpty():
-        raise ValueError("There is no usable training image to learn from.")
+        log.warning("There is no usable training image, so all classes stay equally likely.")
+        even = F.lit([1 / _CLASSES] * _CLASSES)
+        return _predictions(preparation.usable_images(images), even)
     plain = materialize(_describe(preparation.usable_images(images)), "image-features")
     scaler = StandardScaler(inputCol="grid", outputCol="features", withMean=True).fit(
         plain.where(F.col("split_name") == "train")
     )
     learner = MultilayerPerceptronClassifier(
-        layers=[_FEATURES, schedule.hidden_units, len(preparation.CLASS_NAMES)],
+        layers=[_FEATURES, schedule.hidden_units, _CLASSES],
         maxIter=schedule.steps_per_epoch,
         seed=schedule.seed,
     )
@@ -69,15 +72,17 @@ def train_and_predict(
         augmented = _describe(preparation.with_draws(training, schedule.seed, epoch))
         model = learner.fit(scaler.transform(augmented))
         learner.setInitialWeights(model.weights)
-        predictions = (
-            model.transform(scaler.transform(plain))
-            .select(*_IMAGE, vector_to_array(F.col("probability")).alias("probabilities"))
-            .withColumn("predicted_label", argmax(F.col("probabilities")))
-        )
+        scored = model.transform(scaler.transform(plain))
+        predictions = _predictions(scored, vector_to_array(F.col("probability")))
         _record_progress(predictions, epoch, model.summary().objectiveHistory, progress_folder)
     return predictions
 
 
+def _predictions(images: DataFrame, probabilities: Column) -> DataFrame:
+    estimated = images.select(*_IMAGE, probabilities.alias("probabilities"))
+    return estimated.withColumn("predicted_label", argmax(F.col("probabilities")))
+
+
 def _describe(images: DataFrame) -> DataFrame:
     grids = map_chunks(images, _grid_features, _IMAGE, "grid array<double>", 256)
     return grids.withColumn("grid", array_to_vector(F.col("grid")))

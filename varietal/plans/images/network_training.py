@@ -6,6 +6,7 @@ weighted by their images (Zinkevich et al., 2010), and measures the accuracy of
 the model, whose size doesn't depend on the data, passes through the application.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from itertools import pairwise
@@ -25,12 +26,15 @@ from varietal.plans.images.scoring import BLOCKS, BRANCHES, NORM_EPSILON, score_
 from varietal.sources.folders import finished_children, save_table
 from varietal.sources.tables import SCHEMAS, local_table
 
+log = logging.getLogger(__name__)
+
 # AdamW's decay rates for its two moments, and the rate at which the norms' figures follow a batch.
 _MOMENT_DECAYS = (0.9, 0.999)
 _FIGURE_RATE = 0.1
 _LOSSES = "losses"
 # Tensors are stored and averaged in pieces of this many values, so that no row is large.
 _PIECE = 8192
+_PIECE_SCHEMA = "name string, start bigint, values array<float>, images bigint"
 
 
 class Recipe(NamedTuple):
@@ -63,7 +67,8 @@ class NetworkTraining:
         training = preparation.training_images(images)
         batches = math.ceil(training.count() / self.recipe.batch_size)
         if not batches:
-            raise ValueError("There is no usable training image to learn from.")
+            log.warning("There is no usable training image, so no epoch is run.")
+            return
         cores = self.spark.sparkContext.defaultParallelism
         shards = min(cores, math.ceil(batches / min_batches_per_shard))
         for epoch in range(self._finished_epochs() + 1, self.recipe.epochs + 1):
@@ -76,16 +81,21 @@ class NetworkTraining:
 
     def batch_losses(self) -> DataFrame:
         """The loss of every batch, by epoch and shard."""
-        recorded = self.spark.read.parquet(f"{self.folder}/shards").where(F.col("name") == _LOSSES)
-        batches = recorded.select("*", F.posexplode("values"))
+        recorded = self._of_finished_epochs("shards", f"{_PIECE_SCHEMA}, shard int")
+        batches = recorded.where(F.col("name") == _LOSSES).select("*", F.posexplode("values"))
         return batches.selectExpr("epoch_no", "shard", "start + pos AS batch_no", "col AS loss")
 
     def learning_curve(self) -> DataFrame:
         """Each epoch's mean batch loss, and the accuracy on both splits after it."""
         losses = self.batch_losses().groupBy("epoch_no").agg(F.avg("loss").alias("mean_loss"))
-        by_epoch = self.spark.read.parquet(f"{self.folder}/accuracy").groupBy("epoch_no")
-        accuracy = by_epoch.pivot("split_name", ["train", "test"]).max("accuracy")
-        return losses.join(accuracy.toDF("epoch_no", "train_accuracy", "test_accuracy"), "epoch_no")
+        accuracy = (
+            self._of_finished_epochs("accuracy", "split_name string, accuracy double")
+            .groupBy("epoch_no")
+            .pivot("split_name", ["train", "test"])
+            .max("accuracy")
+            .toDF("epoch_no", "train_accuracy", "test_accuracy")
+        )
+        return losses.join(accuracy, "epoch_no")
 
     def _train(self, training: DataFrame, epoch: int, shards: int) -> None:
         recipe, start = self.recipe, self._state(epoch - 1)
@@ -93,10 +103,7 @@ class NetworkTraining:
             preparation.with_draws(training, recipe.seed, epoch)
             .repartition(shards, preparation.draw("shard", recipe.seed, epoch))
             .sortWithinPartitions(preparation.draw("order", recipe.seed, epoch))
-            .mapInArrow(
-                lambda rows: _train_shard(rows, start, recipe, epoch),
-                "name string, start bigint, values array<float>, images bigint",
-            )
+            .mapInArrow(lambda rows: _train_shard(rows, start, recipe, epoch), _PIECE_SCHEMA)
             .withColumn("shard", F.spark_partition_id())
         )
         states = save_table(trained, self._path("shards", epoch), mode="overwrite")
@@ -128,6 +135,11 @@ class NetworkTraining:
     def _finished_epochs(self) -> int:
         return len(finished_children(self.spark, f"{self.folder}/accuracy"))
 
+    def _of_finished_epochs(self, table: str, schema: str) -> DataFrame:
+        folders = [self._path(table, epoch + 1) for epoch in range(self._finished_epochs())]
+        base = {"basePath": f"{self.folder}/{table}"} if folders else {}
+        return self.spark.read.schema(f"{schema}, epoch_no int").options(**base).parquet(*folders)
+
     def _path(self, table: str, epoch: int) -> str:
         return f"{self.folder}/{table}/epoch_no={epoch}"
 
