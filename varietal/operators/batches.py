@@ -58,6 +58,17 @@ def sum_over_rows(
     return result
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without a shuffle; the columns are flat."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(combine, rows.schema)
+
+
 def in_batches_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """A task's rows in batches of exactly ``size``, except for the last."""
     waiting = []

@@ -15,11 +15,7 @@ CURVE_SCHEMA = """
 
 
 def graded(log: DataFrame, classes: int = CLASSES) -> DataFrame:
-    """The usable rows of a log, each once, with ``predicted_label`` and ``loss`` for their logits.
-
-    This is the input of the other functions here. The log may be a table or a stream. Rows are
-    graded before repeats are removed, so the logits are never shuffled.
-    """
+    """The usable rows of a log, with ``predicted_label`` and ``loss`` in place of their logits."""
     logits, label = F.col("logits"), F.col("label")
     usable = log.where(label.between(0, classes - 1) & all_finite(logits, classes))
     return usable.select(
@@ -29,7 +25,12 @@ def graded(log: DataFrame, classes: int = CLASSES) -> DataFrame:
         "label",
         argmax(logits).alias("predicted_label"),
         cross_entropy(logits, label, classes).alias("loss"),
-    ).dropDuplicates([*CURVE_POINT, "image_id"])
+    )
+
+
+def each_once(graded_rows: DataFrame) -> DataFrame:
+    """The distinct predictions of a table or a stream: the input of the functions below."""
+    return graded_rows.dropDuplicates([*CURVE_POINT, "image_id"])
 
 
 def accuracy_curve(predictions: DataFrame) -> DataFrame:

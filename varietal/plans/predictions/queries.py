@@ -22,4 +22,4 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curves.graded(read_table(spark, data_dir, "prediction_log"))
+    return curves.each_once(curves.graded(read_table(spark, data_dir, "prediction_log")))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from varietal.plans.predictions.curves import CURVE_POINT, CURVE_SCHEMA, accuracy_curve, graded
+from varietal.operators.batches import without_nearby_copies
+from varietal.plans.predictions import curves
+from varietal.plans.predictions.curves import CURVE_POINT, CURVE_SCHEMA
 from varietal.sources.keyed_table import KeyedTable
 from varietal.streaming.job import StreamJob, upsert_updates
 
@@ -22,7 +24,10 @@ class LearningCurveStream(StreamJob):
         self._curves = KeyedTable(spark, f"{folder}/curves", CURVE_SCHEMA, CURVE_POINT)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return upsert_updates(accuracy_curve(graded(arrivals)), self._curves)
+        # A stream's dropDuplicates doesn't combine before its shuffle, so all copies of a row that
+        # was logged over and over would meet in one task.
+        thinned = without_nearby_copies(curves.graded(arrivals))
+        return upsert_updates(curves.accuracy_curve(curves.each_once(thinned)), self._curves)
 
     def result(self) -> DataFrame:
         return self._curves.read()
