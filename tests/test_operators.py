@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, rows_of
 from varietal.functions.terms import STATEMENT_SCHEMA, has_property
 from varietal.operators import histogram, joins, ordering, pairs, pca, regression, salting, series
+from varietal.operators.batches import without_nearby_copies
 from varietal.operators.components import connected_components
 from varietal.operators.confusion import confusion_matrix
 from varietal.operators.scaling import standardized
@@ -236,3 +237,8 @@ def test_a_computed_lookup_is_whole_on_both_sides_of_its_limit(spark, max_rows):
     joined = spark.range(100).join(joins.computed_lookup(spark.range(10), max_rows), "id")
     assert joined.count() == 10
     assert ("Broadcast" in physical_plan(joined)) == (max_rows == 10)
+
+
+def test_nearby_copies_are_combined_and_nothing_else_is_lost(spark):
+    rows = spark.range(0, 70, numPartitions=1).selectExpr("if(id < 63, NULL, id) AS k")
+    assert_same_rows(without_nearby_copies(rows), [(None,)] * 9 + [(k,) for k in range(63, 70)])

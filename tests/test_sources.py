@@ -59,6 +59,16 @@ def test_keyed_table_reads_the_same_before_and_after_snapshots(spark, tmp_path):
     assert_same_rows(table.read(matching=local_table(spark, [("b",)], "k string")), [("b", 2)])
 
 
+@pytest.mark.parametrize(
+    ("key", "expected"), [((), [("a", 3), ("a", 1), ("a", 2)]), (("k",), [("a", 3)])]
+)
+def test_snapshots_keep_appended_rows_and_the_newest_of_a_key(spark, tmp_path, key, expected):
+    table = KeyedTable(spark, str(tmp_path), "k string, v int", key, ["v"], snapshot_every=2)
+    for value in (3, 1, 2):
+        table.upsert(local_table(spark, [("a", value)], table.schema))
+    assert_same_rows(table.read(), expected)
+
+
 def test_keyed_table_ignores_a_failed_upsert_and_skips_a_repeated_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, v int", ["id"])
     table.upsert(spark.range(2).withColumn("v", F.lit(0)), 0)
