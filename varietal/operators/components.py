@@ -16,48 +16,52 @@ from pyspark.sql import functions as F
 
 from varietal.operators.batches import in_batches_of
 from varietal.operators.salting import with_group_aggregates
-from varietal.sources.folders import materialize
+from varietal.sources.folders import Store, materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame, edges_at_once: int = 500_000) -> DataFrame:
-    """``(node, component, size)`` for every end of the undirected edges, two text columns.
+    """``(node, component, size)`` for every end of the undirected edges, two columns of one type.
 
     A component is named after its smallest node. A task holds at most ``edges_at_once`` in memory.
     """
+    roots = component_roots(edges, edges_at_once)
+    aggregates = {"component": F.min("node"), "size": F.count("*")}
+    return with_group_aggregates(roots, ["root"], aggregates, salt=["node"]).drop("root")
+
+
+def component_roots(
+    edges: DataFrame, edges_at_once: int = 500_000, store_result: Store | None = None
+) -> DataFrame:
+    """``(node, root)``, where the root is any one node of the component, as a stored table."""
     remaining = edges.toDF("a", "b")
     moves: list[DataFrame] = []
-    while not moves or not remaining.isEmpty():
-        moved, remaining = _contract(remaining, len(moves), edges_at_once)
-        moves.append(moved)
-    named = with_group_aggregates(
-        reduce(_followed_by, reversed(moves)),
-        ["root"],
-        {"component": F.min("node"), "size": F.count("*")},
-        salt=["node"],
-    )
-    return named.drop("root")
+    with scratch_tables(edges.sparkSession, "components") as store:
+        while not moves or not remaining.isEmpty():
+            moved, remaining = _contract(remaining, len(moves), edges_at_once, store)
+            moves.append(moved)
+        roots = reduce(_followed_by, reversed(moves))
+        return store_result(roots) if store_result else materialize(roots, "component-roots")
 
 
-def _contract(edges: DataFrame, seed: int, edges_at_once: int) -> tuple[DataFrame, DataFrame]:
+def _contract(
+    edges: DataFrame, seed: int, edges_at_once: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
     """One step: the ``root`` that each ``node`` moves to, and the edges left between roots."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    kind = edges.schema["a"].dataType.simpleString()
 
     def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_local_stars, in_batches_of(batches, edges_at_once))
 
-    stars = materialize(
-        ranked.mapInArrow(merge_locally, "node string, root string, rank bigint"), "component-stars"
-    )
-    moved = materialize(
-        stars.groupBy("node").agg(F.min_by("root", "rank").alias("root")), "component-moves"
-    )
+    stars = store(ranked.mapInArrow(merge_locally, f"node {kind}, root {kind}, rank bigint"))
+    moved = store(stars.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
     between = (
         stars.join(moved.toDF("node", "a"), "node")
         .join(moved.toDF("root", "b"), "root")
         .where("a <> b")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     )
-    return moved, materialize(between.distinct(), "component-edges")
+    return moved, store(between.distinct())
 
 
 def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -3,10 +3,15 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,6 +76,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return save_table(rows, work_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like `materialize` for tables that nothing reads once the block has ended.
+
+    They go to a new folder, which is then removed. Each step's shuffle files are released as soon
+    as its table is written, so the executors' disks hold one step at a time.
+    """
+    folder = work_folder(spark, purpose)
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda rows: save_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
+        files, made_here = _locate(spark, folder)
+        files.delete(made_here, True)
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
