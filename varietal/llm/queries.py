@@ -3,8 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varietal.llm import decontamination, mixing, quality_classifier, quality_rules, toxicity
+from varietal.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+    toxicity,
+)
 from varietal.llm.corpus import read_corpus
+from varietal.llm.shingles import Similarity
 
 # For each label: the modulus and the remainder of the documents that are never learned from.
 HELD_OUT_FOLDS = {"toxic": (3, 1), "quality": (5, 0)}
@@ -12,7 +22,8 @@ HELD_OUT_FOLDS = {"toxic": (3, 1), "quality": (5, 0)}
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, and the verdict by the threshold of its language."""
-    docs, labels = read_corpus(spark, data_dir, "documents"), training_labels(spark, data_dir, "toxic")
+    docs = read_corpus(spark, data_dir, "documents")
+    labels = training_labels(spark, data_dir, "toxic")
     judged = toxicity.judge_toxicity(docs, labels, toxicity.fit_toxicity_model(docs, labels))
     return judged.select(*_evaluation("toxic", toxicity.DEFAULT_THRESHOLD), "threshold", "toxic")
 
@@ -32,6 +43,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_key.doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def document_tokens(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataFrame:
+    """Each document's size in bytes and tokens, and how many of its characters fit the limit."""
+    report = token_counts.budget_report(token_counts.load_counter(), limit)
+    counted = read_corpus(spark, data_dir, "documents").select(
+        "doc_id",
+        F.ifnull(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        report.alias("report"),
+    )
+    over_limit = (F.col("report.n_tokens") > limit).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "report.n_tokens", over_limit, "report.chars_within")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words of each document are benchmark passages, and of which items."""
     docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -46,6 +69,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard index of 0.9 on three-word shingles."""
+    docs = read_corpus(spark, data_dir, "documents")
+    groups = jaccard_join.near_duplicate_groups(docs, Similarity(shingle_words=3, percent=90))
+    component_id = F.col("group_key.doc_id").alias("component_id")
+    return groups.select("doc_key.doc_id", "n_shingles", component_id, "group_size")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", html_extraction.main_text().alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether they are usual for its language and source."""
     judged = quality_rules.judge_documents(read_corpus(spark, data_dir, "documents"))
