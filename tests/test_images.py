@@ -9,8 +9,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_tables
 from varietal.plans.images import preparation, queries
-from varietal.plans.images.gradients import batch_gradient
-from varietal.plans.images.network_training import NetworkTraining, Recipe, initial_state
 from varietal.plans.images.scoring import score_images
 from varietal.plans.predictions import queries as predictions
 from varietal.plans.predictions import sql as predictions_sql
@@ -147,58 +145,27 @@ def test_the_classifier_learns_and_records_its_progress(spark, sample_dir, tmp_p
     accuracy = (result.predicted_label == result.label).groupby(result.split_name).mean()
     assert accuracy["test"] >= 0.55
 
-    progress = spark.read.parquet(str(tmp_path / "progress")).sort("epoch_no").collect()
-    assert [row.epoch_no for row in progress] == [1, 2, 3]
+    progress = spark.read.parquet(str(tmp_path / "progress")).sort("epoch_no", "split_name").collect()
+    assert [row.epoch_no for row in progress] == [0, 0, 1, 1, 2, 2, 3, 3]
     assert progress[-1].step_losses[-1] < progress[0].step_losses[0] / 2
-    assert progress[-1][2:] == pytest.approx((accuracy["train"], accuracy["test"]))
+    assert [row.accuracy for row in progress[-2:]] == pytest.approx(list(accuracy))
+    losses = -np.log(probabilities[np.arange(len(result)), result.label])
+    assert progress[-1].mean_loss == pytest.approx(losses[result.split_name == "train"].mean())
 
 
-def test_the_gradient_agrees_with_finite_differences():
-    random = np.random.default_rng(10)
-    shapes = {name: tensor.shape for name, tensor in initial_state(Recipe((2, 3, 4))).items()}
-    state = {name: random.normal(size=shape) for name, shape in shapes.items()}
-    x, labels = random.random((3, 3, 10, 9)), np.array([0, 4, 9])
-    x[0] = 0.5
-    _, gradient, _ = batch_gradient(state, x, labels)
-    assert len(gradient) == 3 * 5 + 2
-    for name, slope in gradient.items():
-        nudge = 1e-7 * random.normal(size=slope.shape)
-        up, _, _ = batch_gradient(state | {name: state[name] + nudge}, x, labels)
-        down, _, _ = batch_gradient(state | {name: state[name] - nudge}, x, labels)
-        assert (up - down) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4, abs=1e-14), name
-
-
-def test_exported_weights_score_as_the_network_did_in_training(spark, tmp_path):
-    """Flat pictures look the same however they are augmented, and at rate 0 nothing is learned."""
-    flat = [(i, "train", i, bytes([20 * i, 255 - 9 * i, 3 * i * i]) * 1024) for i in range(10)]
-    images = read_table(spark, write_tables(tmp_path, labelled_images=flat), "labelled_images")
-    training = NetworkTraining(spark, str(tmp_path / "run"), Recipe((3, 4, 5), 1, learning_rate=0))
-    training.run(images)
-    scored = score_images(images, training.weights()).collect()
-    loss = np.mean([np.logaddexp.reduce(row.logits) - row.logits[row.label] for row in scored])
-    assert_same_rows(training.batch_losses().select("loss"), [(loss,)], tolerance=1e-4)
-
-
-def test_resumed_training_ends_like_an_unbroken_one(spark, odd_dir, tmp_path):
-    def train(folder, epochs):
-        training = NetworkTraining(spark, str(tmp_path / folder), Recipe((2, 2, 2), epochs))
-        training.run(read_table(spark, odd_dir, "labelled_images"), min_batches_per_shard=1)
-        return training.weights()
-
-    train("stopped", 1)
-    assert_same_rows(train("stopped", 2), train("unbroken", 2), tolerance=1e-5)
-
-
-def test_the_narrow_network_is_accurate_on_held_out_images(spark, sample_dir):
-    first, *_, last = queries.narrow_network_curve(spark, sample_dir).sort("epoch_no").collect()
-    assert last.mean_loss < first.mean_loss
-    assert last.test_accuracy >= 0.35
+def test_the_learning_curve_starts_untrained_and_rises(spark, sample_dir):
+    curve = queries.classifier_curve(spark, sample_dir).toPandas().sort_values("epoch_no")
+    train, test = (curve[curve.split_name == split] for split in ("train", "test"))
+    assert list(train.epoch_no) == list(test.epoch_no) == list(range(46))
+    assert test.accuracy.iloc[0] < 0.25 and test.accuracy.iloc[-1] >= 0.55
+    assert train.mean_loss.iloc[-1] < train.mean_loss.iloc[0] / 2
+    assert (curve.mean_loss >= (1 - curve.accuracy) * math.log(2)).all()
 
 
 def test_nothing_is_learned_without_training_images(spark, tmp_path):
     folder = write_tables(tmp_path, labelled_images=[IMAGES[3], *BROKEN])
     assert_same_rows(queries.trained_predictions(spark, folder), [(3, "test", 3, [0.1] * 10, 0)])
-    assert queries.narrow_network_curve(spark, folder).isEmpty()
+    assert queries.classifier_curve(spark, folder).isEmpty()
 
 
 def test_network_confusion_counts_the_usable_images_of_each_split(spark, odd_dir):

@@ -5,6 +5,8 @@ cross-entropy's gradient over the cluster, so every step learns from all trainin
 """
 
 import logging
+import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +25,9 @@ from varietal.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-PROGRESS_SCHEMA = """
-    epoch_no int, step_losses array<double>, train_accuracy double, test_accuracy double"""
+CURVE_SCHEMA = """
+    epoch_no int, split_name string, image_count bigint, accuracy double, mean_loss double"""
+PROGRESS_SCHEMA = f"{CURVE_SCHEMA}, step_losses array<double>"
 
 _IMAGE = ("image_id", "split_name", "label")
 _CLASSES = len(preparation.CLASS_NAMES)
@@ -44,6 +47,7 @@ class Schedule(NamedTuple):
 
 
 DEFAULT_SCHEDULE = Schedule()
+LONG_SCHEDULE = Schedule(epochs=45, steps_per_epoch=2)
 
 
 def train_and_predict(
@@ -51,31 +55,48 @@ def train_and_predict(
 ) -> DataFrame:
     """Learn from the training images, and give every usable image its class probabilities.
 
-    After each epoch its losses and the accuracy on both splits are appended to the Parquet table
-    in ``progress_folder``.
+    The `learning_curve` is appended to the Parquet table in ``progress_folder`` as it goes.
     """
+    even = _predictions(preparation.usable_images(images), F.lit([1 / _CLASSES] * _CLASSES))
+    *_, final = even, *_train(images, progress_folder, schedule)
+    return final
+
+
+def learning_curve(
+    images: DataFrame, progress_folder: str, schedule: Schedule = LONG_SCHEDULE
+) -> DataFrame:
+    """Accuracy and cross-entropy of both whole splits, untrained as epoch 0 and after every epoch.
+
+    Each epoch's rows are appended to the new table in ``progress_folder`` as soon as it ends,
+    together with the loss of each of its steps. Without training images there are no rows.
+    """
+    spark = images.sparkSession
+    if not list(_train(images, progress_folder, schedule)):
+        return local_table(spark, [], CURVE_SCHEMA)
+    return spark.read.schema(CURVE_SCHEMA).parquet(progress_folder)
+
+
+def _train(images: DataFrame, progress_folder: str, schedule: Schedule) -> Iterator[DataFrame]:
+    """The predictions of the untrained model and of the model after each epoch."""
     training = preparation.training_images(images)
     if training.isEmpty():
         log.warning("There is no usable training image, so all classes stay equally likely.")
-        even = F.lit([1 / _CLASSES] * _CLASSES)
-        return _predictions(preparation.usable_images(images), even)
+        return
     plain = materialize(_describe(preparation.usable_images(images)), "image-features")
     scaler = StandardScaler(inputCol="grid", outputCol="features", withMean=True).fit(
         plain.where(F.col("split_name") == "train")
     )
     learner = MultilayerPerceptronClassifier(
-        layers=[_FEATURES, schedule.hidden_units, _CLASSES],
-        maxIter=schedule.steps_per_epoch,
-        seed=schedule.seed,
+        layers=[_FEATURES, schedule.hidden_units, _CLASSES], maxIter=0, seed=schedule.seed
     )
-    for epoch in range(1, schedule.epochs + 1):
+    for epoch in range(schedule.epochs + 1):
         augmented = _describe(preparation.with_draws(training, schedule.seed, epoch))
         model = learner.fit(scaler.transform(augmented))
-        learner.setInitialWeights(model.weights)
+        learner.setInitialWeights(model.weights).setMaxIter(schedule.steps_per_epoch)
         scored = model.transform(scaler.transform(plain))
         predictions = _predictions(scored, vector_to_array(F.col("probability")))
         _record_progress(predictions, epoch, model.summary().objectiveHistory, progress_folder)
-    return predictions
+        yield predictions
 
 
 def _predictions(images: DataFrame, probabilities: Column) -> DataFrame:
@@ -99,8 +120,10 @@ def _grid_features(chunk: pa.RecordBatch) -> list[np.ndarray]:
 
 def _record_progress(predictions: DataFrame, epoch: int, losses: list[float], folder: str) -> None:
     right = (F.col("predicted_label") == F.col("label")).cast("double")
-    by_split = [F.avg(F.when(F.col("split_name") == split, right)) for split in ("train", "test")]
-    accuracies = predictions.agg(*by_split).first()
-    log.info("epoch %d: loss %.4f, train and test accuracy %s", epoch, losses[-1], [*accuracies])
-    row = local_table(predictions.sparkSession, [(epoch, losses, *accuracies)], PROGRESS_SCHEMA)
-    row.write.parquet(folder, mode="append")
+    likelihood = F.greatest(F.get("probabilities", "label"), F.lit(sys.float_info.min))
+    measures = [F.count("*"), F.avg(right), F.avg(-F.log(likelihood))]
+    splits = predictions.groupBy("split_name").agg(*measures).collect()
+    log.info("epoch %d: training loss %.4f, %s", epoch, losses[-1], [*map(tuple, splits)])
+    rows = [(epoch, *split, losses) for split in splits]
+    progress = local_table(predictions.sparkSession, rows, PROGRESS_SCHEMA)
+    progress.coalesce(1).write.parquet(folder, mode="append" if epoch else "errorifexists")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varietal.operators.confusion import confusion_matrix
 from varietal.plans.images import classifier, preparation, scoring
-from varietal.plans.images.network_training import NARROW_NETWORK, NetworkTraining
 from varietal.sources.folders import work_folder
 from varietal.sources.tables import read_table, spread
 
@@ -38,13 +37,10 @@ def network_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_matrix(scored, ["split_name"], "label", "predicted_label", classes)
 
 
-def narrow_network_curve(
-    spark: SparkSession, data_dir: str, progress: str | None = None
-) -> DataFrame:
-    """The learning curve of a gated network of 8, 12 and 16 channels, trained from scratch."""
-    training = NetworkTraining(spark, progress or work_folder(spark, "network"), NARROW_NETWORK)
-    training.run(_images(spark, data_dir))
-    return training.learning_curve()
+def classifier_curve(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
+    """Accuracy and loss on both splits before training and after each of 45 epochs."""
+    folder = progress or work_folder(spark, "training-progress")
+    return classifier.learning_curve(read_table(spark, data_dir, "labelled_images"), folder)
 
 
 def trained_predictions(
