@@ -1,6 +1,7 @@
 """Small Python mappings as constants inside a plan."""
 
 import json
+import zlib
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 def values_for(
     key: Column, mapping: Mapping[str, Collection], element_type: str = "string"
 ) -> Column:
-    """The array that the mapping holds for the key, or null; named tuples become structs."""
-    lists = {
-        name: [item._asdict() if isinstance(item, tuple) else item for item in items]
-        for name, items in mapping.items()
-    }
-    constant = F.from_json(F.lit(json.dumps(lists)), f"map<string, array<{element_type}>>")
-    return F.try_element_at(constant, key)
+    """The array that the mapping holds for the key, or null; named tuples become structs.
+
+    Spark searches a map from end to end, so the constant is a hash table of very small maps.
+    """
+    buckets: list[dict] = [{} for _ in range(1 + len(mapping) // 4)]
+    for name, items in mapping.items():
+        listed = [item._asdict() if isinstance(item, tuple) else item for item in items]
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = listed
+    constant = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, array<{element_type}>>>")
+    return F.try_element_at(F.get(constant, (F.crc32(key) % len(buckets)).cast("int")), key)

@@ -1,5 +1,6 @@
 """Working folders on shared storage, and the test for a completely written folder."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -8,6 +9,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varietal.session import setting
+
+log = logging.getLogger(__name__)
+
 _COMMIT_MARKER = "_SUCCESS"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -34,6 +39,25 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job delivers something: ``<output>/<name>``, or else a working folder that it logs."""
+    folder = f"{output}/{name}" if output else work_folder(spark, name)
+    log.info("%s goes to %s", name, folder)
+    return folder
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark's readers report it, with scheme and authority."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    files, located = _locate(spark, folder)
+    return files.getContentSummary(located).getLength()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job wrote the folder and committed it."""
     files, marker = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
@@ -84,12 +108,10 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     as its table is written, so the executors' disks hold one step at a time.
     """
     folder = work_folder(spark, purpose)
-    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield lambda rows: save_table(rows, f"{folder}/{uuid.uuid4().hex}")
+        with setting(spark, _SHUFFLE_CLEANUP, "true"):
+            yield lambda rows: save_table(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
         files, made_here = _locate(spark, folder)
         files.delete(made_here, True)
 
