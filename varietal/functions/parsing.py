@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
 _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_LOCAL_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
-_ZONE_OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+# ISO 8601 in its extended or its basic form: date, hour, minute, second, fraction and zone offset.
+_INSTANT = (
+    r"([0-9]{4})-?([0-9]{2})-?([0-9]{2})[T ]([0-9]{2}):?([0-9]{2})"
+    r"(?::?([0-9]{2})(?:[.,]([0-9]+))?)?(?:Z|([+-][0-9]{2}(?::?[0-9]{2})?))?"
+)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -53,11 +56,8 @@ def whole_number(text: Column, data_type: str) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """An ISO 8601 date and time as a timestamp; without an offset it is taken as UTC."""
-    zoned = F.when(matches(text, _LOCAL_TIME + _ZONE_OFFSET), text).when(
-        matches(text, _LOCAL_TIME), F.concat(text, F.lit("Z"))
-    )
-    with_seconds = F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00")
-    return with_seconds.try_cast("timestamp_ltz")
+    extended = F.regexp_replace(if_matches(text, _INSTANT), _INSTANT, "$1-$2-$3T$4:$5:$6.$7 UTC$8")
+    return F.replace(extended, F.lit(":."), F.lit(":00.")).try_cast("timestamp_ltz")
 
 
 def strict_json(text: Column, data_type: str) -> Column:

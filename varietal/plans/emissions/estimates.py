@@ -4,6 +4,7 @@ Both give one row per event, with a ``status`` and the record's fields, which ar
 status is 'ok'. Events that were delivered more than once count once.
 """
 
+import math
 from collections.abc import Mapping
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varietal.functions import parsing
-from varietal.operators.joins import broadcast_if_small, first_entries
+from varietal.operators.joins import computed_lookup, first_entries
 from varietal.sources.folders import materialize
 
 RECORD_FIELDS = {
@@ -33,6 +34,10 @@ ACCEPTED = "ok"
 KM_PER_MILE = Decimal("1.609344")
 POUNDS_PER_KG = Decimal("2.20462")
 
+# A factor has 17 digits at most; the first of these types that holds it keeps the product exact.
+_FACTOR_TYPES = ("decimal(21,12)", "decimal(21,7)", "decimal(21,2)", "decimal(26,0)")
+_MAX_GRAMS = 2.0**63 * (1 - 1e-12)
+
 # Attributes are read as text and typed afterwards, so one odd value spoils no other.
 _ATTRIBUTES = ", ".join(f"{name}: string" for name in RECORD_FIELDS)
 _RESPONSE = f"struct<data: struct<attributes: struct<{_ATTRIBUTES}>>>"
@@ -58,7 +63,7 @@ def resolve_requests(events: DataFrame, catalog: DataFrame) -> DataFrame:
         (makes, ["vehicle_make"], "make_pos"),
         (models, ["make_id", "vehicle_model", "vehicle_year"], "model_pos"),
     ):
-        lookup = broadcast_if_small(first_entries(entries, key, position))
+        lookup = computed_lookup(first_entries(entries, key, position))
         resolved = resolved.join(lookup, key, "left")
     status = (
         F.when(F.col("vehicle_make").isNull(), "bad_form")
@@ -84,18 +89,29 @@ def estimator_requests(resolved: DataFrame) -> DataFrame:
 def estimate_emissions(resolved: DataFrame) -> DataFrame:
     """Estimate each resolved journey from its model's factor; without one it is 'no_factor'.
 
-    All arithmetic is decimal, and each unit is rounded from the rounded one before it.
+    All arithmetic is decimal, and each unit is rounded from the rounded one before it. A journey
+    whose grams don't fit into 64 bits is rejected as 'out_of_range'.
     """
+    distance, factor = F.col("distance_value"), F.col("grams_per_mile")
     units_per_mile = F.when(F.col("distance_unit") == "km", KM_PER_MILE).otherwise(Decimal(1))
-    scaled = F.col("distance_value") * F.col("grams_per_mile").try_cast("decimal(21,12)")
+    half = F.when(factor < 0, Decimal("-0.5")).otherwise(Decimal("0.5")) * units_per_mile
     # An integer division rounds the exact quotient; '/' would round it to six decimals first.
-    half = F.when(scaled < 0, Decimal("-0.5")).otherwise(Decimal("0.5")) * units_per_mile
-    grams = F.call_function("div", scaled + half, units_per_mile)
+    by_type = (
+        F.call_function("div", distance * factor.try_cast(data_type) + half, units_per_mile)
+        for data_type in _FACTOR_TYPES
+    )
+    fits = F.abs(distance * factor / units_per_mile) < _MAX_GRAMS
+    grams = F.when(distance == 0, 0).when(fits, F.coalesce(*by_type))
     kilograms = F.round(F.col("carbon_g") * Decimal("0.001"), 2)
-    lacks_factor = (F.col("status") == ACCEPTED) & F.col("grams_per_mile").isNull()
+    status = (
+        F.when(F.col("status") != ACCEPTED, F.col("status"))
+        .when(factor.isNull(), "no_factor")
+        .when(F.col("carbon_g").isNull(), "out_of_range")
+        .otherwise(ACCEPTED)
+    )
     return _outcomes(
         resolved.withColumn("carbon_g", grams),
-        F.when(lacks_factor, "no_factor").otherwise(F.col("status")),
+        status,
         {name: F.col(name) for name in RECORD_FIELDS}
         | {
             "vehicle_model_id": F.col("model_id"),
@@ -124,7 +140,7 @@ def parse_responses(events: DataFrame) -> DataFrame:
         .when(~parsing.has_text(F.col("customer_name")), "no_name")
         .otherwise(ACCEPTED)
     )
-    fields = {name: _typed(attributes[name], kind) for name, kind in RECORD_FIELDS.items()}
+    fields = {name: _attribute(name, kind) for name, kind in RECORD_FIELDS.items()}
     return _outcomes(answers, status, fields)
 
 
@@ -162,12 +178,18 @@ def _forms(events: DataFrame) -> DataFrame:
     )
 
 
-def _typed(text: Column, data_type: str) -> Column:
+def _attribute(name: str, data_type: str) -> Column:
+    """One of the parsed ``attributes`` as its type, or null if it is anything else."""
+    text = F.col("attributes")[name]
     if data_type in ("int", "bigint"):
         return parsing.whole_number(text, data_type)
     if data_type == "double":
-        return parsing.number(text)
-    return parsing.iso_instant(text) if data_type == "timestamp" else text
+        return F.when(F.abs(parsing.number(text)) < math.inf, parsing.number(text))
+    if data_type == "timestamp":
+        return parsing.iso_instant(text)
+    # An object or an array arrives as its JSON, so text that looks like one needs a second look.
+    value = F.try_variant_get(F.try_parse_json("response"), f"$.data.attributes.{name}", "variant")
+    return F.when(~text.rlike(r"\A[\[{]") | (F.schema_of_variant(value) == "STRING"), text)
 
 
 def _outcomes(rows: DataFrame, status: Column, fields: Mapping[str, Column]) -> DataFrame:

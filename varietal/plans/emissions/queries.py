@@ -1,10 +1,13 @@
-"""Emission results straight from a folder of Parquet tables."""
+"""Emission results straight from a folder of Parquet tables.
+
+What a query stores besides its result goes below ``output``, by default a new working folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from varietal.plans.emissions import estimates, records, totals
 from varietal.plans.emissions.catalog import load_catalog
-from varietal.sources.folders import work_folder
+from varietal.sources.folders import output_folder
 from varietal.sources.tables import read_table, spread
 
 
@@ -18,22 +21,22 @@ def resolved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.estimator_requests(_resolved(spark, data_dir))
 
 
-def journey_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The carbon of every requested journey, delivered as accepted and rejected outputs."""
     outcomes = estimates.estimate_emissions(_resolved(spark, data_dir))
-    return estimates.deliver(outcomes, work_folder(spark, "estimates"))
+    return estimates.deliver(outcomes, output_folder(spark, output, "estimates"))
 
 
-def ingested_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingested_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The remote estimator's answers as records, delivered as accepted and rejected outputs."""
     outcomes = estimates.ingest_responses(_events(spark, data_dir))
-    return estimates.deliver(outcomes, work_folder(spark, "responses"))
+    return estimates.deliver(outcomes, output_folder(spark, output, "responses"))
 
 
-def submit_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def submit_and_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records after the submitted forms are upserted into those stored before."""
-    table = _stored_records(spark, data_dir)
-    report = work_folder(spark, "estimates")
+    table = _stored_records(spark, data_dir, output)
+    report = output_folder(spark, output, "estimates")
     table.submit(_events(spark, data_dir), vehicle_catalog(spark, data_dir), report)
     return table.records()
 
@@ -48,9 +51,16 @@ def record_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.answer_deletes(_events(spark, data_dir))
 
 
-def totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored records' answers when every name ever deleted, then fetched, is so once more."""
+    events = read_table(spark, data_dir, "emission_events")
+    table = _stored_records(spark, data_dir, output)
+    return table.delete_and_fetch(events.where("op = 'delete'"), events.where("op = 'fetch'"))
+
+
+def totals_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored carbon per vehicle make and per model, with the share of each."""
-    return totals.totals_report(_stored_records(spark, data_dir).records())
+    return totals.totals_report(_stored_records(spark, data_dir, output).records())
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +72,7 @@ def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.resolve_requests(events, vehicle_catalog(spark, data_dir))
 
 
-def _stored_records(spark: SparkSession, data_dir: str) -> records.RecordTable:
-    table = records.RecordTable(spark, work_folder(spark, "records"))
+def _stored_records(spark: SparkSession, data_dir: str, output: str | None) -> records.RecordTable:
+    table = records.RecordTable(spark, output_folder(spark, output, "records"))
     table.merge(records.changes(_events(spark, data_dir)))
     return table

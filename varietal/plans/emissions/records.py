@@ -12,6 +12,7 @@ from varietal.operators.ordering import with_latest_value
 from varietal.operators.ranking import latest_per_key
 from varietal.plans.emissions import estimates
 from varietal.plans.emissions.estimates import ACCEPTED, RECORD_FIELDS
+from varietal.sources.folders import materialize
 from varietal.sources.keyed_table import KeyedTable
 
 CUSTOMER = ("customer_name",)
@@ -64,6 +65,25 @@ class RecordTable:
         answered = names.join(as_lookup(known), list(CUSTOMER), "left")
         return answered.select(*names.columns, *_answer())
 
+    def delete(self, names: DataFrame) -> DataFrame:
+        """Remove each row's ``customer_name``, and answer whether it had a record.
+
+        The deletion ranks just after that record, so delivering its store again doesn't undo it.
+        """
+        answers = materialize(self.fetch(names).drop(*RECORD_FIELDS), "deletions")
+        just_after = F.coalesce(F.try_add("stored_event_id", F.lit(1)), "stored_event_id")
+        no_record = F.lit(None).cast(f"struct<{_RECORD}>").alias("record")
+        self.merge(answers.where("found").select(*CUSTOMER, just_after.alias(*ORDER), no_record))
+        return answers.drop("stored_event_id")
+
+    def delete_and_fetch(self, to_delete: DataFrame, to_fetch: DataFrame) -> DataFrame:
+        """Delete one list of names and then fetch another; each name is answered once per list."""
+        deletes, fetches = (
+            names.select(F.lit(op).alias("op"), *CUSTOMER).dropna().distinct()
+            for op, names in (("delete", to_delete), ("fetch", to_fetch))
+        )
+        return self.delete(deletes).unionByName(self.fetch(fetches), allowMissingColumns=True)
+
 
 def answer_fetches(events: DataFrame) -> DataFrame:
     """Every fetch with the record that its customer had at that moment."""

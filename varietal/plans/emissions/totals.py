@@ -1,58 +1,82 @@
 """Stored carbon per vehicle make and per vehicle model.
 
 Totals are kept as exact decimals with a count of records. A replaced record can then be taken out
-again without a rounding error staying behind, and a group that has no records left is known.
+again without a rounding error staying behind, and a group that has no records left is known. No
+decimal spans all doubles, so values of 1e10 and more are summed apart, in bands of ten digits.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varietal.sources.folders import materialize
 
 GROUP = ("dimension", "group_name")
+TOTALS_KEY = (*GROUP, "band")
 DIMENSIONS = ("make", "model")
 
 _EXACT = "decimal(38,15)"
-_UNITS = {"g": "bigint", "kg": "double", "mt": "double"}
-_CARBON = [f"carbon_{unit}" for unit in _UNITS]
+_BAND_DIGITS = 10
+_UNITS = ("g", "kg", "mt")
+_GRAMS, *_DOUBLES = _CARBON = [f"carbon_{unit}" for unit in _UNITS]
 
-TOTALS_SCHEMA = "dimension string, group_name string, record_count bigint, " + ", ".join(
-    f"{name} {_EXACT}" for name in _CARBON
-)
+TOTALS_SCHEMA = f"""dimension string, group_name string, band bigint, record_count bigint,
+    carbon_g decimal(38,0), carbon_kg {_EXACT}, carbon_mt {_EXACT}"""
 
 
-def contributions(records: DataFrame) -> DataFrame:
-    """What each record adds to its make and to its model; a missing name is 'Unknown'."""
+def contributions(records: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """What each record adds to its make and to its model; a missing name is 'Unknown'.
+
+    With a sign of -1 a record cancels exactly what it has added before.
+    """
+
+    def band_of(name: str) -> Column:
+        return F.floor(F.log10(F.greatest(F.abs(name), F.lit(1.0))) / _BAND_DIGITS)
+
+    def share(name: str) -> Column:
+        in_band = F.when(band_of(name) == F.col("band"), sign * F.col(name) / _band_unit())
+        return F.zeroifnull(in_band).cast(_EXACT).alias(name)
+
     names = [F.coalesce(f"vehicle_{dimension}", F.lit("Unknown")) for dimension in DIMENSIONS]
-    return records.select(
+    bands = F.array_distinct(F.array(F.lit(0), *map(band_of, _DOUBLES)))
+    grams = F.zeroifnull(F.when(F.col("band") == 0, F.col(_GRAMS))).cast("decimal(38,0)")
+    return records.withColumn("band", F.explode(bands)).select(
         F.explode(F.map_from_arrays(F.lit(list(DIMENSIONS)), F.array(*names))).alias(*GROUP),
-        F.lit(1).alias("record_count"),
-        *[F.zeroifnull(F.col(name).cast(_EXACT)).alias(name) for name in _CARBON],
+        "band",
+        F.lit(sign).alias("record_count"),
+        (sign * grams).alias(_GRAMS),
+        *map(share, _DOUBLES),
     )
 
 
-def retractions(records: DataFrame) -> DataFrame:
-    """The contributions that cancel those of the records."""
-    return contributions(records).withColumns({n: -F.col(n) for n in ("record_count", *_CARBON)})
-
-
 def add_up(amounts: DataFrame) -> DataFrame:
-    """Sum contributions, retractions and earlier totals per group."""
-    return amounts.groupBy(*GROUP).agg(*[F.sum(n).alias(n) for n in ("record_count", *_CARBON)])
+    """Sum contributions, retractions and earlier totals per group and band."""
+    sums = [F.sum(name).alias(name) for name in ("record_count", *_CARBON)]
+    return amounts.groupBy(*TOTALS_KEY).agg(*sums)
 
 
 def with_shares(totals: DataFrame) -> DataFrame:
-    """The groups that have records, each with its share of its dimension in every unit."""
-    groups = totals.where(F.col("record_count") > 0)
-    whole = groups.groupBy("dimension").agg(*[F.sum(n).alias(f"all_{n}") for n in _CARBON])
-    amounts = [F.col(f"carbon_{unit}").cast(data_type) for unit, data_type in _UNITS.items()]
+    """The groups that have records, each with its share of its dimension in every unit.
+
+    A sum of grams that doesn't fit into 64 bits is null, but still has its share.
+    """
+    doubles = [F.sum(F.col(name) * _band_unit()).alias(name) for name in _DOUBLES]
+    live = totals.where(F.col("record_count") > 0)
+    groups = live.groupBy(*GROUP).agg(F.sum(_GRAMS).alias(_GRAMS), *doubles)
+    # Summing each band first keeps a total of exactly zero exact.
+    bands = live.groupBy("dimension", "band").agg(*[F.sum(name).alias(name) for name in _CARBON])
+    whole = bands.groupBy("dimension").agg(F.sum(_GRAMS), *doubles)
     shares = [
-        F.expr(f"try_divide(double(carbon_{unit}), all_carbon_{unit}) AS share_{unit}")
-        for unit in _UNITS
+        F.expr(f"try_divide(double(carbon_{unit}), all_{unit}) AS share_{unit}") for unit in _UNITS
     ]
-    return groups.join(F.broadcast(whole), "dimension").select(*GROUP, *amounts, *shares)
+    overall = F.broadcast(whole.toDF("dimension", *(f"all_{unit}" for unit in _UNITS)))
+    grams = F.col(_GRAMS).try_cast("bigint").alias(_GRAMS)
+    return groups.join(overall, "dimension").select(*GROUP, grams, *_DOUBLES, *shares)
 
 
 def totals_report(records: DataFrame) -> DataFrame:
     """Totals and shares of the records; makes that share a model name merge in that model."""
     return with_shares(materialize(add_up(contributions(records)), "carbon-totals"))
+
+
+def _band_unit() -> Column:
+    return F.pow(10.0, _BAND_DIGITS * F.col("band"))
