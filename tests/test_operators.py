@@ -242,3 +242,9 @@ def test_a_computed_lookup_is_whole_on_both_sides_of_its_limit(spark, max_rows):
 def test_nearby_copies_are_combined_and_nothing_else_is_lost(spark):
     rows = spark.range(0, 70, numPartitions=1).selectExpr("if(id < 63, NULL, id) AS k")
     assert_same_rows(without_nearby_copies(rows), [(None,)] * 9 + [(k,) for k in range(63, 70)])
+
+
+def test_iterated_components_settle_on_a_flat_spectrum(spark):
+    matrix = np.random.default_rng(6).poisson(0.05, (600, 150)).astype(float)
+    components = pca.fit_components(sparse_vectors(spark, matrix), "id", 150, 3, max_dense=0)
+    assert components.variances == pytest.approx(np.linalg.eigvalsh(np.cov(matrix.T))[:-4:-1])

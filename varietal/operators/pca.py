@@ -2,7 +2,8 @@
 
 A vector is a row's ``entries``: an array of ``(index, value)`` with distinct indices from 0. Up to
 ``MAX_DENSE_DIMENSIONS`` one pass sums the covariance matrix, whose size doesn't depend on the
-number of rows. Beyond that, subspace iteration keeps everything of the dimension's size in tables.
+number of rows. Beyond that, LOBPCG (Knyazev, 2001) finds the same components and keeps everything
+of the dimension's size in tables.
 """
 
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varietal.operators.batches import float_matrix, map_chunks, sum_over_rows
-from varietal.sources.folders import materialize
+from varietal.sources.folders import materialize, scratch_tables
 from varietal.sources.tables import local_table
 
 MAX_DENSE_DIMENSIONS = 5000
@@ -22,9 +23,10 @@ _PRODUCTS_AT_ONCE = 2_000_000
 # A variance below this share of the largest second moment is a rounding error.
 _NO_VARIANCE = 1e-11
 # Directions iterated beyond those asked for; the more there are, the fewer passes it takes.
-_SPARE_DIRECTIONS = 48
+_SPARE_DIRECTIONS = 15
 _RESIDUAL = 1e-6
-_MAX_PASSES = 300
+# Unit vectors count as dependent where a combination of them has a squared length below this.
+_DEPENDENT = 1e-8
 
 
 class Components(NamedTuple):
@@ -78,27 +80,44 @@ def _sum_of_products(vectors: DataFrame, dimensions: int) -> np.ndarray:
 
 
 def _fit_by_iteration(vectors: DataFrame, key: str, k: int) -> Components:
-    """Multiply a basis by the covariance until its leading Rayleigh-Ritz vectors stand still."""
-    count, width = vectors.count(), k + _SPARE_DIRECTIONS
+    """Search the span of the best directions, their residuals and their last steps, repeatedly.
+
+    The passes grow only with the square root of how flat the spectrum is. Each one raises the
+    variance that is explained, so they end once the residuals are small or rounding stops that.
+    """
+    count, block = vectors.count(), k + _SPARE_DIRECTIONS
+    width, explained = 3 * block, 0.0
     mean = (F.sum("value") / count).alias("mean")
     means = vectors.select(F.inline("entries")).groupBy("index").agg(mean)
     random_start = F.expr(f"transform(sequence(1, {width}), j -> xxhash64(index, j) / pow(2, 63))")
-    basis = materialize(means.withColumn("loading", random_start), "pca-basis")
-    for _ in range(_MAX_PASSES):
-        entries = F.collect_list(F.struct("index", "value")).alias("entries")
-        image = (
-            _scores(vectors, key, basis, _centre(basis, width), entries)
-            .select(F.inline("entries"), "scores")
-            .groupBy("index")
-            .agg(_weighted_sum(f"value / {max(count - 1, 1)}", "scores", width).alias("image"))
-        )
-        both = materialize(basis.join(image, "index"), "pca-image")
-        variances, rotation, residuals = _rayleigh_ritz(both, width)
-        if not variances.any() or residuals[:k].max() <= _RESIDUAL * variances[0]:
-            loadings = _rotated(both, "loading", rotation[:, :k])
-            return Components(loadings.drop("mean"), _centre(loadings, k), variances[:k].tolist())
-        basis = _rotated(both, "image", rotation * _inverse(variances))
-    raise RuntimeError(f"The principal components did not settle in {_MAX_PASSES} passes.")
+    with scratch_tables(vectors.sparkSession, "pca") as store:
+        basis = store(means.withColumn("loading", random_start))
+        while True:
+            entries = F.collect_list(F.struct("index", "value")).alias("entries")
+            image = (
+                _scores(vectors, key, basis, _centre(basis, width), entries)
+                .select(F.inline("entries"), "scores")
+                .groupBy("index")
+                .agg(_weighted_sum(f"value / {max(count - 1, 1)}", "scores", width).alias("image"))
+            )
+            both = store(basis.join(image, "index"))
+            variances, rotation, residuals = _rayleigh_ritz(both, width)
+            if variances[:k].sum() <= explained or residuals[:k].max() <= _RESIDUAL * variances[0]:
+                break
+            explained = variances[:k].sum()
+            basis = store(_recombined(both, *_next_search_space(variances, rotation, block)))
+        best = rotation[:, :k]
+        loadings = materialize(_recombined(both, best, np.zeros_like(best)), "pca-loadings")
+    return Components(loadings.drop("mean"), _centre(loadings, k), variances[:k].tolist())
+
+
+def _next_search_space(
+    variances: np.ndarray, rotation: np.ndarray, block: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best directions, their residuals and their steps, as parts of a basis and its image."""
+    best = rotation[:, :block]
+    steps, none = np.vstack([np.zeros((block, block)), best[block:]]), np.zeros_like(best)
+    return np.hstack([best, -best * variances[:block], steps]), np.hstack([none, best, none])
 
 
 def _rayleigh_ritz(both: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,8 +128,9 @@ def _rayleigh_ritz(both: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray,
         sums += [basis.T @ basis, basis.T @ image, image.T @ image]
 
     overlap, covariance, energy = sum_over_rows(both, add, (3, width, width))
-    lengths, axes = _leading(overlap, width, overlap.max())
-    orthonormal = axes * _inverse(np.sqrt(lengths))
+    to_unit = _inverse(np.sqrt(np.diag(overlap)))[:, None]
+    lengths, axes = _leading(to_unit * overlap * to_unit.T, width, _DEPENDENT / _NO_VARIANCE)
+    orthonormal = to_unit * axes * _inverse(np.sqrt(lengths))
     projected = orthonormal.T @ covariance @ orthonormal
     variances, turn = _leading(projected, width, max(projected.max(), 1.0))
     rotation = orthonormal @ turn
@@ -140,12 +160,11 @@ def _weighted_sum(weight: str, vector: str, width: int) -> Column:
     return F.expr(f"array({sums})")
 
 
-def _rotated(table: DataFrame, column: str, rotation: np.ndarray) -> DataFrame:
+def _recombined(both: DataFrame, of_basis: np.ndarray, of_image: np.ndarray) -> DataFrame:
     def compute(chunk: pa.RecordBatch) -> list[np.ndarray]:
-        return [float_matrix(chunk[column]) @ rotation]
+        return [float_matrix(chunk["loading"]) @ of_basis + float_matrix(chunk["image"]) @ of_image]
 
-    turned = map_chunks(table, compute, ["index", "mean"], "loading array<double>", 10_000)
-    return materialize(turned, "pca-basis")
+    return map_chunks(both, compute, ["index", "mean"], "loading array<double>", 10_000)
 
 
 def _leading(symmetric: np.ndarray, k: int, magnitude: float) -> tuple[np.ndarray, np.ndarray]:

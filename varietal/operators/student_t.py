@@ -17,7 +17,6 @@ MIN_DOF, MAX_DOF = 1.0, 1000.0
 
 _DOF_GRID_POINTS = 13
 _DOF_HALVINGS = 14
-_MAX_STEPS = 500
 _SETTLED = 1e-8
 
 
@@ -94,9 +93,12 @@ def _narrow_dof(x: np.ndarray, best: _Fit, ratio: float) -> _Fit:
 
 
 def _best_for_dof(x: np.ndarray, dof: float, start: _Fit) -> _Fit:
-    """Take Newton steps, and where one fails an EM step, which is slower but never does."""
+    """Take Newton steps, and where one fails an EM step, which is slower but never does.
+
+    The likelihood is bounded and every step but the last raises it, so the steps end.
+    """
     fit = _scored(x, dof, start.t_location, start.t_scale)
-    for _ in range(_MAX_STEPS):
+    while True:
         z = (x - fit.t_location) / fit.t_scale
         weights = (dof + 1) / (dof + z * z)
         trials = (
@@ -104,9 +106,8 @@ def _best_for_dof(x: np.ndarray, dof: float, start: _Fit) -> _Fit:
             for shift, stretch in _steps(z, weights, dof)
         )
         previous, fit = fit, next((trial for trial in trials if trial < fit), fit)
-        if previous.neg_log_likelihood - fit.neg_log_likelihood < _SETTLED:
-            break
-    return fit
+        if not previous.neg_log_likelihood - fit.neg_log_likelihood >= _SETTLED:
+            return fit
 
 
 def _steps(z: np.ndarray, weights: np.ndarray, dof: float) -> Iterator[tuple[float, float]]:

@@ -20,6 +20,7 @@ from varietal.sources.tables import local_table
 
 # Tells MLlib that there are two classes even if the training dishes show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
+_DISHES_PER_TASK = 100_000
 
 
 class Classifier(ABC):
@@ -51,6 +52,9 @@ class ProbabilityClassifier(Classifier):
         )
         training, probability = dishes.where(is_training()), F.lit(0.5)
         if training_rows := training.count():
+            # MLlib draws by position, so the layout must follow from the rows alone.
+            parts = 1 + training_rows // _DISHES_PER_TASK
+            training = training.repartition(parts, "filename").sortWithinPartitions("filename")
             dishes = self.estimator(training_rows).fit(training).transform(dishes)
             probability = vector_to_array(F.col("probability"))[0]
         code = (F.col("allergen_probability") < 0.5).cast("int")
