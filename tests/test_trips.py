@@ -18,12 +18,13 @@ from tests.support import (
     run_sql,
     write_tables,
 )
+from varietal.plans.routes import coefficients
 from varietal.plans.routes import queries as routes
 from varietal.plans.routes import sql as routes_sql
 from varietal.plans.trips import jobs, queries, reports, sql
 from varietal.plans.zones import queries as zones
 from varietal.plans.zones import sql as zones_sql
-from varietal.sources.tables import read_table
+from varietal.sources.tables import local_table, read_table
 
 ZONES = [
     ("1", "Brooklyn", 'Dock, "Old"', "Core"),
@@ -251,3 +252,25 @@ def test_null_densities_of_a_single_route_are_its_own(spark, odd_dir):
         grid = np.linspace(-1, 1, 101) * 0.9998 / math.sqrt(2 * 0.9999 * 0.0001)
         expected += [(f"{name}_t", i, t, (2 + t * t) ** -1.5) for i, t in enumerate(grid)]
     assert_same_rows(routes.null_densities(spark, odd_dir), expected)
+
+
+def test_null_densities_are_the_mean_over_routes(spark):
+    lengths = {"a": [1, 2, 4], "b": [1, 5, 9, 20], "c": [2, 3, 3, 4, 30]}
+    rows = [(r, r, float(x), float(x * x)) for r, miles in lengths.items() for x in miles]
+    schema = ", ".join(f"{name} string" for name in coefficients.ROUTE)
+    trips = local_table(spark, rows, f"{schema}, trip_length double, rideshare_profit double")
+    normals = [NormalDist(0.5, math.sqrt(0.2 / len(x) / np.var(x))) for x in lengths.values()]
+    slopes = coefficients.null_densities(trips).where("measure = 'slope'").collect()
+    expected = [np.mean([normal.pdf(row.x) for normal in normals]) for row in slopes]
+    assert len(slopes) == 101 and [row.density for row in slopes] == pytest.approx(expected)
+
+
+def test_reports_of_one_run_enrich_once_and_replace_themselves(spark, sample_dir, tmp_path):
+    run = jobs.TripRun(spark, str(tmp_path), "monday", "parquet")
+    first = rows_of(queries.january_wait(spark, sample_dir, run))
+    enriched = sorted(tmp_path.glob("monday/trips_enrich/*"))
+    queries.evening_by_borough(spark, sample_dir, run)
+    assert_same_rows(queries.january_wait(spark, sample_dir, run), first)
+    assert sorted(tmp_path.glob("monday/trips_enrich/*")) == enriched
+    assert len(run.read_enriched().columns) == 15
+    assert len(list(tmp_path.glob("monday/january_wait/*.csv"))) == 1

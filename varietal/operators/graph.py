@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varietal.operators.joins import broadcast_if_small, join_in_role
-from varietal.sources.folders import materialize, save_table
+from varietal.sources.folders import Store, materialize, save_table, scratch_tables
 
 # A step after the last one changes nothing, so several are planned between two written tables.
 _STEPS_PER_TABLE = 6
@@ -36,6 +36,11 @@ class Graph:
         vertices = save_table(self.vertices, f"{folder}/vertices")
         return Graph(vertices, save_table(self.edges, f"{folder}/edges"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Graph":
+        """The graph that `saved` wrote below a folder."""
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in ("vertices", "edges")))
+
     def collapsed(self) -> "Graph":
         """The same graph with parallel edges merged and counted in ``weight``."""
         weighted = self.edges.groupBy("src", "dst").agg(F.count("*").alias("weight"))
@@ -57,29 +62,31 @@ def pagerank(graph: Graph, reset: float, tolerance: float) -> DataFrame:
     """
     if not (0 < reset <= 1 and tolerance > 0):
         raise ValueError("PageRank needs a reset probability in (0, 1] and a positive tolerance.")
-    links = materialize(_links(graph), "pagerank-links")
     state = graph.vertices.select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("change"))
     sends = F.col("change") > tolerance
     received = (1 - reset) * F.sum(F.when(sends, F.col("change") * F.col("share")).otherwise(0.0))
     kept = F.sum(F.when(F.col("keeps_rank"), F.col("rank")))
-    while not state.where(sends).isEmpty():
-        for _ in range(_STEPS_PER_TABLE):
-            state = (
-                state.join(links, F.col("id").eqNullSafe(F.col("src")))
-                .groupBy(F.col("dst").alias("id"))
-                .agg((kept + received).alias("rank"), received.alias("change"))
-            )
-        state = materialize(state, "pagerank")
-    mean_rank = state.agg(F.avg("rank")).scalar()
-    return state.select("id", (F.col("rank") / mean_rank).alias("pagerank"))
-
-
-def _links(graph: Graph) -> DataFrame:
+    with scratch_tables(state.sparkSession, "pagerank-steps") as store:
+        links = store(_links(graph, store))
+        while not state.where(sends).isEmpty():
+            for _ in range(_STEPS_PER_TABLE):
+                state = (
+                    state.join(links, F.col("id").eqNullSafe(F.col("src")))
+                    .groupBy(F.col("dst").alias("id"))
+                    .agg((kept + received).alias("rank"), received.alias("change"))
+                )
+            state = store(state)
+        mean_rank = state.agg(F.avg("rank")).scalar()
+        scaled = (F.col("rank") / mean_rank).alias("pagerank")
+        return materialize(state.select("id", scaled), "pagerank")
+
+
+def _links(graph: Graph, store: Store) -> DataFrame:
     """Each edge's share of its source, plus a link by which every vertex keeps its own rank.
 
     With that link a step is one join and one aggregate, and reads the previous state only once.
     """
-    edges = graph.collapsed().triplets().select("src", "dst", "weight")
+    edges = store(graph.collapsed().triplets().select("src", "dst", "weight"))
     degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"))
     outgoing = edges.join(degrees, "src").selectExpr(
         "src", "dst", "weight / degree AS share", "false AS keeps_rank"

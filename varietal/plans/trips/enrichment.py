@@ -26,9 +26,14 @@ ENRICHED_SCHEMA = """
 _MEASURE = r"-?[0-9]{1,9}(?:\.[0-9]+)?"
 
 
-def read_trip_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Raw trips by header name, all text. Other columns are ignored; the date may be 'date'."""
-    trips = read_csv(spark, path, **options).withColumnRenamed("date", "trip_date")
+def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw trips by header name, all text."""
+    return trip_columns(read_csv(spark, path))
+
+
+def trip_columns(rows: DataFrame) -> DataFrame:
+    """The columns of a raw trip, by name. Others are ignored, and the date may be called 'date'."""
+    trips = rows.withColumnRenamed("date", "trip_date")
     return trips.select(*StructType.fromDDL(SCHEMAS["ride_trips"]).names)
 
 

@@ -2,13 +2,12 @@
 
 import logging
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from varietal.operators.concurrency import run_concurrently
 from varietal.plans.trips import reports
@@ -40,32 +39,24 @@ class Export:
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is computed, from which columns of the trips, and the files made from it."""
+    """How a report is computed from the enriched trips, and the files made from it."""
 
     build: Callable[[DataFrame], DataFrame]
-    reads: tuple[str, ...]
     exports: tuple[Export, ...] = ()
 
 
-_BOROUGHS = ("pickup_borough", "dropoff_borough")
-_SLOT = ("pickup_borough", "time_of_day")
-
 REPORTS = {
     "trips_business_month_report": Report(
         reports.business_month_totals,
-        reads=("business", "trip_date", "rideshare_profit", "driver_total_pay"),
         exports=tuple(
             Export(f"monthly_{measure}", ("business_month", "month_no", measure), "month_no")
             for measure in ("trip_count", "platform_profit", "driver_earnings")
         ),
     ),
-    "trips_top_boroughs_by_month": Report(reports.top_boroughs_by_month, (*_BOROUGHS, "trip_date")),
-    "trips_top_earning_routes": Report(
-        reports.top_earning_routes, reads=(*_BOROUGHS, "driver_total_pay")
-    ),
+    "trips_top_boroughs_by_month": Report(reports.top_boroughs_by_month),
+    "trips_top_earning_routes": Report(reports.top_earning_routes),
     "trips_time_of_day_earnings": Report(
         reports.time_of_day_earnings,
-        reads=("time_of_day", "driver_total_pay", "trip_length"),
         exports=tuple(
             Export(f"ranked_{measure}", ("time_of_day", measure), measure, descending=True)
             for measure in ("avg_driver_pay", "avg_trip_length", "earning_per_mile")
@@ -73,15 +64,12 @@ REPORTS = {
     ),
     "trips_january_wait": Report(
         reports.daily_wait,
-        reads=("trip_date", "request_to_pickup"),
         exports=(Export("january_wait", ("day_no", "avg_wait"), "day_no"),),
     ),
-    "trips_low_volume_slots": Report(reports.low_volume_slots, _SLOT),
-    "trips_evening_by_borough": Report(reports.slot_by_borough, _SLOT),
-    "trips_corridor_zones": Report(reports.corridor_zones, (*_BOROUGHS, "pickup_zone")),
-    "trips_top_shared_routes": Report(
-        reports.top_shared_routes, reads=("business", "pickup_zone", "dropoff_zone")
-    ),
+    "trips_low_volume_slots": Report(reports.low_volume_slots),
+    "trips_evening_by_borough": Report(reports.slot_by_borough),
+    "trips_corridor_zones": Report(reports.corridor_zones),
+    "trips_top_shared_routes": Report(reports.top_shared_routes),
 }
 
 
@@ -96,14 +84,12 @@ class TripRun:
 
     A job that is run again under the same stamp replaces its own result. The enriched trips are
     header CSV, which any tool can read; as 'parquet' the reports read only the columns they use.
-    A run that serves only some reports can limit what it stores to their ``enriched_columns``.
     """
 
     spark: SparkSession
     output: str
     stamp: str = field(default_factory=new_stamp)
     enriched_format: str = "csv"
-    enriched_columns: Collection[str] | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.stamp):
@@ -115,13 +101,22 @@ class TripRun:
         """Where the job or export of that name stores its rows."""
         return f"{self.output}/{self.stamp}/{name}"
 
-    def write_enriched(self, trips: DataFrame, zones: DataFrame) -> None:
-        """Enrich raw trips and store them for the reports."""
-        enriched = enrich_trips(trips, zones).select(*self._schema().names)
+    def write_enriched(self, trips: DataFrame, zones: DataFrame) -> int:
+        """Enrich raw trips and store them for the reports; the write itself counts them."""
+        written = Observation()
+        enriched = enrich_trips(trips, zones).observe(written, F.count("*").alias("rows"))
         if self.enriched_format == "csv":
             write_csv(enriched, self.folder(ENRICHED), mode="overwrite")
         else:
             save_table(enriched, self.folder(ENRICHED), mode="overwrite")
+        log.info("%s holds %d rows", self.folder(ENRICHED), written.get["rows"])
+        return written.get["rows"]
+
+    def ensure_enriched(self, trips: DataFrame, zones: DataFrame) -> int | None:
+        """`write_enriched`, unless this stamp has done it already."""
+        if is_finished(self.spark, self.folder(ENRICHED)):
+            return None
+        return self.write_enriched(trips, zones)
 
     def read_enriched(self) -> DataFrame:
         """The stored enriched trips; a folder that was not written in full is refused."""
@@ -131,8 +126,8 @@ class TripRun:
         if not has_files(self.spark, f"{folder}/*.{self.enriched_format}"):
             raise ValueError(f"{folder} holds no {self.enriched_format} files.")
         if self.enriched_format == "csv":
-            return read_csv(self.spark, folder, self._schema(), columnPruning=True, mode="FAILFAST")
-        return self.spark.read.parquet(folder)
+            return read_csv(self.spark, folder, ENRICHED_SCHEMA, columnPruning=True, mode="FAILFAST")
+        return self.spark.read.schema(ENRICHED_SCHEMA).parquet(folder)
 
     def report(self, name: str) -> DataFrame:
         """One of ``REPORTS`` over the stored enriched trips."""
@@ -158,10 +153,11 @@ class TripRun:
 
         A report that is older than the enriched trips doesn't count as finished.
         """
-        if not is_finished(self.spark, self.folder(ENRICHED)):
-            self.write_enriched(trips, zones)
+        just_enriched = self.ensure_enriched(trips, zones)
 
         def finish(name: str) -> tuple[str, int, str]:
+            if name == ENRICHED and just_enriched is not None:
+                return name, just_enriched, self.folder(name)
             if name in REPORTS and not self._is_current(name):
                 self.write_report(name)
             return name, self.count_rows(name), self.folder(name)
@@ -170,10 +166,6 @@ class TripRun:
         schema = "job_name string, row_count bigint, output_path string"
         return local_table(self.spark, summary, schema)
 
-    def _schema(self) -> StructType:
-        whole = StructType.fromDDL(ENRICHED_SCHEMA)
-        return StructType([whole[name] for name in self.enriched_columns or whole.names])
-
     def _is_current(self, name: str) -> bool:
         folders = map(self.folder, [name, *(export.name for export in REPORTS[name].exports)])
         return all(finished_since(self.spark, folder, self.folder(ENRICHED)) for folder in folders)

@@ -1,7 +1,8 @@
 """Trip reports straight from a folder of Parquet tables.
 
-Each report here is a run of its own: it stores the columns that it needs of the enriched trips
-in the shared folder and reads them from there. To enrich once for many reports, use ``TripRun``.
+A report reads the enriched trips from the folder of a stamped ``run`` and stores itself there,
+replacing what an earlier call stored. Reports that are given the same run enrich only once.
+Without one, a report starts a run of its own in a new working folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from varietal.plans.trips import reports
 from varietal.plans.trips.audit import audit_trips
 from varietal.plans.trips.enrichment import enrich_trips
-from varietal.plans.trips.jobs import REPORTS, TripRun
-from varietal.sources.folders import work_folder
-from varietal.sources.tables import read_table
+from varietal.plans.trips.jobs import TripRun
+from varietal.sources.folders import output_folder, work_folder
+from varietal.sources.tables import read_table, spread
 
 
 def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,49 +20,55 @@ def enriched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_trips(*_raw_tables(spark, data_dir))
 
 
-def business_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_month_report(
+    spark: SparkSession, data_dir: str, run: TripRun | None = None
+) -> DataFrame:
     """Trips, platform profit and driver earnings per business and month, each as a CSV file."""
-    return _report(spark, data_dir, "trips_business_month_report")
+    return _report(spark, data_dir, "trips_business_month_report", run)
 
 
-def top_boroughs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_boroughs_by_month(
+    spark: SparkSession, data_dir: str, run: TripRun | None = None
+) -> DataFrame:
     """The five busiest pickup boroughs and dropoff boroughs of each month."""
-    return _report(spark, data_dir, "trips_top_boroughs_by_month")
+    return _report(spark, data_dir, "trips_top_boroughs_by_month", run)
 
 
-def top_earning_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_earning_routes(spark: SparkSession, data_dir: str, run: TripRun | None = None) -> DataFrame:
     """The thirty borough-to-borough routes on which drivers earn most."""
-    return _report(spark, data_dir, "trips_top_earning_routes")
+    return _report(spark, data_dir, "trips_top_earning_routes", run)
 
 
-def time_of_day_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_of_day_earnings(
+    spark: SparkSession, data_dir: str, run: TripRun | None = None
+) -> DataFrame:
     """Mean pay, mean length and earnings per mile by time of day, each as a ranked CSV file."""
-    return _report(spark, data_dir, "trips_time_of_day_earnings")
+    return _report(spark, data_dir, "trips_time_of_day_earnings", run)
 
 
-def january_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+def january_wait(spark: SparkSession, data_dir: str, run: TripRun | None = None) -> DataFrame:
     """The mean wait for a pickup on each day of January, also as a CSV file."""
-    return _report(spark, data_dir, "trips_january_wait")
+    return _report(spark, data_dir, "trips_january_wait", run)
 
 
-def low_volume_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_volume_slots(spark: SparkSession, data_dir: str, run: TripRun | None = None) -> DataFrame:
     """Pickup boroughs and times of day with fewer than a thousand trips."""
-    return _report(spark, data_dir, "trips_low_volume_slots")
+    return _report(spark, data_dir, "trips_low_volume_slots", run)
 
 
-def evening_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def evening_by_borough(spark: SparkSession, data_dir: str, run: TripRun | None = None) -> DataFrame:
     """Evening trips per pickup borough."""
-    return _report(spark, data_dir, "trips_evening_by_borough")
+    return _report(spark, data_dir, "trips_evening_by_borough", run)
 
 
-def corridor_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def corridor_zones(spark: SparkSession, data_dir: str, run: TripRun | None = None) -> DataFrame:
     """The ten busiest pickup zones from Brooklyn to Staten Island."""
-    return _report(spark, data_dir, "trips_corridor_zones")
+    return _report(spark, data_dir, "trips_corridor_zones", run)
 
 
-def top_shared_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_shared_routes(spark: SparkSession, data_dir: str, run: TripRun | None = None) -> DataFrame:
     """The ten busiest zone-to-zone routes that both businesses serve."""
-    return _report(spark, data_dir, "trips_top_shared_routes")
+    return _report(spark, data_dir, "trips_top_shared_routes", run)
 
 
 def wait_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +91,8 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return read_table(spark, data_dir, "ride_trips"), read_table(spark, data_dir, "taxi_zones")
 
 
-def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    report, output = REPORTS[name], work_folder(spark, "trips")
-    run = TripRun(spark, output, enriched_format="parquet", enriched_columns=report.reads)
-    run.write_enriched(*_raw_tables(spark, data_dir))
-    return run.write_report(name) if report.exports else run.report(name)
+def _report(spark: SparkSession, data_dir: str, name: str, run: TripRun | None) -> DataFrame:
+    run = run or TripRun(spark, output_folder(spark, None, "trips"), enriched_format="parquet")
+    trips, zones = _raw_tables(spark, data_dir)
+    run.ensure_enriched(spread(trips), zones)
+    return run.write_report(name)

@@ -1,33 +1,41 @@
-"""Zone graph results straight from a folder of Parquet tables."""
+"""Zone graph results straight from a folder of Parquet tables.
+
+Queries that are given the same ``graph`` folder hand the graph on: the first builds and stores it
+there, and the others read it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from varietal.operators.graph import Graph
 from varietal.plans.zones import zone_graph
+from varietal.sources.folders import is_finished
 from varietal.sources.tables import read_table
 
 
-def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_summary(spark: SparkSession, data_dir: str, graph: str | None = None) -> DataFrame:
     """The number of vertices, edges, dangling edges, self-loops and edges within one area."""
-    return zone_graph.summarize(_graph(spark, data_dir))
+    return zone_graph.summarize(_graph(spark, data_dir, graph))
 
 
-def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+def triplets(spark: SparkSession, data_dir: str, graph: str | None = None) -> DataFrame:
     """Every edge with the full records of its two zones."""
-    return _graph(spark, data_dir).triplets().drop("src", "dst")
+    return _graph(spark, data_dir, graph).triplets().drop("src", "dst")
 
 
-def same_area_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_area_trips(spark: SparkSession, data_dir: str, graph: str | None = None) -> DataFrame:
     """The trips that stay within one borough and one service zone."""
-    return zone_graph.same_area_edges(_graph(spark, data_dir))
+    return zone_graph.same_area_edges(_graph(spark, data_dir, graph))
 
 
-def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_pagerank(spark: SparkSession, data_dir: str, graph: str | None = None) -> DataFrame:
     """The PageRank of every zone over all trips, with the five highest marked."""
-    return zone_graph.rank_zones(_graph(spark, data_dir))
+    return zone_graph.rank_zones(_graph(spark, data_dir, graph))
 
 
-def _graph(spark: SparkSession, data_dir: str) -> Graph:
-    return zone_graph.build_graph(
+def _graph(spark: SparkSession, data_dir: str, folder: str | None) -> Graph:
+    if folder and is_finished(spark, f"{folder}/edges"):
+        return Graph.load(spark, folder)
+    built = zone_graph.build_graph(
         read_table(spark, data_dir, "ride_trips"), read_table(spark, data_dir, "taxi_zones")
     )
+    return built.saved(folder) if folder else built

@@ -44,7 +44,9 @@ def summarize(graph: Graph) -> DataFrame:
 def same_area_edges(graph: Graph) -> DataFrame:
     """The edges that stay within one borough and one service zone; their number is logged."""
     matching = graph.triplets().where(ends_agree(AREA))
-    log.info("%d edges stay within one borough and service zone", matching.count())
+    # Counted on the collapsed graph, so that the edges themselves are joined only once.
+    count = summarize(graph).first().same_area_edges
+    log.info("%d edges stay within one borough and service zone", count)
     return matching.select("src_id", "dst_id", *[F.col(f"src_{a}").alias(a) for a in AREA])
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+READ_OPTIONS = {"header": True, "escape": '"'}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -19,12 +20,25 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or a folder of them; empty fields are null.
 
-    A schema is applied by position. Without one the header names the columns and all are text.
-    Fields may hold line breaks, so each file is read by one task; for very large files known to
-    have none, pass ``multiLine=False`` and Spark splits them.
+    A schema is applied by position. Without one the header names the columns, all are text, and a
+    file with another header is an error. Files are split over tasks, except those in which a
+    first, cheap pass finds a line break inside quotes: such a file must be read from its start.
     """
-    reader = spark.read.options(**{**READ_OPTIONS, **options})
-    return (reader.schema(schema) if schema else reader).csv(path)
+
+    def read(multi_line: bool) -> DataFrame:
+        settings = {"multiLine": multi_line, "enforceSchema": schema is not None}
+        reader = spark.read.options(**{**READ_OPTIONS, **settings, **options})
+        return (reader.schema(schema) if schema else reader).csv(path)
+
+    file_path = F.col("_metadata.file_path")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    broken_lines = spark.read.text(path).where(quotes % 2 == 1)
+    # One entry per file at most, like the listing that Spark holds anyway.
+    (unsplittable,) = broken_lines.agg(F.collect_set(file_path)).first()
+    if not unsplittable:
+        return read(multi_line=False)
+    whole = read(multi_line=True).where(file_path.isin(unsplittable))
+    return whole.unionByName(read(multi_line=False).where(~file_path.isin(unsplittable)))
 
 
 def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
