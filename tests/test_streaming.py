@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, rows_of
 from varietal.plans.emissions import sql as emissions_sql
@@ -125,3 +126,36 @@ def test_a_running_stream_follows_a_record_until_it_is_deleted(spark, tmp_path):
             assert rows_of(makes) == expected
     finally:
         running.stop()
+
+
+def events_table(spark, rows):
+    """Made-up calls from ``(event_id, op, customer_name, carbon_kg)``."""
+    answer = '{"data": {"attributes": {"carbon_kg": %r}}}'
+    day = datetime(2024, 1, 1, tzinfo=UTC)
+    events = [(n, day, op, name, None, 200, answer % kg) for n, op, name, kg in rows]
+    return local_table(spark, events, SCHEMAS["emission_events"]).toArrow()
+
+
+def test_a_huge_record_leaves_no_trace_and_a_batch_touches_only_its_keys(spark, tmp_path):
+    job, inbox = CarbonTotalStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    many = [(n, "store", f"c{n}", 0.25) for n in range(2000)]
+    deliver(job, events_table(spark, [*many, (-1, "store", "x", 1e30), (-2, "store", "y", 1e12)]), inbox)
+    assert job.catch_up(str(inbox)).first().carbon_kg == pytest.approx(1e30)
+    deletes = [(5000 + n, "delete", f"c{n}", 0) for n in range(600)] + [(9000, "delete", "x", 0)]
+    deliver(job, events_table(spark, deletes), inbox)
+    running = job.start(str(inbox))
+    running.awaitTermination()
+    assert job.result().first().carbon_kg == 1e12 + 350
+    (state,) = running.lastProgress["stateOperators"]
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (601, 2002)
+
+
+def test_trip_streams_read_columns_by_name_and_refuse_another_header(spark, sample_dir, tmp_path):
+    trips, inbox = pq.read_table(f"{sample_dir}/ride_trips.parquet"), tmp_path / "inbox"
+    job = EnrichedTripStream(spark, str(tmp_path / "job"), read_table(spark, sample_dir, "taxi_zones"))
+    reordered = trips.select(trips.column_names[::-1])
+    deliver(job, reordered.add_column(1, "tip", trips["trip_length"]), inbox)
+    assert_matches_sql(job.catch_up(str(inbox)), trips_sql.ENRICHED_TRIPS, sample_dir)
+    deliver(job, trips.slice(0, 5), inbox)
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(str(inbox))

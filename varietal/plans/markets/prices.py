@@ -30,24 +30,32 @@ class Period(NamedTuple):
 DEFAULT_PERIOD = Period()
 
 
-def by_date() -> WindowSpec:
-    """Each symbol's days in time order."""
-    return Window.partitionBy("symbol").orderBy("trade_date")
+def by_date(descending: bool = False) -> WindowSpec:
+    """Each symbol's days in time order, or newest first."""
+    return Window.partitionBy("symbol").orderBy((F.desc if descending else F.asc)("trade_date"))
 
 
-def daily_closes(downloads: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The close that counts for each day. An unusable restatement displaces nothing."""
+def usable_closes(downloads: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The rows of the period that have a finite, positive close."""
     close = F.col("close_price")
     in_period = downloads.where(F.col("trade_date").between(*period))
     # Spark orders NaN above infinity, so the upper bound excludes both.
-    usable = in_period.where((close > 0) & (close < math.inf))
+    return in_period.where((close > 0) & (close < math.inf))
+
+
+def daily_closes(downloads: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The close that counts for each day. An unusable restatement displaces nothing."""
+    usable = usable_closes(downloads, period)
     latest = usable.groupBy(*DAY).agg(F.max(F.struct(*PRECEDENCE)).alias("latest"))
     return latest.select(*DAY, "latest.close_price", "latest.fetched_at")
 
 
-def daily_returns(closes: DataFrame) -> DataFrame:
-    """The percent change from a symbol's previous close, however long ago; 0 on its first day."""
-    change = percent_return("close_price", by_date())
+def daily_returns(closes: DataFrame, descending: bool = False) -> DataFrame:
+    """The percent change from a symbol's previous close, however long ago; 0 on its first day.
+
+    With ``descending`` the days run newest first, as in a download, so each is set against the next.
+    """
+    change = percent_return("close_price", by_date(descending))
     return closes.select(*DAY, "close_price", change.alias("daily_return"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from varietal.operators.joins import with_key_among
 from varietal.operators.ranking import latest_per_key
-from varietal.sources.folders import finished_children, is_finished
+from varietal.sources.folders import finished_children, is_finished, stored_bytes
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 _VERSION = "table_version"
@@ -21,8 +21,9 @@ class KeyedTable:
     An upsert writes only its own rows, to ``changes/<version>``, and counts once that folder is
     committed. So a writer that stops midway leaves the table as it was, and a version that is
     written again is skipped. Every ``snapshot_every`` upserts the current rows are saved to
-    ``snapshots/<version>`` in key order, which keeps reads short. Nothing committed is ever
-    rewritten. The table expects one writer, whose versions count up from 0.
+    ``snapshots/<version>`` in key order, which keeps reads short, but only if the changes since
+    the last snapshot have half its size, so all writing stays in proportion to the upserts.
+    Nothing committed is ever rewritten. The table expects one writer, whose versions count from 0.
 
     Of a key's rows the one highest in the ``newest_by`` columns is current, and among equals the
     one written last. With such columns, rows may arrive in any order and any number of times.
@@ -47,7 +48,7 @@ class KeyedTable:
         elif self.has(version):
             return
         self._write(rows, _CHANGES, version)
-        if (version + 1) % self.snapshot_every == 0:
+        if (version + 1) % self.snapshot_every == 0 and self._is_worth_a_snapshot(version):
             current = self.read(as_of=version)
             if self.key:
                 current = current.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
@@ -80,6 +81,10 @@ class KeyedTable:
                 folders.append(self._path(_CHANGES, version))
         return folders
 
+    def _is_worth_a_snapshot(self, version: int) -> bool:
+        *newer, oldest = (stored_bytes(self.spark, folder) for folder in self._folders(version))
+        return 2 * sum(newer) >= oldest
+
     def _last_version(self) -> int:
         return max(map(int, finished_children(self.spark, f"{self.folder}/{_CHANGES}")), default=-1)
 

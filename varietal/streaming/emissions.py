@@ -1,12 +1,17 @@
 """Streams over arriving calls to the emission record service."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from varietal.plans.emissions import estimates, records, totals
 from varietal.sources.keyed_table import KeyedTable
-from varietal.streaming.job import StreamJob
+from varietal.streaming.job import StreamJob, upsert_updates
 
 _REJECT_SCHEMA = "event_id bigint, customer_name string, status string"
 
@@ -44,35 +49,58 @@ class RecordStream(StreamJob):
 class CarbonTotalStream(StreamJob):
     """Keeps carbon per make and model current while records are replaced and deleted.
 
-    A batch takes the earlier records of its own customers out of the totals and puts their new
-    ones in; the records of all other customers aren't summed again.
+    Spark's state store holds each customer's deciding change. A batch looks up only its own
+    customers there, takes their earlier records out of the totals and puts their new ones in.
     """
 
     table = "emission_events"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._records = records.RecordTable(spark, f"{folder}/records")
-        self._totals = KeyedTable(spark, f"{folder}/totals", totals.TOTALS_SCHEMA, totals.GROUP)
+        key = totals.TOTALS_KEY
+        self._totals = KeyedTable(spark, f"{folder}/totals", totals.TOTALS_SCHEMA, key)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._apply)
+        changes = records.changes(arrivals)
+        opaque = changes.withColumn("record", F.to_json("record"))
+        moves = (
+            opaque.mapInArrow(_latest_of_each_batch, opaque.schema)
+            .groupBy(*records.CUSTOMER)
+            .applyInPandasWithState(
+                _replace_record,
+                outputStructType="record string, sign int",
+                stateStructType="event_id bigint, record string",
+                outputMode="update",
+                timeoutConf="NoTimeout",
+            )
+            .withColumn("record", F.from_json("record", changes.schema["record"].dataType))
+        )
+        return upsert_updates(moves.select("record.*", "sign"), self._totals, self._new_totals)
 
     def result(self) -> DataFrame:
         return totals.with_shares(self._totals.read())
 
-    def _apply(self, events: DataFrame, batch_id: int) -> None:
-        self._records.merge(records.changes(events), batch_id)
-        decided = self._records.decided
-        customers = decided.changes(batch_id).select(*records.CUSTOMER)
-        before, after = (
-            records.live_records(decided.read(version, matching=customers))
-            for version in (batch_id - 1, batch_id)
-        )
-        amounts = (
-            self._totals.read(batch_id - 1)
-            .where(F.col("record_count") > 0)
-            .unionByName(totals.retractions(before))
-            .unionByName(totals.contributions(after))
-        )
-        self._totals.upsert(totals.add_up(amounts), batch_id)
+    def _new_totals(self, moves: DataFrame, batch_id: int) -> DataFrame:
+        before = self._totals.read(batch_id - 1).where(F.col("record_count") > 0)
+        return totals.add_up(before.unionByName(totals.contributions(moves, F.col("sign"))))
+
+
+def _latest_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine before the shuffle, which a stateful function doesn't, so a busy name stays light."""
+    for batch in batches:
+        ordered = batch.sort_by("event_id")
+        names = ordered["customer_name"].to_pandas()
+        yield ordered.filter(pa.array(~names.duplicated(keep="last")))
+
+
+def _replace_record(
+    _: tuple, changes: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """The record that a customer's newest change removes, with sign -1, and the one it stores."""
+    arrived = (change for some in changes for change in zip(some["event_id"], some["record"]))
+    event_id, record = max(arrived, key=lambda change: change[0])
+    stored_id, stored = state.getOption or (None, None)
+    if stored_id is None or event_id > stored_id:
+        state.update((int(event_id), record))
+        moves = [move for move in ((stored, -1), (record, 1)) if move[0] is not None]
+        yield pd.DataFrame(moves, columns=["record", "sign"])

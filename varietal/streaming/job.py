@@ -1,12 +1,13 @@
 """What all the streams share: a folder of arriving files, a checkpoint and a stored result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from varietal.sources.csv_files import READ_OPTIONS
+from varietal.session import STATE_STORE_SETTINGS
 from varietal.sources.keyed_table import KeyedTable
 from varietal.sources.tables import SCHEMAS
 
@@ -34,19 +35,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result after the batches finished so far."""
 
+    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The arriving rows, with the columns of ``table``."""
+        return reader.schema(SCHEMAS[self.table]).load(inbox)
+
     def start(
         self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> StreamingQuery:
         """Look for files at an interval such as '1 minute'; without one, stop once caught up."""
-        reader = self.spark.readStream.format(self.file_format).schema(SCHEMAS[self.table])
+        for name, value in STATE_STORE_SETTINGS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
+        reader = self.spark.readStream.format(self.file_format)
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
-        if self.file_format == "csv":
-            reader = reader.options(**READ_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(reader.load(inbox)).trigger(**trigger)
+        writer = self.writer(self.read(reader, inbox)).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -55,14 +60,18 @@ class StreamJob(ABC):
         return self.result()
 
 
-def upsert_updates(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Store the groups of a streaming aggregation that each batch has changed."""
+def upsert_updates(
+    stateful: DataFrame,
+    table: KeyedTable,
+    to_rows: Callable[[DataFrame, int], DataFrame] = lambda updates, _: updates,
+) -> DataStreamWriter:
+    """Store what each batch of a stateful stream has changed, or the rows made from that."""
 
     def store(updates: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             # Even a repeated batch must be run to its end, or Spark doesn't commit its state.
             updates.write.format("noop").mode("append").save()
         else:
-            table.upsert(updates, batch_id)
+            table.upsert(to_rows(updates, batch_id), batch_id)
 
-    return aggregates.writeStream.outputMode("update").foreachBatch(store)
+    return stateful.writeStream.outputMode("update").foreachBatch(store)

@@ -1,52 +1,82 @@
 """A stream over arriving price downloads."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
-from varietal.operators.series import percent_return
+from varietal.operators.batches import without_nearby_copies
 from varietal.plans.markets import prices
-from varietal.plans.markets.prices import DAY, DEFAULT_PERIOD, PRECEDENCE, Period
+from varietal.plans.markets.prices import DAY, DEFAULT_PERIOD, Period
 from varietal.sources.keyed_table import KeyedTable
-from varietal.sources.tables import SCHEMAS
-from varietal.streaming.job import StreamJob
+from varietal.streaming.job import StreamJob, upsert_updates
+
+_RETURN_SCHEMA = "symbol string, trade_date date, close_price double, daily_return double"
+# One day of a stored series. Of a day's closes, the last in the order of these fields counts.
+_CLOSE = np.dtype([("day", "<i4"), ("fetched", "<i8"), ("close_price", "<f8")])
 
 
 class DailyReturnStream(StreamJob):
     """Keeps daily returns current while closes arrive out of order and are restated.
 
-    A batch looks only at the series of its own symbols, and writes only the days that it changes:
-    those with a new close and the ones right after them.
+    Spark's state store holds each symbol's series, at most one close per day of the period. A batch
+    looks up only its own symbols there, and writes only the days that it changes: those with a new
+    close and the ones right after them.
     """
 
     table = "index_prices"
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> None:
         super().__init__(spark, folder)
-        schema = f"{SCHEMAS[self.table]}, daily_return double"
-        self._returns = KeyedTable(spark, f"{folder}/returns", schema, DAY)
+        self._returns = KeyedTable(spark, f"{folder}/returns", _RETURN_SCHEMA, DAY)
         self._period = period
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._apply)
-
-    def result(self) -> DataFrame:
-        return self._returns.read().drop("fetched_at")
-
-    def _apply(self, downloads: DataFrame, batch_id: int) -> None:
-        stored = self._returns.read(batch_id - 1, matching=downloads.select("symbol").distinct())
-        arrived = prices.daily_closes(downloads, self._period)
-        outcome = F.struct(*PRECEDENCE, "daily_return")
+        closes = prices.usable_closes(arrivals, self._period).select(
+            "symbol",
+            F.unix_date("trade_date").alias("day"),
+            F.unix_micros("fetched_at").alias("fetched"),
+            "close_price",
+        )
         changed = (
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .repartition("symbol")
-            .groupBy(*DAY)
-            .agg(
-                F.max(F.struct(*PRECEDENCE)).alias("latest"),
-                F.max(F.when(F.col("daily_return").isNotNull(), outcome)).alias("before"),
+            without_nearby_copies(closes)
+            .groupBy("symbol")
+            .applyInPandasWithState(
+                _merge_series,
+                outputStructType="symbol string, day int, close_price double, daily_return double",
+                stateStructType="series binary",
+                outputMode="update",
+                timeoutConf="NoTimeout",
             )
-            .select(*DAY, "latest.*", "before")
-            .withColumn("daily_return", percent_return("close_price", prices.by_date()))
-            .where(~outcome.eqNullSafe(F.col("before")))
+            .withColumn("trade_date", F.date_from_unix_date("day"))
         )
-        self._returns.upsert(changed.drop("before"), batch_id)
+        return upsert_updates(changed.drop("day"), self._returns)
+
+    def result(self) -> DataFrame:
+        return self._returns.read()
+
+
+def _merge_series(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Merge closes into one symbol's series, and give the days whose close or return has changed."""
+    series = before = np.frombuffer(state.get[0] if state.exists else b"", _CLOSE)
+    for closes in arrivals:
+        arrived = np.asarray(closes[list(_CLOSE.names)].to_records(index=False), _CLOSE)
+        merged = np.concatenate([series, arrived])
+        merged = merged[np.lexsort([merged[name] for name in reversed(_CLOSE.names)])]
+        series = merged[np.append(np.diff(merged["day"]) > 0, True)]
+    state.update((series.tobytes(),))
+    changed = ((*key, *day) for day in _returns(series) - _returns(before))
+    yield pd.DataFrame(changed, columns=["symbol", "day", "close_price", "daily_return"])
+
+
+def _returns(series: np.ndarray) -> set[tuple[int, float, float]]:
+    closes = series["close_price"]
+    with np.errstate(over="ignore"):
+        returns = 100 * (closes / np.concatenate([closes[:1], closes[:-1]]) - 1)
+    return set(zip(series["day"].tolist(), closes.tolist(), returns.tolist(), strict=True))

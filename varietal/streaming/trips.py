@@ -1,23 +1,52 @@
 """Streams over arriving trip CSV files; the zones are a static table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StringType, StructField, StructType
 
-from varietal.plans.trips.enrichment import ENRICHED_SCHEMA, enrich_trips
+from varietal.plans.trips.enrichment import ENRICHED_SCHEMA, enrich_trips, trip_columns
 from varietal.plans.trips.reports import BUSINESS_MONTH_SCHEMA, business_month_totals
+from varietal.sources.csv_files import READ_OPTIONS
+from varietal.sources.folders import has_files
 from varietal.sources.keyed_table import KeyedTable
+from varietal.sources.tables import SCHEMAS
 from varietal.streaming.job import StreamJob, upsert_updates
 
 
 class TripStream(StreamJob):
-    """A stream that enriches the arriving trips first."""
+    """A stream that takes the columns of arriving trips by name and enriches them first.
+
+    ``header`` names the files' columns. By default it is that of the files which are there at the
+    start, or else just the trip columns. A file with another header stops the stream. With
+    ``split_files``, large files spread over tasks, but no field may hold a line break.
+    """
 
     table = "ride_trips"
     file_format = "csv"
 
-    def __init__(self, spark: SparkSession, folder: str, zones: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        zones: DataFrame,
+        header: Sequence[str] | None = None,
+        split_files: bool = False,
+    ) -> None:
         super().__init__(spark, folder)
         self.zones = zones
+        self._header = header
+        self._options = {**READ_OPTIONS, "enforceSchema": False, "multiLine": not split_files}
+
+    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        if self._header:
+            schema = StructType([StructField(name, StringType()) for name in self._header])
+        elif has_files(self.spark, f"{inbox}/[^._]*"):
+            schema = self.spark.read.options(**self._options).csv(inbox).schema
+        else:
+            schema = SCHEMAS[self.table]
+        return trip_columns(reader.options(**self._options).schema(schema).load(inbox))
 
 
 class EnrichedTripStream(TripStream):
