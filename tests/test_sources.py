@@ -102,8 +102,7 @@ def awkward_statements():
 
 def test_rdf_xml_round_trip_is_exact(spark, tmp_path):
     rows, folder = awkward_statements(), str(tmp_path / "graph")
-    properties = rdf_xml.write_rdf_xml(local_table(spark, rows + rows, STATEMENT_SCHEMA), folder)
-    assert_same_rows(rdf_xml.read_rdf_xml(spark, folder, properties), rows)
+    rdf_xml.write_rdf_xml(local_table(spark, rows + rows, STATEMENT_SCHEMA), folder)
     assert_same_rows(rdf_xml.read_rdf_xml(spark, folder), rows)
 
 
@@ -152,3 +151,39 @@ def test_photo_files_are_matched_by_pattern_and_decoded(spark, tmp_path):
         (folder / name).write_bytes(data)
     expected = [("photos/a b%.jpg", 1, 2, 3, pixels), ("photos/junk.jpg", None, None, None, None)]
     assert_same_rows(read_photos(spark, str(folder)), expected)
+
+
+def test_photos_are_read_whatever_their_names(spark, tmp_path):
+    names = ["_DSC0001.jpg", ".b.jpg", "sub/c.jpg", "2024-01-01T12:30.jpg", "_raw/d.jpg", "e.jpg"]
+    folder = tmp_path / "my photos"
+    for number, name in enumerate([*names, "_other.png"]):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        header = b"P7\nWIDTH 1\nHEIGHT 1\nDEPTH 1\nMAXVAL 255\nENDHDR\n"
+        (folder / name).write_bytes(header + bytes([number]))
+    expected = [(f"my photos/{name}", 1, 1, 1, bytes([n])) for n, name in enumerate(names)]
+    assert_same_rows(read_photos(spark, str(folder)), expected)
+
+
+def test_csv_files_are_split_unless_a_field_spans_lines(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    plain, broken = [(str(n), 'x, "y"') for n in range(500)], [("z", "a\nb")] * 500
+    (tmp_path / "plain.csv").write_text("a,b\n" + "".join(f'{n},"x, ""y"""\n' for n, _ in plain))
+    alone = csv_files.read_csv(spark, str(tmp_path))
+    assert alone.rdd.getNumPartitions() > 4
+    assert_same_rows(alone, plain)
+    (tmp_path / "bro ken.csv").write_text("a,b\n" + 'z,"a\nb"\n' * 500)
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path)), plain + broken)
+
+
+def test_rdf_xml_takes_any_number_of_properties(spark, tmp_path):
+    rows = [(f"di:s{n % 3}", f"di:p{n}", "literal", str(n), "", "") for n in range(2001)]
+    rdf_xml.write_rdf_xml(local_table(spark, rows, STATEMENT_SCHEMA), str(tmp_path / "graph"))
+    assert_same_rows(rdf_xml.read_rdf_xml(spark, str(tmp_path / "graph")), rows)
+
+
+def test_scratch_tables_are_removed_even_after_an_error(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with pytest.raises(ZeroDivisionError), folders.scratch_tables(spark, "fleeting") as store:
+        assert store(spark.range(3)).count() == 3 and list(shared.glob("fleeting-*"))
+        raise ZeroDivisionError
+    assert not list(shared.glob("fleeting-*"))

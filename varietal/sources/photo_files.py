@@ -5,13 +5,26 @@ A decoder turns a column of file contents into a struct of ``height``, ``width``
 """
 
 import io
-from collections.abc import Callable
+import logging
+import re
+from collections.abc import Callable, Iterator
+from fnmatch import fnmatchcase
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varietal.sources.folders import qualified
+from varietal.sources.tables import local_table
+
+log = logging.getLogger(__name__)
+
+# Spark hides files and folders that start with '_' or '.', and can't open a name with a colon.
+_BEYOND_SPARK = r"(?:^|/)[_.]|:"
 _PAM_HEADER = (
     r"\AP7\nWIDTH ([0-9]+)\nHEIGHT ([0-9]+)\nDEPTH ([0-9]+)\n"
     r"MAXVAL 255\n(?:TUPLTYPE \w+\n)?ENDHDR\n"
@@ -43,13 +56,44 @@ def read_photos(
     pattern: str = "*.jpg",
     decode: Callable[[Column], Column] = decode_pam,
 ) -> DataFrame:
-    """The matching files, each with the ``file_path`` '<name of the folder>/<name of the file>'."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    file_path = F.substring_index("path", "/", -2).alias("file_path")
+    """The matching files of a folder and its subfolders, whatever their names.
+
+    Each has the ``file_path`` '<name of the folder>/<path within it>'.
+    """
+    root = qualified(spark, folder)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    name = F.substr("path", F.lit(len(root) + 2)).alias("name")
+    # A filter on the metadata drops a file before it is opened.
+    openable = ~F.substr("_metadata.file_path", F.lit(len(root) + 2)).contains(":")
+    files = reader.load(folder).where(openable).select(name, "content")
+    if (others := _files_beyond_spark(spark, root, pattern)) is not None:
+        files = files.unionByName(others)
+    file_path = F.concat(F.lit(root.rpartition("/")[2] + "/"), "name").alias("file_path")
     decoded = files.select(file_path, decode(F.col("content")).alias("photo"))
     return decoded.select("file_path", "photo.*")
 
 
+def _files_beyond_spark(spark: SparkSession, root: str, pattern: str) -> DataFrame | None:
+    """``(name, content)`` of files such as a camera's '_DSC0001.jpg', which tasks read by Arrow."""
+    try:
+        store, top = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe="/:@"))
+    except pa.ArrowInvalid:
+        log.warning("Arrow can't list %s, so names with ':' or a leading '_' or '.' are missed", root)
+        return None
+    listed = store.get_file_info(FileSelector(top, recursive=True))
+    matching = (f.path[len(top) + 1 :] for f in listed if f.is_file and fnmatchcase(f.base_name, pattern))
+    names = [(name,) for name in matching if re.search(_BEYOND_SPARK, name)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            with store.open_input_file(f"{top}/{name}") as file:
+                yield pa.record_batch({"name": [name], "content": [file.read()]})
+
+    if not names:
+        return None
+    return local_table(spark, names, "name string").mapInArrow(read, "name string, content binary")
+
+
 def _pillow_photos(contents: pd.Series) -> pd.DataFrame:
     try:
         from PIL import Image

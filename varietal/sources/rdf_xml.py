@@ -6,18 +6,20 @@ and full IRIs within a known namespace. Their elements repeat the exact value, i
 attribute that other RDF parsers skip because its name starts with 'xml'.
 """
 
+import json
 import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varietal.functions.parsing import empty_as_null, matches
-from varietal.functions.terms import STATEMENT, TERM, is_iri, is_literal, object_term
-from varietal.operators.joins import collect_bounded
+from varietal.functions.terms import STATEMENT, TERM, TYPE, is_iri, is_literal, object_term
 from varietal.operators.salting import with_block
-from varietal.sources.folders import materialize
+from varietal.session import setting
+from varietal.sources.folders import materialize, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +39,19 @@ NAMESPACES = {
     "ax": "https://example.org/axioms#",
 }
 OWN_PREFIX = "di"
-# Each property is a column of the files' schema.
-MAX_PROPERTIES = 2000
 
-_ROOT, _INDIVIDUAL = "rdf:RDF", "owl:NamedIndividual"
+ROOT, INDIVIDUAL, DESCRIPTION = "rdf:RDF", "owl:NamedIndividual", "rdf:Description"
+CLASS, OBJECT_PROPERTY, DATATYPE_PROPERTY = "owl:Class", "owl:ObjectProperty", "owl:DatatypeProperty"
+# Elements that describe a subject, and so can't stand for a property.
+NODE_ELEMENTS = (INDIVIDUAL, DESCRIPTION, CLASS, OBJECT_PROPERTY, DATATYPE_PROPERTY)
+
+# To Spark's reader each property is a column, so a very large vocabulary takes several scans.
+_PROPERTIES_PER_SCAN = 1000
 _ABOUT, _RESOURCE, _DATATYPE, _LANG = "_rdf:about", "_rdf:resource", "_rdf:datatype", "_xml:lang"
-_VERBATIM, _TEXT = "_xmlVerbatim", "_VALUE"
-_CHILD = ", ".join(f"`{part}`: string" for part in (_RESOURCE, _DATATYPE, _LANG, _VERBATIM, _TEXT))
+_VERBATIM, _TEXT, _NESTED = "_xmlVerbatim", "_VALUE", "xs_any"
+_CHILD = ", ".join(
+    f"`{part}`: string" for part in (_RESOURCE, _DATATYPE, _LANG, _VERBATIM, _TEXT, _NESTED)
+)
 
 _QUALIFIED_NAME = r"(?![Xx][Mm][Ll])[A-Za-z][A-Za-z0-9_-]*:[A-Za-z_][A-Za-z0-9_-]*"
 _ESCAPED_NAME = "hex:_"
@@ -56,76 +64,123 @@ def write_rdf_xml(
     mode: str = "errorifexists",
     namespaces: Mapping[str, str] = NAMESPACES,
     max_children: int = 50_000,
-) -> list[str]:
-    """Write the distinct statements as one document per task, and return their properties.
+    element: str = INDIVIDUAL,
+) -> None:
+    """Write the distinct statements as one document per task, each subject as an ``element``.
 
     An individual is one row for the writer and the reader. A subject with more than
     ``max_children`` statements is therefore described in several, which means the same in RDF.
     """
-    statements = materialize(graph.distinct(), "rdf-statements")
-    found = collect_bounded(statements.select("p").distinct(), MAX_PROPERTIES, "properties")
-    elements = _element_names(row.p for row in found)
     subject = F.col("s")
-    irregular = subject.rlike(_FORBIDDEN) | _in_namespace(subject, namespaces)
-    individuals = (
-        with_block(statements, ["s"], STATEMENT, max_children)
-        .withColumns(_shown("o_lex", "o_datatype", "o_lang"))
-        .withColumn("child", _child(namespaces))
-        .repartition("s", "block")
-        .groupBy("s", "block")
-        .agg(F.collect_list(F.struct("p", "child")).alias("children"))
-        .withColumns(_shown("s"))
-        .select(
-            _expanded(F.col("shown_s"), namespaces).alias(_ABOUT),
-            F.when(irregular, F.hex(subject)).alias(_VERBATIM),
-            *[_children_under(name).alias(element) for name, element in elements.items()],
+    irregular = ~survives_as_iri(subject, namespaces)
+    with scratch_tables(graph.sparkSession, "rdf-statements") as store:
+        statements = store(graph.distinct().withColumn("name", _element_name()))
+        individuals = (
+            with_block(statements, ["s"], STATEMENT, max_children)
+            .withColumns(_shown("o_lex", "o_datatype", "o_lang"))
+            .withColumn("child", _child(namespaces))
+            .repartition("s", "block")
+            .groupBy("s", "block", "name")
+            .agg(F.collect_list("child").alias("children"))
+            .groupBy("s", "block")
+            .agg(F.map_from_entries(F.collect_list(F.struct("name", "children"))).alias(_TEXT))
+            .withColumns(_shown("s"))
+            .select(
+                expanded(F.col("shown_s"), namespaces).alias(_ABOUT),
+                F.when(irregular, F.hex(subject)).alias(_VERBATIM),
+                _TEXT,
+            )
         )
-    )
-    prefixes = sorted({name.split(":")[0] for name in (_ROOT, _INDIVIDUAL, *elements.values())})
-    declared = " ".join(f'xmlns:{name}="{namespaces.get(name, name + ":")}"' for name in prefixes)
-    individuals.write.mode(mode).options(
-        rootTag=f"{_ROOT} {declared}", rowTag=_INDIVIDUAL, validateName=False
-    ).xml(folder)
-    return list(elements)
+        (prefixes,) = statements.agg(F.collect_set(F.substring_index("name", ":", 1))).first()
+        declared = {prefix: f"{prefix}:" for prefix in prefixes} | NAMESPACES | dict(namespaces)
+        write_elements(individuals, folder, element, mode, declared)
+
+
+def write_elements(
+    rows: DataFrame, folder: str, element: str, mode: str, namespaces: Mapping[str, str]
+) -> None:
+    """Write each row as an element, in documents that declare the namespaces."""
+    declared = " ".join(f'xmlns:{prefix}="{full}"' for prefix, full in sorted(namespaces.items()))
+    options = {"rootTag": f"{ROOT} {declared}", "rowTag": element, "validateName": False}
+    rows.write.mode(mode).options(**options).xml(folder)
 
 
 def read_rdf_xml(
-    spark: SparkSession,
-    path: str,
-    properties: Sequence[str] | None = None,
-    namespaces: Mapping[str, str] = NAMESPACES,
+    spark: SparkSession, path: str, namespaces: Mapping[str, str] = NAMESPACES
 ) -> DataFrame:
-    """The individuals' statements. Unless their properties are given, a first scan finds them.
+    """Parse files of flat individuals once into a table of statements, and log how many there are.
 
-    Ontology editors write the ontology's own properties without a prefix; they get ``OWN_PREFIX``.
+    `ontology_files` reads files that hold other elements too.
     """
-    elements = _element_names(properties).values() if properties else _elements_in(spark, path)
-    columns = [f"`{element}`" for element in elements]
-    fields = [f"{column} array<struct<{_CHILD}>>" for column in columns]
-    individuals = (
-        spark.read.schema(", ".join([f"`{_ABOUT}` string", f"{_VERBATIM} string", *fields]))
-        .options(rowTag=_INDIVIDUAL, ignoreSurroundingSpaces=False, mode="FAILFAST")
+    children = read_children(spark, path, [INDIVIDUAL], namespaces)
+    total, nested = children.agg(F.count("*"), F.count_if("is_nested")).first()
+    log.info("%s holds %d statements about individuals", path, total - nested)
+    if nested:
+        log.warning("Skipped %d nested elements", nested)
+    return children.where(~F.col("is_nested")).select(*STATEMENT)
+
+
+def read_elements(spark: SparkSession, path: str, element: str, schema: str) -> DataFrame:
+    """The elements of one kind that name a subject, with the children of the schema."""
+    rows = (
+        spark.read.schema(f"`{_ABOUT}` string, {_VERBATIM} string, {schema}")
+        .options(rowTag=element, ignoreSurroundingSpaces=False, mode="FAILFAST")
         .xml(path)
     )
-    by_property = F.arrays_zip(F.lit([*map(_property_of, elements)]), F.array(*columns))
-    subject = F.coalesce(F.unhex(_VERBATIM).cast("string"), _prefixed(F.col(_ABOUT), namespaces))
-    listed = by_property.cast(f"array<struct<p: string, children: array<struct<{_CHILD}>>>>")
-    return (
-        individuals.select(subject.alias("s"), *columns)
-        .select("s", F.inline(listed))
-        .select("s", "p", F.inline("children"))
-        .select("s", "p", _term(namespaces).alias("term"))
-        .select("s", "p", "term.*")
-    )
+    return rows.where(F.col(_ABOUT).isNotNull())
+
+
+def subject_of_element(namespaces: Mapping[str, str]) -> Column:
+    """The subject ``s`` of a row of `read_elements`."""
+    exact = F.unhex(_VERBATIM).cast("string")
+    return F.coalesce(exact, prefixed(F.col(_ABOUT), namespaces)).alias("s")
 
 
-def load_rdf_xml(
-    spark: SparkSession, path: str, properties: Sequence[str] | None = None
+def read_children(
+    spark: SparkSession, path: str, kinds: Sequence[str], namespaces: Mapping[str, str]
 ) -> DataFrame:
-    """Parse the files once into a table of statements, and log how many there are."""
-    statements = materialize(read_rdf_xml(spark, path, properties), "rdf-loaded")
-    log.info("%s holds %d statements", path, statements.count())
-    return statements
+    """A table with a statement for each child of some kinds of element, that element's ``kind``,
+    and ``is_nested`` if the child holds further elements.
+
+    Ontology editors write the ontology's own properties without a prefix; they get ``OWN_PREFIX``.
+    """
+
+    def scan(element: str, some: Sequence[str]) -> DataFrame:
+        columns = [f"`{name}`" for name in some]
+        schema = ", ".join(f"{column} array<struct<{_CHILD}>>" for column in columns)
+        properties = F.from_json(F.lit(json.dumps([*map(_property_of, some)])), "array<string>")
+        by_property = F.arrays_zip(properties, F.expr(f"array({', '.join(columns)})"))
+        listed = by_property.cast(f"array<struct<p: string, children: array<struct<{_CHILD}>>>>")
+        is_nested = F.col(_NESTED).isNotNull().alias("is_nested")
+        return (
+            read_elements(spark, path, element, schema)
+            .select(subject_of_element(namespaces), listed.alias("listed"))
+            .select("s", F.inline_outer("listed"))
+            .select("s", "p", F.inline("children"))
+            .select("s", "p", _term(namespaces).alias("term"), is_nested)
+            .select("s", "p", "term.*", F.lit(element).alias("kind"), "is_nested")
+        )
+
+    names = _child_names(spark, path) or [TYPE]
+    starts = range(0, len(names), _PROPERTIES_PER_SCAN)
+    with setting(spark, "spark.sql.caseSensitive", "true"):
+        scans = (scan(kind, names[at : at + _PROPERTIES_PER_SCAN]) for kind in kinds for at in starts)
+        return materialize(reduce(DataFrame.union, scans), "rdf-children")
+
+
+def survives_as_iri(name: Column, namespaces: Mapping[str, str]) -> Column:
+    """Whether a name comes back from an attribute unchanged, without its exact copy beside it."""
+    return ~name.rlike(_FORBIDDEN) & ~_in_namespace(name, namespaces)
+
+
+def expanded(name: Column, namespaces: Mapping[str, str]) -> Column:
+    """A prefixed name as a full IRI."""
+    return _swap_start(name, {f"{prefix}:": full for prefix, full in namespaces.items()})
+
+
+def prefixed(name: Column, namespaces: Mapping[str, str]) -> Column:
+    """A full IRI as a prefixed name, if it lies in one of the namespaces."""
+    return _swap_start(name, {full: f"{prefix}:" for prefix, full in namespaces.items()})
 
 
 def _shown(*columns: str) -> dict[str, Column]:
@@ -145,8 +200,8 @@ def _child(namespaces: Mapping[str, str]) -> Column:
         | ~(is_iri() | is_literal())
     )
     return F.struct(
-        F.when(is_iri(), _expanded(F.col("shown_o_lex"), namespaces)).alias(_RESOURCE),
-        _expanded(empty_as_null(F.col("shown_o_datatype")), namespaces).alias(_DATATYPE),
+        F.when(is_iri(), expanded(F.col("shown_o_lex"), namespaces)).alias(_RESOURCE),
+        expanded(empty_as_null(F.col("shown_o_datatype")), namespaces).alias(_DATATYPE),
         empty_as_null(F.col("shown_o_lang")).alias(_LANG),
         F.when(irregular, F.hex(F.to_json(object_term()))).alias(_VERBATIM),
         F.when(~is_iri(), F.col("shown_o_lex")).alias(_TEXT),
@@ -157,8 +212,8 @@ def _term(namespaces: Mapping[str, str]) -> Column:
     """The object term of an element: the inverse of ``_child``."""
     parts = (
         F.when(F.col(_RESOURCE).isNull(), "literal").otherwise("iri"),
-        F.coalesce(_prefixed(F.col(_RESOURCE), namespaces), _TEXT),
-        _prefixed(F.col(_DATATYPE), namespaces),
+        F.coalesce(prefixed(F.col(_RESOURCE), namespaces), _TEXT),
+        prefixed(F.col(_DATATYPE), namespaces),
         F.col(_LANG),
     )
     regular = [F.coalesce(p, F.lit("")).alias(name) for p, name in zip(parts, TERM, strict=True)]
@@ -166,32 +221,19 @@ def _term(namespaces: Mapping[str, str]) -> Column:
     return F.coalesce(F.from_json(F.unhex(_VERBATIM).cast("string"), schema), F.struct(*regular))
 
 
-def _children_under(predicate: str) -> Column:
-    return F.filter("children", lambda entry: entry["p"] == predicate)["child"]
-
-
-def _element_names(properties: Iterable[str]) -> dict[str, str]:
-    """Each property's element: its own name, or else its bytes in hexadecimal.
-
-    The latter is for a name that XML doesn't allow, or that Spark, which ignores case, would take
-    for that of another property.
-    """
-    elements, taken = {}, {_ROOT.lower(), _INDIVIDUAL.lower()}
-    for name in sorted(properties):
-        allowed = re.fullmatch(_QUALIFIED_NAME, name) and not name.startswith(_ESCAPED_NAME)
-        plain = allowed and name.lower() not in taken
-        elements[name] = name if plain else _ESCAPED_NAME + name.encode().hex()
-        taken.add(name.lower())
-    return elements
+def _child_names(spark: SparkSession, path: str) -> list[str]:
+    """The schema of the files: the names of the elements that may stand for properties."""
+    name = F.regexp_extract("value", r"\A([\p{L}_][^\s<>/`]*)[\s/>]", 1)
+    (names,) = spark.read.text(path, lineSep="<").agg(F.collect_set(name)).first()
+    return sorted(set(names) - {"", ROOT, *NODE_ELEMENTS})
 
 
-def _elements_in(spark: SparkSession, path: str) -> list[str]:
-    """The names of the elements that stand within an individual."""
-    pieces = spark.read.text(path, lineSep=f"<{_INDIVIDUAL}")
-    inside = F.regexp_extract("value", rf"(?s)\A(.*)</{_INDIVIDUAL}>", 1)
-    tags = F.explode(F.regexp_extract_all(inside, F.lit(r"<([^\s<>/!?]+)"))).alias("name")
-    found = collect_bounded(pieces.select(tags).distinct(), MAX_PROPERTIES, "properties")
-    return sorted(row.name for row in found)
+def _element_name() -> Column:
+    """A statement's element: its property, or that in hexadecimal if XML doesn't allow the name."""
+    name = F.col("p")
+    is_taken = name.startswith(_ESCAPED_NAME) | name.isin(ROOT, *NODE_ELEMENTS)
+    escaped = F.concat(F.lit(_ESCAPED_NAME), F.hex(name))
+    return F.when(matches(name, _QUALIFIED_NAME) & ~is_taken, name).otherwise(escaped)
 
 
 def _property_of(element: str) -> str:
@@ -200,14 +242,6 @@ def _property_of(element: str) -> str:
     return element if ":" in element else f"{OWN_PREFIX}:{element}"
 
 
-def _expanded(name: Column, namespaces: Mapping[str, str]) -> Column:
-    return _swap_start(name, {f"{prefix}:": full for prefix, full in namespaces.items()})
-
-
-def _prefixed(name: Column, namespaces: Mapping[str, str]) -> Column:
-    return _swap_start(name, {full: f"{prefix}:" for prefix, full in namespaces.items()})
-
-
 def _swap_start(name: Column, swaps: Mapping[str, str]) -> Column:
     cases = F.when(name.isNull(), name)
     for old, new in swaps.items():
