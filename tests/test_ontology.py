@@ -1,6 +1,11 @@
 """Mapping, querying, inference and validation of the knowledge graph."""
 
+from collections import defaultdict
+from itertools import permutations
+from xml.etree import ElementTree
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
@@ -10,7 +15,11 @@ from tests.support import (
     run_sql,
     write_tables,
 )
+from varietal.functions.terms import has_property
+from varietal.operators.triples import match_subjects
 from varietal.plans.ontology import queries, sql
+from varietal.plans.ontology.populate import import_ontology
+from varietal.sources.tables import SCHEMAS, local_table
 
 
 def quads(graph_name, text):
@@ -224,3 +233,130 @@ def test_classes_of_a_huge_country_need_no_pairs(spark, tmp_path, axioms):
     folder = write_tables(tmp_path, kg_triples=axioms + quads("company", text))
     classes = queries.populated_classes(spark, folder)
     assert classes.where("class_name = 'di:commonHqCountryBrewery'").count() == 60_000
+    groups = queries.shared_value_groups(spark, folder).groupBy("group_size").count()
+    assert_same_rows(groups, [(60_000, 60_000)])
+
+
+PAIRS = {
+    "di:competesWith": sql.COMPETITOR_PAIRS,
+    "di:hasSharedHqCountry": sql.SHARED_COUNTRY_PAIRS,
+    "di:hasSharedHqCity": sql.SHARED_CITY_PAIRS,
+    "di:hasSiblingCompany": sql.SIBLING_PAIRS,
+}
+
+
+def test_the_pairs_can_be_rebuilt_from_the_groups(spark, data_dir):
+    groups = defaultdict(list)
+    for *group, company, size in rows_of(queries.shared_value_groups(spark, data_dir)):
+        groups[*group, size].append(company)
+    assert all(len(members) == group[-1] > 1 for group, members in groups.items())
+    for link, pairs in PAIRS.items():
+        linked = (members for group, members in groups.items() if group[0] == link)
+        rebuilt = {pair for members in linked for pair in permutations(members, 2)}
+        assert_same_rows(rebuilt, run_sql(data_dir, pairs))
+
+
+def test_the_inferred_graph_is_the_closure_without_rule_given_links(spark, odd_dir):
+    closure = naive_closure(odd_dir, with_sources=True)
+    reverses = {(text, p, s) for s, p, kind, text, *_, derived in closure if kind == "iri" and not derived}
+    expected = [
+        row for row in closure if row[1] not in PAIRS or not row[-1] or (*row[:2], row[3]) in reverses
+    ]
+    assert len(expected) < len(closure)
+    assert_same_rows(queries.inferred_graph(spark, odd_dir), expected)
+
+
+def test_rules_apply_exactly_up_to_their_boundaries(spark, tmp_path, axioms):
+    cases = [
+        ("Coffeehouse", "revenue", "9999999.5", "1.0E7", "mostProfitableCaffeeHouse"),
+        ("Coffeehouse", "numberOfEmployees", "1500", "1501", "largeCoffeeEnterprise"),
+        ("Coffeehouse", "numberOfEmployees", "7000", "6999", "largeCoffeeEnterprise"),
+        ("Coffeehouse", "numberOfLocations", "100", "+101", "coffeeHouseChains"),
+        ("brewery", "foundingYear", "1936", "1935", "retroBrewery"),
+        ("brewery", "numberOfEmployees", "500", "501", "mediumBreweryEnterprise"),
+    ]
+    text = "\n".join(
+        f'di:{side}{n} rdf:type di:{trade}\ndi:{side}{n} di:{predicate} "{value}"'
+        for n, (trade, predicate, *values, _) in enumerate(cases)
+        for side, value in zip(("outside", "inside"), values, strict=True)
+    )
+    folder = write_tables(tmp_path, kg_triples=axioms + quads("company", text))
+    found = queries.coffeehouse_rule_classes(spark, folder).union(queries.brewery_rule_classes(spark, folder))
+    assert_same_rows(found, [(f"di:inside{n}", f"di:{case[-1]}") for n, case in enumerate(cases)])
+
+
+def test_reports_run_on_the_saved_graph(spark, odd_dir, tmp_path):
+    populated = rows_of(run_sql(odd_dir, f"SELECT 'company', * FROM ({sql.POPULATED_GRAPH})"))
+    folder = write_tables(tmp_path / "populated", kg_triples=populated)
+    summary = {row[0]: row[1:] for row in rows_of(queries.report_run(spark, odd_dir, str(tmp_path)))}
+    assert summary.pop("kg_populate")[0] == len(populated) and len(summary) == 3
+    for name, (count, path) in summary.items():
+        expected = run_sql(folder, getattr(sql, name.removeprefix("kg_").upper()))
+        assert count == len(expected) and path.startswith(str(tmp_path))
+        assert_same_rows(spark.read.parquet(path), expected)
+
+
+def test_an_ontology_makes_a_round_trip(spark, tmp_path, axioms):
+    beyond_the_forms = """
+        di:revenue rdfs:range di:amount
+        di:twice ax:baseClass di:brewery
+        di:twice ax:baseClass di:Coffeehouse
+        di:twice owl:onProperty di:competesWith
+        di:odd ax:domainAnyOf "a literal"
+        """
+    rows = axioms + quads("axioms", beyond_the_forms) + COMPANIES
+    folder = write_tables(tmp_path, kg_triples=rows + SOURCES)
+    assert_same_rows(queries.ontology_round_trip(spark, folder, str(tmp_path)), set(rows))
+    roots = [ElementTree.parse(file).getroot() for file in tmp_path.glob("owl/*.xml")]
+    written = {node.tag.rpartition("}")[2] for root in roots for node in root.iter()}
+    assert written >= {"unionOf", "intersectionOf", "Restriction", "DatatypeProperty", "Description"}
+
+
+def test_a_hand_written_ontology_feeds_inference_and_reports_what_it_skips(spark, tmp_path, caplog):
+    (tmp_path / "shop.owl").write_text(
+        """<?xml version="1.0"?>
+        <rdf:RDF xmlns:rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#" xmlns="urn:s#"
+                 xmlns:owl="http://www.w3.org/2002/07/owl#"
+                 xmlns:rdfs="http://www.w3.org/2000/01/rdf-schema#">
+          <owl:Ontology rdf:about="urn:s"/> <!-- a comment -->
+          <owl:Class rdf:about="urn:s#firm"/>
+          <owl:Class rdf:about="urn:s#pub">
+            <owl:equivalentClass><owl:Class><owl:intersectionOf rdf:parseType="Collection">
+              <rdf:Description rdf:about="urn:s#firm"/>
+              <owl:Restriction>
+                <owl:onProperty rdf:resource="urn:s#sells"/>
+                <owl:minQualifiedCardinality rdf:datatype="urn:int">1</owl:minQualifiedCardinality>
+                <owl:onClass rdf:resource="urn:s#beer"/>
+              </owl:Restriction>
+            </owl:intersectionOf></owl:Class></owl:equivalentClass>
+            <rdfs:subClassOf><owl:Restriction><owl:hasValue>1</owl:hasValue></owl:Restriction>
+            </rdfs:subClassOf>
+            <rdfs:subClassOf rdf:resource="urn:s#firm"/>
+          </owl:Class>
+          <rdf:Description rdf:about="urn:s#inn"><rdf:type rdf:resource="urn:s#pub"/>
+          </rdf:Description>
+          <rdf:Description><body><rdf:Description><of>a rule</of></rdf:Description></body>
+          </rdf:Description>
+        </rdf:RDF>"""
+    )
+    imported = import_ontology(spark, f"{tmp_path}/shop.owl", str(tmp_path), namespaces={"di": "urn:s#"})
+    axioms = """
+        di:pub rdfs:subClassOf di:firm
+        di:pub ax:baseClass di:firm
+        di:pub owl:onProperty di:sells
+        di:pub owl:someValuesFrom di:beer
+        """
+    assert_same_rows(imported, quads("axioms", axioms) + quads("company", "di:inn rdf:type di:pub"))
+    supertypes = [("di:inn", "di:pub", True), ("di:inn", "di:firm", False)]
+    assert_same_rows(queries.supertypes(spark, str(tmp_path)), supertypes)
+    skipped = ("nested rdfs:subClassOf", "owl:Ontology", "rdf:Description")
+    reported = sorted(message for message in caplog.messages if message.startswith("Skipped"))
+    assert reported == [f"Skipped 1 of {element}" for element in skipped]
+
+
+def test_the_combinations_of_one_subject_spread_over_tasks(spark):
+    text = "\n".join(f"di:hot di:{name} di:{n}" for name in "abc" for n in range(100))
+    graph = local_table(spark, quads("company", text), SCHEMAS["kg_triples"])
+    solutions = match_subjects(graph, [], {name: has_property(f"di:{name}") for name in "abc"})
+    by_task = [count for _, count in solutions.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 100**3 and max(by_task) < 100**3 / 3

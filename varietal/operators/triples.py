@@ -36,8 +36,9 @@ def match_subjects(
     column is a struct of the statement's property, its object and that object's ``number``; it is
     null for an optional condition that nothing meets. Alternatives are conditions joined by ``|``.
 
-    The graph is scanned once. A subject with very many statements under one condition has those
-    dealt into blocks and its others repeated in each block, so that its combinations spread out.
+    The graph is scanned once. A subject with more than ``block_size`` combinations has the
+    statements of its largest condition dealt into blocks and its others repeated in each block, so
+    that the combinations spread over tasks however few statements they come from.
     """
     optional = optional or {}
     named = {**required, **optional}
@@ -73,14 +74,21 @@ def construct(solutions: DataFrame, *templates: Column) -> DataFrame:
 
 def _in_blocks(matches: DataFrame, block_size: int) -> DataFrame:
     """Add ``block``, and as ``dealt`` the largest part of a subject that needs several blocks."""
+    needed = F.ceil(F.least(F.product("count") / block_size, F.max("count"))).alias("blocks")
     large = computed_lookup(
         matches.groupBy("s", "part")
-        .agg(F.ceil(F.count("*") / block_size).alias("needed"))
-        .where(F.col("needed") > 1)
+        .count()
+        .where(F.col("count") > 1)
         .groupBy("s")
-        .agg(F.max("needed").alias("blocks"), F.max_by("part", "needed").alias("dealt"))
+        .agg(needed, F.max_by("part", "count").alias("dealt"))
+        .where(F.col("blocks") > 1)
     )
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.when(F.col("part") == F.col("dealt"), F.array(F.pmod(F.xxhash64("found"), blocks)))
     block = F.explode(own.otherwise(F.sequence(F.lit(0), blocks - 1)))
-    return matches.join(large, "s", "left").withColumn("block", block)
+    blocked = matches.join(large, "s", "left").withColumn("block", block)
+    if large.isEmpty():
+        return blocked
+    # With a stated number, Spark doesn't merge the partitions again for having little input.
+    partitions = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocked.repartition(partitions, "s", "block")

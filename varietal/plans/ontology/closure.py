@@ -49,6 +49,19 @@ def all_classes(graph: DataFrame, axioms: Axioms) -> DataFrame:
     return inference.with_supertypes(closure.types, axioms).select(*TYPED)
 
 
+def inferred_graph(graph: DataFrame, axioms: Axioms) -> DataFrame:
+    """`materialized_graph` without the links of the pair rules, so it grows only with the input.
+
+    Of those links it keeps the stated ones and their mirror images. All of them still feed the
+    other rules, and `rules.groups_by_rule` gives them in linear form.
+    """
+    stated = materialize(graph, "stated")
+    closure, is_rule_link = _close(stated, axioms), F.col("p").isin(*_RULE_LINKS)
+    mirrored = _as_statements(inference.mirrored_links(stated, axioms.mirrors()))
+    added = closure.added.where(~is_rule_link).unionByName(mirrored.where(is_rule_link))
+    return _with_additions(stated, closure._replace(added=added), axioms)
+
+
 def materialized_graph(graph: DataFrame, axioms: Axioms) -> DataFrame:
     """The statements and all that they imply; ``derived`` marks the additions."""
     stated = materialize(graph, "stated")
@@ -157,19 +170,23 @@ def _defined_by(link: Column, definitions: Sequence[Definition]) -> Column:
 
 def _spelled_out(stated: DataFrame, closure: _Closure, axioms: Axioms) -> DataFrame:
     """Everything that holds, each statement once, and whether it is ``derived``."""
-    typed = inference.with_supertypes(closure.types, axioms).select(*TYPED).toDF("s", "o")
-    types = _as_statements(typed.withColumn("p", F.lit(TYPE)))
     # The rule-given links are by far the most and already distinct, so they skip the last shuffle.
     graph = stated.unionByName(closure.added)
     rule_given = _as_statements(rules.rule_links(graph, closure.members, PAIR_RULES)).join(
         graph.where(F.col("p").isin(*_RULE_LINKS)), list(STATEMENT), "left_anti"
     )
+    others = _with_additions(stated, closure, axioms)
+    return others.unionByName(rule_given.withColumn("derived", F.lit(True)))
+
+
+def _with_additions(stated: DataFrame, closure: _Closure, axioms: Axioms) -> DataFrame:
+    typed = inference.with_supertypes(closure.types, axioms).select(*TYPED).toDF("s", "o")
+    types = _as_statements(typed.withColumn("p", F.lit(TYPE)))
     return (
         stated.withColumn("derived", F.lit(False))
         .unionByName(closure.added.unionByName(types).withColumn("derived", F.lit(True)))
         .groupBy(*STATEMENT)
         .agg(F.bool_and("derived").alias("derived"))
-        .unionByName(rule_given.withColumn("derived", F.lit(True)))
     )
 
 

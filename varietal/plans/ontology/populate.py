@@ -1,14 +1,29 @@
-"""Populate the stored graph from both sources, in two stages that a restart can pick up."""
+"""Fill the stored graph: from both sources, or from the files of an ontology editor."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varietal.functions.terms import STATEMENT_SCHEMA
+from varietal.operators.concurrency import run_concurrently
 from varietal.operators.triples import named_graphs
+from varietal.plans.ontology import reports
 from varietal.plans.ontology.mapping import map_breweries, map_coffeehouses
-from varietal.sources.folders import is_finished
-from varietal.sources.rdf_xml import read_rdf_xml, write_rdf_xml
+from varietal.sources.folders import is_finished, save_table
+from varietal.sources.ontology_files import read_ontology
+from varietal.sources.rdf_xml import NAMESPACES, read_rdf_xml, write_rdf_xml
+from varietal.sources.tables import local_table, read_table
+
+log = logging.getLogger(__name__)
 
 AXIOMS, COMPANIES, ENCYCLOPEDIA, FACT_BASE = "axioms", "company", "encyclopedia", "factbase"
+REPORTS = {
+    "kg_coffeehouses_by_revenue": reports.coffeehouses_by_revenue,
+    "kg_multi_listed_breweries": reports.multi_listed_breweries,
+    "kg_established_employers": reports.established_employers,
+}
 
 
 def mapped_sources(quads: DataFrame) -> DataFrame:
@@ -33,4 +48,47 @@ def populate(quads: DataFrame, folder: str) -> DataFrame:
         merged.write.parquet(stage, mode="overwrite")
     breweries = map_breweries(named_graphs(quads, FACT_BASE))
     graph = spark.read.schema(STATEMENT_SCHEMA).parquet(stage).unionByName(breweries)
-    return read_rdf_xml(spark, result, write_rdf_xml(graph, result, mode="overwrite"))
+    write_rdf_xml(graph, result, mode="overwrite")
+    return read_rdf_xml(spark, result)
+
+
+def populate_and_report(quads: DataFrame, folder: str) -> DataFrame:
+    """`populate`, then store each of ``REPORTS`` on the saved graph as ``<folder>/<name>``.
+
+    Returns ``(job_name, row_count, output_path)`` for the graph and for each report.
+    """
+    loaded = populate(quads, folder)
+
+    def report(name: str) -> tuple[str, int, str]:
+        path = f"{folder}/{name}"
+        return name, save_table(REPORTS[name](loaded), path, mode="overwrite").count(), path
+
+    saved = ("kg_populate", loaded.count(), f"{folder}/populated")
+    summary = [saved, *run_concurrently(quads.sparkSession, report, list(REPORTS))]
+    schema = "job_name string, row_count bigint, output_path string"
+    return local_table(quads.sparkSession, summary, schema)
+
+
+def import_ontology(
+    spark: SparkSession,
+    path: str,
+    data_dir: str,
+    graph_name: str = COMPANIES,
+    namespaces: Mapping[str, str] = NAMESPACES,
+) -> DataFrame:
+    """Append RDF/XML files to the ``kg_triples`` of a folder of tables, and return that table.
+
+    Classes and properties go to the graph of axioms, and all else to ``graph_name``. The number of
+    statements is logged, and so is every kind of element that was skipped, with its count.
+    """
+    axioms, facts, skipped = read_ontology(spark, path, namespaces)
+    first, second = (
+        graph.select(F.lit(name).alias("graph_name"), "*")
+        for name, graph in ((AXIOMS, axioms), (graph_name, facts))
+    )
+    first.union(second).write.parquet(f"{data_dir}/kg_triples.parquet", mode="append")
+    quads = read_table(spark, data_dir, "kg_triples")
+    log.info("%s now holds %d statements", data_dir, quads.count())
+    for element, count in skipped.toLocalIterator():
+        log.warning("Skipped %d of %s", count, element)
+    return quads

@@ -1,4 +1,7 @@
-"""Knowledge graph results straight from a folder of Parquet tables."""
+"""Knowledge graph results straight from a folder of Parquet tables.
+
+What a query stores besides its result goes below ``output``, by default a new working folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +18,9 @@ from varietal.plans.ontology import (
 )
 from varietal.plans.ontology.axioms import Axioms
 from varietal.plans.ontology.populate import AXIOMS, COMPANIES, ENCYCLOPEDIA, FACT_BASE
-from varietal.sources.folders import materialize, work_folder
-from varietal.sources.rdf_xml import load_rdf_xml, write_rdf_xml
+from varietal.sources.folders import materialize, output_folder, save_table
+from varietal.sources.ontology_files import write_ontology
+from varietal.sources.rdf_xml import read_rdf_xml, write_rdf_xml
 from varietal.sources.tables import read_table
 
 
@@ -30,15 +34,29 @@ def mapped_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping.map_breweries(_graph(spark, data_dir, FACT_BASE))
 
 
-def populated_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def populated_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored graph and its axioms with both sources added, as saved to RDF/XML."""
-    return populate.populate(_quads(spark, data_dir), work_folder(spark, "ontology"))
+    return populate.populate(_quads(spark, data_dir), output_folder(spark, output, "ontology"))
+
+
+def report_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Populate and save the graph, store the three company reports on it, and count their rows."""
+    folder = output_folder(spark, output, "ontology")
+    return populate.populate_and_report(_quads(spark, data_dir), folder)
 
 
-def rdf_xml_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def rdf_xml_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The company graph, stored as RDF/XML files and loaded from them."""
-    folder = work_folder(spark, "rdf-xml")
-    return load_rdf_xml(spark, folder, write_rdf_xml(_graph(spark, data_dir), folder))
+    folder = output_folder(spark, output, "rdf-xml")
+    write_rdf_xml(_graph(spark, data_dir), folder)
+    return read_rdf_xml(spark, folder)
+
+
+def ontology_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The axioms and the company graph, exported as OWL files and imported into a new table."""
+    files, tables = (output_folder(spark, output, name) for name in ("owl", "imported"))
+    write_ontology(_graph(spark, data_dir, AXIOMS), _graph(spark, data_dir), files)
+    return populate.import_ontology(spark, files, tables)
 
 
 def coffeehouse_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +130,11 @@ def brewery_rule_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.classes_by_rule(*_ontology(spark, data_dir), rules.BREWERY_RULES)
 
 
+def shared_value_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of companies that share a product, a country, a city or a parent."""
+    return rules.groups_by_rule(*_ontology(spark, data_dir), rules.PAIR_RULES)
+
+
 def competitor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies of one trade that offer the same product."""
     return rules.pairs_by_rule(*_ontology(spark, data_dir), rules.COMPETITORS)
@@ -137,18 +160,28 @@ def defined_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return closure.defined_classes(*_ontology(spark, data_dir))
 
 
-def materialized_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialized_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The canonical company graph with all that it implies, as written to a table."""
     graph, axioms = _ontology(spark, data_dir)
     closed = closure.materialized_graph(identity.canonical_graph(graph), axioms)
-    return materialize(closed, "materialized-graph")
+    return save_table(closed, output_folder(spark, output, "materialized-graph"))
+
+
+def inferred_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The populated, canonical graph with all that it implies but pair links, as a table."""
+    inferred = closure.inferred_graph(*_populated_ontology(spark, data_dir))
+    return save_table(inferred, output_folder(spark, output, "inferred-graph"))
 
 
 def populated_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity's classes after both sources are added and identities merged."""
+    return closure.all_classes(*_populated_ontology(spark, data_dir))
+
+
+def _populated_ontology(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Axioms]:
     graph, axioms = _ontology(spark, data_dir)
     mapped = materialize(populate.mapped_sources(_quads(spark, data_dir)), "mapped")
-    return closure.all_classes(identity.canonical_graph(graph.unionByName(mapped)), axioms)
+    return identity.canonical_graph(graph.unionByName(mapped)), axioms
 
 
 def _quads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from varietal.functions.terms import TERM, iri, is_iri, numeric_value, object_term
 from varietal.operators.joins import as_lookup
 from varietal.operators.pairs import partner_pairs
+from varietal.operators.salting import with_group_aggregates
 from varietal.plans.ontology.axioms import Axioms
 from varietal.plans.ontology.inference import TYPED, memberships, stated_types
 from varietal.sources.folders import materialize
@@ -160,6 +161,19 @@ def classes_by_rule(graph: DataFrame, axioms: Axioms, rules: Sequence[ClassRule]
     return types.withColumnRenamed("entity", "company")
 
 
+def groups_by_rule(graph: DataFrame, axioms: Axioms, rules: Sequence[PairRule]) -> DataFrame:
+    """Each company in each group of two or more that share a value, with the group's size.
+
+    This holds all that `pairs_by_rule` does, in one row per member instead of one per pair.
+    """
+    members = memberships(stated_types(graph), axioms, {rule.among for rule in rules} - {None})
+    holders = shared_values(graph, as_lookup(members), rules).drop("classes")
+    group = ["link", *SHARED_VALUE]
+    sized = with_group_aggregates(holders, group, {"group_size": F.count("*")}, ["entity"])
+    shared = sized.where(F.col("group_size") > 1).select(*group, "entity", "group_size")
+    return shared.withColumnsRenamed({"among": "member_class", "entity": "company"})
+
+
 def pairs_by_rule(graph: DataFrame, axioms: Axioms, rules: Sequence[PairRule]) -> DataFrame:
     """``(company, other_company)``: what one application of rules for the same link gives."""
     members = memberships(stated_types(graph), axioms, {rule.among for rule in rules} - {None})
