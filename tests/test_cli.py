@@ -56,7 +56,7 @@ def test_allergen_models_are_compared_from_files(spark, run, tmp_path):
 def test_trips_take_their_locations_from_the_environment(spark, run, monkeypatch, tmp_path):
     monkeypatch.setenv("VARIETAL_INPUT", str(tmp_path))
     monkeypatch.setenv("VARIETAL_OUTPUT", str(tmp_path / "out"))
-    run("trips", "--stamp", "monday", "--split-files")
+    run("trips", "--stamp", "monday")
     run("trips", "--stamp", "monday", "--redo", "trips_evening_by_borough")
     stored = spark.read.parquet(str(tmp_path / "out/monday/trips_evening_by_borough"))
     assert_same_rows(stored, [("Brooklyn", "evening", 1)])

@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from varietal import plans
 from varietal.plans.dishes import dataset, features, models
@@ -18,14 +17,15 @@ from varietal.plans.economies.growth import DEFAULT_YEARS, Years
 from varietal.plans.emissions import records
 from varietal.plans.emissions.catalog import load_catalog
 from varietal.plans.markets.prices import DEFAULT_PERIOD, Period, PriceTable
-from varietal.plans.ontology.populate import COMPANIES, populate
+from varietal.plans.ontology.populate import COMPANIES, import_ontology, populate_and_report
 from varietal.plans.trips import jobs
 from varietal.plans.trips.enrichment import read_trip_csv, read_zone_csv
 from varietal.plans.zones import zone_graph
 from varietal.session import build_session
 from varietal.sources import rdf_xml
+from varietal.sources.csv_files import read_csv
 from varietal.sources.photo_files import decode_pam, decode_with_pillow
-from varietal.sources.tables import read_table
+from varietal.sources.tables import local_table, read_table
 from varietal.streaming.emissions import CarbonTotalStream, RecordStream
 from varietal.streaming.ontology import MappedGraphStream
 from varietal.streaming.predictions import LearningCurveStream
@@ -68,6 +68,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute one result from the Parquet tables in the input and save it to a new folder."""
     function = available_queries()[options.name]
+    files = options.files or f"{options.output}-files"
     offered = {
         "period": Period(options.first_day, options.last_day),
         "years": Years(options.first_year, options.last_year),
@@ -75,6 +76,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         "epoch": options.epoch,
         "quarantine": f"{options.output}-quarantine",
         "progress": f"{options.output}-progress",
+        "output": files,
+        "graph": f"{files}/graph",
+        "run": jobs.TripRun(spark, files, options.stamp, enriched_format="parquet"),
     }
     accepted = inspect.signature(function).parameters
     settings = {name: value for name, value in offered.items() if name in accepted}
@@ -84,8 +88,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _trips(spark: SparkSession, options: argparse.Namespace) -> None:
     """Enrich ride_trips.csv with taxi_zones.csv and run the reports; a stamp resumes its run."""
     run = jobs.TripRun(spark, options.output, options.stamp, options.enriched_format)
-    whole_files = not options.split_files
-    trips = read_trip_csv(spark, f"{options.input}/ride_trips.csv", multiLine=whole_files)
+    trips = read_trip_csv(spark, f"{options.input}/ride_trips.csv")
     zones = read_zone_csv(spark, f"{options.input}/taxi_zones.csv")
     if options.redo is None:
         run.run_all(trips, zones).show(truncate=False)
@@ -94,7 +97,7 @@ def _trips(spark: SparkSession, options: argparse.Namespace) -> None:
         run.write_enriched(trips, zones)
     else:
         run.write_report(options.redo)
-    run.count_rows(options.redo)
+        run.count_rows(options.redo)
 
 
 def _zones(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,16 +112,15 @@ def _zones(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _populate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Map both sources into the stored graph and save it as RDF/XML; a rerun resumes."""
-    populate(read_table(spark, options.input, "kg_triples"), options.output)
+    """Map both sources into the graph, save it as RDF/XML and report on it; a rerun resumes."""
+    quads = read_table(spark, options.input, "kg_triples")
+    populate_and_report(quads, options.output).show(truncate=False)
 
 
 def _import_rdf(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append the individuals of RDF/XML files to the output's kg_triples, as one named graph."""
+    """Append the axioms and statements of RDF/XML files to the output's kg_triples."""
     namespaces = rdf_xml.NAMESPACES | {rdf_xml.OWN_PREFIX: options.namespace}
-    statements = rdf_xml.read_rdf_xml(spark, options.input, namespaces=namespaces)
-    quads = statements.select(F.lit(options.graph).alias("graph_name"), "*")
-    quads.write.parquet(f"{options.output}/kg_triples.parquet", mode="append")
+    import_ontology(spark, options.input, options.output, options.graph, namespaces)
 
 
 def _merge_prices(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -137,6 +139,16 @@ def _merge_events(spark: SparkSession, options: argparse.Namespace) -> None:
         table.submit(events, catalog, options.form_report)
 
 
+def _records(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete and then fetch names in the stored records of the input, and save the answers."""
+    schema = "customer_name string"
+    lists = (
+        read_csv(spark, path, schema) if path else local_table(spark, [], schema)
+        for path in (options.delete, options.fetch)
+    )
+    records.RecordTable(spark, options.input).delete_and_fetch(*lists).write.parquet(options.output)
+
+
 def _allergens(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare the allergen classifiers on the input's dishes.csv and photos/*.jpg."""
     dishes, photos = dataset.read_collection(spark, options.input, DECODERS[options.decoder])
@@ -150,7 +162,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if not issubclass(stream, TripStream):
         job = stream(spark, options.output)
     elif options.zones:
-        job = stream(spark, options.output, read_zone_csv(spark, options.zones))
+        zones = read_zone_csv(spark, options.zones)
+        job = stream(spark, options.output, zones, options.header, options.split_files)
     else:
         raise SystemExit("A trip stream needs --zones.")
     job.start(options.input, options.files_per_batch, options.interval).awaitTermination()
@@ -178,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"{name}\n    {function.__doc__}" for name, function in queries.items())
     query = add("query", _query, epilog=listing)
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("--files", help="for what it stores besides; by default <output>-files")
     query.add_argument("--first-year", type=int, default=DEFAULT_YEARS.first_year)
     query.add_argument("--last-year", type=int, default=DEFAULT_YEARS.last_year)
     query.add_argument("--seed", type=int, default=0)
@@ -187,10 +201,10 @@ def _parser() -> argparse.ArgumentParser:
         dated.add_argument("--last-day", type=date.fromisoformat, default=DEFAULT_PERIOD.last_day)
 
     trips = add("trips", _trips)
-    trips.add_argument("--stamp", default=jobs.new_stamp(), help="by default the current time")
+    for stamped in (query, trips):
+        stamped.add_argument("--stamp", default=jobs.new_stamp(), help="by default the time")
     trips.add_argument("--redo", choices=[jobs.ENRICHED, *jobs.REPORTS], help="rerun just this job")
     trips.add_argument("--enriched-format", choices=["csv", "parquet"], default="csv")
-    trips.add_argument("--split-files", action="store_true", help="no trip field has a line break")
 
     add("zones", _zones)
     add("populate", _populate)
@@ -201,11 +215,16 @@ def _parser() -> argparse.ArgumentParser:
     )
     events = add("merge-events", _merge_events)
     events.add_argument("--form-report", help="also store the forms, and report their fate here")
+    by_name = add("records", _records)
+    for action in ("delete", "fetch"):
+        by_name.add_argument(f"--{action}", help=f"a header CSV of the names to {action}")
     add("allergens", _allergens).add_argument("--decoder", choices=DECODERS, default="pillow")
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--zones", help="the zone CSV, for the trip streams")
+    stream.add_argument("--header", nargs="+", help="the columns of the trip files")
+    stream.add_argument("--split-files", action="store_true", help="no trip field has a line break")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
     return parser
