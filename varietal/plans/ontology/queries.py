@@ -18,7 +18,7 @@ from varietal.plans.ontology import (
 )
 from varietal.plans.ontology.axioms import Axioms
 from varietal.plans.ontology.populate import AXIOMS, COMPANIES, ENCYCLOPEDIA, FACT_BASE
-from varietal.sources.folders import materialize, output_folder, save_table
+from varietal.sources.folders import materialize, output_folder, save_result_only
 from varietal.sources.ontology_files import write_ontology
 from varietal.sources.rdf_xml import read_rdf_xml, write_rdf_xml
 from varietal.sources.tables import read_table
@@ -163,19 +163,29 @@ def defined_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialized_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The canonical company graph with all that it implies, as written to a table."""
     graph, axioms = _ontology(spark, data_dir)
-    closed = closure.materialized_graph(identity.canonical_graph(graph), axioms)
-    return save_table(closed, output_folder(spark, output, "materialized-graph"))
+    return save_result_only(
+        spark,
+        lambda: closure.materialized_graph(identity.canonical_graph(graph), axioms),
+        output_folder(spark, output, "materialized-graph"),
+    )
 
 
 def inferred_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The populated, canonical graph with all that it implies but pair links, as a table."""
-    inferred = closure.inferred_graph(*_populated_ontology(spark, data_dir))
-    return save_table(inferred, output_folder(spark, output, "inferred-graph"))
+    return save_result_only(
+        spark,
+        lambda: closure.inferred_graph(*_populated_ontology(spark, data_dir)),
+        output_folder(spark, output, "inferred-graph"),
+    )
 
 
-def populated_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def populated_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every entity's classes after both sources are added and identities merged."""
-    return closure.all_classes(*_populated_ontology(spark, data_dir))
+    return save_result_only(
+        spark,
+        lambda: closure.all_classes(*_populated_ontology(spark, data_dir)),
+        output_folder(spark, output, "classes"),
+    )
 
 
 def _populated_ontology(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Axioms]:

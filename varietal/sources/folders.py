@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ log = logging.getLogger(__name__)
 
 _COMMIT_MARKER = "_SUCCESS"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The folder that takes all working folders while `save_result_only` runs.
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -36,11 +39,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_enclosing_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
-    """Where a job delivers something: ``<output>/<name>``, or else a working folder that it logs."""
+    """Log and return where a job delivers something: ``<output>/<name>``, or a working folder."""
     folder = f"{output}/{name}" if output else work_folder(spark, name)
     log.info("%s goes to %s", name, folder)
     return folder
@@ -107,12 +110,28 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     They go to a new folder, which is then removed. Each step's shuffle files are released as soon
     as its table is written, so the executors' disks hold one step at a time.
     """
+    with _removed_afterwards(spark, purpose) as folder, setting(spark, _SHUFFLE_CLEANUP, "true"):
+        yield lambda rows: save_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def save_result_only(spark: SparkSession, job: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """Save what a job returns, and then remove every table that it materialized on the way."""
+    with _removed_afterwards(spark, "steps") as steps:
+        token = _enclosing_folder.set(steps)
+        try:
+            return save_table(job(), folder)
+        finally:
+            _enclosing_folder.reset(token)
+
+
+@contextmanager
+def _removed_afterwards(spark: SparkSession, purpose: str) -> Iterator[str]:
     folder = work_folder(spark, purpose)
+    files, made_here = _locate(spark, folder)
+    files.mkdirs(made_here)
     try:
-        with setting(spark, _SHUFFLE_CLEANUP, "true"):
-            yield lambda rows: save_table(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
-        files, made_here = _locate(spark, folder)
         files.delete(made_here, True)
 
 
