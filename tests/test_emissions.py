@@ -169,14 +169,16 @@ def test_large_factors_give_exact_carbon_or_a_reject(spark, tmp_path):
     cases = [(2e9, "1"), (1e9 + 0.5, "1"), (1e15, "0.000001"), (5e24, "0.000001"), (1e19, "1")]
     cases += [(1e300, "0"), (1e300, "999999999")]
     models = [(str(n), model(str(n), 1, factor)) for n, (factor, _) in enumerate(cases)]
+    forms = [request(n, "cy", "A", str(n), "1", miles, "mi") for n, (_, miles) in enumerate(cases)]
     folder = write_tables(
         tmp_path,
         vehicle_catalog=[CATALOG[0], ("vehicle_makes/a/vehicle_models", listing(*models))],
-        emission_events=[request(n, "cy", "A", str(n), "1", c[1], "mi") for n, c in enumerate(cases)],
+        emission_events=forms,
     )
     grams = [2 * 10**9, 10**9 + 1, 10**9, 5 * 10**18, None, 0, None]
+    estimated = queries.journey_estimates(spark, folder, str(tmp_path))
     assert_same_rows(
-        queries.journey_estimates(spark, folder, str(tmp_path)).select("event_id", "status", "carbon_g"),
+        estimated.select("event_id", "status", "carbon_g"),
         [(n, "out_of_range" if g is None else "ok", g) for n, g in enumerate(grams)],
     )
     assert (tmp_path / "estimates/outcome=rejected").is_dir()
@@ -185,13 +187,13 @@ def test_large_factors_give_exact_carbon_or_a_reject(spark, tmp_path):
 def test_attributes_are_typed_strictly(spark):
     events = [
         store(1, "a", vehicle_make={"x": 1}, vehicle_model=[1], estimated_at="20240301T120000Z"),
-        store(2, "a", vehicle_make='{"x":1}', vehicle_model="[1]", estimated_at="20240301T1330+0130"),
+        store(2, "a", vehicle_make="{}", vehicle_model="[1]", estimated_at="20240301T1330+0130"),
         store(3, "a", vehicle_make="A", carbon_kg="1e999", estimated_at="2024-03-01T07:00:00,0-05"),
     ]
     parsed = estimates.ingest_responses(local_table(spark, events, SCHEMAS["emission_events"]))
     assert_same_rows(
         parsed.select("event_id", "vehicle_make", "vehicle_model", "carbon_kg", "estimated_at"),
-        [(1, None, None, None, NOON), (2, '{"x":1}', "[1]", None, NOON), (3, "A", None, None, NOON)],
+        [(1, None, None, None, NOON), (2, "{}", "[1]", None, NOON), (3, "A", None, None, NOON)],
     )
 
 
@@ -205,7 +207,7 @@ def test_names_are_deleted_and_then_fetched_from_the_stored_table(spark, tmp_pat
     table.merge(changes)
     answers = table.delete_and_fetch(names("ann", "ann", "Bob", None), names("ann", "bob", ""))
     assert_same_rows(
-        answers.select("op", "customer_name", "found", "status_code", "stored_event_id", "carbon_g"),
+        answers.select(*answers.columns[:5], "carbon_g"),
         [
             ("delete", "ann", True, 200, None, None),
             ("delete", "Bob", False, 404, None, None),

@@ -145,7 +145,7 @@ def test_the_classifier_learns_and_records_its_progress(spark, sample_dir, tmp_p
     accuracy = (result.predicted_label == result.label).groupby(result.split_name).mean()
     assert accuracy["test"] >= 0.55
 
-    progress = spark.read.parquet(str(tmp_path / "progress")).sort("epoch_no", "split_name").collect()
+    progress = spark.read.parquet(f"{tmp_path}/progress").sort("epoch_no", "split_name").collect()
     assert [row.epoch_no for row in progress] == [0, 0, 1, 1, 2, 2, 3, 3]
     assert progress[-1].step_losses[-1] < progress[0].step_losses[0] / 2
     assert [row.accuracy for row in progress[-2:]] == pytest.approx(list(accuracy))

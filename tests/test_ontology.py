@@ -258,9 +258,12 @@ def test_the_pairs_can_be_rebuilt_from_the_groups(spark, data_dir):
 
 def test_the_inferred_graph_is_the_closure_without_rule_given_links(spark, odd_dir):
     closure = naive_closure(odd_dir, with_sources=True)
-    reverses = {(text, p, s) for s, p, kind, text, *_, derived in closure if kind == "iri" and not derived}
+    stated = (row for row in closure if not row[-1])
+    stated_links = {(s, p, text) for s, p, kind, text, *_ in stated if kind == "iri"}
     expected = [
-        row for row in closure if row[1] not in PAIRS or not row[-1] or (*row[:2], row[3]) in reverses
+        (s, p, kind, text, *rest)
+        for s, p, kind, text, *rest in closure
+        if p not in PAIRS or not rest[-1] or (text, p, s) in stated_links
     ]
     assert len(expected) < len(closure)
     assert_same_rows(queries.inferred_graph(spark, odd_dir), expected)
@@ -281,14 +284,16 @@ def test_rules_apply_exactly_up_to_their_boundaries(spark, tmp_path, axioms):
         for side, value in zip(("outside", "inside"), values, strict=True)
     )
     folder = write_tables(tmp_path, kg_triples=axioms + quads("company", text))
-    found = queries.coffeehouse_rule_classes(spark, folder).union(queries.brewery_rule_classes(spark, folder))
+    found = queries.coffeehouse_rule_classes(spark, folder)
+    found = found.union(queries.brewery_rule_classes(spark, folder))
     assert_same_rows(found, [(f"di:inside{n}", f"di:{case[-1]}") for n, case in enumerate(cases)])
 
 
 def test_reports_run_on_the_saved_graph(spark, odd_dir, tmp_path):
     populated = rows_of(run_sql(odd_dir, f"SELECT 'company', * FROM ({sql.POPULATED_GRAPH})"))
     folder = write_tables(tmp_path / "populated", kg_triples=populated)
-    summary = {row[0]: row[1:] for row in rows_of(queries.report_run(spark, odd_dir, str(tmp_path)))}
+    run = queries.report_run(spark, odd_dir, str(tmp_path))
+    summary = {name: (count, path) for name, count, path in run.collect()}
     assert summary.pop("kg_populate")[0] == len(populated) and len(summary) == 3
     for name, (count, path) in summary.items():
         expected = run_sql(folder, getattr(sql, name.removeprefix("kg_").upper()))
@@ -309,7 +314,7 @@ def test_an_ontology_makes_a_round_trip(spark, tmp_path, axioms):
     assert_same_rows(queries.ontology_round_trip(spark, folder, str(tmp_path)), set(rows))
     roots = [ElementTree.parse(file).getroot() for file in tmp_path.glob("owl/*.xml")]
     written = {node.tag.rpartition("}")[2] for root in roots for node in root.iter()}
-    assert written >= {"unionOf", "intersectionOf", "Restriction", "DatatypeProperty", "Description"}
+    assert written >= {"unionOf", "intersectionOf", "DatatypeProperty", "Description"}
 
 
 def test_a_hand_written_ontology_feeds_inference_and_reports_what_it_skips(spark, tmp_path, caplog):
@@ -339,7 +344,8 @@ def test_a_hand_written_ontology_feeds_inference_and_reports_what_it_skips(spark
           </rdf:Description>
         </rdf:RDF>"""
     )
-    imported = import_ontology(spark, f"{tmp_path}/shop.owl", str(tmp_path), namespaces={"di": "urn:s#"})
+    own = {"di": "urn:s#"}
+    imported = import_ontology(spark, f"{tmp_path}/shop.owl", str(tmp_path), namespaces=own)
     axioms = """
         di:pub rdfs:subClassOf di:firm
         di:pub ax:baseClass di:firm

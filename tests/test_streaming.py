@@ -139,7 +139,8 @@ def events_table(spark, rows):
 def test_a_huge_record_leaves_no_trace_and_a_batch_touches_only_its_keys(spark, tmp_path):
     job, inbox = CarbonTotalStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
     many = [(n, "store", f"c{n}", 0.25) for n in range(2000)]
-    deliver(job, events_table(spark, [*many, (-1, "store", "x", 1e30), (-2, "store", "y", 1e12)]), inbox)
+    huge = [(-1, "store", "x", 1e30), (-2, "store", "y", 1e12)]
+    deliver(job, events_table(spark, many + huge), inbox)
     assert job.catch_up(str(inbox)).first().carbon_kg == pytest.approx(1e30)
     deletes = [(5000 + n, "delete", f"c{n}", 0) for n in range(600)] + [(9000, "delete", "x", 0)]
     deliver(job, events_table(spark, deletes), inbox)
@@ -152,7 +153,8 @@ def test_a_huge_record_leaves_no_trace_and_a_batch_touches_only_its_keys(spark,
 
 def test_trip_streams_read_columns_by_name_and_refuse_another_header(spark, sample_dir, tmp_path):
     trips, inbox = pq.read_table(f"{sample_dir}/ride_trips.parquet"), tmp_path / "inbox"
-    job = EnrichedTripStream(spark, str(tmp_path / "job"), read_table(spark, sample_dir, "taxi_zones"))
+    zones = read_table(spark, sample_dir, "taxi_zones")
+    job = EnrichedTripStream(spark, str(tmp_path / "job"), zones)
     reordered = trips.select(trips.column_names[::-1])
     deliver(job, reordered.add_column(1, "tip", trips["trip_length"]), inbox)
     assert_matches_sql(job.catch_up(str(inbox)), trips_sql.ENRICHED_TRIPS, sample_dir)

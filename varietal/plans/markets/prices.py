@@ -53,7 +53,7 @@ def daily_closes(downloads: DataFrame, period: Period = DEFAULT_PERIOD) -> DataF
 def daily_returns(closes: DataFrame, descending: bool = False) -> DataFrame:
     """The percent change from a symbol's previous close, however long ago; 0 on its first day.
 
-    With ``descending`` the days run newest first, as in a download, so each is set against the next.
+    With ``descending`` the days run newest first, so that each is set against the next.
     """
     change = percent_return("close_price", by_date(descending))
     return closes.select(*DAY, "close_price", change.alias("daily_return"))

@@ -126,7 +126,8 @@ class TripRun:
         if not has_files(self.spark, f"{folder}/*.{self.enriched_format}"):
             raise ValueError(f"{folder} holds no {self.enriched_format} files.")
         if self.enriched_format == "csv":
-            return read_csv(self.spark, folder, ENRICHED_SCHEMA, columnPruning=True, mode="FAILFAST")
+            options = {"columnPruning": True, "mode": "FAILFAST"}
+            return read_csv(self.spark, folder, ENRICHED_SCHEMA, **options)
         return self.spark.read.schema(ENRICHED_SCHEMA).parquet(folder)
 
     def report(self, name: str) -> DataFrame:

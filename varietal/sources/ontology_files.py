@@ -39,8 +39,10 @@ _NAMED = f"array<struct<`{_ABOUT}` string>>"
 _REFERENCE = f"struct<`{_RESOURCE}` string>"
 _RESTRICTION = f"""struct<`{_LINK}` {_REFERENCE}, `{_TARGET}` {_REFERENCE},
     `owl:onClass` {_REFERENCE}, `owl:minQualifiedCardinality` struct<_VALUE string>>"""
-_MEMBERS = f"struct<`{DESCRIPTION}` {_NAMED}, `{CLASS}` {_NAMED}, `owl:Restriction` array<{_RESTRICTION}>>"
-_FORM = f"array<struct<`{CLASS}` struct<`owl:unionOf` {_MEMBERS}, `owl:intersectionOf` {_MEMBERS}>>>"
+_MEMBERS = f"""struct<`{DESCRIPTION}` {_NAMED}, `{CLASS}` {_NAMED},
+    `owl:Restriction` array<{_RESTRICTION}>>"""
+_FORM = f"""array<struct<
+    `{CLASS}` struct<`owl:unionOf` {_MEMBERS}, `owl:intersectionOf` {_MEMBERS}>>>"""
 
 
 class Ontology(NamedTuple):
@@ -153,34 +155,40 @@ def _read_forms(spark: SparkSession, path: str, namespaces: Mapping[str, str]) -
     children = [*_UNIONS, _EQUIVALENT]
     schema = ", ".join(f"`{child}` {_FORM}" for child in children)
     kinds = (CLASS, OBJECT_PROPERTY, DATATYPE_PROPERTY)
-    elements = reduce(DataFrame.union, (rdf_xml.read_elements(spark, path, k, schema) for k in kinds))
+    by_kind = (rdf_xml.read_elements(spark, path, kind, schema) for kind in kinds)
+    elements = reduce(DataFrame.union, by_kind)
     by_child = F.explode(F.map_from_arrays(F.lit(children), F.array(*children))).alias("p", "forms")
     forms = elements.select(rdf_xml.subject_of_element(namespaces), by_child).select(
         "s", "p", F.explode(F.col("forms")[CLASS]).alias("form")
     )
-
-    def named(members: Column) -> Column:
-        return F.flatten(F.array_compact(F.array(members[DESCRIPTION], members[CLASS])))[_ABOUT]
+    any_of = F.create_map(*(F.lit(name) for pair in _UNIONS.items() for name in pair))[F.col("p")]
 
     def axiom(predicate: Column | str, target: Column) -> Column:
         return statement(F.col("s"), predicate, iri(rdf_xml.prefixed(target, namespaces)))
 
     union, intersection = F.col("form")["owl:unionOf"], F.col("form")["owl:intersectionOf"]
-    restrictions = intersection["owl:Restriction"]
-    restriction = F.get(restrictions, 0)
-    at_least_one = F.trim(restriction["owl:minQualifiedCardinality"]["_VALUE"]) == "1"
-    target = F.coalesce(restriction[_TARGET], F.when(at_least_one, restriction["owl:onClass"]))
-    parts = F.get(named(intersection), 0), restriction[_LINK][_RESOURCE], target[_RESOURCE]
-    is_pair = (F.size(named(intersection)) == 1) & (F.size(restrictions) == 1)
-    any_of = F.when(has_property("rdfs:domain"), _UNIONS["rdfs:domain"]).otherwise(_UNIONS["rdfs:range"])
-    axioms = F.when(has_property(_EQUIVALENT) & is_pair, F.array(*map(axiom, _DEFINITION, parts))).when(
-        has_property(*_UNIONS) & union["owl:Restriction"].isNull(),
-        F.transform(named(union), lambda member: axiom(any_of, member)),
+    definition = F.array(*map(axiom, _DEFINITION, _definition_parts(intersection)))
+    alternatives = F.transform(_named_classes(union), lambda member: axiom(any_of, member))
+    axioms = F.when(has_property(_EQUIVALENT), definition).when(
+        (F.size(alternatives) > 0) & union["owl:Restriction"].isNull(), alternatives
     )
     read = forms.select("p", axioms.alias("axioms"))
     return read.where(F.forall("axioms", lambda found: found["o_lex"].isNotNull()))
 
 
+def _named_classes(members: Column) -> Column:
+    return F.flatten(F.array_compact(F.array(members[DESCRIPTION], members[CLASS])))[_ABOUT]
+
+
+def _definition_parts(intersection: Column) -> tuple[Column, Column, Column]:
+    """Base, link and target; some are null unless it is one class with one fitting restriction."""
+    bases, restrictions = _named_classes(intersection), intersection["owl:Restriction"]
+    restriction = F.when((F.size(bases) == 1) & (F.size(restrictions) == 1), F.get(restrictions, 0))
+    at_least_one = F.trim(restriction["owl:minQualifiedCardinality"]["_VALUE"]) == "1"
+    target = F.coalesce(restriction[_TARGET], F.when(at_least_one, restriction["owl:onClass"]))
+    return F.get(bases, 0), restriction[_LINK][_RESOURCE], target[_RESOURCE]
+
+
 def _unread_top_elements(spark: SparkSession, path: str) -> DataFrame:
     """An ``element`` for each child of the root that is of no known kind or names no subject."""
     tag = F.regexp_extract("value", r"""\A/?[\p{L}_](?:[^>"']++|"[^"]*+"|'[^']*+')*+>""", 0)

@@ -61,11 +61,11 @@ def read_photos(
     Each has the ``file_path`` '<name of the folder>/<path within it>'.
     """
     root = qualified(spark, folder)
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    listed = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     name = F.substr("path", F.lit(len(root) + 2)).alias("name")
     # A filter on the metadata drops a file before it is opened.
     openable = ~F.substr("_metadata.file_path", F.lit(len(root) + 2)).contains(":")
-    files = reader.load(folder).where(openable).select(name, "content")
+    files = listed.where(openable).select(name, "content")
     if (others := _files_beyond_spark(spark, root, pattern)) is not None:
         files = files.unionByName(others)
     file_path = F.concat(F.lit(root.rpartition("/")[2] + "/"), "name").alias("file_path")
@@ -78,10 +78,11 @@ def _files_beyond_spark(spark: SparkSession, root: str, pattern: str) -> DataFra
     try:
         store, top = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe="/:@"))
     except pa.ArrowInvalid:
-        log.warning("Arrow can't list %s, so names with ':' or a leading '_' or '.' are missed", root)
+        log.warning("Arrow can't list %s, so files that Spark hides are missed", root)
         return None
-    listed = store.get_file_info(FileSelector(top, recursive=True))
-    matching = (f.path[len(top) + 1 :] for f in listed if f.is_file and fnmatchcase(f.base_name, pattern))
+    files = store.get_file_info(FileSelector(top, recursive=True))
+    paths = (file.path for file in files if file.is_file and fnmatchcase(file.base_name, pattern))
+    matching = (path[len(top) + 1 :] for path in paths)
     names = [(name,) for name in matching if re.search(_BEYOND_SPARK, name)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

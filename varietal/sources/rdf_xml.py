@@ -41,7 +41,8 @@ NAMESPACES = {
 OWN_PREFIX = "di"
 
 ROOT, INDIVIDUAL, DESCRIPTION = "rdf:RDF", "owl:NamedIndividual", "rdf:Description"
-CLASS, OBJECT_PROPERTY, DATATYPE_PROPERTY = "owl:Class", "owl:ObjectProperty", "owl:DatatypeProperty"
+CLASS = "owl:Class"
+OBJECT_PROPERTY, DATATYPE_PROPERTY = "owl:ObjectProperty", "owl:DatatypeProperty"
 # Elements that describe a subject, and so can't stand for a property.
 NODE_ELEMENTS = (INDIVIDUAL, DESCRIPTION, CLASS, OBJECT_PROPERTY, DATATYPE_PROPERTY)
 
@@ -163,8 +164,9 @@ def read_children(
 
     names = _child_names(spark, path) or [TYPE]
     starts = range(0, len(names), _PROPERTIES_PER_SCAN)
+    portions = [names[at : at + _PROPERTIES_PER_SCAN] for at in starts]
     with setting(spark, "spark.sql.caseSensitive", "true"):
-        scans = (scan(kind, names[at : at + _PROPERTIES_PER_SCAN]) for kind in kinds for at in starts)
+        scans = (scan(kind, portion) for kind in kinds for portion in portions)
         return materialize(reduce(DataFrame.union, scans), "rdf-children")
 
 

@@ -63,7 +63,7 @@ class DailyReturnStream(StreamJob):
 def _merge_series(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Merge closes into one symbol's series, and give the days whose close or return has changed."""
+    """Merge closes into one symbol's series, and give the days with a new close or return."""
     series = before = np.frombuffer(state.get[0] if state.exists else b"", _CLOSE)
     for closes in arrivals:
         arrived = np.asarray(closes[list(_CLOSE.names)].to_records(index=False), _CLOSE)
