@@ -12,7 +12,7 @@ from varietal.llm import decontamination, jaccard_join, mixing, quality_classifi
 from varietal.llm.corpus import read_corpus
 from varietal.llm.queries import training_labels
 from varietal.llm.shingles import Similarity
-from varietal.sources.folders import materialize, scratch_tables
+from varietal.sources.folders import materialize, save_result_only, work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, handing over through Parquet tables."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
-    with scratch_tables(spark, "corpus") as store:
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+    """Apply the stages to the ``documents`` table, each writing Parquet for the next to read.
+
+    Only the last table remains, in the shared folder.
+    """
+
+    def all_stages() -> DataFrame:
+        docs = read_corpus(spark, sf_dir, "documents")
+        *filters, (_, mix) = STAGES
+        for name, stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        return mix(spark, docs, sf_dir)
+
+    return save_result_only(spark, all_stages, work_folder(spark, "training-mix"))

@@ -52,7 +52,8 @@ def test_held_out_documents_are_classified(spark, query, label, threshold, least
     rows = query(spark, data_dir).join(labels, "doc_id", "left").toPandas()
     modulus, remainder = queries.HELD_OUT_FOLDS[label]
     assert len(rows) == read_corpus(spark, data_dir, "documents").count()
-    assert list(rows.held_out) == [zlib.crc32(b"%d" % n) % modulus == remainder for n in rows.doc_id]
+    folds = rows.doc_id.map(lambda doc_id: zlib.crc32(b"%d" % doc_id) % modulus)
+    assert (rows.held_out == (folds == remainder)).all()
     assert rows.score.between(0, 1).all() and (rows.predicted == (rows.score >= threshold)).all()
     unseen = rows[rows.held_out & rows.truth.notna()]
     hits = (unseen.predicted * unseen.truth).sum()
@@ -141,7 +142,8 @@ def test_thresholds_move_only_where_a_language_gives_reason(spark):
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 10
     rows += [("fr", 0.2, 1), ("fr", 0.1, 0)]
     scored = local_table(spark, rows, "lang string, score double, label int")
-    assert_same_rows(toxicity.calibrate_thresholds(scored), [("en", 0.7), ("de", 0.4), (None, 0.86)])
+    expected = [("en", 0.7), ("de", 0.4), (None, 0.86)]
+    assert_same_rows(toxicity.calibrate_thresholds(scored), expected)
 
 
 def test_without_labels_every_text_scores_a_half(spark):

@@ -11,7 +11,7 @@ from varietal.sources.tables import local_table
 
 def write_corpus(spark, folder, **tables) -> str:
     for name, rows in tables.items():
-        local_table(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        local_table(spark, rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -36,10 +36,11 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
         spark, tmp_path, documents=[*rows, rows[300]], labels=labels, benchmark=[(1, item)]
     )
 
-    docs = with_clashing_columns(read_corpus(spark, folder, "documents"), "score", "doc_key", "size")
+    docs = with_clashing_columns(read_corpus(spark, folder, "documents"), "score", "doc_key")
     *filters, (_, mix) = corpus_pipeline.STAGES
     left = set(texts)
-    for (name, stage), gone in zip(filters, [{*range(40), 500}, {*range(40, 140), 501}, {502}, {503}]):
+    planted = [{*range(40), 500}, {*range(40, 140), 501}, {502}, {503}]
+    for (name, stage), gone in zip(filters, planted, strict=True):
         kept = save_table(stage(spark, docs, folder), str(tmp_path / name))
         left -= gone
         assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == left

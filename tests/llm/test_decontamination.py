@@ -53,7 +53,7 @@ def test_windows_and_short_items_hit_exactly_their_words(spark):
 
 
 def test_a_lower_containment_lets_shingles_be_missed(spark, as_if_large):
-    texts = ["a b c d X f g h i j", "a b X d e f X h i j", "X b c d e f g h i X", "b c d e f g h i j"]
+    texts = ["a b c d X f g h i j", "a b X d e f X h i j", "X b c d e f g h i X", TWELVE[2:19]]
     report = decontamination.find_contamination(
         documents(spark, enumerate(texts)),
         benchmark(spark, [(1, TWELVE[:19])]),

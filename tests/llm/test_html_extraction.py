@@ -29,7 +29,8 @@ LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
         ("<body class='sidebar'><div class='has-sidebar'>a</div><p class='cookie'>b<p>c", "a c"),
         ("<form><main>kept<button>Send</button></main>gone</form>", "kept"),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c --><p hidden>h", ""),
-        ("<p>un<b>bro</i>ken<br>a\n\t b &amp;lt; &#233;&eacute; 1 < 2", "unbroken a b &lt; éé 1 < 2"),
+        ("<p>un<b>bro</i>ken<br>a\n\t b", "unbroken a b"),
+        ("&amp;lt; &#233;&eacute; 1 < 2", "&lt; éé 1 < 2"),
         ("<![odd]>text</div></p>", "text"),
     ],
 )

@@ -82,7 +82,8 @@ def test_sets_that_barely_link_meet_within_reach(common, percent, seed):
 
 def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
     base = prose(random.Random(1), 200).split()
-    copies = [(n, " ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]])) for n in range(1500)]
+    edited = ([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]] for n in range(1500))
+    copies = enumerate(map(" ".join, edited))
     monkeypatch.delattr(jaccard_join, "_tiles")
     groups = jaccard_join.near_duplicate_groups(documents(spark, [*copies, (-1, " ".join(base))]))
     assert_same_rows(groups.select("group_key.doc_id", "group_size").distinct(), [(-1, 1501)])

@@ -17,7 +17,7 @@ def numbered_words(doc_id, count: int) -> str:
 
 def test_what_full_sources_cannot_give_is_shared_again(spark):
     sizes = {"Z": 9000, "a": 10, "b": 1000, "é": 0, None: 1990}
-    rows = [(n, numbered_words(n, size), None, source) for n, (source, size) in enumerate(sizes.items())]
+    rows = [(n, numbered_words(n, sizes[source]), None, source) for n, source in enumerate(sizes)]
     docs = with_clashing_columns(documents(spark, [*rows, (9, None, None, "a")]), "size", "target")
     measured = mixing.measure_sizes(docs)
     usage = mixing.mix_sources(measured, mixing.cyclic_weights(measured), block_words=64).usage()
@@ -50,7 +50,8 @@ def test_blocks_are_full_and_the_same_for_any_layout(spark):
     rng = random.Random(0)
     rows = [(n, numbered_words(n, rng.randrange(40)), None, "hhc"[n % 3]) for n in range(60)]
     rows += [rows[1], (None, numbered_words(None, 700), None, "c"), (99, "unweighted", None, "x")]
-    weights = local_table(spark, [("h", 1), ("c", 1), ("c", 1), ("y", 5)], "source string, weight int")
+    listed = [("h", 1), ("c", 1), ("c", 1), ("y", 5)]
+    weights = local_table(spark, listed, "source string, weight int")
 
     def mixed(docs):
         return mixing.mix_sources(mixing.measure_sizes(docs), weights, block_words=50).texts(docs)

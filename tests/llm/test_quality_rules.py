@@ -42,7 +42,7 @@ def test_what_is_usual_in_one_source_fails_in_another(spark):
 
     rows = [(n, prose(rng, 60), None, "books") for n in range(200)]
     rows += [(n, table_text(), None, None) for n in range(200, 255)]
-    rows += [(-1, table_text(), None, "books"), (-2, table_text(), None, "too small for own limits")]
+    rows += [(-1, table_text(), None, "books"), (-2, table_text(), None, "tiny source")]
     rows += [(-3, prose(rng, 60).upper(), None, "books"), (300, table_text(), "rare", "books")]
     kept = quality_rules.keep_passing(documents(spark, rows))
     assert_same_rows(kept, [row for row in rows if row[0] >= 0])

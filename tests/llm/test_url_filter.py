@@ -18,7 +18,7 @@ def test_the_longest_fitting_rule_decides(spark):
     rules += [("tie.net", None, "allow"), ("tie.net", "", "block")]
     long_path = "/" + "x" * 200_000
     cases = [
-        ("https://WWW.Example.ORG/es/A?x#y", "www.example.org", "/es/A", "example.org/es/", "block"),
+        ("http://WWW.Example.ORG/es/A?x#y", "www.example.org", "/es/A", "example.org/es/", "block"),
         ("http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
         ("http://example.org?to=http://a.org/", "example.org", "", None, "allow"),
         ("http://Ä.org:80/es/\n", "Ä.org:80", "/es/\n", None, "allow"),
@@ -36,9 +36,9 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_lexical_features(spark):
-    parsed = local_table(spark, [("h://a-1.aa/b//c?d=1&e",)], "url string")
-    features = parsed.withColumns(url_filter.url_parts("url")).withColumns(url_filter.lexical_features())
-    row = features.first()
+    urls = local_table(spark, [("h://a-1.aa/b//c?d=1&e",)], "url string")
+    parsed = urls.withColumns(url_filter.url_parts("url"))
+    row = parsed.withColumns(url_filter.lexical_features()).first()
     assert (row.length, row.host_depth, row.path_depth, row.parameters) == (21, 2, 2, 2)
     assert (row.digit_ratio, row.host_entropy) == pytest.approx((2 / 21, 0.5 + math.log2(6) / 2))
 
@@ -50,7 +50,8 @@ def test_the_trees_judge_unseen_urls(spark):
     labelled = [(url(n), n % 2) for n in range(200)] + [(None, 0), (url(0), None)]
     model = url_filter.fit_url_model(local_table(spark, labelled, LABELLED), max_rows=100, trees=3)
     unseen = [(url(n), ["allow", "block"][n % 2]) for n in range(200, 240)]
-    pages = local_table(spark, [*unseen, (None, None), ("x://new.suffix", None)], "url string, truth string")
+    unseen += [(None, None), ("x://new.suffix", None)]
+    pages = local_table(spark, unseen, "url string, truth string")
     no_rules = local_table(spark, [], RULES)
     judged = url_filter.judge_urls(pages, no_rules, model).collect()
     assert len(judged) == 42 and all(row.row.truth in (None, row.verdict) for row in judged)

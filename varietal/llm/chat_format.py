@@ -5,7 +5,7 @@ that is used very often can't multiply rows. `tool_json` describes how turns hol
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from varietal.sources.folders import materialize
 
 _REQUEST = """struct<content string, calls array<struct<id string, name string, json string>>,
     needs array<string>, problems array<string>>"""
+_RESULT = "struct<id string, content string>"
 # A message weighs its text and this many bytes, so empty ones can't pile up without limit.
 _MESSAGE_BYTES = 64
 
@@ -51,7 +52,7 @@ def format_chats(
     is_result = F.col("origin.role").eqNullSafe("tool")
     is_request = F.col("origin.role").eqNullSafe("assistant") & text.contains(tool_json.CALL_OPEN)
     requests = _read(logged.where(is_request), lambda t: tool_json.read_request(t, tools), _REQUEST)
-    results = _read(logged.where(is_result), tool_json.read_result, "struct<id string, content string>")
+    results = _read(logged.where(is_result), tool_json.read_result, _RESULT)
     links = materialize(_links(requests, results), "tool-links")
     kinds = [
         _request_messages(requests, links),
@@ -64,10 +65,10 @@ def format_chats(
     return _transcripts(_with_part(messages, oversized, part_bytes))
 
 
-def _read(logged: DataFrame, read, returns: str) -> DataFrame:
+def _read(logged: DataFrame, read: Callable[[str], dict], returns: str) -> DataFrame:
     parsed = map_texts("text", lambda texts: list(map(read, texts.to_pylist())), returns)
-    turns = logged.select("chat", "origin", "weight", parsed.alias("parsed"))
-    return materialize(turns.select("chat", "origin", "weight", "parsed.*").distinct(), "tool-turns")
+    turns = logged.withColumn("parsed", parsed).select("chat", "origin", "weight", "parsed.*")
+    return materialize(turns.distinct(), "tool-turns")
 
 
 def _links(requests: DataFrame, results: DataFrame) -> DataFrame:
@@ -89,9 +90,9 @@ def _placed(anchor: Column | None = None, step: Column | None = None) -> list[Co
 
 
 def _request_messages(requests: DataFrame, links: DataFrame) -> DataFrame:
-    mentions = requests.select("chat", "origin", F.explode("calls.id").alias("id")).unionByName(
-        requests.select("chat", "origin", F.explode("needs").alias("id"), F.lit(True).alias("needed")),
-        allowMissingColumns=True,
+    called, needed = (
+        requests.select("chat", "origin", F.explode(ids).alias("id"), F.lit(flag).alias("needed"))
+        for ids, flag in (("calls.id", False), ("needs", True))
     )
     not_yet_called = F.col("call").isNull() | (F.col("call.origin") > F.col("origin"))
     problem = (
@@ -100,7 +101,8 @@ def _request_messages(requests: DataFrame, links: DataFrame) -> DataFrame:
         .when(F.col("n_results").isNull(), "unanswered_call")
     )
     unlinked = (
-        mentions.join(links.hint("shuffle_hash"), ["chat", "id"], "left")
+        called.union(needed)
+        .join(links.hint("shuffle_hash"), ["chat", "id"], "left")
         .where(problem.isNotNull())
         .groupBy("chat", "origin")
         .agg(F.collect_set(problem).alias("link_problems"))

@@ -100,7 +100,7 @@ class _BlockParser(HTMLParser):
             self._link_chars += len(" ".join(data.split())) if scope.in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip '<![...>' as browsers do; the base class raises on a keyword that it doesn't know."""
+        """Skip '<![...>' as browsers do; the base class raises on an unknown keyword."""
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:

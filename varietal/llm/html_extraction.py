@@ -114,6 +114,6 @@ def _second_pass(block: Block, label: Label, before: _Neighbour, after: _Neighbo
     if before.is_good == after.is_good:
         return before.is_good
     # On the border of the text, a short block needs a reason to go with the good side.
-    good = before if before.is_good else after
+    is_sibling = block.parent == (before if before.is_good else after).parent
     introduces = block.tag in HEADINGS and after.is_good
-    return label is Label.NEARLY_GOOD or block.in_article or introduces or block.parent == good.parent
+    return label is Label.NEARLY_GOOD or block.in_article or introduces or is_sibling

@@ -24,6 +24,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from varietal.llm.corpus import doc_key, docs_among, docs_except
 from varietal.llm.shingles import Similarity
@@ -40,6 +42,7 @@ _PIVOTS_TRIED = 3
 # A node takes up this many tokens of a block besides its own, which bounds the nodes of a tile.
 _NODE_WEIGHT = 64
 _NODES_AT_ONCE = 256
+_SIGNED = "node bigint, size bigint, unshared bigint, reaches map<bigint, bigint>"
 
 
 def near_duplicate_groups(
@@ -93,10 +96,9 @@ def similar_pairs(
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         index = _build_index(docs, similarity, store)
         apart = index.postings.withColumns({"label": F.col("node"), "is_stray": F.lit(True)})
-        links = (
-            _tiles(apart, index.sets, block_tokens, store)
-            .groupBy("tile")
-            .applyInArrow(lambda tile: _all_links(tile, similarity), "a long, b long, n_common long")
+        tiles = _tiles(apart, index.sets, block_tokens, store)
+        links = tiles.groupBy("tile").applyInArrow(
+            lambda tile: _all_links(tile, similarity), "a bigint, b bigint, n_common bigint"
         )
         members = index.members.select("doc_key", "node", F.col("size").alias("n_shingles"))
         return materialize(links.distinct(), "links"), materialize(members, "link-members")
@@ -136,7 +138,8 @@ def _build_index(docs: DataFrame, similarity: Similarity, store: Store) -> _Inde
         .select("node", "size", tokens.alias("tokens"))
         .dropDuplicates(["node"])
     )
-    return _Index(members, sets, store(_shared_postings(store(_postings(sets, similarity, store)))))
+    postings = store(_postings(sets, similarity, store))
+    return _Index(members, sets, store(_shared_postings(postings)))
 
 
 def _summaries(keyed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -180,6 +183,7 @@ def _postings(sets: DataFrame, similarity: Similarity, store: Store) -> DataFram
         .groupBy("node", "size")
         .agg(F.collect_list(F.struct("token", "count")).alias("shared"))
     )
+    schema = to_arrow_schema(StructType.fromDDL(_SIGNED))
 
     def signed(node: int, size: int, shared: pa.ListScalar) -> dict:
         tokens, counts = (field.to_numpy() for field in shared.values.flatten())
@@ -188,15 +192,13 @@ def _postings(sets: DataFrame, similarity: Similarity, store: Store) -> DataFram
         return {"node": node, "size": size, "unshared": size - len(tokens), "reaches": reaches}
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = [(name, pa.int64()) for name in ("node", "size", "unshared")]
-        schema = pa.schema([*numbers, ("reaches", pa.map_(pa.int64(), pa.int64()))])
         for batch in batches:
             for start in range(0, len(batch), _NODES_AT_ONCE):
                 nodes, sizes, lists = batch.slice(start, _NODES_AT_ONCE).columns
                 rows = map(signed, nodes.to_pylist(), sizes.to_pylist(), lists)
                 yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    signatures = shared.mapInArrow(sign, "node long, size long, unshared long, reaches map<long, long>")
+    signatures = shared.mapInArrow(sign, _SIGNED)
     return signatures.select("*", F.explode("reaches").alias("signature", "reach")).drop("reaches")
 
 
@@ -299,4 +301,5 @@ def _all_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _relabelled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    return members.join(roots, "node", "left").withColumn("node", F.ifnull("root", "node")).drop("root")
+    moved = members.join(roots, "node", "left")
+    return moved.withColumn("node", F.ifnull("root", "node")).drop("root")

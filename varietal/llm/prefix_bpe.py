@@ -34,9 +34,9 @@ class PrefixCounter:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         spec = json.loads(tokenizer.to_str())
         model = spec["model"]
-        if not (model.get("end_of_word_suffix") and tokenizer.normalizer and tokenizer.pre_tokenizer):
-            raise ValueError("Expected a BPE tokenizer that normalizes, splits and marks word ends.")
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        if not (model.get("end_of_word_suffix") and self._normalizer and self._pre_tokenizer):
+            raise ValueError("Expected a BPE that normalizes, splits and marks word ends.")
         self._word_end, self._ids = model["end_of_word_suffix"], model["vocab"]
         self._specials = [token["content"] for token in spec["added_tokens"]]
         ids = self._ids

@@ -18,7 +18,8 @@ BENCHMARK_CONTAMINATION = f"""
                 FOR i IN generate_series(1, len(words) - width + 1)]) AS passage
         FROM docs, (SELECT DISTINCT width FROM windows)),
     hits AS (
-        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(first_word, first_word + width)) AS word
+        SELECT doc_id, item_id::VARCHAR AS item,
+            unnest(range(first_word, first_word + width)) AS word
         FROM stretches JOIN windows USING (width, passage)),
     found AS (
         SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
@@ -36,7 +37,8 @@ JACCARD_COMPONENTS = rf"""
         SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ')
             FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS shingle
         FROM docs WHERE len(words) > 0),
-    sizes AS (SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
     shared AS (
         SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
         FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),

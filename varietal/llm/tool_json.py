@@ -91,7 +91,8 @@ def conforms(value: Any, schema: Mapping | bool) -> bool:
     if isinstance(schema, bool):
         return schema
     kinds = schema.get("type", _TYPES)
-    if not any(type(value) in _TYPES[kind] for kind in ([kinds] if isinstance(kinds, str) else kinds)):
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if not any(type(value) in _TYPES[kind] for kind in kinds):
         return False
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         return False

@@ -43,7 +43,8 @@ def fit_url_model(
         urls = store(known.groupBy("url").agg(F.max("label").alias("label")))
         block_share = urls.agg(F.avg("label")).first()[0] or 0.0
         parsed = urls.withColumns(url_parts("url"))
-        smoothed = (F.sum("label") + _SMOOTHING_URLS * block_share) / (F.count("*") + _SMOOTHING_URLS)
+        blocks = F.sum("label") + _SMOOTHING_URLS * block_share
+        smoothed = blocks / (F.count("*") + _SMOOTHING_URLS)
         suffixes = materialize(
             parsed.groupBy(_suffix().alias("suffix")).agg(
                 smoothed.alias("suffix_block_share"), F.count("*").alias("suffix_urls")
@@ -129,14 +130,14 @@ def _suffix() -> Column:
 
 
 def _with_features(parsed: DataFrame, suffixes: DataFrame, block_share: float) -> DataFrame:
-    statistics = [F.ifnull("suffix_block_share", F.lit(block_share)), F.ifnull("suffix_urls", F.lit(0))]
+    statistics = [F.ifnull("suffix_block_share", F.lit(block_share)), F.zeroifnull("suffix_urls")]
     values = (value.cast("double") for value in (*lexical_features().values(), *statistics))
     joined = parsed.join(broadcast_if_small(suffixes), _suffix() == F.col("suffix"), "left")
     return joined.withColumn("features", array_to_vector(F.array(*values)))
 
 
 def _with_best_rule(parsed: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``best``. One lookup for each number of labels in the rules' hosts keeps one row a URL."""
+    """Add ``best``, by one lookup for each depth of the rules' hosts, so a URL stays one row."""
     host, path = ascii_lower("host"), F.ifnull("path", F.lit(""))
     entry = F.struct(
         F.length(F.concat(host, path)).alias("length"),
@@ -154,7 +155,8 @@ def _with_best_rule(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     (depths,) = by_host.agg(F.collect_set(F.size(F.split("ruled_host", r"\.")))).first()
     lookup = broadcast_if_small(by_host)
     fitting = F.filter("entries", lambda rule: F.col("path").startswith(rule["path"]))
-    ruled = parsed.withColumn("best", F.lit(None).cast(lookup.schema["entries"].dataType.elementType))
+    no_rule = F.lit(None).cast(lookup.schema["entries"].dataType.elementType)
+    ruled = parsed.withColumn("best", no_rule)
     for depth in sorted(depths):
         ruled = (
             ruled.withColumn("ruled_host", F.substring_index("host", ".", -depth))
