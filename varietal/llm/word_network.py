@@ -16,9 +16,10 @@ STEM_LENGTHS = (3, 4, 5, 6)
 _BUCKETS, _EMBEDDING, _FILTERS_PER_WIDTH = 1 << 20, 8, 8
 _SPAN = max(FILTER_WIDTHS)
 _WINDOWS_AT_ONCE = 8192
-_SMOOTHING_TEXTS = 8
-_WORD_DROPOUT = 0.3
-_EMBEDDING_RATE = 1.0
+_SMOOTHING_TEXTS = 12
+_EMBEDDING_RATE = 4.0
+# Kept low: a toxic text that loses its few offending words teaches the network to blame others.
+_WORD_DROPOUT = 0.03
 
 
 @dataclass(frozen=True)
