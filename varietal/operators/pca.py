@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from varietal.operators.batches import float_matrix, map_chunks, sum_over_rows
 from varietal.sources.folders import materialize, scratch_tables
-from varietal.sources.tables import local_table
 
 MAX_DENSE_DIMENSIONS = 5000
 
@@ -30,16 +29,31 @@ _DEPENDENT = 1e-8
 
 
 class Components(NamedTuple):
-    """A table of ``(index, loading)``, the training mean's scores, and the training variances."""
+    """The directions, the training mean's scores, and the training variances.
 
-    loadings: DataFrame
+    ``loadings`` is a matrix, or for many dimensions a table of ``(index, loading)``.
+    """
+
+    loadings: np.ndarray | DataFrame
     centre: list[float]
     variances: list[float]
 
     def project(self, vectors: DataFrame, key: str) -> DataFrame:
         """Replace ``entries`` by ``scores``, the centred vector's coordinate on each component."""
-        others = [F.first(name).alias(name) for name in vectors.drop(key, "entries").columns]
-        return _scores(vectors, key, self.loadings, self.centre, *others)
+        others = vectors.drop(key, "entries").columns
+        if isinstance(self.loadings, DataFrame):
+            firsts = (F.first(name).alias(name) for name in others)
+            return _scores(vectors, key, self.loadings, self.centre, *firsts)
+        loadings, centre = self.loadings, np.array(self.centre)
+
+        def compute(chunk: pa.RecordBatch) -> list[np.ndarray]:
+            indices, values = (part.to_numpy() for part in chunk["entries"].flatten().flatten())
+            rows = np.repeat(np.arange(len(chunk)), chunk["entries"].value_lengths())
+            scores = np.zeros((len(chunk), len(centre)))
+            np.add.at(scores, rows, values[:, None] * loadings[indices])
+            return [scores - centre]
+
+        return map_chunks(vectors, compute, [key, *others], "scores array<double>", 1000)
 
 
 def fit_components(
@@ -52,11 +66,7 @@ def fit_components(
     count, sums = max(products[-1, -1], 1), products[-1, :-1]
     covariance = (products[:-1, :-1] - np.outer(sums, sums / count)) / max(count - 1, 1)
     variances, directions = _leading(covariance, k, products.max() / count)
-    loadings = local_table(
-        vectors.sparkSession, enumerate(directions.tolist()), "index int, loading array<double>"
-    )
-    centre = sums / count @ directions
-    return Components(F.broadcast(loadings), centre.tolist(), variances.tolist())
+    return Components(directions, (sums / count @ directions).tolist(), variances.tolist())
 
 
 def _sum_of_products(vectors: DataFrame, dimensions: int) -> np.ndarray:

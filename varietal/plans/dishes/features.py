@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varietal.functions.words import tokens
-from varietal.operators.joins import broadcast_if_small
+from varietal.operators.joins import computed_lookup
 from varietal.operators.ordering import with_row_number
 from varietal.operators.pca import fit_components
 from varietal.operators.photos import resize_to_square, texture_features
@@ -46,27 +46,19 @@ def photo_features(photos: DataFrame) -> DataFrame:
     )
 
 
-def learn_vocabulary(labelled: DataFrame) -> DataFrame:
-    """Every ``token`` of a training dish, however rare, with its alphabetical ``token_index``."""
-    words = _words(labelled.where(is_training())).select("token").dropna().distinct()
-    numbered = with_row_number(words, [], ["token"], "position")
-    indexed = numbered.selectExpr("token", "int(position - 1) AS token_index")
-    return materialize(indexed, "vocabulary")
-
-
 def token_counts(labelled: DataFrame) -> DataFrame:
     """How often each dish holds each token of the vocabulary."""
-    counts = _counts(labelled, learn_vocabulary(labelled), "inner")
-    return counts.select("filename", "split_name", "token", "token_index", "token_count")
+    counts, _ = _indexed_counts(labelled)
+    known = counts.where(F.col("token_index").isNotNull())
+    return known.select("filename", "split_name", "token", "token_index", "token_count")
 
 
 def text_scores(labelled: DataFrame, k: int = TEXT_COMPONENTS) -> tuple[DataFrame, list[float]]:
     """Each dish's ``scores`` on the k principal components of the counts, and their variances."""
-    vocabulary = learn_vocabulary(labelled)
+    counts, vocabulary = _indexed_counts(labelled)
     entry = F.expr("named_struct('index', token_index, 'value', double(token_count))")
     known = F.collect_list(F.when(F.col("token_index").isNotNull(), entry)).alias("entries")
-    by_dish = _counts(labelled, vocabulary, "left").groupBy(*DISH)
-    vectors = materialize(by_dish.agg(known), "word-vectors")
+    vectors = materialize(counts.groupBy(*DISH).agg(known), "word-vectors")
     components = fit_components(vectors.where(is_training()), "filename", vocabulary.count(), k)
     return components.project(vectors, "filename"), components.variances
 
@@ -95,12 +87,17 @@ def feature_table(labelled: DataFrame, photos: DataFrame) -> DataFrame:
     return combined.withColumn("features", scaled)
 
 
-def _words(labelled: DataFrame) -> DataFrame:
-    """One row per occurrence of a token; a dish without any has one row with a null token."""
-    return labelled.select(*DISH, F.explode_outer(tokens(F.col("ingredients"))).alias("token"))
+def _indexed_counts(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``token_count`` of each dish and ``token``, and the vocabulary; texts are read once.
 
-
-def _counts(labelled: DataFrame, vocabulary: DataFrame, how: str) -> DataFrame:
+    The vocabulary is every token of a training dish, however rare, with its alphabetical
+    ``token_index``. Other tokens have a null index, and a dish without any has a null token.
+    """
+    words = labelled.select(*DISH, F.explode_outer(tokens(F.col("ingredients"))).alias("token"))
     occurrences = F.count("*").cast("int").alias("token_count")
-    counts = _words(labelled).groupBy(*DISH, "token").agg(occurrences)
-    return counts.join(broadcast_if_small(vocabulary), "token", how)
+    counts = materialize(words.groupBy(*DISH, "token").agg(occurrences), "token-counts")
+    learned = counts.where(is_training()).select("token").dropna().distinct()
+    numbered = with_row_number(learned, [], ["token"], "position")
+    indexed = numbered.selectExpr("token", "int(position - 1) AS token_index")
+    vocabulary = computed_lookup(indexed)
+    return counts.join(vocabulary, "token", "left"), vocabulary
