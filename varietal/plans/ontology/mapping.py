@@ -28,6 +28,7 @@ from varietal.functions.terms import (
 from varietal.operators.joins import as_lookup
 from varietal.operators.triples import construct
 from varietal.plans.ontology.rules import BREWERY, COFFEEHOUSE
+from varietal.sources.folders import materialize
 
 
 class Target(NamedTuple):
@@ -120,9 +121,15 @@ def map_breweries(items: DataFrame, labels: DataFrame | None = None) -> DataFram
     are looked up in ``labels``, which by default are the items themselves.
     """
     names = (items if labels is None else labels).where(is_name()).distinct()
-    minted = names.select("s", mint_iri("di:", F.col("o_lex")), object_term())
+    item_iri = mint_iri("di:", F.col("o_lex")).alias("company")
     in_industry = as_lookup(items.where(links_to(*BREWERY_INDUSTRY)).select("s").distinct())
-    breweries = as_lookup(minted.toDF("s", "company", "name").join(in_industry, "s"))
+    minted = materialize(
+        names.select("s", item_iri, object_term().alias("name")).join(
+            in_industry.withColumn("is_brewery", F.lit(True)), "s", "left"
+        ),
+        "item-names",
+    )
+    breweries = minted.where("is_brewery")
     company, how = F.col("company"), F.col("how")
     identities = construct(
         breweries,
@@ -141,7 +148,7 @@ def map_breweries(items: DataFrame, labels: DataFrame | None = None) -> DataFram
     facts = (
         _with_targets(items, BREWERY_PROPERTIES)
         .join(breweries.select("s", "company"), "s")
-        .join(minted.toDF("item", "item_iri", "item_name"), names_item, "left")
+        .join(minted.drop("is_brewery").toDF("item", "item_iri", "item_name"), names_item, "left")
     )
     linked = F.when(how == "item", F.col("item_iri"))
     details = construct(

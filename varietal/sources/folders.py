@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 _COMMIT_MARKER = "_SUCCESS"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# The folder that takes all working folders while `save_result_only` runs.
+# The folder that takes all working folders within `temporary_steps`.
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 Store = Callable[[DataFrame], DataFrame]
@@ -114,16 +114,23 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: save_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def save_result_only(spark: SparkSession, job: Callable[[], DataFrame], folder: str) -> DataFrame:
-    """Save what a job returns, and then remove every table that it materialized on the way."""
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove all that is materialized within the block, however deep down, when the block ends."""
     with _removed_afterwards(spark, "steps") as steps:
         token = _enclosing_folder.set(steps)
         try:
-            return save_table(job(), folder)
+            yield
         finally:
             _enclosing_folder.reset(token)
 
 
+def save_result_only(spark: SparkSession, job: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """Save what a job returns, and then remove every table that it materialized on the way."""
+    with temporary_steps(spark):
+        return save_table(job(), folder)
+
+
 @contextmanager
 def _removed_afterwards(spark: SparkSession, purpose: str) -> Iterator[str]:
     folder = work_folder(spark, purpose)

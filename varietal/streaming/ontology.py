@@ -9,6 +9,7 @@ from varietal.operators.joins import as_lookup
 from varietal.operators.triples import links, named_graphs
 from varietal.plans.ontology import mapping
 from varietal.plans.ontology.populate import ENCYCLOPEDIA, FACT_BASE
+from varietal.sources.folders import materialize, temporary_steps
 from varietal.sources.keyed_table import KeyedTable
 from varietal.sources.tables import SCHEMAS
 from varietal.streaming.job import StreamJob
@@ -26,7 +27,7 @@ class MappedGraphStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._sources = KeyedTable(spark, f"{folder}/sources", SCHEMAS[self.table])
-        self._graph = KeyedTable(spark, f"{folder}/graph", STATEMENT_SCHEMA)
+        self._graph = KeyedTable(spark, f"{folder}/graph", STATEMENT_SCHEMA, STATEMENT)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         graph_name = F.col("graph_name")
@@ -46,12 +47,10 @@ class MappedGraphStream(StreamJob):
         named = named_graphs(arrived, FACT_BASE).where(mapping.is_name()).selectExpr("s AS o")
         linking = links(items, mapping.BREWERY_PROPERTIES).join(named, "o", "left_semi")
         subjects = arrived.select("s").unionByName(linking.select("s")).distinct()
-        affected = known.join(as_lookup(subjects), "s", "left_semi").persist()
-        try:
+        with temporary_steps(quads.sparkSession):
+            affected = materialize(known.join(as_lookup(subjects), "s", "left_semi"), "affected")
             mapped = mapping.map_coffeehouses(named_graphs(affected, ENCYCLOPEDIA)).unionByName(
                 mapping.map_breweries(named_graphs(affected, FACT_BASE), labels=items)
             )
-            new = mapped.join(self._graph.read(batch_id - 1), list(STATEMENT), "left_anti")
-            self._graph.upsert(new.distinct(), batch_id)
-        finally:
-            affected.unpersist()
+            # The graph keeps one row per statement, so it needn't be searched for earlier copies.
+            self._graph.upsert(mapped.distinct(), batch_id)
