@@ -15,6 +15,7 @@ from varietal.operators.student_t import fit_student_t
 from varietal.plans.economies import queries as economies
 from varietal.plans.economies import sql as economies_sql
 from varietal.plans.economies.growth import Years
+from varietal.plans.markets import prices
 from varietal.plans.markets import queries as markets
 from varietal.plans.markets import sql as markets_sql
 from varietal.plans.markets.prices import Period, PriceTable
@@ -206,3 +207,11 @@ def test_normality_of_a_known_sample_and_of_a_lone_outlier(spark):
     known, outlier = tests.sort("g").collect()
     assert (known.ks_statistic, known.p_value) == pytest.approx((0.372970, 0.389236), abs=1e-6)
     assert 0 <= outlier.p_value < 1e-12
+
+
+def test_returns_can_run_newest_first(spark):
+    closes = spark.range(3).selectExpr(
+        "'A' AS symbol", "date_from_unix_date(int(id)) AS trade_date", "pow(2, id) AS close_price"
+    )
+    returns = prices.daily_returns(closes, descending=True).select("close_price", "daily_return")
+    assert_same_rows(returns, [(4.0, 0.0), (2.0, -50.0), (1.0, -50.0)])
