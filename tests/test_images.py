@@ -9,10 +9,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_tables
 from varietal.plans.images import preparation, queries
-from varietal.plans.images.scoring import score_images
 from varietal.plans.predictions import queries as predictions
 from varietal.plans.predictions import sql as predictions_sql
-from varietal.sources.tables import read_table
 
 PICTURES = np.random.default_rng(8).integers(0, 256, (200, 32, 32, 3), np.uint8)
 SPLITS = ["test", "train", "Train", *("train" if i % 3 else "test" for i in range(3, 200))]
