@@ -10,7 +10,6 @@ from enum import Enum, auto
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from varietal.llm.html_blocks import HEADINGS, Block, page_blocks
 from varietal.llm.text_batches import map_texts
