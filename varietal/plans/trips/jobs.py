@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varietal.operators.concurrency import run_concurrently
@@ -101,22 +101,18 @@ class TripRun:
         """Where the job or export of that name stores its rows."""
         return f"{self.output}/{self.stamp}/{name}"
 
-    def write_enriched(self, trips: DataFrame, zones: DataFrame) -> int:
-        """Enrich raw trips and store them for the reports; the write itself counts them."""
-        written = Observation()
-        enriched = enrich_trips(trips, zones).observe(written, F.count("*").alias("rows"))
+    def write_enriched(self, trips: DataFrame, zones: DataFrame) -> None:
+        """Enrich raw trips and store them for the reports."""
+        enriched = enrich_trips(trips, zones)
         if self.enriched_format == "csv":
             write_csv(enriched, self.folder(ENRICHED), mode="overwrite")
         else:
             save_table(enriched, self.folder(ENRICHED), mode="overwrite")
-        log.info("%s holds %d rows", self.folder(ENRICHED), written.get["rows"])
-        return written.get["rows"]
 
-    def ensure_enriched(self, trips: DataFrame, zones: DataFrame) -> int | None:
+    def ensure_enriched(self, trips: DataFrame, zones: DataFrame) -> None:
         """`write_enriched`, unless this stamp has done it already."""
-        if is_finished(self.spark, self.folder(ENRICHED)):
-            return None
-        return self.write_enriched(trips, zones)
+        if not is_finished(self.spark, self.folder(ENRICHED)):
+            self.write_enriched(trips, zones)
 
     def read_enriched(self) -> DataFrame:
         """The stored enriched trips; a folder that was not written in full is refused."""
@@ -142,7 +138,11 @@ class TripRun:
         return stored
 
     def count_rows(self, name: str) -> int:
-        """Count and log the rows that a finished job has stored."""
+        """Count and log the rows that a finished job has stored; Parquet has that in its footers.
+
+        An ``Observation`` on the write would do, but in Spark 4.1 it leaves the session unable to
+        send MLlib models to its tasks.
+        """
         folder = self.folder(name)
         rows = self.read_enriched() if name == ENRICHED else self.spark.read.parquet(folder)
         count = rows.count()
@@ -154,11 +154,9 @@ class TripRun:
 
         A report that is older than the enriched trips doesn't count as finished.
         """
-        just_enriched = self.ensure_enriched(trips, zones)
+        self.ensure_enriched(trips, zones)
 
         def finish(name: str) -> tuple[str, int, str]:
-            if name == ENRICHED and just_enriched is not None:
-                return name, just_enriched, self.folder(name)
             if name in REPORTS and not self._is_current(name):
                 self.write_report(name)
             return name, self.count_rows(name), self.folder(name)
