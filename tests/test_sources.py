@@ -187,3 +187,13 @@ def test_scratch_tables_are_removed_even_after_an_error(spark):
         assert store(spark.range(3)).count() == 3 and list(shared.glob("fleeting-*"))
         raise ZeroDivisionError
     assert not list(shared.glob("fleeting-*"))
+
+
+def test_only_the_result_of_a_job_stays(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = folders.save_result_only(
+        spark, lambda: folders.materialize(spark.range(3), "step"), str(tmp_path / "result")
+    )
+    assert result.count() == 3 and set(shared.iterdir()) == before
+    assert Path(folders.work_folder(spark, "later")).parent == shared

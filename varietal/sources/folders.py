@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +15,8 @@ log = logging.getLogger(__name__)
 
 _COMMIT_MARKER = "_SUCCESS"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# The folder that takes all working folders within `temporary_steps`.
-_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+# A property of the thread: the folder that takes all working folders within `temporary_steps`.
+_ENCLOSING_FOLDER = "varietal.enclosingFolder"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -39,7 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{_enclosing_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    enclosing = spark.sparkContext.getLocalProperty(_ENCLOSING_FOLDER)
+    return f"{enclosing or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
@@ -117,12 +117,14 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove all that is materialized within the block, however deep down, when the block ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_ENCLOSING_FOLDER)
     with _removed_afterwards(spark, "steps") as steps:
-        token = _enclosing_folder.set(steps)
+        context.setLocalProperty(_ENCLOSING_FOLDER, steps)
         try:
             yield
         finally:
-            _enclosing_folder.reset(token)
+            context.setLocalProperty(_ENCLOSING_FOLDER, outer)
 
 
 def save_result_only(spark: SparkSession, job: Callable[[], DataFrame], folder: str) -> DataFrame:
