@@ -12,14 +12,14 @@ from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 from varietal.llm import byte_network, quality_classifier, queries, toxicity, word_network
 from varietal.llm.corpus import read_corpus
-from varietal.llm.training import Sample, draw_sample
+from varietal.llm.training import Sample, fit_classifier
 from varietal.sources.tables import local_table
 
 LABELS = "doc_id bigint, label int"
 
 
 def sample_of(texts, labels) -> Sample:
-    return Sample(pa.array(range(len(texts))), pa.array(texts), np.array(labels), 0.0)
+    return Sample(pa.array(texts), np.array(labels), 0.0)
 
 
 def insulting(rng, n_words: int) -> str:
@@ -66,8 +66,9 @@ def test_the_sample_is_bounded_whole_and_independent_of_the_layout(spark):
     rng = random.Random(0)
     rows = [(n, prose(rng, 10)) for n in range(60)] + [(60, "x" * 5000), (None, "no id"), (1, None)]
     labels = [(n, n % 2) for n in range(61)] + [(None, 1), (3, None), (5, 7), (999, 1)]
+    labelled = local_table(spark, labels, LABELS)
     first, second = (
-        draw_sample(documents(spark, rows, parts), local_table(spark, labels, LABELS), 40, 1200)
+        fit_classifier(documents(spark, rows, parts), labelled, lambda seen: seen, 40, 1200).network
         for parts in (1, 5)
     )
     assert first.texts == second.texts and first.has_both_labels
@@ -150,7 +151,7 @@ def test_without_labels_every_text_scores_a_half(spark):
     none, no_labels = documents(spark, []), local_table(spark, [], LABELS)
     docs = documents(spark, [(1, "text"), (2, None)])
     quality = quality_classifier.fit_quality_model(none, no_labels)
-    assert_same_rows(docs.select(quality_classifier.quality_score(quality)), [(0.5,)] * 2)
+    assert_same_rows(docs.select(quality.score()), [(0.5,)] * 2)
     model = toxicity.fit_toxicity_model(none, no_labels)
     judged = toxicity.judge_toxicity(docs, no_labels, model).select("score", "toxic")
     assert_same_rows(judged, [(0.5, False)] * 2)

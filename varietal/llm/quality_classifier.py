@@ -4,11 +4,12 @@ The network is fitted on a bounded sample and then reads every byte of every doc
 tasks that scan them, without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from varietal.llm.byte_network import ByteNetwork
-from varietal.llm.text_batches import map_texts
-from varietal.llm.training import draw_sample
+from varietal.llm.training import Classifier, fit_classifier
 
 MIN_QUALITY = 0.3
 
@@ -20,21 +21,20 @@ def fit_quality_model(
     max_bytes: int = 32 << 20,
     steps: int = 500,
     seed: int = 0,
-) -> ByteNetwork:
+) -> Classifier:
     """Learn from ``labels(doc_id, label)``, 1 for good, and the texts of ``docs(doc_id, text)``.
 
     The sample holds at most ``max_rows`` whole texts of ``max_bytes`` together. Null ids and null
     labels are ignored. If a label is missing altogether, as with empty tables, every text scores
     the smoothed share of good ones, which is 0.5 without any labels.
     """
-    return ByteNetwork.fit(draw_sample(docs, labels, max_rows, max_bytes), steps, seed)
-
+    fit = partial(ByteNetwork.fit, steps=steps, seed=seed)
+    return fit_classifier(docs, labels, fit, max_rows, max_bytes)
 
-def quality_score(model: ByteNetwork, text: Column | str = "text") -> Column:
-    """The probability that a text of any length is good. Null scores like the empty text."""
-    return map_texts(text, model.probabilities, "double")
 
+def keep_good(docs: DataFrame, model: Classifier, min_score: float = MIN_QUALITY) -> DataFrame:
+    """The rows whose ``text`` scores at least ``min_score``, with all their columns and repeats.
 
-def keep_good(docs: DataFrame, model: ByteNetwork, min_score: float = MIN_QUALITY) -> DataFrame:
-    """The rows whose ``text`` scores at least ``min_score``, with all their columns and repeats."""
-    return docs.where(quality_score(model) >= min_score)
+    Texts of any length are read whole, and null scores like the empty text.
+    """
+    return docs.where(model.score() >= min_score)

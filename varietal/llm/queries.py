@@ -32,7 +32,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality."""
     docs = read_corpus(spark, data_dir, "documents")
     model = quality_classifier.fit_quality_model(docs, training_labels(spark, data_dir, "quality"))
-    scored = docs.select("doc_id", quality_classifier.quality_score(model).alias("score"))
+    scored = docs.select("doc_id", model.score().alias("score"))
     return scored.select(*_evaluation("quality", quality_classifier.MIN_QUALITY))
 
 

@@ -27,7 +27,7 @@ def map_texts(
     arrow_type = to_arrow_type(data_type)
 
     def run(texts: pa.Array) -> pa.Array:
-        results = (compute(part) for part in _slices(texts.fill_null(""), slice_bytes))
+        results = (compute(part) for part in text_slices(texts.fill_null(""), slice_bytes))
         parts = [pa.array(result, arrow_type) for result in results]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
@@ -69,7 +69,8 @@ def list_array(parts: list[np.ndarray], dtype: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts: one text and at most ``slice_bytes`` after it."""
     ends = pc.binary_length(texts).to_numpy().cumsum()
     start = 0
     while start < len(texts):

@@ -4,31 +4,22 @@ Only the text enters a score. The language decides how high the score must be, b
 that saw few examples of a language is less sure of it.
 """
 
-from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varietal.llm.corpus import doc_key, docs_except
-from varietal.llm.text_batches import map_texts
-from varietal.llm.training import draw_sample, usable_labels
+from varietal.llm.training import Classifier, fit_classifier, usable_labels
 from varietal.llm.word_network import WordNetwork
 from varietal.operators.joins import broadcast_if_small
 from varietal.sources.folders import materialize
+from varietal.sources.tables import local_table
 
 DEFAULT_THRESHOLD = 0.7
 _THRESHOLD_STEPS = 100
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The network, and the ids of the documents that it was fitted on."""
-
-    network: WordNetwork
-    fitted_ids: pa.Array
-
-
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -36,7 +27,7 @@ def fit_toxicity_model(
     max_bytes: int = 48 << 20,
     steps: int = 400,
     seed: int = 0,
-) -> ToxicityModel:
+) -> Classifier:
     """Learn from ``labels(doc_id, label)``, 1 for toxic, and the texts of ``docs(doc_id, text)``.
 
     The sample holds at most ``max_rows`` whole texts of ``max_bytes`` together, and a tenth of the
@@ -45,20 +36,20 @@ def fit_toxicity_model(
     toxic ones, which is 0.5 without any labels.
     """
     for_fitting = labels.where(F.pmod(F.hash("doc_id"), 10) > 0)
-    sample = draw_sample(docs, for_fitting, max_rows, max_bytes)
-    return ToxicityModel(WordNetwork.fit(sample, steps, seed), sample.doc_ids)
+    fit = partial(WordNetwork.fit, steps=steps, seed=seed)
+    return fit_classifier(docs, for_fitting, fit, max_rows, max_bytes)
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
+def judge_toxicity(docs: DataFrame, labels: DataFrame, model: Classifier) -> DataFrame:
     """``(doc_key, doc_id, lang, score, threshold, toxic)`` for each row of the documents.
 
     Texts of any length are read whole, and null scores like the empty text. Repeated rows stay
     repeated, and further columns are ignored. Thresholds come from all labelled documents that the
     model wasn't fitted on. A score equal to its threshold is toxic.
     """
-    score = map_texts("text", model.network.probabilities, "double").alias("score")
+    score = model.score().alias("score")
     scored = materialize(docs.select(doc_key().alias("doc_key"), "doc_id", "lang", score), "scores")
-    fitted = docs.sparkSession.createDataFrame(pa.table({"doc_id": model.fitted_ids}))
+    fitted = local_table(docs.sparkSession, zip(model.fitted_ids), "doc_id bigint")
     unseen = usable_labels(labels).join(F.broadcast(fitted), "doc_id", "left_anti")
     thresholds = materialize(calibrate_thresholds(scored.join(unseen, "doc_id")), "thresholds")
     lookup = broadcast_if_small(thresholds.withColumnRenamed("lang", "calibrated"))
@@ -99,6 +90,6 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = 10) -> DataFrame
     )
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, model: Classifier) -> DataFrame:
     """The rows that score below their language's threshold, with all their columns."""
     return docs_except(docs, judge_toxicity(docs, labels, model).where("toxic"))

@@ -1,14 +1,19 @@
-"""What the text classifiers share: a bounded sample of labelled texts, and gradient steps."""
+"""What the text classifiers share: fitting on a bounded sample, scoring, and gradient steps."""
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varietal.llm.text_batches import map_texts
 from varietal.sources.folders import scratch_tables
 
 
@@ -16,7 +21,6 @@ from varietal.sources.folders import scratch_tables
 class Sample:
     """Whole texts with labels 0 or 1, and the log odds of 1 among all rows they were drawn from."""
 
-    doc_ids: pa.Array
     texts: pa.Array
     labels: np.ndarray
     prior_logit: float
@@ -33,14 +37,48 @@ class Sample:
             yield np.concatenate([random.choice(rows, size // 2) for rows in classes])
 
 
+class Network(Protocol):
+    """A fitted model inside a task."""
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability of label 1 for each text."""
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted network, and the ids of the documents that it has seen.
+
+    Only tasks unpack the network, so the application holds and ships just its compressed form.
+    """
+
+    packed: bytes
+    fitted_ids: list[int]
+
+    @cached_property
+    def network(self) -> Network:
+        """The network itself."""
+        return cloudpickle.loads(zlib.decompress(self.packed))
+
+    def score(self, text: Column | str = "text") -> Column:
+        """The probability of label 1 for a text of any length. Null scores like the empty text."""
+        shipped = Classifier(self.packed, [])
+        return map_texts(text, lambda texts: shipped.network.probabilities(texts), "double")
+
+
 def usable_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` per ``doc_id``: nulls and values but 0 and 1 are ignored, and 1 wins a tie."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     return known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
-    """Fetch at most ``max_rows`` labelled texts of ``max_bytes`` together, half for either label.
+def fit_classifier(
+    docs: DataFrame,
+    labels: DataFrame,
+    fit: Callable[[Sample], Network],
+    max_rows: int,
+    max_bytes: int,
+) -> Classifier:
+    """Fit in one task, on at most ``max_rows`` texts of ``max_bytes``, half for either label.
 
     Rows are drawn by a hash of their id, so the layout of the table doesn't matter. Texts are
     never cut: one that doesn't fit is passed over. Equal texts with one label count once.
@@ -59,13 +97,25 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
             )
         )
         fitting = _fitting_rows(drawn, max_rows, max_bytes)
-        fetched = drawn.join(F.broadcast(fitting), "row_id").toArrow().sort_by("place")
-    return Sample(
-        fetched["doc_id"].combine_chunks(),
-        fetched["text"].combine_chunks(),
-        fetched["label"].to_numpy(),
-        math.log((ones + 1) / (zeros + 1)),
-    )
+        sample = drawn.join(F.broadcast(fitting), "row_id")
+        return _fit_in_task(sample, fit, prior_logit=math.log((ones + 1) / (zeros + 1)))
+
+
+def _fit_in_task(
+    sample: DataFrame, fit: Callable[[Sample], Network], prior_logit: float
+) -> Classifier:
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(batches).drop_null().sort_by("place")
+        network = fit(Sample(rows["text"], rows["label"].to_numpy(), prior_logit))
+        packed = zlib.compress(cloudpickle.dumps(network))
+        ids = pa.array([rows["doc_id"].to_numpy()], pa.list_(pa.int64()))
+        yield pa.record_batch({"packed": [packed], "fitted_ids": ids})
+
+    # One row of nulls makes sure that the task runs even without a sample.
+    blank = sample.sparkSession.range(1).select()
+    padded = sample.unionByName(blank, allowMissingColumns=True).coalesce(1)
+    (fitted,) = padded.mapInArrow(train, "packed binary, fitted_ids array<bigint>").collect()
+    return Classifier(bytes(fitted.packed), fitted.fitted_ids)
 
 
 def _fitting_rows(drawn: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from varietal.llm.text_batches import hash_strings, split_words
+from varietal.llm.text_batches import hash_strings, split_words, text_slices
 from varietal.llm.training import Adam, Sample, sigmoid
 
 FILTER_WIDTHS = (1, 2, 3)
@@ -16,6 +16,7 @@ STEM_LENGTHS = (3, 4, 5, 6)
 _BUCKETS, _EMBEDDING, _FILTERS_PER_WIDTH = 1 << 20, 8, 8
 _SPAN = max(FILTER_WIDTHS)
 _WINDOWS_AT_ONCE = 8192
+_ENCODED_AT_ONCE = 1 << 20
 _SMOOTHING_TEXTS = 12
 _EMBEDDING_RATE = 4.0
 # Kept low: a toxic text that loses its few offending words teaches the network to blame others.
@@ -86,12 +87,15 @@ class WordNetwork:
         return to_weights, rows.ravel(), to_words.repeat(rows.shape[-1], axis=0)
 
     def _train(self, sample: Sample, steps: int, random: np.random.Generator) -> None:
-        buckets, sequences = encode(sample.texts)
-        self.embedding[:, 0] = _log_count_ratios(buckets, sequences, sample.labels)
+        slices = map(encode, text_slices(sample.texts, _ENCODED_AT_ONCE))
+        examples = [(buckets, words) for buckets, sequences in slices for words in sequences]
+        self.embedding[:, 0] = _log_count_ratios(examples, sample.labels)
         optimizer = Adam(self.weights, 0.02, steps)
         for batch in sample.batches(steps, 32, random):
-            kept = (random.random(len(sequences[row])) >= _WORD_DROPOUT for row in batch)
-            texts = [buckets.take(sequences[row] * mask, axis=0) for row, mask in zip(batch, kept)]
+            texts = [
+                buckets.take(words * (random.random(len(words)) >= _WORD_DROPOUT), axis=0)
+                for buckets, words in (examples[row] for row in batch)
+            ]
             to_weights, rows, to_rows = self.gradients(texts, sample.labels[batch])
             optimizer.step(to_weights)
             np.subtract.at(self.embedding, rows, (_EMBEDDING_RATE * to_rows).astype(np.float32))
@@ -137,12 +141,10 @@ def _tap_mask() -> np.ndarray:
     return np.arange(_SPAN * _EMBEDDING) < widths[:, None] * _EMBEDDING
 
 
-def _log_count_ratios(
-    buckets: np.ndarray, sequences: list[np.ndarray], labels: np.ndarray
-) -> np.ndarray:
+def _log_count_ratios(examples: list[tuple], labels: np.ndarray) -> np.ndarray:
     """How much likelier each bucket is in texts of label 1, smoothed, and zero if it is rarer."""
     texts_with = np.zeros((2, _BUCKETS), np.float32)
-    for words, label in zip(sequences, labels):
+    for (buckets, words), label in zip(examples, labels):
         texts_with[label, buckets[words].ravel()] += 1
     shares = texts_with / np.bincount(labels)[:, None] + _SMOOTHING_TEXTS / len(labels)
     return np.maximum(np.log(shares[1] / shares[0]), 0)
