@@ -95,3 +95,14 @@ def test_populating_carries_on_from_the_saved_stage(spark, run, sample_dir, tmp_
 def test_a_trip_stream_needs_zones(run, tmp_path):
     with pytest.raises(SystemExit, match="--zones"):
         run("stream", "enriched-trips", "--input", tmp_path, "--output", tmp_path / "out")
+
+
+def test_records_are_deleted_and_fetched_by_name(spark, run, sample_dir, tmp_path):
+    run("merge-events", "--input", sample_dir, "--output", tmp_path / "records")
+    stored = RecordTable(spark, str(tmp_path / "records")).records()
+    name = stored.where("customer_name RLIKE '^[A-Za-z][A-Za-z0-9 ]*$'").first().customer_name
+    (tmp_path / "names.csv").write_text(f"customer_name\n{name}\n")
+    lists = "--delete", tmp_path / "names.csv", "--fetch", tmp_path / "names.csv"
+    run("records", "--input", tmp_path / "records", "--output", tmp_path / "answers", *lists)
+    answers = spark.read.parquet(str(tmp_path / "answers")).select("op", "customer_name", "found")
+    assert_same_rows(answers, [("delete", name, True), ("fetch", name, False)])
