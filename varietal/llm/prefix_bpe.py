@@ -8,10 +8,10 @@ count at that position is that prefix's plus one.
 
 import json
 import math
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from array import array
+from collections.abc import Callable, Hashable
+from functools import cached_property
 from itertools import chain
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,25 @@ from tokenizers import Tokenizer
 
 # A character with the marks that normalization may fuse with it or reorder.
 _COMBINING_SEQUENCE = r"[^ ]?[\P{NFC_Quick_Check=Yes}\P{Canonical_Combining_Class=0}]+"
-_WORDS_AT_ONCE = 2_000
+_WORDS_AT_ONCE = 500
+_REMEMBERED = 1 << 19
+# Two neighbouring tokens as one number. No token has the id -1, which stands for a piece's start.
+_PAIR_BITS = 24
+_START = -1 << _PAIR_BITS
+
+
+class _Memo(dict):
+    """The results of a function, up to a bounded number; far lighter than ``lru_cache``."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: Hashable):
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
 
 
 class PrefixCounter:
@@ -69,8 +87,8 @@ class PrefixCounter:
         ordinary = [special.sub(lambda found: " " * len(found[0]), text) for text in raw]
         pieces = list(chain.from_iterable(map(self._pieces, ordinary)))
         by_piece = self._piece_steps(sorted(set(pieces)))
-        by_symbol = np.fromiter(chain([0], *map(by_piece.get, pieces)), np.int32).cumsum()
-        steps = np.diff(by_symbol[self._widths("".join(ordinary)).cumsum()], prepend=0)
+        by_symbol = np.frombuffer(b"".join([bytes(2), *map(by_piece.get, pieces)]), np.int16)
+        steps = np.diff(by_symbol.cumsum()[self._widths("".join(ordinary)).cumsum()], prepend=0)
         steps[[found.start() for found in special.finditer("".join(raw))]] += 1
         return steps.astype(np.int16)
 
@@ -80,64 +98,66 @@ class PrefixCounter:
 
     def _widths(self, text: str) -> np.ndarray:
         """How many symbols of the pieces each character gives."""
-        width = lru_cache(None)(lambda unit: sum(map(len, self._pieces(unit))))
+        width = _Memo(lambda unit: sum(map(len, self._pieces(unit))))
         codes = np.frombuffer(text.encode("utf-32-le"), np.int32)
         by_code = np.bincount(codes)
         characters = "".join(map(chr, np.flatnonzero(by_code)))
-        by_code[by_code > 0] = [width(character) for character in characters]
+        by_code[by_code > 0] = [width[character] for character in characters]
         widths = by_code[codes]
         if regex.search(_COMBINING_SEQUENCE, characters):
             for found in regex.finditer(_COMBINING_SEQUENCE, text):
                 widths[found.start() : found.end()] = 0
-                widths[found.start()] = width(found[0])
+                widths[found.start()] = width[found[0]]
         return widths
 
-    def _piece_steps(self, pieces: list[str]) -> dict[str, list[int]]:
-        """The dynamic program. Sorted pieces take over the states of their common prefix.
+    def _piece_steps(self, pieces: list[str]) -> dict[str, bytes]:
+        """The dynamic program: each piece's steps, as 16-bit numbers.
 
-        A prefix has two states: ``last`` and ``counts`` describe it as a beginning of the piece,
-        and ``totals`` as a whole piece, whose last token must be one that ends a word.
+        A prefix has two encodings. As the beginning of a piece it has a ``last`` token and a
+        ``count``; as a whole piece it must end in a token that closes a word, and has a ``total``.
+        The pieces are sorted, so each takes over the states that it shares with the one before.
         """
-        endings, stay_apart = self._caches
-        tails, last, counts, totals, steps = [""], [None], [0], [0], [0]
+        endings, stay_apart = self._memos
+        states, steps = [(_START, 0, 0, "")], array("h")
         result, previous = {}, ""
-
-        def final_token(candidates: tuple[tuple[int, int], ...], end: int) -> tuple[int, int]:
-            for length, token in candidates:
-                if length == end or stay_apart(last[end - length], token):
-                    return token, counts[end - length] + 1
-            raise ValueError("The vocabulary lacks a symbol of the text.")
-
         for piece in pieces:
-            kept = len(commonprefix((previous, piece))) + 1
-            del tails[kept:], last[kept:], counts[kept:], totals[kept:], steps[kept:]
-            for end in range(kept, len(piece) + 1):
-                tail, inner, closing = endings(tails[-1] + piece[end - 1])
-                token, count = final_token(inner, end)
-                _, total = final_token(closing, end)
-                steps.append(total - totals[-1])
-                tails.append(tail)
-                last.append(token)
-                counts.append(count)
-                totals.append(total)
-            result[piece], previous = steps[1:], piece
+            shared = 0
+            for earlier, symbol in zip(previous, piece):
+                if earlier != symbol:
+                    break
+                shared += 1
+            del states[shared + 1 :], steps[shared:]
+            _, _, total, tail = states[-1]
+            for symbol in piece[shared:]:
+                tail, choices = endings[tail + symbol]
+                counts = []
+                for candidates in choices:
+                    for length, token in candidates:
+                        last, count, _, _ = states[-length]
+                        if stay_apart[last | token]:
+                            counts.append(count + 1)
+                            break
+                steps.append(counts[0] - total)
+                total, count = counts
+                states.append((token << _PAIR_BITS, count, total, tail))
+            result[piece], previous = steps.tobytes(), piece
         return result
 
     @cached_property
-    def _caches(self) -> tuple[Callable, Callable]:
-        return lru_cache(1 << 16)(self._endings), lru_cache(1 << 18)(self._stay_apart)
+    def _memos(self) -> tuple[_Memo, _Memo]:
+        pairs = _Memo(lambda pair: self._stay_apart(*divmod(pair, 1 << _PAIR_BITS)))
+        return _Memo(self._endings), pairs
 
-    def _endings(self, tail: str) -> tuple[str, tuple, tuple]:
+    def _endings(self, tail: str) -> tuple[str, tuple]:
         """The longest end of the tail that begins a token, and the ``(length, id)`` of the tokens
-        that end with it, longest first: those within a word, and those that close one."""
+        that end with it, longest first: those that close a word, then those within one."""
         while tail not in self._beginnings:
             tail = tail[1:]
         ends = [tail[start:] for start in range(len(tail))]
-        inner, closing = (
+        return tail, tuple(
             tuple((len(end), self._ids[end + mark]) for end in ends if end + mark in self._ids)
-            for mark in ("", self._word_end)
+            for mark in (self._word_end, "")
         )
-        return tail, inner, closing
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether encoding two tokens' text gives those two tokens.
