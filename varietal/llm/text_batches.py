@@ -17,7 +17,7 @@ def map_texts(
     text: Column | str,
     compute: Callable[[pa.Array], pa.Array | np.ndarray | list],
     returns: str,
-    slice_bytes: int = 4 << 20,
+    slice_bytes: int = 1 << 20,
 ) -> Column:
     """One value of the SQL type ``returns`` for each text, computed a slice of texts at a time.
 
@@ -29,6 +29,8 @@ def map_texts(
     def run(texts: pa.Array) -> pa.Array:
         results = (compute(part) for part in text_slices(texts.fill_null(""), slice_bytes))
         parts = [pa.array(result, arrow_type) for result in results]
+        # Workers are reused, and Arrow would keep its working memory while they wait.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(run, data_type)(F.make_valid_utf8(text))

@@ -104,12 +104,15 @@ def fit_classifier(
 def _fit_in_task(
     sample: DataFrame, fit: Callable[[Sample], Network], prior_logit: float
 ) -> Classifier:
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.concat_batches(batches).drop_null().sort_by("place")
+    def fitted_on(rows: pa.RecordBatch) -> pa.RecordBatch:
         network = fit(Sample(rows["text"], rows["label"].to_numpy(), prior_logit))
         packed = zlib.compress(cloudpickle.dumps(network))
         ids = pa.array([rows["doc_id"].to_numpy()], pa.list_(pa.int64()))
-        yield pa.record_batch({"packed": [packed], "fitted_ids": ids})
+        return pa.record_batch({"packed": [packed], "fitted_ids": ids})
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield fitted_on(pa.concat_batches(batches).drop_null().sort_by("place"))
+        pa.default_memory_pool().release_unused()
 
     # One row of nulls makes sure that the task runs even without a sample.
     blank = sample.sparkSession.range(1).select()
