@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 from varietal.plans.emissions import sql as emissions_sql
 from varietal.plans.markets import sql as markets_sql
 from varietal.plans.ontology import sql as ontology_sql
@@ -161,3 +161,34 @@ def test_trip_streams_read_columns_by_name_and_refuse_another_header(spark, samp
     deliver(job, trips.slice(0, 5), inbox)
     with pytest.raises(StreamingQueryException):
         job.catch_up(str(inbox))
+
+
+def fact_base_table(spark, rows):
+    """Made-up statements from ``(s, p, o)``; a label is in English and the rest are IRIs."""
+    quads = [
+        ("factbase", s, p, *(("literal", o, "", "en") if p == "rdfs:label" else ("iri", o, "", "")))
+        for s, p, o in rows
+    ]
+    return local_table(spark, quads, SCHEMAS["kg_triples"]).toArrow()
+
+
+def test_late_names_map_only_the_statements_that_waited_for_them(spark, tmp_path):
+    job, inbox = MappedGraphStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    countries = ["wd:Land"] * 600 + ["wd:Elsewhere"] * 1400
+    history = [(f"wd:B{n}", "wdt:P17", country) for n, country in enumerate(countries)]
+    batches = [
+        history + [(s, "wdt:P452", "wd:Q131734") for s, _, _ in history],
+        [(f"wd:B{n}", "rdfs:label", f"Brew {n}") for n in range(600)],
+        [("wd:Land", "rdfs:label", "Far Land")] * 2,
+    ]
+    for rows in batches:
+        deliver(job, fact_base_table(spark, rows), inbox)
+        running = job.start(str(inbox))
+        running.awaitTermination()
+    states = running.lastProgress["stateOperators"]
+    assert sum(state["numRowsUpdated"] for state in states) < 600 + 50
+    written = spark.read.parquet(str(tmp_path / "job/graph/changes/2")).select("s", "p", "o_lex")
+    located = [(f"di:Brew_{n}", "di:hasHeadquartersInCountry", "di:Far_Land") for n in range(600)]
+    country = [("rdf:type", "di:hqLocationCountry"), ("owl:sameAs", "wd:Land")]
+    assert_same_rows(written, located + [("di:Far_Land", *fact) for fact in country])
+    assert job.result().count() == 4 * 600 + 2

@@ -92,51 +92,88 @@ def is_name() -> Column:
     return has_property("rdfs:label") & is_literal() & (F.col("o_lang") == "en")
 
 
+def is_article_name() -> Column:
+    """Whether an encyclopedia statement gives its subject a name."""
+    return has_property("foaf:name") & (F.col("o_lex") != "")
+
+
+def is_item_link() -> Column:
+    """Whether a fact base statement is mapped through the names of the item that it links to."""
+    linking = (name for name, to in BREWERY_PROPERTIES.items() if to.how in ("name", "item"))
+    return has_property(*linking) & is_iri()
+
+
+def minted_name() -> Column:
+    """The IRI that a statement of a name gives its item."""
+    return mint_iri("di:", F.col("o_lex"))
+
+
 def map_coffeehouses(articles: DataFrame) -> DataFrame:
     """The ontology's statements about the named coffeehouses of the encyclopedia, each once."""
-    how, subject, text = F.col("how"), F.col("s"), F.col("o_lex")
-    in_industry, named = links_to(*COFFEEHOUSE_INDUSTRY), has_property("foaf:name") & (text != "")
+    in_industry, named = links_to(*COFFEEHOUSE_INDUSTRY), is_article_name()
     coffeehouses = as_lookup(
         articles.where(in_industry | named)
         .groupBy("s")
         .agg((F.bool_or(in_industry) & F.bool_or(named)).alias("qualifies"))
         .where("qualifies")
     )
+    return coffeehouse_statements(articles.join(coffeehouses, "s", "left_semi")).distinct()
+
+
+def coffeehouse_statements(articles: DataFrame) -> DataFrame:
+    """Map statements whose subjects are known to be named coffeehouses; repeats stay."""
+    how, subject, text = F.col("how"), F.col("s"), F.col("o_lex")
     unchanged = (how == "copy") | (how == F.col("o_kind")) | ((how == "text") & (text != ""))
     retyped = (how == "number") & numeric_value().isNotNull()
     value = F.when(unchanged, object_term()).when(retyped, typed_literal(text, "xsd:double"))
-    facts = _with_targets(articles.join(coffeehouses, "s", "left_semi"), COFFEEHOUSE_PROPERTIES)
     return construct(
-        facts.withColumn("value", value),
-        statement(F.when(named, subject), TYPE, iri(COFFEEHOUSE)),
+        _with_targets(articles, COFFEEHOUSE_PROPERTIES).withColumn("value", value),
+        statement(F.when(is_article_name(), subject), TYPE, iri(COFFEEHOUSE)),
         statement(subject, F.col("target"), F.col("value")),
         statement(F.when(is_iri(), text), TYPE, iri(F.col("object_class"))),
-    ).distinct()
+    )
 
 
-def map_breweries(items: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+def map_breweries(items: DataFrame) -> DataFrame:
     """The ontology's statements about the named breweries of the fact base, each once.
 
-    Numbered items get IRIs minted from their English names and an owl:sameAs link back. The names
-    are looked up in ``labels``, which by default are the items themselves.
+    Numbered items get IRIs minted from their English names and an owl:sameAs link back.
     """
-    names = (items if labels is None else labels).where(is_name()).distinct()
-    item_iri = mint_iri("di:", F.col("o_lex")).alias("company")
+    names = items.where(is_name()).distinct()
     in_industry = as_lookup(items.where(links_to(*BREWERY_INDUSTRY)).select("s").distinct())
     minted = materialize(
-        names.select("s", item_iri, object_term().alias("name")).join(
+        names.select("s", minted_name().alias("company"), object_term().alias("name")).join(
             in_industry.withColumn("is_brewery", F.lit(True)), "s", "left"
         ),
         "item-names",
     )
     breweries = minted.where("is_brewery")
-    company, how = F.col("company"), F.col("how")
-    identities = construct(
+    names_item = is_iri() & (F.col("o_lex") == F.col("item"))
+    facts = (
+        items.where(has_property(*BREWERY_PROPERTIES))
+        .join(breweries.select("s", "company"), "s")
+        .join(minted.drop("is_brewery").toDF("item", "item_iri", "item_name"), names_item, "left")
+    )
+    return brewery_identities(breweries).unionByName(brewery_details(facts)).distinct()
+
+
+def brewery_identities(breweries: DataFrame) -> DataFrame:
+    """The class, source item and name of each ``(s, company, name)``."""
+    company = F.col("company")
+    return construct(
         breweries,
         statement(company, TYPE, iri(BREWERY)),
         statement(company, SAME_AS, iri(F.col("s"))),
         statement(company, "di:companyName", F.col("name")),
     )
+
+
+def brewery_details(facts: DataFrame) -> DataFrame:
+    """Map statements about breweries; repeats stay.
+
+    Each row has its ``company``, and a link also its ``item``, ``item_iri`` and ``item_name``.
+    """
+    how = F.col("how")
     year = F.regexp_extract("o_lex", r"\A([0-9]{4})-[0-9]{2}-[0-9]{2}", 1).try_cast("int")
     value = (
         F.when(how == "copy", object_term())
@@ -144,20 +181,13 @@ def map_breweries(items: DataFrame, labels: DataFrame | None = None) -> DataFram
         .when(how == "name", F.col("item_name"))
         .when(how == "item", iri(F.col("item_iri")))
     )
-    names_item = is_iri() & (F.col("o_lex") == F.col("item"))
-    facts = (
-        _with_targets(items, BREWERY_PROPERTIES)
-        .join(breweries.select("s", "company"), "s")
-        .join(minted.drop("is_brewery").toDF("item", "item_iri", "item_name"), names_item, "left")
-    )
     linked = F.when(how == "item", F.col("item_iri"))
-    details = construct(
-        facts.withColumn("value", value),
-        statement(company, F.col("target"), F.col("value")),
+    return construct(
+        _with_targets(facts, BREWERY_PROPERTIES).withColumn("value", value),
+        statement(F.col("company"), F.col("target"), F.col("value")),
         statement(linked, TYPE, iri(F.col("object_class"))),
         statement(linked, SAME_AS, iri(F.col("item"))),
     )
-    return identities.unionByName(details).distinct()
 
 
 def _with_targets(source: DataFrame, properties: Mapping[str, Target]) -> DataFrame:

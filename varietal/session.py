@@ -12,6 +12,8 @@ STATE_STORE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join between streams then needs one RocksDB store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",

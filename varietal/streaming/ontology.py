@@ -4,53 +4,93 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from varietal.functions.terms import STATEMENT, STATEMENT_SCHEMA
-from varietal.operators.joins import as_lookup
-from varietal.operators.triples import links, named_graphs
+from varietal.functions.terms import STATEMENT, STATEMENT_SCHEMA, links_to, object_term
+from varietal.operators.batches import without_nearby_copies
 from varietal.plans.ontology import mapping
 from varietal.plans.ontology.populate import ENCYCLOPEDIA, FACT_BASE
-from varietal.sources.folders import materialize, temporary_steps
+from varietal.sources.folders import scratch_tables
 from varietal.sources.keyed_table import KeyedTable
-from varietal.sources.tables import SCHEMAS
 from varietal.streaming.job import StreamJob
 
+_SUBJECT = ["graph_name", "s"]
+# Over how many keys a join spreads the statements about one subject or one linked item. The stored
+# state depends on this number.
+_SALTS = 16
+
 
 class MappedGraphStream(StreamJob):
     """Keeps the mapped coffeehouses and breweries current while statements arrive in any order.
 
-    Source statements are kept, since what makes one count may come much later. A batch maps only
-    the subjects that it says something new about, or that link to an item which it names.
+    A statement counts once its subject has an industry and a name, and the item that it links to
+    has a name too. Any of these may come much later, so they meet in joins between streams. Spark's
+    state store holds both sides by key, and a batch looks up only the keys that it brings.
     """
 
     table = "kg_triples"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._sources = KeyedTable(spark, f"{folder}/sources", SCHEMAS[self.table])
         self._graph = KeyedTable(spark, f"{folder}/graph", STATEMENT_SCHEMA, STATEMENT)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        graph_name = F.col("graph_name")
-        relevant = arrivals.where(
-            ((graph_name == ENCYCLOPEDIA) & mapping.is_coffeehouse_input())
-            | ((graph_name == FACT_BASE) & mapping.is_brewery_input())
+        articles, items = _by_source(arrivals)
+        statements = articles.where(mapping.is_coffeehouse_input()).unionByName(
+            _with_item_names(items.where(mapping.is_brewery_input())), allowMissingColumns=True
         )
-        return relevant.writeStream.foreachBatch(self._apply)
+        facts = _salted_join(statements, _companies(articles, items), _SUBJECT)
+        return facts.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         return self._graph.read()
 
-    def _apply(self, quads: DataFrame, batch_id: int) -> None:
-        self._sources.upsert(quads.distinct(), batch_id)
-        arrived, known = self._sources.changes(batch_id), self._sources.read(batch_id)
-        items = named_graphs(known, FACT_BASE)
-        named = named_graphs(arrived, FACT_BASE).where(mapping.is_name()).selectExpr("s AS o")
-        linking = links(items, mapping.BREWERY_PROPERTIES).join(named, "o", "left_semi")
-        subjects = arrived.select("s").unionByName(linking.select("s")).distinct()
-        with temporary_steps(quads.sparkSession):
-            affected = materialize(known.join(as_lookup(subjects), "s", "left_semi"), "affected")
-            mapped = mapping.map_coffeehouses(named_graphs(affected, ENCYCLOPEDIA)).unionByName(
-                mapping.map_breweries(named_graphs(affected, FACT_BASE), labels=items)
+    def _apply(self, facts: DataFrame, batch_id: int) -> None:
+        with scratch_tables(facts.sparkSession, "facts") as store:
+            # This runs the joins exactly once, which even a repeated batch needs to commit state.
+            articles, items = _by_source(store(facts))
+            names = items.where(mapping.is_name() & (F.col("company") == mapping.minted_name()))
+            mapped = (
+                mapping.coffeehouse_statements(articles)
+                .unionByName(mapping.brewery_identities(names.withColumn("name", object_term())))
+                .unionByName(mapping.brewery_details(items))
             )
             # The graph keeps one row per statement, so it needn't be searched for earlier copies.
             self._graph.upsert(mapped.distinct(), batch_id)
+
+
+def _by_source(quads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    graph_name = F.col("graph_name")
+    return quads.where(graph_name == ENCYCLOPEDIA), quads.where(graph_name == FACT_BASE)
+
+
+def _companies(articles: DataFrame, items: DataFrame) -> DataFrame:
+    """``(graph_name, s, company)``: each IRI of a subject, as soon as it has industry and name."""
+    in_industry = articles.where(links_to(*mapping.COFFEEHOUSE_INDUSTRY)).union(
+        items.where(links_to(*mapping.BREWERY_INDUSTRY))
+    )
+    titled = articles.where(mapping.is_article_name()).withColumn("company", F.col("s"))
+    minted = items.where(mapping.is_name()).withColumn("company", mapping.minted_name())
+    named = _each_once(titled.union(minted).select(*_SUBJECT, "company"))
+    return named.join(_each_once(in_industry.select(*_SUBJECT)), _SUBJECT)
+
+
+def _with_item_names(items: DataFrame) -> DataFrame:
+    """Add ``item``, ``item_iri`` and ``item_name`` to the links, which wait for those names."""
+    names = _each_once(items.where(mapping.is_name())).select(
+        F.col("s").alias("item"),
+        mapping.minted_name().alias("item_iri"),
+        object_term().alias("item_name"),
+    )
+    linking = items.where(mapping.is_item_link()).withColumn("item", F.col("o_lex"))
+    others = items.where(~mapping.is_item_link())
+    return _salted_join(linking, names, ["item"]).unionByName(others, allowMissingColumns=True)
+
+
+def _salted_join(statements: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
+    """An inner join that splits hot keys, which adaptive execution doesn't do for streams."""
+    dealt = statements.withColumn("salt", F.pmod(F.hash(*STATEMENT), _SALTS))
+    repeated = lookup.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return dealt.join(repeated, [*key, "salt"]).drop("salt")
+
+
+def _each_once(rows: DataFrame) -> DataFrame:
+    return without_nearby_copies(rows).distinct()
