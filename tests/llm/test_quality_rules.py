@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from tests.llm.support import documents, prose, run_text_sql, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 from varietal.llm import quality_rules, queries
@@ -31,7 +33,8 @@ def test_odd_texts_are_counted_exactly(spark):
     docs = with_clashing_columns(documents(spark, rows), "n_words", "words", "kept")
     judged = quality_rules.judge_documents(docs).drop("doc_key", "failed_rules")
     counts = [(doc_id, *brute_force_counts(text)) for doc_id, text in rows]
-    assert_same_rows(judged, [(*row, not row[-1]) for row in counts])
+    # Among texts of one-letter words, the long prose (9) is the outlier in word length.
+    assert_same_rows(judged, [(*row, not row[-1] and row[0] != 9) for row in counts])
 
 
 def test_what_is_usual_in_one_source_fails_in_another(spark):
@@ -43,11 +46,27 @@ def test_what_is_usual_in_one_source_fails_in_another(spark):
     rows = [(n, prose(rng, 60), None, "books") for n in range(200)]
     rows += [(n, table_text(), None, None) for n in range(200, 255)]
     rows += [(-1, table_text(), None, "books"), (-2, table_text(), None, "tiny source")]
-    rows += [(-3, prose(rng, 60).upper(), None, "books"), (300, table_text(), "rare", "books")]
+    rows += [(-3, prose(rng, 60).upper(), None, "books"), (-4, table_text(), "rare", "books")]
     kept = quality_rules.keep_passing(documents(spark, rows))
     assert_same_rows(kept, [row for row in rows if row[0] >= 0])
 
 
+@pytest.mark.parametrize("n_common", [10, 100])
+def test_junk_in_a_rare_language_fails_the_limits_of_the_corpus(spark, n_common):
+    rng = random.Random(2)
+    clean = [(n, prose(rng, 60), "en") for n in range(n_common)] + [(500, prose(rng, 60), "de")]
+    # The junk is made up for the test.
+    junk = [(-1, prose(rng, 60).replace(" ", "$ "), "de"), (-2, prose(rng, 60).upper(), None)]
+    judged = quality_rules.judge_documents(documents(spark, clean + junk))
+    rejected = judged.where("NOT kept").selectExpr("doc_id", "array_join(failed_rules, ',')")
+    assert_same_rows(rejected, [(-1, "symbols"), (-2, "capitals")])
+
+
+def test_texts_that_all_fail_outright_are_still_reported(spark):
+    judged = quality_rules.judge_documents(documents(spark, [(1, "too short"), (2, None)]))
+    assert_same_rows(judged.select("doc_id", "kept"), [(1, False), (2, False)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert quality_rules.judge_documents(documents(spark, [])).isEmpty()
 

@@ -57,20 +57,22 @@ def judge_documents(
     A text that is too short or too repetitive fails outright and doesn't shape the limits; null
     and empty texts have all counts zero and fail so. The limits lie ``fence`` times the distance
     between the quartiles outside them, and a value on a limit passes. A language and source with
-    fewer than ``min_group`` documents takes the limits of the whole language; in a language that
-    small no rule fails. Null is a language or source like any other. Texts of any length are read
-    whole. Repeated rows stay repeated, further columns are ignored, and no rows give no rows.
+    fewer than ``min_group`` documents takes the limits of the whole language, and a language that
+    small those of the whole corpus, whatever its size. Null is a language or source like any other.
+    Texts of any length are read whole. Repeated rows stay repeated, further columns are ignored,
+    and no rows give no rows.
     """
     measured = materialize(measure_documents(docs), "text-measures")
     limits = materialize(adaptive_limits(measured, rules, fence, min_group), "quality-limits")
-    joined = measured
+    corpus = limits.where(F.col("level") == "corpus").select("limits")
+    joined = measured.withColumn("corpus", corpus.scalar())
     for level, keys in (("group", ["lang", "source"]), ("language", ["lang"])):
         key = F.struct(*keys)
         lookup = limits.where(F.col("level") == level).select(
             key.alias(f"{level}_key"), F.col("limits").alias(level)
         )
         joined = joined.join(broadcast_if_small(lookup), key == F.col(f"{level}_key"), "left")
-    own = F.coalesce("group", "language")
+    own = F.coalesce("group", "language", "corpus")
     failures = (
         F.when(~rule.ratio().between(own[rule.name]["low"], own[rule.name]["high"]), rule.name)
         for rule in rules
@@ -108,12 +110,16 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 def adaptive_limits(
     measured: DataFrame, rules: Sequence[Rule], fence: float, min_group: int
 ) -> DataFrame:
-    """``(level, lang, source, limits)`` for every group and every language that is large enough."""
+    """``(level, lang, source, limits)`` for the corpus and each large enough group or language."""
     sketches = (F.percentile_approx(rule.ratio(), [0.25, 0.75]).alias(rule.name) for rule in rules)
-    level = F.when(F.grouping("source") == 1, "language").otherwise("group")
+    level = (
+        F.when(F.grouping("lang") == 1, "corpus")
+        .when(F.grouping("source") == 1, "language")
+        .otherwise("group")
+    )
     quartiles = (
         measured.where(~F.col("base_failed"))
-        .groupingSets([["lang", "source"], ["lang"]], "lang", "source")
+        .groupingSets([["lang", "source"], ["lang"], []], "lang", "source")
         .agg(level.alias("level"), F.count("*").alias("documents"), *sketches)
     )
 
@@ -124,8 +130,8 @@ def adaptive_limits(
         return F.struct(low.alias("low"), (third + margin).alias("high")).alias(rule.name)
 
     limits = F.struct(*map(fences, rules)).alias("limits")
-    large = quartiles.where(F.col("documents") >= min_group)
-    return large.select("level", "lang", "source", limits)
+    usable = quartiles.where((F.col("documents") >= min_group) | (F.col("level") == "corpus"))
+    return usable.select("level", "lang", "source", limits)
 
 
 def _word_counts(words: Column) -> Column:
