@@ -12,6 +12,8 @@ from varietal.llm.html_blocks import page_blocks
 from varietal.sources.tables import local_table
 
 PROSE = " ".join(["The river was high in the spring and it ran over the banks of the town."] * 3)
+SLIGHT_PROSE = PROSE[:143]
+FINNISH = " ".join(["Joki tulvi keväällä kaupungin rantojen yli."] * 8)
 KEYWORDS = "cheap shoes " * 10 + "sale"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
 
@@ -22,7 +24,14 @@ LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
         (f"{LINKS}<p>{PROSE}<p>Short.<p>{PROSE}{LINKS}", f"{PROSE} Short. {PROSE}"),
         (f"{LINKS}<p>Log in{LINKS}<div><p>{PROSE}<p>The end.</div><p>Print", f"{PROSE} The end."),
         (f"{LINKS}<h1>Title</h1><div><p>{PROSE}</div><p>{KEYWORDS}<p>© Us", f"Title {PROSE}"),
-        (f"<p>{PROSE}<article><p>{KEYWORDS}{LINKS}</article>", KEYWORDS),
+        (f"<p>{PROSE}<article><p>{KEYWORDS}{LINKS}</article>", PROSE),
+        (f"<div><p>{PROSE}<p>End.</div><article><p>Read on{LINKS}</article>", f"{PROSE} End."),
+        (f"<div><p>{SLIGHT_PROSE}</div><article>Teaser</article>", f"{SLIGHT_PROSE} Teaser"),
+        (f"<h1>Title</h1><main><p>{PROSE}</main><p>{PROSE}", f"Title {PROSE} {PROSE}"),
+        (f"<p>Log in<article><p>{PROSE}</article><p>{KEYWORDS}", PROSE),
+        ("<p>Log in<article><p>Brief.</article><p>Print", "Brief."),
+        (f"{LINKS}<article><p>{FINNISH}</article>{LINKS}", FINNISH),
+        (f"<article><p>{FINNISH}{LINKS}</article><p>{PROSE}", f"{FINNISH} {PROSE}"),
         ("<header>Site</header><article><header><h1>A</h1></header>b<footer>c</footer>", "A b"),
         (f"<article>a<div class='inline-ad'>{PROSE}</div>b<aside>c</aside></article>", "a b"),
         (f"<p>{PROSE}<div id='userComments'><article><p>{PROSE}</article></div>", PROSE),

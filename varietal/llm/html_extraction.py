@@ -45,6 +45,7 @@ class Label(Enum):
     GOOD = auto()
     NEARLY_GOOD = auto()
     SHORT = auto()
+    DOUBTFUL = auto()
     BAD = auto()
 
 
@@ -63,19 +64,18 @@ def main_text(html: Column | str = "html", rules: BlockRules = BlockRules()) ->
 
 
 def good_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """Both passes over a page's blocks, or over those of its article if it marks one.
+    """Both passes over all of a page's blocks. An article is only a hint for the undecided ones.
 
-    Where a block has no decided neighbour, the edge stands in. The edge of an article is good,
-    and so is that of a page too slight for any good block; any other page's is bad.
+    Where a block has no decided neighbour, the edge stands in. The edge of an article is good from
+    within, and so is that of a page too slight for any good block; any other page's is bad.
     """
-    article = [block for block in blocks if block.in_article]
-    blocks = article or blocks
     labels = [first_pass(block, rules) for block in blocks]
-    good_edge = bool(article) or Label.GOOD not in labels
-    before = _nearest_decided(blocks, labels, good_edge)
-    after = _nearest_decided(blocks[::-1], labels[::-1], good_edge)[::-1]
+    edges = _good_edges(blocks, labels)
+    before = _nearest_decided(blocks, labels, edges)
+    after = _nearest_decided(blocks[::-1], labels[::-1], edges[::-1])[::-1]
+    trust_article = not _article_is_teaser(blocks, labels)
     judged = zip(blocks, labels, before, after)
-    return [block for block, *context in judged if _second_pass(block, *context)]
+    return [block for block, *context in judged if _second_pass(block, *context, trust_article)]
 
 
 def first_pass(block: Block, rules: BlockRules) -> Label:
@@ -88,31 +88,58 @@ def first_pass(block: Block, rules: BlockRules) -> Label:
     density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if density >= rules.high_stop_density and len(block.text) >= rules.long_chars:
         return Label.GOOD
+    if density >= rules.low_stop_density:
+        return Label.NEARLY_GOOD
     # Tables, code and other languages lack stop words too, so in an article that proves nothing.
-    return Label.NEARLY_GOOD if density >= rules.low_stop_density or block.in_article else Label.BAD
+    return Label.DOUBTFUL if block.in_article else Label.BAD
 
 
 @dataclass(frozen=True)
 class _Neighbour:
     is_good: bool
-    parent: int | None
-
-
-def _nearest_decided(blocks: list[Block], labels: list[Label], good_edge: bool) -> list[_Neighbour]:
-    neighbours, nearest = [], _Neighbour(good_edge, None)
-    for block, label in zip(blocks, labels):
-        neighbours.append(nearest)
+    parent: int | None = None
+    in_article: bool = False
+
+
+def _good_edges(blocks: list[Block], labels: list[Label]) -> list[bool]:
+    is_slight, has_article = Label.GOOD not in labels, any(block.in_article for block in blocks)
+    # Beside an article, a slight page is no reason to keep scraps such as 'Log in'.
+    return [
+        block.in_article or (is_slight and not (has_article and label is Label.SHORT))
+        for block, label in zip(blocks, labels)
+    ]
+
+
+def _article_is_teaser(blocks: list[Block], labels: list[Label]) -> bool:
+    """Whether the good blocks all lie outside the article, and hold more text than it does."""
+    good = [block for block, label in zip(blocks, labels) if label is Label.GOOD]
+    if any(block.in_article for block in good):
+        return False
+    article_chars = sum(len(block.text) for block in blocks if block.in_article)
+    return sum(len(block.text) for block in good) > article_chars
+
+
+def _nearest_decided(
+    blocks: list[Block], labels: list[Label], good_edges: list[bool]
+) -> list[_Neighbour]:
+    neighbours, nearest = [], None
+    for block, label, good_edge in zip(blocks, labels, good_edges):
+        at_edge = nearest is None or (block.in_article and not nearest.in_article)
+        neighbours.append(_Neighbour(good_edge) if at_edge else nearest)
         if label in (Label.GOOD, Label.BAD):
-            nearest = _Neighbour(label is Label.GOOD, block.parent)
+            nearest = _Neighbour(label is Label.GOOD, block.parent, block.in_article)
     return neighbours
 
 
-def _second_pass(block: Block, label: Label, before: _Neighbour, after: _Neighbour) -> bool:
+def _second_pass(
+    block: Block, label: Label, before: _Neighbour, after: _Neighbour, trust_article: bool
+) -> bool:
     if label in (Label.GOOD, Label.BAD):
         return label is Label.GOOD
     if before.is_good == after.is_good:
         return before.is_good
-    # On the border of the text, a short block needs a reason to go with the good side.
+    # On the border of the text, a short or doubtful block needs a reason to go with the good side.
     is_sibling = block.parent == (before if before.is_good else after).parent
     introduces = block.tag in HEADINGS and after.is_good
-    return label is Label.NEARLY_GOOD or block.in_article or introduces or is_sibling
+    is_marked = block.in_article and trust_article
+    return label is Label.NEARLY_GOOD or is_marked or introduces or is_sibling
