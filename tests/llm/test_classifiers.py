@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +148,19 @@ def test_thresholds_move_only_where_a_language_gives_reason(spark):
     assert_same_rows(toxicity.calibrate_thresholds(scored), expected)
 
 
+@pytest.mark.parametrize("copies", [1, 9])
+def test_languages_with_few_labels_take_the_threshold_of_all_together(spark, copies):
+    examples = [("0.1", "de", 0), ("0.405", "de", 1), ("0.2", "fr", 0), ("0.5", None, 1)] * copies
+    rows = [(n, text, lang) for n, (text, lang, _) in enumerate(examples)]
+    labels = [(n, label) for n, (*_, label) in enumerate(examples)]
+    docs = documents(spark, [*rows, (-1, "0.45", "es"), (-2, "0.3", "es")])
+    # The model is made up for the test: each text spells its own score.
+    model = SimpleNamespace(score=lambda: docs.text.cast("double"), fitted_ids=[])
+    judged = toxicity.judge_toxicity(docs, local_table(spark, labels, LABELS), model)
+    expected = [(doc_id, 0.4, label == 1) for doc_id, label in (*labels, (-1, 1), (-2, 0))]
+    assert_same_rows(judged.select("doc_id", "threshold", "toxic"), expected)
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     none, no_labels = documents(spark, []), local_table(spark, [], LABELS)
     docs = documents(spark, [(1, "text"), (2, None)])

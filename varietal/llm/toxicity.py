@@ -45,15 +45,17 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, model: Classifier) -> Dat
 
     Texts of any length are read whole, and null scores like the empty text. Repeated rows stay
     repeated, and further columns are ignored. Thresholds come from all labelled documents that the
-    model wasn't fitted on. A score equal to its threshold is toxic.
+    model wasn't fitted on; a language with too few of them takes the threshold of all languages
+    together. A score equal to its threshold is toxic.
     """
     score = model.score().alias("score")
     scored = materialize(docs.select(doc_key().alias("doc_key"), "doc_id", "lang", score), "scores")
     fitted = local_table(docs.sparkSession, zip(model.fitted_ids), "doc_id bigint")
     unseen = usable_labels(labels).join(F.broadcast(fitted), "doc_id", "left_anti")
-    thresholds = materialize(calibrate_thresholds(scored.join(unseen, "doc_id")), "thresholds")
+    examples = scored.join(unseen, "doc_id")
+    thresholds = materialize(calibrate_thresholds(examples), "thresholds")
     lookup = broadcast_if_small(thresholds.withColumnRenamed("lang", "calibrated"))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
+    threshold = F.coalesce("threshold", F.lit(pooled_threshold(examples)))
     return scored.join(lookup, F.col("lang").eqNullSafe(F.col("calibrated")), "left").select(
         *scored.columns, threshold.alias("threshold"), (F.col("score") >= threshold).alias("toxic")
     )
@@ -90,6 +92,12 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = 10) -> DataFrame
     )
 
 
+def pooled_threshold(scored: DataFrame) -> float:
+    """The threshold calibrated on all languages as one, or the default if a label never occurs."""
+    pooled = calibrate_thresholds(scored.withColumn("lang", F.lit("all")), min_examples=1).collect()
+    return pooled[0].threshold if pooled else DEFAULT_THRESHOLD
+
+
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: Classifier) -> DataFrame:
     """The rows that score below their language's threshold, with all their columns."""
     return docs_except(docs, judge_toxicity(docs, labels, model).where("toxic"))
