@@ -8,9 +8,10 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, write_tables
-from varietal.plans.images import preparation, queries
+from varietal.plans.images import classifier, preparation, queries
 from varietal.plans.predictions import queries as predictions
 from varietal.plans.predictions import sql as predictions_sql
+from varietal.sources.tables import read_table
 
 PICTURES = np.random.default_rng(8).integers(0, 256, (200, 32, 32, 3), np.uint8)
 SPLITS = ["test", "train", "Train", *("train" if i % 3 else "test" for i in range(3, 200))]
@@ -160,6 +161,46 @@ def test_the_learning_curve_starts_untrained_and_rises(spark, sample_dir):
     assert (curve.mean_loss >= (1 - curve.accuracy) * math.log(2)).all()
 
 
+def test_training_reads_the_pixels_once_for_many_epochs(spark, tmp_path):
+    images = read_table(spark, write_tables(tmp_path, labelled_images=IMAGES), "labelled_images")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = images.mapInArrow(count_rows, images.schema)
+    schedule = classifier.Schedule(epochs=13, steps_per_epoch=1)
+    curve = classifier.learning_curve(counted, str(tmp_path / "progress"), schedule)
+    expected = [(epoch, *split) for epoch in range(14) for split in (("train", 131), ("test", 66))]
+    assert_same_rows(curve.select("epoch_no", "split_name", "image_count"), expected)
+    assert len(IMAGES) <= rows_read.value <= 4 * len(IMAGES)
+
+
+def plain_grid(pixels):
+    """The mean colours and edge strengths of a picture's four quarters, in double precision."""
+    colours = np.frombuffer(pixels, np.uint8).reshape(32, 32, 3).transpose(2, 0, 1) / 255
+    brightness = colours.sum(axis=0)
+    steps = [(0, 1), (1, 0), (1, 1), (1, -1)]
+    edges = [abs(brightness - np.roll(brightness, step, (0, 1))) for step in steps]
+    return np.reshape([*colours, *edges], (7, 2, 16, 2, 16)).mean(axis=(2, 4)).ravel()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_epoch_learns_from_its_own_augmentation(spark, tmp_path):
+    # Black and white stripes have the strongest edges that a picture can have.
+    stripes = (902, "train", 1, bytes([0, 0, 0, 255, 255, 255] * 512))
+    folder = write_tables(tmp_path, labelled_images=[*IMAGES[:30], stripes])
+    training = preparation.training_images(read_table(spark, folder, "labelled_images"))
+    epochs = classifier._augmented_epochs(training, classifier.Schedule(epochs=13, seed=5))
+    for epoch, described in zip(range(14), epochs, strict=True):
+        augmented = preparation.augment(training, 5, epoch).collect()
+        for row, image in zip(described.collect(), augmented, strict=True):
+            assert row.label == image.label
+            np.testing.assert_allclose(row.grid.toArray(), plain_grid(image.pixels), atol=1e-12)
+
+
 def test_nothing_is_learned_without_training_images(spark, tmp_path):
     folder = write_tables(tmp_path, labelled_images=[IMAGES[3], *BROKEN])
     assert_same_rows(queries.trained_predictions(spark, folder), [(3, "test", 3, [0.1] * 10, 0)])

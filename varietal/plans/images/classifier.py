@@ -7,6 +7,7 @@ cross-entropy's gradient over the cluster, so every step learns from all trainin
 import logging
 import sys
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 import numpy as np
@@ -32,9 +33,14 @@ PROGRESS_SCHEMA = f"{CURVE_SCHEMA}, step_losses array<double>"
 _IMAGE = ("image_id", "split_name", "label")
 _CLASSES = len(preparation.CLASS_NAMES)
 _GRID = 2
+_CELL = preparation.SIDE // _GRID
 # Right, down and the two diagonals.
 _EDGE_DIRECTIONS = ((0, 1), (1, 0), (1, 1), (1, -1))
 _FEATURES = _GRID * _GRID * (3 + len(_EDGE_DIRECTIONS))
+# The cell sums of so many epochs take about half the room of the pixels that they describe.
+_EPOCHS_PER_SCAN = 12
+# Few enough images for their planes to stay in the processor's cache.
+_CHUNK_ROWS = 64
 
 
 class Schedule(NamedTuple):
@@ -89,14 +95,46 @@ def _train(images: DataFrame, progress_folder: str, schedule: Schedule) -> Itera
     learner = MultilayerPerceptronClassifier(
         layers=[_FEATURES, schedule.hidden_units, _CLASSES], maxIter=0, seed=schedule.seed
     )
-    for epoch in range(schedule.epochs + 1):
-        augmented = _describe(preparation.with_draws(training, schedule.seed, epoch))
-        model = learner.fit(scaler.transform(augmented))
-        learner.setInitialWeights(model.weights).setMaxIter(schedule.steps_per_epoch)
-        scored = model.transform(scaler.transform(plain))
-        predictions = _predictions(scored, vector_to_array(F.col("probability")))
-        _record_progress(predictions, epoch, model.summary().objectiveHistory, progress_folder)
-        yield predictions
+    with closing(_augmented_epochs(training, schedule)) as epochs:
+        for epoch, augmented in enumerate(epochs):
+            model = learner.fit(scaler.transform(augmented))
+            learner.setInitialWeights(model.weights).setMaxIter(schedule.steps_per_epoch)
+            scored = model.transform(scaler.transform(plain))
+            predictions = _predictions(scored, vector_to_array(F.col("probability")))
+            _record_progress(predictions, epoch, model.summary().objectiveHistory, progress_folder)
+            yield predictions
+
+
+def _augmented_epochs(training: DataFrame, schedule: Schedule) -> Iterator[DataFrame]:
+    """The labels and grids of all training images under each epoch's own draws, from epoch 0 on.
+
+    Reading the pixels costs far more than augmenting them, so one scan serves several epochs.
+    """
+    epochs = range(schedule.epochs + 1)
+    for first in epochs[::_EPOCHS_PER_SCAN]:
+        served = epochs[first : first + _EPOCHS_PER_SCAN]
+        sums = _augmented_sums(training, schedule.seed, served).persist()
+        try:
+            for epoch in served:
+                yield sums.select("label", _grid(f"epoch_{epoch}"))
+        finally:
+            sums.unpersist()
+
+
+def _augmented_sums(training: DataFrame, seed: int, epochs: range) -> DataFrame:
+    """Each image's label, and its cell sums after an epoch's flip and crop as ``epoch_<n>``."""
+    names = [f"epoch_{epoch}" for epoch in epochs]
+
+    def compute(chunk: pa.RecordBatch) -> list[np.ndarray]:
+        draws = [chunk[name].flatten() for name in names]
+        return [*map(_cell_sums, preparation.augmentations(preparation.pictures(chunk), draws))]
+
+    drawn = training
+    for epoch, name in zip(epochs, names, strict=True):
+        drawn = preparation.with_draws(drawn, seed, epoch)
+        drawn = drawn.withColumn(name, F.struct(*preparation.DRAWS))
+    adds = ", ".join(f"{name} array<int>" for name in names)
+    return map_chunks(drawn.drop(*preparation.DRAWS), compute, ["label"], adds, _CHUNK_ROWS)
 
 
 def _predictions(images: DataFrame, probabilities: Column) -> DataFrame:
@@ -105,17 +143,29 @@ def _predictions(images: DataFrame, probabilities: Column) -> DataFrame:
 
 
 def _describe(images: DataFrame) -> DataFrame:
-    grids = map_chunks(images, _grid_features, _IMAGE, "grid array<double>", 256)
-    return grids.withColumn("grid", array_to_vector(F.col("grid")))
+    def compute(chunk: pa.RecordBatch) -> list[np.ndarray]:
+        return [_cell_sums(preparation.pictures(chunk))]
+
+    sums = map_chunks(images, compute, _IMAGE, "sums array<int>", _CHUNK_ROWS)
+    return sums.select(*_IMAGE, _grid("sums"))
+
+
+def _grid(sums: str) -> Column:
+    """Cell sums as a vector of cell means, with the pixels scaled to the range 0 to 1."""
+    means = F.transform(sums, lambda total: total / (255 * _CELL * _CELL))
+    return array_to_vector(means).alias("grid")
 
 
-def _grid_features(chunk: pa.RecordBatch) -> list[np.ndarray]:
-    colours = preparation.pictures(chunk).transpose(3, 0, 1, 2).astype(np.int16, order="C")
-    brightness = sum(colours)
-    edges = [np.abs(brightness - np.roll(brightness, step, (1, 2))) for step in _EDGE_DIRECTIONS]
-    cell = preparation.SIDE // _GRID
-    planes = np.stack([*colours, *edges], axis=1).reshape(len(chunk), -1, _GRID, cell, _GRID, cell)
-    return [planes.sum(axis=3).sum(axis=4) / (255 * cell * cell)]
+def _cell_sums(pictures: np.ndarray) -> np.ndarray:
+    """Each picture's colours and edge strengths, added up within every cell of the grid."""
+    # With the images on the last axis, every operation runs over long contiguous stretches.
+    colours = pictures.transpose(3, 1, 2, 0).astype(np.int16, order="C")
+    brightness = colours.sum(axis=0, dtype=np.int16)
+    edges = [np.abs(brightness - np.roll(brightness, step, (0, 1))) for step in _EDGE_DIRECTIONS]
+    cells = [plane.reshape(_GRID, _CELL, _GRID, _CELL, -1) for plane in (*colours, *edges)]
+    # One column of a cell fits into 16 bits; the whole cell doesn't.
+    sums = [plane.sum(axis=1, dtype=np.int16).sum(axis=2, dtype=np.int32) for plane in cells]
+    return np.moveaxis(np.stack(sums), -1, 0)
 
 
 def _record_progress(predictions: DataFrame, epoch: int, losses: list[float], folder: str) -> None:

@@ -5,9 +5,11 @@ after a lost executor therefore gives the same rows, and so does any order of th
 """
 
 import math
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,11 +98,20 @@ def pictures(chunk: pa.RecordBatch) -> np.ndarray:
     stored = byte_matrix(chunk["pixels"], SHAPE)
     if "flipped" not in chunk.column_names:
         return stored
-    flipped, down, across = (np.asarray(chunk[name])[:, None] for name in DRAWS)
+    return next(augmentations(stored, [chunk.select(DRAWS).columns]))
+
+
+def augmentations(stored: np.ndarray, draws: Iterable[Sequence[pa.Array]]) -> Iterator[np.ndarray]:
+    """The pictures flipped and cropped by each set of ``DRAWS`` columns in turn.
+
+    They are mirrored and padded only once, so that every crop is a plain copy of whole rows.
+    """
     source = np.pad(np.arange(SIDE), PADDING, mode="reflect")
-    rows, columns = source[down + np.arange(SIDE)], source[across + np.arange(SIDE)]
-    columns = np.where(flipped, SIDE - 1 - columns, columns)
-    return stored[np.arange(len(stored))[:, None, None], rows[:, :, None], columns[:, None, :]]
+    padded = stored.take([source, SIDE - 1 - source], axis=2).take(source, axis=1).swapaxes(1, 2)
+    crops = sliding_window_view(padded, SHAPE, axis=(2, 3, 4))
+    for drawn in draws:
+        flipped, down, across = (np.asarray(column, np.intp) for column in drawn)
+        yield crops[np.arange(len(stored)), flipped, down, across, 0]
 
 
 def tensors_of(chunk: pa.RecordBatch) -> np.ndarray:
