@@ -151,6 +151,52 @@ def test_a_huge_record_leaves_no_trace_and_a_batch_touches_only_its_keys(spark,
     assert (state["numRowsUpdated"], state["numRowsTotal"]) == (601, 2002)
 
 
+def answers_table(spark, rows):
+    """Made-up calls from ``(event_id, op, customer_name, attributes of the answer)``."""
+    day = datetime(2024, 1, 1, tzinfo=UTC)
+    events = [
+        (n, day, op, name, None, 200, json.dumps({"data": {"attributes": attributes}}))
+        for n, op, name, attributes in rows
+    ]
+    return local_table(spark, events, SCHEMAS["emission_events"]).toArrow()
+
+
+def test_carbon_totals_keep_only_the_fields_they_use_in_their_state(spark, tmp_path):
+    used = {"vehicle_make": "A", "vehicle_model": "B", "carbon_g": 1, "carbon_kg": 0.5}
+    unused = {"vehicle_year": 1994, "estimated_at": "2024-01-01T00:00:00Z", "carbon_lb": 1.1}
+    job, inbox = CarbonTotalStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    deliver(job, answers_table(spark, [(1, "store", "ann", used | unused)]), inbox)
+    job.catch_up(str(inbox))
+    (state,) = spark.read.format("statestore").load(str(tmp_path / "job/checkpoint")).collect()
+    assert json.loads(state.value.groupState.record) == used
+
+
+def test_carbon_totals_take_nulls_repeats_and_odd_text(spark, as_if_large, tmp_path):
+    # A make that is made up to be awkward in JSON, and ids that a double can't tell apart.
+    odd, high = 'q"\\n\n珈😀{', 2**62
+    first = [
+        *[(1, "store", "ann", {"vehicle_make": odd, "carbon_g": 1})] * 2,
+        (2, "store", "blank", {}),
+        (3, "store", None, {"carbon_g": 10}),
+        (4, "store", "", {"carbon_g": 10}),
+        (5, "delete", None, None),
+        (7, "delete", "gone", None),
+        *[(high + n, "store", "busy", {"vehicle_make": "", "carbon_g": n}) for n in range(100)],
+    ]
+    second = [
+        first[0],
+        (6, "store", "gone", {"carbon_g": 10}),
+        (8, "store", "ann", None),
+        (high + 100, "store", "busy", {"vehicle_make": "", "carbon_g": 100}),
+    ]
+    job, inbox = CarbonTotalStream(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    for rows, busy in ((first, 99), ([], 99), (second, 100)):
+        deliver(job, answers_table(spark, rows), inbox)
+        makes = job.catch_up(str(inbox)).where("dimension = 'make'")
+        expected = [(odd, 1), ("Unknown", 0), ("", busy)]
+        assert_same_rows(makes.select("group_name", "carbon_g"), expected)
+
+
 def test_trip_streams_read_columns_by_name_and_refuse_another_header(spark, sample_dir, tmp_path):
     trips, inbox = pq.read_table(f"{sample_dir}/ride_trips.parquet"), tmp_path / "inbox"
     zones = read_table(spark, sample_dir, "taxi_zones")

emission_totals_stream: hand less to Python for each customer

Symptom: Keeping the carbon totals current took 10,263 CPU seconds per GB of events, 87 % of it in Python.
Evidence: On 204,000 events the three stateful stages ran for 108 task seconds with about 4 s of JVM CPU. For every customer, three columns were converted to pandas and a typed frame was built, carrying all eleven record fields although the totals use five.
Fix: A change now travels as one column with only those five fields, and the state function reads and returns plain arrays. The state keeps its schema, and a batch still touches only its own customers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1248 -> 903 s, shuffle 0.36 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6337 -> 3616 s, shuffle 2.20 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 119 -> 61 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 1 GB of input CPU 1146 -> 813 s, shuffle 0.34 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,6 +19,7 @@ _BAND_DIGITS = 10
 _UNITS = ("g", "kg", "mt")
 _GRAMS, *_DOUBLES = _CARBON = [f"carbon_{unit}" for unit in _UNITS]
 
+USED_FIELDS = (*(f"vehicle_{dimension}" for dimension in DIMENSIONS), *_CARBON)
 TOTALS_SCHEMA = f"""dimension string, group_name string, band bigint, record_count bigint,
     carbon_g decimal(38,0), carbon_kg {_EXACT}, carbon_mt {_EXACT}"""
 

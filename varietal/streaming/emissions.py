@@ -1,7 +1,9 @@
 """Streams over arriving calls to the emission record service."""
 
+import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from varietal.sources.keyed_table import KeyedTable
 from varietal.streaming.job import StreamJob, upsert_updates
 
 _REJECT_SCHEMA = "event_id bigint, customer_name string, status string"
+_MOVE_COLUMNS = pd.Index(["record", "sign"])
 
 
 class RecordStream(StreamJob):
@@ -51,6 +54,7 @@ class CarbonTotalStream(StreamJob):
 
     Spark's state store holds each customer's deciding change. A batch looks up only its own
     customers there, takes their earlier records out of the totals and puts their new ones in.
+    Of a record, only the fields that the totals use are typed, shuffled and kept.
     """
 
     table = "emission_events"
@@ -61,10 +65,14 @@ class CarbonTotalStream(StreamJob):
         self._totals = KeyedTable(spark, f"{folder}/totals", totals.TOTALS_SCHEMA, key)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        changes = records.changes(arrivals)
+        unused = [name for name in estimates.RECORD_FIELDS if name not in totals.USED_FIELDS]
+        narrow = F.col("record").dropFields(*unused)
+        changes = records.changes(arrivals).withColumn("record", narrow)
         opaque = changes.withColumn("record", F.to_json("record"))
         moves = (
             opaque.mapInArrow(_latest_of_each_batch, opaque.schema)
+            # Spark converts every column to pandas anew for each customer, so a change is just one.
+            .select(*records.CUSTOMER, F.to_json(F.struct("event_id", "record")).alias("change"))
             .groupBy(*records.CUSTOMER)
             .applyInPandasWithState(
                 _replace_record,
@@ -73,6 +81,7 @@ class CarbonTotalStream(StreamJob):
                 outputMode="update",
                 timeoutConf="NoTimeout",
             )
+            .where(F.col("record").isNotNull())
             .withColumn("record", F.from_json("record", changes.schema["record"].dataType))
         )
         return upsert_updates(moves.select("record.*", "sign"), self._totals, self._new_totals)
@@ -96,11 +105,16 @@ def _latest_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def _replace_record(
     _: tuple, changes: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """The record that a customer's newest change removes, with sign -1, and the one it stores."""
-    arrived = (change for some in changes for change in zip(some["event_id"], some["record"]))
-    event_id, record = max(arrived, key=lambda change: change[0])
+    """The record that a customer's newest change removes, with sign -1, and the one it stores.
+
+    Either may be null. This runs once per customer, where looking up pandas columns and inferring
+    their types would cost far more than the work itself, so rows go in and out as plain arrays.
+    """
+    arrived = (json.loads(change) for some in changes for _, change in some.to_numpy())
+    newest = max(arrived, key=lambda change: change["event_id"])
+    event_id, record = newest["event_id"], newest.get("record")
     stored_id, stored = state.getOption or (None, None)
     if stored_id is None or event_id > stored_id:
-        state.update((int(event_id), record))
-        moves = [move for move in ((stored, -1), (record, 1)) if move[0] is not None]
-        yield pd.DataFrame(moves, columns=["record", "sign"])
+        state.update((event_id, record))
+        moves = np.array([(stored, -1), (record, 1)], dtype=object)
+        yield pd.DataFrame(moves, columns=_MOVE_COLUMNS, dtype=object)
