@@ -137,6 +137,48 @@ def test_reports_are_redone_after_the_trips_were_enriched_anew(spark, odd_dir, t
     assert counts["trips_evening_by_borough"] == 1
 
 
+def assert_full_run_matches_single_reports(run, trips, zone_table):
+    counts = dict(run.run_all(trips, zone_table).select("job_name", "row_count").collect())
+    assert counts[jobs.ENRICHED] == run.read_enriched().count()
+    for name in jobs.REPORTS:
+        stored, alone = run.spark.read.parquet(run.folder(name)), run.report(name)
+        assert stored.dtypes == alone.dtypes
+        assert_same_rows(stored, expected := rows_of(alone), tolerance=1e-12)
+        assert counts[name] == len(expected)
+
+
+def test_a_full_run_stores_what_each_report_gives_alone(spark, data_dir, tmp_path):
+    run = jobs.TripRun(spark, str(tmp_path), "stamp", "parquet")
+    assert_full_run_matches_single_reports(run, *raw_tables(spark, data_dir))
+
+
+def test_a_full_run_without_trips_stores_empty_reports(spark, odd_dir, tmp_path):
+    trips, zone_table = raw_tables(spark, odd_dir)
+    run = jobs.TripRun(spark, str(tmp_path), "stamp")
+    assert_full_run_matches_single_reports(run, trips.limit(0), zone_table)
+
+
+def test_the_coarse_reports_of_a_run_share_one_scan(spark, odd_dir, tmp_path, monkeypatch):
+    rows_read, read_enriched = spark.sparkContext.accumulator(0), jobs.TripRun.read_enriched
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_with_tally(run):
+        stored = read_enriched(run)
+        return stored.mapInArrow(tally, stored.schema)
+
+    monkeypatch.setattr(jobs.TripRun, "read_enriched", read_with_tally)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    run = jobs.TripRun(spark, str(tmp_path), "stamp", "parquet")
+    trip_count = run.run_all(*raw_tables(spark, odd_dir)).first().row_count
+    # One scan for the subtotals, and one for each of the three reports by day or by zone.
+    assert rows_read.value == 4 * trip_count
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 @pytest.mark.parametrize(("written", "read"), [("csv", "parquet"), ("parquet", "csv")])
 def test_a_run_cannot_be_resumed_in_another_format(spark, odd_dir, tmp_path, written, read):
     jobs.TripRun(spark, str(tmp_path), "stamp", written).write_enriched(*raw_tables(spark, odd_dir))

@@ -2,7 +2,8 @@
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from varietal.operators.concurrency import run_concurrently
 from varietal.plans.trips import reports
 from varietal.plans.trips.enrichment import ENRICHED_SCHEMA, enrich_trips
+from varietal.session import setting
 from varietal.sources.csv_files import read_csv, write_csv, write_single_csv
 from varietal.sources.folders import finished_since, has_files, is_finished, save_table
 from varietal.sources.tables import local_table
@@ -20,6 +22,9 @@ log = logging.getLogger(__name__)
 
 ENRICHED = "trips_enrich"
 
+# Lets Spark size a cached table's partitions by its rows, as it does for any other result.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Export:
@@ -43,6 +48,7 @@ class Report:
 
     build: Callable[[DataFrame], DataFrame]
     exports: tuple[Export, ...] = ()
+    takes_subtotals: bool = False
 
 
 REPORTS = {
@@ -52,22 +58,24 @@ REPORTS = {
             Export(f"monthly_{measure}", ("business_month", "month_no", measure), "month_no")
             for measure in ("trip_count", "platform_profit", "driver_earnings")
         ),
+        takes_subtotals=True,
     ),
-    "trips_top_boroughs_by_month": Report(reports.top_boroughs_by_month),
-    "trips_top_earning_routes": Report(reports.top_earning_routes),
+    "trips_top_boroughs_by_month": Report(reports.top_boroughs_by_month, takes_subtotals=True),
+    "trips_top_earning_routes": Report(reports.top_earning_routes, takes_subtotals=True),
     "trips_time_of_day_earnings": Report(
         reports.time_of_day_earnings,
         exports=tuple(
             Export(f"ranked_{measure}", ("time_of_day", measure), measure, descending=True)
             for measure in ("avg_driver_pay", "avg_trip_length", "earning_per_mile")
         ),
+        takes_subtotals=True,
     ),
     "trips_january_wait": Report(
         reports.daily_wait,
         exports=(Export("january_wait", ("day_no", "avg_wait"), "day_no"),),
     ),
-    "trips_low_volume_slots": Report(reports.low_volume_slots),
-    "trips_evening_by_borough": Report(reports.slot_by_borough),
+    "trips_low_volume_slots": Report(reports.low_volume_slots, takes_subtotals=True),
+    "trips_evening_by_borough": Report(reports.slot_by_borough, takes_subtotals=True),
     "trips_corridor_zones": Report(reports.corridor_zones),
     "trips_top_shared_routes": Report(reports.top_shared_routes),
 }
@@ -126,26 +134,29 @@ class TripRun:
             return read_csv(self.spark, folder, ENRICHED_SCHEMA, **options)
         return self.spark.read.schema(ENRICHED_SCHEMA).parquet(folder)
 
-    def report(self, name: str) -> DataFrame:
-        """One of ``REPORTS`` over the stored enriched trips."""
-        return REPORTS[name].build(self.read_enriched())
+    def report(self, name: str, subtotals: DataFrame | None = None) -> DataFrame:
+        """One of ``REPORTS`` over the stored enriched trips, whose ``subtotals`` may be at hand."""
+        shared = subtotals is not None and REPORTS[name].takes_subtotals
+        return REPORTS[name].build(subtotals if shared else self.read_enriched())
 
-    def write_report(self, name: str) -> DataFrame:
+    def write_report(self, name: str, subtotals: DataFrame | None = None) -> DataFrame:
         """Store a report and its exports, and return the stored rows."""
-        stored = save_table(self.report(name), self.folder(name), mode="overwrite")
+        stored = save_table(self.report(name, subtotals), self.folder(name), mode="overwrite")
         for export in REPORTS[name].exports:
             export.write(stored, self.folder(export.name))
         return stored
 
-    def count_rows(self, name: str) -> int:
+    def count_rows(self, name: str, rows: DataFrame | None = None) -> int:
         """Count and log the rows that a finished job has stored; Parquet has that in its footers.
 
+        With those ``rows`` at hand, or the subtotals of the trips, the folder isn't opened anew.
         An ``Observation`` on the write would do, but in Spark 4.1 it leaves the session unable to
         send MLlib models to its tasks.
         """
         folder = self.folder(name)
-        rows = self.read_enriched() if name == ENRICHED else self.spark.read.parquet(folder)
-        count = rows.count()
+        if rows is None:
+            rows = self.read_enriched() if name == ENRICHED else self.spark.read.parquet(folder)
+        count = reports.count_trips(rows) if name == ENRICHED else rows.count()
         log.info("%s holds %d rows", folder, count)
         return count
 
@@ -155,16 +166,32 @@ class TripRun:
         A report that is older than the enriched trips doesn't count as finished.
         """
         self.ensure_enriched(trips, zones)
+        due = [name for name in REPORTS if not self._is_current(name)]
+        with self._shared_subtotals(due) as subtotals:
 
-        def finish(name: str) -> tuple[str, int, str]:
-            if name in REPORTS and not self._is_current(name):
-                self.write_report(name)
-            return name, self.count_rows(name), self.folder(name)
+            def finish(name: str) -> tuple[str, int, str]:
+                stored = self.write_report(name, subtotals) if name in due else None
+                return name, self.count_rows(name, stored), self.folder(name)
 
-        summary = run_concurrently(self.spark, finish, [ENRICHED, *REPORTS])
+            # Counting the trips first fills the cache before the reports ask for it side by side.
+            enriched = ENRICHED, self.count_rows(ENRICHED, subtotals), self.folder(ENRICHED)
+            summary = [enriched, *run_concurrently(self.spark, finish, REPORTS)]
         schema = "job_name string, row_count bigint, output_path string"
         return local_table(self.spark, summary, schema)
 
+    @contextmanager
+    def _shared_subtotals(self, due: Sequence[str]) -> Iterator[DataFrame | None]:
+        """The stored trips' subtotals, cached for the block; None unless reports can share them."""
+        if sum(REPORTS[name].takes_subtotals for name in due) < 2:
+            yield None
+            return
+        with setting(self.spark, _COALESCE_CACHED, "true"):
+            subtotals = reports.subtotals(self.read_enriched()).persist()
+        try:
+            yield subtotals
+        finally:
+            subtotals.unpersist()
+
     def _is_current(self, name: str) -> bool:
         folders = map(self.folder, [name, *(export.name for export in REPORTS[name].exports)])
         return all(finished_since(self.spark, folder, self.folder(ENRICHED)) for folder in folders)

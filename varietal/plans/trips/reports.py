@@ -17,13 +17,36 @@ BUSINESS_MONTH_SCHEMA = """
     business string, month_no int, business_month string, trip_count bigint,
     platform_profit decimal(28,2), driver_earnings decimal(28,2)"""
 
+# The column that tells subtotals from single trips: how many trips a row stands for.
+_SUMMED_TRIPS = "summed_trips"
+
+
+def subtotals(trips: DataFrame) -> DataFrame:
+    """Trips, pay, profit and length summed per month, business, time of day and borough pair.
+
+    Reports that need nothing finer take these rows in place of the trips, and so share one scan.
+    Their number follows the labels that occur, not the trips.
+    """
+    averaged = ("driver_total_pay", "trip_length")
+    labels = ("business", "time_of_day", "pickup_borough", "dropoff_borough")
+    return trips.groupBy(_month_no(trips), *labels).agg(
+        F.count("*").alias(_SUMMED_TRIPS),
+        *[F.sum(name).alias(name) for name in ("rideshare_profit", *averaged)],
+        *[F.count(name).alias(f"{name}_count") for name in averaged],
+    )
+
+
+def count_trips(trips: DataFrame) -> int:
+    """The number of trips, given singly or as their `subtotals`."""
+    return trips.agg(_trip_count(trips)).first().trip_count or 0
+
 
 def business_month_totals(trips: DataFrame) -> DataFrame:
     """Trips, platform profit and driver earnings per business and month; also runs on a stream."""
-    totals = trips.groupBy("business", _month_no()).agg(
-        _trip_count(),
-        F.sum("rideshare_profit").alias("platform_profit"),
-        F.sum("driver_total_pay").alias("driver_earnings"),
+    totals = trips.groupBy("business", _month_no(trips)).agg(
+        _trip_count(trips),
+        F.sum("rideshare_profit").cast("decimal(28,2)").alias("platform_profit"),
+        F.sum("driver_total_pay").cast("decimal(28,2)").alias("driver_earnings"),
     )
     label = F.concat("business", F.lit("-"), "month_no").alias("business_month")
     return totals.select(
@@ -35,11 +58,11 @@ def top_boroughs_by_month(trips: DataFrame, k: int = 5) -> DataFrame:
     """The k busiest pickup boroughs and the k busiest dropoff boroughs of each month."""
     boroughs = [F.col(f"{side}_borough").alias(side) for side in SIDES]
     counts = (
-        trips.groupBy(_month_no(), *boroughs)
-        .count()
-        .unpivot(["month_no", "count"], list(SIDES), "side", "borough")
+        trips.groupBy(_month_no(trips), *boroughs)
+        .agg(_trip_count(trips))
+        .unpivot(["month_no", "trip_count"], list(SIDES), "side", "borough")
         .groupBy("side", "month_no", "borough")
-        .agg(F.sum("count").alias("trip_count"))
+        .agg(F.sum("trip_count").alias("trip_count"))
     )
     top = top_k_per_group(counts, ["side", "month_no"], highest_first("trip_count", "borough"), k)
     return top.select("side", "month_no", "place", "borough", "trip_count")
@@ -54,10 +77,9 @@ def top_earning_routes(trips: DataFrame, k: int = 30) -> DataFrame:
 
 def time_of_day_earnings(trips: DataFrame) -> DataFrame:
     """Mean pay, mean length and the ratio of the two means for each named time of day."""
-    # Pay is summed exactly, and divided as a double because a decimal mean would be rounded.
-    pay = F.try_divide(F.sum("driver_total_pay").cast("double"), F.count("driver_total_pay"))
     means = trips.groupBy("time_of_day").agg(
-        pay.alias("avg_driver_pay"), F.avg("trip_length").alias("avg_trip_length")
+        _mean(trips, "driver_total_pay").alias("avg_driver_pay"),
+        _mean(trips, "trip_length").alias("avg_trip_length"),
     )
     per_mile = F.when(
         F.col("time_of_day").isNotNull(), F.try_divide("avg_driver_pay", "avg_trip_length")
@@ -95,7 +117,7 @@ def corridor_zones(
     counts = (
         trips.where((F.col("pickup_borough") == origin) & (F.col("dropoff_borough") == destination))
         .groupBy(*corridor, "pickup_zone")
-        .agg(_trip_count())
+        .agg(_trip_count(trips))
         .withColumn("corridor_trips", F.sum("trip_count").over(Window.partitionBy(*corridor)))
     )
     return top_k(counts, highest_first("trip_count", "pickup_zone"), k)
@@ -145,20 +167,30 @@ def distinct_routes(trips: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """
     sketch = F.theta_sketch_agg(F.xxhash64("pickup_location", "dropoff_location"), sketch_bits)
     return trips.groupBy("business", "trip_date").agg(
-        _trip_count(), F.theta_sketch_estimate(sketch).alias("route_count")
+        _trip_count(trips), F.theta_sketch_estimate(sketch).alias("route_count")
     )
 
 
 def _slot_counts(trips: DataFrame) -> DataFrame:
-    return trips.groupBy("pickup_borough", "time_of_day").agg(_trip_count())
+    return trips.groupBy("pickup_borough", "time_of_day").agg(_trip_count(trips))
+
+
+def _are_subtotals(trips: DataFrame) -> bool:
+    return _SUMMED_TRIPS in trips.columns
+
+
+def _trip_count(trips: DataFrame) -> Column:
+    return (F.sum(_SUMMED_TRIPS) if _are_subtotals(trips) else F.count("*")).alias("trip_count")
 
 
-def _trip_count() -> Column:
-    return F.count("*").alias("trip_count")
+def _mean(trips: DataFrame, measure: str) -> Column:
+    """Money is summed exactly, and divided as a double because a decimal mean would be rounded."""
+    values = F.sum(f"{measure}_count") if _are_subtotals(trips) else F.count(measure)
+    return F.try_divide(F.sum(measure).cast("double"), values)
 
 
-def _month_no() -> Column:
-    return F.month("trip_date").alias("month_no")
+def _month_no(trips: DataFrame) -> Column:
+    return F.col("month_no") if _are_subtotals(trips) else F.month("trip_date").alias("month_no")
 
 
 def _route(level: str) -> Column:
