@@ -109,6 +109,42 @@ def test_enriched_csv_reads_back_the_same_and_a_rerun_replaces_it(spark, data_di
     assert_matches_sql(run.read_enriched(), sql.ENRICHED_TRIPS, data_dir)
 
 
+# Labels made up to be awkward in CSV without spanning lines.
+ODD_LABELS = [None, "", " ", "#", '"', '","', '",', ',"', '\\"']
+
+
+def write_labelled_trips(run, folder, labels):
+    """Enrich two equal trips per label into several files, and return the raw tables' folder."""
+    rows = [(label, "1", "3", None, None, label, None, None, None) for label in labels] * 2
+    data_dir = write_tables(folder, ride_trips=rows, taxi_zones=ZONES)
+    trips, zone_table = raw_tables(run.spark, data_dir)
+    run.write_enriched(trips.repartition(3), zone_table)
+    return data_dir
+
+
+def test_enriched_csv_is_counted_and_read_anew_after_every_write(spark, tmp_path):
+    reader, writer = (jobs.TripRun(spark, str(tmp_path), "stamp") for _ in range(2))
+    for labels in (ODD_LABELS, [*ODD_LABELS, "a\n\nb", "\r"], [], ["Uber"]):
+        data_dir = write_labelled_trips(writer, tmp_path / "raw", labels)
+        assert reader.count_rows(jobs.ENRICHED) == 2 * len(labels)
+        assert_matches_sql(reader.read_enriched(), sql.ENRICHED_TRIPS, data_dir)
+
+
+def test_enriched_csv_once_opened_is_counted_and_reopened_without_a_job(spark, tmp_path):
+    run = jobs.TripRun(spark, str(tmp_path), "stamp")
+    write_labelled_trips(run, tmp_path / "raw", ODD_LABELS)
+
+    def last_job():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    run.read_enriched()
+    opened = last_job()
+    assert run.count_rows(jobs.ENRICHED) == 2 * len(ODD_LABELS)
+    run.read_enriched()
+    assert last_job() == opened
+
+
 def test_a_restarted_run_keeps_finished_outputs_and_redoes_the_rest(spark, odd_dir, tmp_path):
     run = jobs.TripRun(spark, str(tmp_path), "stamp")
     half_written = Path(run.folder(jobs.ENRICHED))

trips_enrich: scan the written CSV once to count and open it

Symptom: Enriching 4.0 million trips read 27.9 million rows.
Evidence: The enriched folder (518 MB) was scanned three times before its rows were read back: for line breaks each of the two times it was opened, and once more for the row count.
Fix: One pass over its lines now finds the line breaks and counts the rows, and the run reuses that until the folder is written anew. Rows are parsed as before, and a folder with line breaks inside fields is still counted by the parser.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 934 -> 848 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.31 -> 14.98 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4570 -> 4452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 152.65 -> 90.28 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 832 -> 808 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.55 -> 15.10 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -14,7 +14,7 @@ from varietal.operators.concurrency import run_concurrently
 from varietal.plans.trips import reports
 from varietal.plans.trips.enrichment import ENRICHED_SCHEMA, enrich_trips
 from varietal.session import setting
-from varietal.sources.csv_files import read_csv, write_csv, write_single_csv
+from varietal.sources.csv_files import CsvLines, read_csv, scan_lines, write_csv, write_single_csv
 from varietal.sources.folders import finished_since, has_files, is_finished, save_table
 from varietal.sources.tables import local_table
 
@@ -98,6 +98,9 @@ class TripRun:
     output: str
     stamp: str = field(default_factory=new_stamp)
     enriched_format: str = "csv"
+    _scanned: dict[frozenset[str], CsvLines] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.stamp):
@@ -131,7 +134,8 @@ class TripRun:
             raise ValueError(f"{folder} holds no {self.enriched_format} files.")
         if self.enriched_format == "csv":
             options = {"columnPruning": True, "mode": "FAILFAST"}
-            return read_csv(self.spark, folder, ENRICHED_SCHEMA, **options)
+            unsplittable = self._enriched_lines().unsplittable
+            return read_csv(self.spark, folder, ENRICHED_SCHEMA, unsplittable, **options)
         return self.spark.read.schema(ENRICHED_SCHEMA).parquet(folder)
 
     def report(self, name: str, subtotals: DataFrame | None = None) -> DataFrame:
@@ -154,9 +158,10 @@ class TripRun:
         send MLlib models to its tasks.
         """
         folder = self.folder(name)
-        if rows is None:
-            rows = self.read_enriched() if name == ENRICHED else self.spark.read.parquet(folder)
-        count = reports.count_trips(rows) if name == ENRICHED else rows.count()
+        if name == ENRICHED:
+            count = self._count_enriched() if rows is None else reports.count_trips(rows)
+        else:
+            count = (self.spark.read.parquet(folder) if rows is None else rows).count()
         log.info("%s holds %d rows", folder, count)
         return count
 
@@ -179,6 +184,19 @@ class TripRun:
         schema = "job_name string, row_count bigint, output_path string"
         return local_table(self.spark, summary, schema)
 
+    def _count_enriched(self) -> int:
+        trips = self.read_enriched()
+        by_lines = self._enriched_lines().row_count if self.enriched_format == "csv" else None
+        return trips.count() if by_lines is None else by_lines
+
+    def _enriched_lines(self) -> CsvLines:
+        """Scan the enriched CSV once per write; Spark gives the files of every write new names."""
+        folder = self.folder(ENRICHED)
+        files = frozenset(self.spark.read.text(folder).inputFiles())
+        if files not in self._scanned:
+            self._scanned[files] = scan_lines(self.spark, folder)
+        return self._scanned[files]
+
     @contextmanager
     def _shared_subtotals(self, due: Sequence[str]) -> Iterator[DataFrame | None]:
         """The stored trips' subtotals, cached for the block; None unless reports can share them."""

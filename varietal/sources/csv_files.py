@@ -1,6 +1,7 @@
 """Header CSV files (RFC 4180) whose text survives a round trip: spaces, quotes and line breaks."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,36 @@ WRITE_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class CsvLines:
+    """The files of a folder in which a field spans lines, and if there are none, its row count."""
+
+    unsplittable: list[str]
+    row_count: int | None
+
+
+def scan_lines(spark: SparkSession, folder: str) -> CsvLines:
+    """The first pass of `read_csv` over a folder that `write_csv` wrote, counting on the way."""
+    lines = spark.read.text(folder)
+    broken_file = F.when(_has_unpaired_quote(), F.col("_metadata.file_path"))
+    unsplittable, line_count = lines.agg(F.collect_set(broken_file), F.count("*")).first()
+    headers = len(lines.inputFiles())
+    return CsvLines(unsplittable, None if unsplittable else line_count - headers)
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    unsplittable: list[str] | None = None,
+    **options,
 ) -> DataFrame:
     """Read a CSV file or a folder of them; empty fields are null.
 
     A schema is applied by position. Without one the header names the columns, all are text, and a
     file with another header is an error. Files are split over tasks, except those in which a
     first, cheap pass finds a line break inside quotes: such a file must be read from its start.
+    A caller that already knows these ``unsplittable`` files saves that pass.
     """
 
     def read(multi_line: bool) -> DataFrame:
@@ -31,10 +54,10 @@ def read_csv(
         return (reader.schema(schema) if schema else reader).csv(path)
 
     file_path = F.col("_metadata.file_path")
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    broken_lines = spark.read.text(path).where(quotes % 2 == 1)
-    # One entry per file at most, like the listing that Spark holds anyway.
-    (unsplittable,) = broken_lines.agg(F.collect_set(file_path)).first()
+    if unsplittable is None:
+        broken_lines = spark.read.text(path).where(_has_unpaired_quote())
+        # One entry per file at most, like the listing that Spark holds anyway.
+        (unsplittable,) = broken_lines.agg(F.collect_set(file_path)).first()
     if not unsplittable:
         return read(multi_line=False)
     whole = read(multi_line=True).where(file_path.isin(unsplittable))
@@ -51,3 +74,8 @@ def write_single_csv(
 ) -> None:
     """Write an aggregated report as one sorted file; the aggregation before it stays parallel."""
     write_csv(report.repartition(1).sortWithinPartitions(*order), folder, mode)
+
+
+def _has_unpaired_quote() -> Column:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return quotes % 2 == 1
